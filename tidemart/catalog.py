@@ -31,19 +31,19 @@ def sql_definitions() -> dict[str, str]:
     """For each job with an exact result, one DuckDB statement over the input tables that gives it.
 
     A definition lies in ``sql/<job>.sql`` beside the job's code. It may use the terms defined in
-    ``plans/sql/terms`` like tables; those that it names are put in front of it.
+    ``sql/terms`` like tables; those that it names are put in front of it.
     """
-    terms = _statements("tidemart.plans", "sql/terms")
-    statements = {name: sql for package in _PACKAGES for name, sql in _statements(package, "sql").items()}
-    return {name: _with_terms(sql, terms) for name, sql in sorted(statements.items())}
+    terms = _statements("sql/terms")
+    return {name: _with_terms(sql, terms) for name, sql in sorted(_statements("sql").items())}
 
 
-def _statements(package: str, folder: str) -> dict[str, str]:
-    location = files(package) / folder
-    entries = location.iterdir() if location.is_dir() else ()
+def _statements(folder: str) -> dict[str, str]:
+    locations = (files(package) / folder for package in _PACKAGES)
     return {
         entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8").strip()
-        for entry in entries
+        for location in locations
+        if location.is_dir()
+        for entry in location.iterdir()
         if entry.name.endswith(".sql")
     }
 

@@ -1,0 +1,8 @@
+-- The shard and the spelling of a message are free, so they are not stated here.
+SELECT msg_offset, mid AS msg_key,
+    CAST(list_count([
+        mid, user_id, province_id, channel, is_new, model, operate_system, version_code, brand, page_id,
+        last_page_id, page_item, page_item_type, CAST(during_time AS VARCHAR), source_type, CAST(ts AS VARCHAR)
+    ]) AS INT) AS fields,
+    CASE WHEN mid IS NOT NULL THEN row_number() OVER (PARTITION BY mid ORDER BY msg_offset) END AS key_seq
+FROM (SELECT DISTINCT * FROM page_log)
