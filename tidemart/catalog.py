@@ -1,4 +1,4 @@
-"""The jobs that can be run by name, and the SQL that defines their results."""
+"""The jobs and services that can be run by name, and the SQL that defines the jobs' results."""
 
 import pkgutil
 import re
@@ -12,6 +12,7 @@ Job = Callable[..., DataFrame]
 
 _PACKAGES = ("tidemart.plans", "tidemart.streaming", "tidemart.models")
 _JOBS: dict[str, Job] = {}
+_SERVICES: dict[str, Callable] = {}
 
 
 def job(function: Job) -> Job:
@@ -20,13 +21,22 @@ def job(function: Job) -> Job:
     return function
 
 
+def service(function: Callable) -> Callable:
+    """Mark a ``start_<name>(spark, ...)`` function as a service: streams that run until stopped."""
+    _SERVICES[function.__name__.removeprefix("start_")] = function
+    return function
+
+
 def jobs() -> dict[str, Job]:
-    for package in _PACKAGES:
-        for module in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
-            import_module(module.name)
+    _import_all()
     return dict(sorted(_JOBS.items()))
 
 
+def services() -> dict[str, Callable]:
+    _import_all()
+    return dict(sorted(_SERVICES.items()))
+
+
 def sql_definitions() -> dict[str, str]:
     """For each job with an exact result, one DuckDB statement over the input tables that gives it.
 
@@ -37,6 +47,12 @@ def sql_definitions() -> dict[str, str]:
     return {name: _with_terms(sql, terms) for name, sql in sorted(_statements("sql").items())}
 
 
+def _import_all() -> None:
+    for package in _PACKAGES:
+        for module in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
+            import_module(module.name)
+
+
 def _statements(folder: str) -> dict[str, str]:
     locations = (files(package) / folder for package in _PACKAGES)
     return {

@@ -7,3 +7,6 @@ PERIODS = (1, 7, 30)
 KEYWORD = "zuvano 手机"
 TRAINING_CUTOFF = "2025-02-22"
 FORECAST_START = "2025-02-21"
+ROUTE_EDIT_DAY = "2025-03-04"
+ROUTES_ADDED = (("payment_info", "fact"),)
+ROUTES_REMOVED = (("coupon_use", "fact"),)

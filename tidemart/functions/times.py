@@ -66,6 +66,12 @@ def ts_hour(ts: str = "ts") -> Column:
     return F.expr(f"if({ts} >= 0 AND {ts} <= {_LAST_MS}, {hour}, NULL)")
 
 
+def hour_label(hour: str) -> Column:
+    """A number of hours since 1970 as ``yyyy-MM-dd HH``."""
+    day = f"date_from_unix_date(int(({hour} - pmod({hour}, 24)) DIV 24))"
+    return F.expr(f"string({day}) || ' ' || lpad(string(pmod({hour}, 24)), 2, '0')")
+
+
 def is_text_date(text: str) -> Column:
     """Whether a text is exactly ``yyyy-MM-dd`` and names a real day."""
     return F.expr(rf"try_cast({text} AS DATE) IS NOT NULL AND {text} RLIKE r'\A{_DATE}\z'")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import floor_div
-from tidemart.operators.sequences import carry_forward
+from tidemart.operators.sequences import carry_forward, join_summary
 from tidemart.session import prefer
 
+_SLICES_PER_BUCKET = 4096
+
 
 def skew_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys where one key may hold much of ``facts``.
@@ -65,3 +67,46 @@ def flag_near(
         .withColumn(name, F.expr(f"coalesce(_last >= {time} + {low} OR _next <= {time} + {high}, false)"))
         .drop("_bucket", "_last", "_next")
     )
+
+
+def greatest_near(
+    facts: DataFrame, events: DataFrame, keys: Sequence[str], time: str, reach: int, value: str
+) -> DataFrame:
+    """Add the greatest ``value`` among the key's events at most ``reach`` away in ``time``, else null.
+
+    As in ``flag_near``, the interval to search is the end of one bucket and the start of the next,
+    and both parts break off at the same place within their bucket. So the two buckets' events are
+    laid over each other, and running maxima from both ends give the answer. Buckets are cut into
+    slices, so that a hot key is sorted by many tasks.
+    """
+    width = 2 * reach + 1
+    marks = events.selectExpr(
+        *keys, f"stack(2, {time}, {value}, NULL, {time} - {width}, NULL, {value}) AS (_at, _own, _next)"
+    )
+    timeline = (
+        facts.selectExpr("*", f"{time} - {reach} AS _at", "true AS _is_fact")
+        .unionByName(marks.dropna(subset=list(keys)), allowMissingColumns=True)
+        .withColumn("_bucket", floor_div("_at", width))
+        .withColumn("_slice", F.expr(f"pmod(_at, {width}) DIV {width // _SLICES_PER_BUCKET + 1}"))
+    )
+    bucket = f"PARTITION BY {', '.join(keys)}, _bucket"
+    passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_slice = timeline.selectExpr(
+        "*",
+        f"max(_next) OVER ({bucket}, _slice ORDER BY _at, _is_fact NULLS LAST {passed}) AS _near_next",
+        f"max(_own) OVER ({bucket}, _slice ORDER BY _at DESC, _is_fact NULLS FIRST {passed}) AS _near_own",
+    )
+    place = [*keys, "_bucket", "_slice"]
+    other_slices = (
+        timeline.groupBy(*place)
+        .agg(F.expr("max(_next) AS _next"), F.expr("max(_own) AS _own"), F.expr("max(_is_fact) AS _has_facts"))
+        .selectExpr(
+            *place,
+            "_has_facts",
+            f"max(_next) OVER ({bucket} ORDER BY _slice {passed}) AS _far_next",
+            f"max(_own) OVER ({bucket} ORDER BY _slice DESC {passed}) AS _far_own",
+        )
+    )
+    return join_summary(in_slice.where("_is_fact"), other_slices.where("_has_facts"), place).selectExpr(
+        *facts.columns, f"greatest(_near_own, _near_next, _far_own, _far_next) AS {value}"
+    )

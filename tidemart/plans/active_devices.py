@@ -17,7 +17,8 @@ from tidemart.plans.orders import placed_orders
 from tidemart.plans.views import entry_views, first_visits
 from tidemart.schemas import DEVICE_FIELDS
 from tidemart.session import scratch_folder
-from tidemart.sinks.tables import KeyedTable, Layout, day_range
+from tidemart.sinks.keyed import KeyedTable, Layout
+from tidemart.sinks.tables import day_range
 from tidemart.sources.dimensions import Dimensions, StoredDimensions
 from tidemart.sources.tables import load
 
@@ -39,10 +40,19 @@ DAU_COLUMNS = {
     "ts": "BIGINT",
 }
 # Where a row came from: its message, the run of the stream that wrote it, and what a backfill changed.
-ORIGIN_COLUMNS = {"msg_offset": "BIGINT", "run_no": "INT", "streamed_hr": "STRING", "corrected": "BOOLEAN"}
+ORIGIN_COLUMNS = {
+    "msg_offset": "BIGINT",
+    "arrived_at": "TIMESTAMP",
+    "run_no": "INT",
+    "streamed_hr": "STRING",
+    "corrected": "BOOLEAN",
+}
+# A backfill counts as run 0, so no later run of the stream undoes it.
 DAU_LAYOUT = Layout(
     key=("dt", "mid"),
     partition="dt",
+    version=("run_no", "msg_offset"),
+    first_wins=True,
     schema=", ".join(f"{name} {kind}" for name, kind in (DAU_COLUMNS | ORIGIN_COLUMNS).items()),
 )
 BREAKDOWN_ATTRIBUTES = ("channel", "province_id", "version_code", "is_new", "user_gender")
@@ -53,10 +63,12 @@ def dau_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DAU_LAYOUT)
 
 
-def dau_rows(visits: DataFrame, dimensions: Dimensions, age_date: str) -> DataFrame:
-    """Rows of the table from the counted visits, which bring their ``ORIGIN_COLUMNS``."""
-    enriched = with_attributes(visits, dimensions, age_date).withColumn("user_age", F.expr("string(user_age)"))
-    return enriched.select(*DAU_COLUMNS, *ORIGIN_COLUMNS)
+def dau_rows(visits: DataFrame, dimensions: Dimensions | None, age_date: str) -> DataFrame:
+    """Rows of the table from the counted visits. What neither they nor the dimensions give is null."""
+    enriched = with_attributes(visits, dimensions, age_date) if dimensions else visits
+    given = set(enriched.columns)
+    columns = (DAU_COLUMNS | ORIGIN_COLUMNS).items()
+    return enriched.selectExpr(*(f"{kind}({name if name in given else 'NULL'}) AS {name}" for name, kind in columns))
 
 
 def realtime_report(table: KeyedTable, day: str) -> DataFrame:
@@ -111,7 +123,7 @@ def dau_backfill(
         )
         .select("dt", "mid", "visit.*", "streamed")
         .withColumns({"hr": ts_hour(), "streamed_hr": ts_hour("streamed.ts")})
-        .selectExpr("*", "msg_offset <> streamed.msg_offset AS corrected", "CAST(NULL AS INT) AS run_no")
+        .selectExpr("*", "msg_offset <> streamed.msg_offset AS corrected", "0 AS run_no")
     )
     table = dau_table(spark, output or scratch_folder(spark, "active-devices"))
     table.replace(dau_rows(visits, StoredDimensions(spark, data_dir), age_date), day_range(first_day, last_day))

@@ -111,6 +111,7 @@ def routed_records(app_log: DataFrame) -> DataFrame:
             *TOPIC_COLUMNS,
             F.expr(f"if(topic IN ('{DISPLAY_TOPIC}', '{ACTION_TOPIC}'), index + 1, 0) AS item_no"),
             F.col("mid").alias("msg_key"),
+            F.expr(f"if(topic = '{DEAD_LETTER_TOPIC}', NULL, ts) AS ts"),
             payload.alias("payload"),
         )
     )

@@ -9,6 +9,7 @@ from tidemart.functions.numbers import text_id
 from tidemart.functions.people import age_on
 from tidemart.operators.joins import as_of_join, skew_join
 from tidemart.operators.sequences import OFFSET_SLICE
+from tidemart.operators.versions import latest
 from tidemart.sources.dimensions import Dimensions
 
 # Per dimension: the fact's key column, then each added column with the one that it is taken from.
@@ -27,11 +28,12 @@ _LOOKUPS = {
 
 
 def with_attributes(
-    facts: DataFrame, dimensions: Dimensions, age_date: str, position: str = "msg_offset"
+    facts: DataFrame, dimensions: Dimensions, age_date: str, position: str | None = None
 ) -> DataFrame:
     """Add gender, age on ``age_date``, and the province's name and codes. A miss gives nulls.
 
-    Dimensions that keep their history are read as of the fact's offset in the column ``position``.
+    ``position`` names the column with a fact's offset in the change topic, if it came from there.
+    Dimensions that keep their history are then read as of that offset.
     """
     types = dict(facts.dtypes)
     enriched = facts
@@ -39,9 +41,10 @@ def with_attributes(
         key = text_id(column) if types[column] == "string" else F.col(column)
         rows = dimensions.rows(table, facts.select(key.alias("id")))
         enriched = enriched.withColumn("_id", key)
-        if dimensions.history:
+        if dimensions.history and position:
             enriched = _as_of(enriched, rows, added, position)
         else:
+            rows = latest(rows, ["id"]) if dimensions.history else rows
             picked = rows.selectExpr("id AS _id", *(f"{source} AS {name}" for name, source in added.items()))
             enriched = skew_join(enriched, picked, ["_id"], "left")
     return enriched.withColumn("user_age", age_on(age_date, "_birthday")).drop("_id", "_birthday")

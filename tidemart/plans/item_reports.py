@@ -16,7 +16,7 @@ from tidemart.operators.ranking import top_k
 from tidemart.operators.search import paged_hits
 from tidemart.plans.orders import rebuild_wide_table, sold_lines, wide_table
 from tidemart.session import materialize, scratch_folder
-from tidemart.sinks.tables import KeyedTable
+from tidemart.sinks.keyed import KeyedTable
 from tidemart.sources.tables import load
 
 GROUPINGS = ("gender", "age")

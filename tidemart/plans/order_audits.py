@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tidemart.catalog import job
 from tidemart.functions.numbers import cents, total
 from tidemart.functions.times import is_text_date, text_day
-from tidemart.operators.joins import flag_near, skew_join
+from tidemart.operators.joins import skew_join
 from tidemart.operators.versions import earliest
-from tidemart.plans.orders import JOIN_WAIT_MICROS, current, line_side, order_side
+from tidemart.plans.orders import OTHER_SIDE, both_sides, current, flag_paired, line_side, order_side
 from tidemart.sources.tables import load
 
 DELAY_BUCKET_SECONDS = {"5s": 5, "1m": 60, "1h": 3600, "24h": 86400}
@@ -17,20 +17,10 @@ DELAY_BUCKET_SECONDS = {"5s": 5, "1m": 60, "1h": 3600, "24h": 86400}
 @job
 def order_unmatched_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and lines that the stream's 24-hour join never pairs, and why."""
-    arrival = ["msg_offset", "unix_micros(arrived_at) AS arrival"]
-    orders = load(spark, data_dir, "order_info").selectExpr(
-        "'order' AS side", "id", "id AS order_id", "total_amount AS amount", *arrival
-    )
-    lines = load(spark, data_dir, "order_detail").selectExpr(
-        "'detail' AS side", "id", "order_id", "split_total_amount AS amount", *arrival
-    )
-    rows = orders.unionByName(lines)
-    key = ["side", "order_id"]
-    partners = rows.selectExpr("if(side = 'order', 'detail', 'order') AS side", "order_id", "arrival")
-    judged = flag_near(rows, partners, key, "arrival", (-JOIN_WAIT_MICROS, JOIN_WAIT_MICROS), "paired")
-    known = partners.select(*key).distinct().selectExpr("*", "true AS has_partner")
+    messages = both_sides(load(spark, data_dir, "order_info"), load(spark, data_dir, "order_detail"))
+    known = messages.selectExpr(f"{OTHER_SIDE} AS side", "order_id", "true AS has_partner").distinct()
     return (
-        skew_join(judged, known, key, "left")
+        skew_join(flag_paired(messages, messages), known, ["side", "order_id"], "left")
         .groupBy("side", "id")
         .agg(
             F.expr("bool_or(paired) AS paired"),

@@ -7,7 +7,7 @@ from tidemart.catalog import job
 from tidemart.plans.changes import row_changes
 from tidemart.plans.orders import current
 from tidemart.session import scratch_folder
-from tidemart.sinks.tables import KeyedTable, Layout
+from tidemart.sinks.keyed import KeyedTable, Layout
 from tidemart.sources.tables import load, load_for_parsing
 
 # Commit order decides. A deleted order stays as a marked row, so an older change cannot revive it.

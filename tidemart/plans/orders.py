@@ -7,17 +7,18 @@ from tidemart.catalog import job
 from tidemart.defaults import AGE_DATE
 from tidemart.functions.numbers import floor_div
 from tidemart.functions.times import DAY_MS, day_number, text_day, text_hour, text_ms
-from tidemart.operators.joins import skew_join
+from tidemart.operators.joins import flag_near, skew_join
 from tidemart.operators.versions import latest
 from tidemart.plans.attributes import with_attributes
 from tidemart.session import scratch_folder
-from tidemart.sinks.tables import KeyedTable, Layout, day_range
+from tidemart.sinks.keyed import KeyedTable, Layout
+from tidemart.sinks.tables import day_range
 from tidemart.sources.dimensions import Dimensions, StoredDimensions
 from tidemart.sources.tables import load
 
 # How far apart an order and its line may arrive and still be joined by the stream.
-JOIN_WAIT_HOURS = 24
-JOIN_WAIT_MICROS = JOIN_WAIT_HOURS * 3600 * 1_000_000
+JOIN_WAIT_MICROS = DAY_MS * 1000
+OTHER_SIDE = "if(side = 'order', 'detail', 'order')"
 
 WIDE_COLUMNS = {
     "detail_id": "BIGINT",
@@ -82,6 +83,23 @@ def line_side(order_detail: DataFrame) -> DataFrame:
     return order_detail.drop("shard").withColumnsRenamed(names)
 
 
+def both_sides(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
+    """Order and line messages in one table, with their ``side`` and ``arrival`` in epoch microseconds."""
+    arrival = "unix_micros(arrived_at) AS arrival"
+    orders = order_info.selectExpr(
+        "'order' AS side", "msg_offset", "id", "id AS order_id", "total_amount AS amount", arrival
+    )
+    lines = order_detail.selectExpr("'detail'", "msg_offset", "id", "order_id", "split_total_amount", arrival)
+    return orders.union(lines)
+
+
+def flag_paired(messages: DataFrame, partners: DataFrame) -> DataFrame:
+    """Add ``paired``: whether ``partners`` holds the other side of a message's order within the wait."""
+    others = partners.selectExpr(f"{OTHER_SIDE} AS side", "order_id", "arrival")
+    reach = (-JOIN_WAIT_MICROS, JOIN_WAIT_MICROS)
+    return flag_near(messages, others, ["side", "order_id"], "arrival", reach, "paired")
+
+
 def placed_orders(order_info: DataFrame) -> DataFrame:
     """Current orders with ``create_date`` and ``create_ms``, which are null for an invalid time."""
     times = {"create_date": text_day("order_time"), "create_ms": text_ms("order_time")}

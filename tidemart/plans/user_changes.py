@@ -11,7 +11,8 @@ from tidemart.operators.versions import earliest, latest
 from tidemart.plans.changes import row_changes
 from tidemart.schemas import RECORDS
 from tidemart.session import materialize, scratch_folder
-from tidemart.sinks.tables import KeyedTable, Layout, publish
+from tidemart.sinks.keyed import KeyedTable, Layout
+from tidemart.sinks.tables import publish
 from tidemart.sources.tables import load, load_for_parsing
 
 USER_LAYOUT = Layout(key=("id",), version=("last_offset",))

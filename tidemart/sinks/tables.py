@@ -8,24 +8,19 @@ A table has one writer at a time and any number of readers.
 
 import json
 import time
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.operators.versions import latest
-from tidemart.session import cached, scratch_folder
+from tidemart.session import scratch_folder
 from tidemart.sources.tables import no_rows
 from tidemart.storage import Location
 
 READER_GRACE_SECONDS = 3600
-FOLDERS_PER_MERGE = 8
 
 Partitions = Callable[[str | None], bool]
 
@@ -33,7 +28,11 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Part(NamedTuple):
-    """One folder of a table: what one write added to one partition."""
+    """One folder of a table: what one write added to one partition.
+
+    ``overrides`` says that it may repeat keys of other folders, and ``merges`` how often its rows
+    were rewritten.
+    """
 
     folder: str
     partition: str | None
@@ -57,6 +56,7 @@ class Table:
         self.root = Location(spark, path)
         self.partition = partition
         self._empty_schema = schema
+        self._seen = Commit(0, None, [], {})
         self._own: set[str] = set()
         self._unused_since: dict[str, float] = {}
 
@@ -68,10 +68,13 @@ class Table:
     def is_empty(self) -> bool:
         return not self._newest().parts
 
+    def partitions(self) -> set[str | None]:
+        return {part.partition for part in self._newest().parts}
+
     def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
         """The table as it stands now, or only some partitions. A missing one is empty."""
         commit = self._newest()
-        return self._scan(commit, _within(commit.parts, partitions))
+        return self._scan(commit, parts_within(commit.parts, partitions))
 
     def replace(self, rows: DataFrame, rebuilt: Partitions | None = None, arranged: bool = False) -> None:
         """Put ``rows`` in the place of the partitions that ``rebuilt`` accepts, by default all.
@@ -93,19 +96,20 @@ class Table:
         return [f"{self.root.path}/{folder}" for folder in stored if folder not in used]
 
     def _newest(self) -> Commit:
-        commits = self.root / "_commits"
-        names = commits.names()
-        if not names:
-            return Commit(0, None, [], {})
-        commit = Commit(**json.loads((commits / names[-1]).read_text()))
-        return commit._replace(parts=[Part(*part) for part in commit.parts])
+        """The folder of commits is listed only if the one seen last is no longer the newest."""
+        number = self._seen.number
+        if (self.root / _commit_name(number + 1)).exists() or not (self.root / _commit_name(number)).exists():
+            for name in (self.root / "_commits").names()[-1:]:
+                commit = Commit(**json.loads((self.root / f"_commits/{name}").read_text()))
+                self._seen = commit._replace(parts=[Part(*part) for part in commit.parts])
+        return self._seen
 
     def _scan(self, commit: Commit, parts: Sequence[Part]) -> DataFrame:
         schema = StructType.fromJson(commit.schema) if commit.schema else self._empty_schema
         if not parts:
             return no_rows(self.spark, schema or StructType())
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        return reader.parquet(*(f"{self.root.path}/{part.folder}" for part in parts)).select(*schema.names)
+        return reader.parquet(*(f"{self.root.path}/{part.folder}" for part in parts)).selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, order: Sequence[str] = (), arranged=False, **marks) -> list[Part]:
         segment = f"segment=s{uuid4().hex}"
@@ -131,8 +135,9 @@ class Table:
 
     def _commit(self, last: Commit, schema: StructType, parts: list[Part], notes: Mapping | None = None):
         commit = Commit(last.number + 1, schema.jsonValue(), parts, {**last.notes, **(notes or {})})
-        name = f"_commits/{commit.number:012d}.json"
+        name = _commit_name(commit.number)
         (self.root / name).create_text(json.dumps(commit._asdict()))
+        self._seen = commit
         self._own.add(name)
         used = {name, *(part.folder for part in parts), *(part.folder.split("/")[0] for part in parts)}
         for unused in self._own - used:
@@ -148,163 +153,6 @@ class Table:
                 del self._unused_since[name]
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a keyed table is arranged.
-
-    Of a key's rows, the one with the greatest values in the ``version`` columns stands, nulls being
-    least, and the later write if they are equal. Without such columns a write holds each key once.
-    ``movable`` says that a new version may belong to another partition than the old one.
-    """
-
-    key: tuple[str, ...]
-    partition: str | None = None
-    version: tuple[str, ...] = ()
-    movable: bool = False
-    schema: str = ""
-
-
-class KeyedTable(Table):
-    """A table with one row per key, written by upserts that can be repeated and reordered.
-
-    An upsert writes only its own rows. Readers pick each key's winner, in those partitions that
-    may hold several versions. Small folders are merged in tiers as they pile up, so a row is
-    rewritten only a logarithmic number of times.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        super().__init__(spark, path, layout.partition, layout.schema)
-        self.layout = layout
-
-    def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
-        commit = self._newest()
-        return self._current(commit, _within(commit.parts, partitions))
-
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have a key among ``rows``, which should be cached.
-
-        Only the keys' partitions are opened, and within them the row groups that overlap the range
-        of the keys. The table is filtered where it lies and is not shuffled for a small batch.
-        """
-        commit = self._newest()
-        if not commit.parts:
-            return self._current(commit, []) if commit.schema or self.layout.schema else rows.limit(0)
-        return self._current(commit, *self._locate(commit, rows))
-
-    def replace(self, rows: DataFrame, rebuilt: Partitions | None = None, arranged: bool = False) -> None:
-        """As for any table; ``rows`` holds each key once."""
-        super().replace(self._stamped(rows, self._newest()), rebuilt, arranged)
-
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows, one per key, whose keys ``lookup`` did not find. Reading them needs no shuffle."""
-        commit = self._newest()
-        self._add(commit, self._stamped(rows, commit), None, overrides=False)
-
-    def upsert(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Merge rows by key, and save ``notes`` in the same step."""
-        commit = self._newest()
-        stamped = self._stamped(rows, commit)
-        if self.layout.movable and commit.parts:
-            with cached(stamped):
-                self._add(commit, self._with_moves(commit, stamped), notes, overrides=True)
-        elif self.layout.version:
-            newest = latest(rows, self.layout.key, self._version()).select(*rows.columns)
-            self._add(commit, self._stamped(newest, commit), notes, overrides=True)
-        else:
-            self._add(commit, stamped, notes, overrides=True)
-
-    def accumulate(self, changes: DataFrame, batch: str) -> None:
-        """Add ``changes`` to the stored numbers of their keys, once: a repeated batch is skipped."""
-        if self.notes.get("batch") == batch:
-            return
-        key = self.layout.key
-        sums = [F.sum(column).alias(column) for column in changes.columns if column not in key]
-        with cached(changes.groupBy(*key).agg(*sums)) as summed:
-            self.upsert(summed.unionByName(self.lookup(summed)).groupBy(*key).agg(*sums), {"batch": batch})
-
-    def compact(self, grace_seconds: float = 0) -> None:
-        """Rewrite the partitions that have several folders, and drop the superseded rows."""
-        commit = self._newest()
-        folders = Counter(part.partition for part in commit.parts)
-        self._merge(commit, [part for part in commit.parts if folders[part.partition] > 1], whole=True)
-        self._remove_unused(grace_seconds)
-
-    def _version(self, *tie_breakers: str) -> str:
-        return f"struct({', '.join((*self.layout.version, *tie_breakers))})"
-
-    def _stamped(self, rows: DataFrame, commit: Commit) -> DataFrame:
-        return rows.selectExpr("*", f"{commit.number + 1}L AS _commit", "false AS _moved")
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        place = dict.fromkeys(column for column in (self.partition, *self.layout.key) if column)
-        return latest(rows, list(place), self._version("_commit")).select(*rows.columns)
-
-    def _current(self, commit: Commit, parts: Sequence[Part], narrow=lambda scan: scan) -> DataFrame:
-        if not parts:
-            return self._scan(commit, []).drop("_commit", "_moved")
-        folders = Counter(part.partition for part in parts)
-        contested = {part.partition for part in parts if part.overrides and folders[part.partition] > 1}
-        settled = [part for part in parts if part.partition not in contested]
-        rows = narrow(self._scan(commit, settled)) if settled else None
-        if contested:
-            winners = self._winners(narrow(self._scan(commit, _within(parts, contested))))
-            rows = rows.unionByName(winners) if settled else winners
-        return rows.where("NOT _moved").drop("_commit", "_moved")
-
-    def _locate(self, commit: Commit, rows: DataFrame) -> tuple[list[Part], Callable]:
-        """The folders that may hold the keys of ``rows``, and a filter of their scan to these keys."""
-        key, partition = self.layout.key, self.partition
-        leading = next((column for column in key if column != partition), partition)
-        known = partition in rows.columns and not self.layout.movable
-        touched = f"collect_set(array({partition}))" if known else "NULL"
-        low, high, values = rows.selectExpr(f"min({leading})", f"max({leading})", touched).collect()[0]
-        in_range = F.col(leading).between(low, high) | F.col(leading).isNull()
-        wanted = rows.selectExpr(*(f"{column} AS _wanted_{column}" for column in key))
-        same_key = F.expr(" AND ".join(f"{column} <=> _wanted_{column}" for column in key))
-        parts = _within(commit.parts, [value for (value,) in values] if known else None)
-        return parts, lambda scan: scan.where(in_range).join(wanted, same_key, "semi")
-
-    def _with_moves(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """The rows that beat all stored versions, plus a marker in each partition that one leaves."""
-        key, partition = self.layout.key, self.partition
-        parts, narrow = self._locate(commit, rows)
-        stored = narrow(self._scan(commit, parts).where("NOT _moved"))
-        stored = stored.select(*key, *self.layout.version, partition, "_commit")
-        winner = f"max_by(struct({', '.join(rows.columns)}), {self._version('_commit')}) AS _row"
-        homes = f"collect_set(array({partition})) FILTER (WHERE _commit <= {commit.number}) AS _homes"
-        placed = {partition: "_home[0]", "_moved": f"NOT _home[0] <=> _row.{partition}"}
-        return (
-            rows.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.expr(winner), F.expr(homes))
-            .where(f"_row._commit > {commit.number}")
-            .selectExpr("_row", f"explode(array_union(_homes, array(array(_row.{partition})))) AS _home")
-            .selectExpr(*(f"{placed.get(column, f'_row.{column}')} AS {column}" for column in rows.columns))
-        )
-
-    def _add(self, commit: Commit, rows: DataFrame, notes: Mapping | None, overrides: bool) -> None:
-        parts = commit.parts + self._write(rows, self.layout.key, overrides=overrides)
-        self._commit(commit, rows.schema, parts, notes)
-        tiers = Counter((part.partition, part.merges) for part in parts)
-        piled_up = [part for part in parts if tiers[part.partition, part.merges] >= FOLDERS_PER_MERGE]
-        for tier in sorted({part.merges for part in piled_up}):
-            self._merge(self._newest(), [part for part in piled_up if part.merges == tier], whole=False)
-
-    def _merge(self, commit: Commit, parts: Sequence[Part], whole: bool) -> None:
-        """Markers of moved rows can go only if the ``whole`` of each partition is merged."""
-        if not parts:
-            return
-        overrides = any(part.overrides for part in parts)
-        rows = self._winners(self._scan(commit, parts)) if overrides else self._scan(commit, parts)
-        merged = self._write(
-            rows.where("NOT _moved") if whole else rows,
-            self.layout.key,
-            overrides=overrides and not whole,
-            merges=1 + max(part.merges for part in parts),
-        )
-        self._commit(commit, rows.schema, [part for part in commit.parts if part not in parts] + merged)
-
-
 def publish(
     rows: DataFrame, name: str, output: str | None = None, partition: str | None = None, arranged: bool = False
 ) -> DataFrame:
@@ -325,6 +173,10 @@ def day_range(first_day: str | None, last_day: str | None) -> Partitions:
     return lambda day: day is not None and (first_day or day) <= day <= (last_day or day)
 
 
-def _within(parts: Sequence[Part], partitions: Iterable[str | None] | None) -> list[Part]:
+def parts_within(parts: Sequence[Part], partitions: Iterable[str | None] | None) -> list[Part]:
     wanted = None if partitions is None else set(partitions)
     return [part for part in parts if wanted is None or part.partition in wanted]
+
+
+def _commit_name(number: int) -> str:
+    return f"_commits/{number:012d}.json"

@@ -1,8 +1,8 @@
 """Append-only outputs: logs of micro-batches, and topics in a folder or on Kafka.
 
 A topic record has the columns ``topic``, ``msg_offset``, ``shard``, ``arrived_at``, ``item_no``,
-``msg_key`` and ``payload``. The first columns after the topic are those of the input message that
-the record came from, so jobs further down see the original order of arrival.
+``msg_key``, ``ts`` and ``payload``. Offset, shard and arrival are those of the input message that the
+record came from, so jobs further down see the original order of arrival.
 """
 
 import json
@@ -10,13 +10,14 @@ from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidemart.schemas import TOPIC_SCHEMA
 from tidemart.sources.tables import no_rows
 from tidemart.storage import Location
 
 DEAD_LETTER_TOPIC = "DEAD_LETTER"
-RECORD_SCHEMA = f"{TOPIC_SCHEMA}, item_no INT, msg_key STRING, payload STRING"
+RECORD_SCHEMA = f"{TOPIC_SCHEMA}, item_no INT, msg_key STRING, ts BIGINT, payload STRING"
 
 KAFKA_SCHEME = "kafka://"
 MAX_KAFKA_SHARDS = 4096
@@ -29,7 +30,7 @@ class BatchLog:
     there, the batch is a replay after a restart and is skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
@@ -42,14 +43,14 @@ class BatchLog:
         rows.write.partitionBy(*divided_by).parquet(draft.path)
         draft.move_to(target)
 
+    def is_empty(self) -> bool:
+        return not self.root.names()
+
     def read(self) -> DataFrame:
-        if not self.root.names():
+        if self.is_empty():
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.root.path).drop("batch")
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.root.path}/batch=*")
-
 
 class FolderTopics:
     """Topics kept as Parquet files. One write serves all topics of a batch, exactly once."""

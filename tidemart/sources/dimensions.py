@@ -1,11 +1,12 @@
 """Where jobs look up users and provinces: the stored tables, or the change router's store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.payloads import decode, parse_payloads, to_message
 from tidemart.schemas import RECORDS
-from tidemart.sinks.tables import KeyedTable, Layout
+from tidemart.sinks.keyed import KeyedTable, Layout
+from tidemart.sinks.tables import Table
 from tidemart.sources.tables import load, table_path
 from tidemart.storage import Location
 
@@ -44,6 +45,14 @@ class DimensionStore:
         if self.table.notes.get("history", history) != history:
             raise ValueError(f"the store at {path} was written with history={not history}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "DimensionStore":
+        """The existing store at ``path``, with or without history as it was written."""
+        notes = Table(spark, path).notes
+        if "history" not in notes:
+            raise FileNotFoundError(f"no dimensions at {path}")
+        return cls(spark, path, notes["history"])
+
     def seed(self, data_dir: str, tables: tuple[str, ...] = ("user_info", "base_province")) -> None:
         """Load stored tables as the state before all changes. Doing it again undoes no change."""
         rows = None
@@ -64,27 +73,20 @@ class DimensionStore:
 
     def rows(self, table: str, ids: DataFrame) -> DataFrame:
         """Typed rows for the ``id`` column of ``ids``, with the ``msg_offset`` that set each."""
-        keys = ids.select(
-            dimension_name(F.lit(table)).alias("dimension"), F.expr("CAST(id AS STRING) AS row_id")
-        )
+        keys = ids.distinct().select(dimension_name(F.lit(table)).alias("dimension"), F.expr("string(id) AS row_id"))
         return parse_payloads(self.table.lookup(keys), "data").select("msg_offset", *decode(RECORDS[table]))
 
 
 Dimensions = StoredDimensions | DimensionStore
 
 
-def dimension_name(table):
+def dimension_name(table: Column) -> Column:
     """The name under which a table's rows are stored: ``DIM:<TABLE>``."""
     return F.concat(F.lit("DIM:"), F.upper(table))
 
 
-def open_dimensions(spark: SparkSession, location: str | Dimensions) -> Dimensions:
+def open_dimensions(spark: SparkSession, location: str) -> Dimensions:
     """The dimensions in a folder of stored tables or, failing that, in a store at ``location``."""
-    if not isinstance(location, str):
-        return location
     if Location(spark, table_path(location, "user_info")).exists():
         return StoredDimensions(spark, location)
-    notes = KeyedTable(spark, location, Layout(())).notes
-    if "history" not in notes:
-        raise FileNotFoundError(f"neither dimension tables nor a dimension store at {location}")
-    return DimensionStore(spark, location, notes["history"])
+    return DimensionStore.open(spark, location)

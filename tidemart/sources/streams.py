@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemart.functions.payloads import decode, parse_payloads
 from tidemart.schemas import RECORDS, TABLES, TOPIC_COLUMNS
 from tidemart.sinks.topics import open_topics
+from tidemart.sources.tables import table_path
 
 Source = str | DataFrame
 
@@ -27,10 +28,15 @@ def open_stream(spark: SparkSession, source: Source, table: str) -> DataFrame:
         location, _, topic = source.rpartition("#")
         stream = open_topics(spark, location).stream(topic)
     else:
-        stream = spark.readStream.schema(TABLES[table]).parquet(source)
+        stream = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(source)
     return decode_messages(stream, table) if table in RECORDS and "payload" in stream.columns else stream
 
 
+def stored_topic(data_dir: str, table: str) -> str:
+    """A stored table as a source. It is named by a pattern, since a stream refuses a path to one file."""
+    return table_path(data_dir, f"{{{table}}}")
+
+
 def decode_messages(messages: DataFrame, table: str) -> DataFrame:
     """The JSON messages of a routed topic as rows of a typed topic table."""
     return parse_payloads(messages).select(*TOPIC_COLUMNS, *decode(RECORDS[table]))

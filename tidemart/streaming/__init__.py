@@ -1 +1,5 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs.
+
+Each ``start_*`` function starts a query on given input, output and checkpoint locations. The jobs
+of ``(spark, data_dir)`` beside them play a stored topic through that same query.
+"""
