@@ -1,11 +1,11 @@
-"""Strict, typed reading of JSON payloads.
+"""Strict, typed reading of JSON payloads by their declared fields.
 
-Payloads are parsed to ``VARIANT`` rather than with ``from_json``, which accepts text after the
-closing brace, turns a nested object into a string and loses quoted numbers. Fields are then taken
-out by path, so a query pays only for those that it uses.
+``from_json`` is fast, but it accepts text after the closing brace, takes a nested object for text,
+and loses its place after a value of the wrong type. So its result stands only where none of that
+happened. The few other payloads are read again as ``VARIANT``, which is exact but slower.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from tidemart.functions.numbers import id_sql
 from tidemart.session import prefer
 
-TEXT, INTEGER, ID, MONEY = "text", "integer", "id", "money"
+TEXT, INTEGER, ID, MONEY, ANY = "text", "integer", "id", "money", "any"
 
-_SQL_TYPES = {TEXT: "STRING", INTEGER: "BIGINT", ID: "BIGINT", MONEY: "DOUBLE"}
+_SQL_TYPES = {TEXT: "STRING", INTEGER: "BIGINT", ID: "BIGINT", MONEY: "DOUBLE", ANY: "VARIANT"}
 _NUMBER_PATTERNS = {
     INTEGER: r"\A-?[0-9]+\z",
     MONEY: r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]{1,2})?\z",
 }
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_fault')"
 
 
 class Field(NamedTuple):
-    """Where a payload holds a value, as a dotted path, and what kind of value is expected."""
+    """Where a payload holds a value, and what kind of value is expected.
+
+    The path joins keys with dots; ``[]`` after a key stands for the elements of an array.
+    """
 
     path: str
     kind: str = TEXT
@@ -35,46 +39,61 @@ class Field(NamedTuple):
 
     def sql(self, document: str) -> str:
         """Numbers and booleans count as text, quoted digits as numbers; the rest is null."""
-        text = f"try_variant_get({document}, '$.{self.path}', 'string')"
-        if self.kind == ID:
-            return id_sql(text)
-        if self.kind == TEXT:
-            json_type = f"schema_of_variant(try_variant_get({document}, '$.{self.path}'))"
-            nested = f"ascii({text}) IN (ascii('['), ascii('{{')) AND {json_type} <> 'STRING'"
-            return f"if({nested}, NULL, {text})"
-        is_number = f"{text} RLIKE r'{_NUMBER_PATTERNS[self.kind]}'"
-        return f"if({is_number}, try_cast({text} AS {self.sql_type}), NULL)"
-
-
-def parse_payloads(messages: DataFrame, column: str = "payload") -> DataFrame:
-    """Add ``doc``: the parsed payload, or null unless its whole text is one JSON object."""
-    prefer(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    # The parser stops after the first value. Parsing [payload, hash of payload] shows whether that
-    # value was all there was: only then is the hash the second element.
-    seal = f"xxhash64({column})"
-    sealed = f"try_parse_json(concat('[', {column}, ',', CAST({seal} AS STRING), ']'))"
-    whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal} AND {_is_object('_sealed', '$[0]')}"
-    # Exploding a one-element array keeps the optimizer from copying the parse into later filters.
+        text = f"{document}.{self.path}"
+        if self.kind in _NUMBER_PATTERNS:
+            return f"if({text} RLIKE r'{_NUMBER_PATTERNS[self.kind]}', try_cast({text} AS {self.sql_type}), NULL)"
+        return id_sql(text) if self.kind == ID else text
+
+
+def parse_payloads(messages: DataFrame, fields: Iterable[Field], column: str = "payload") -> DataFrame:
+    """Add ``doc``: a struct of the fields as text, or null unless the whole payload is one JSON object.
+
+    A section, array or field that is absent or of another JSON type is null.
+    """
+    fields = [*fields, Field("_end")]
+    shape = _shape(fields)
+    sealed = _sealed(column)
+    quick = f"from_json(concat('{{\"_all\":', {sealed}, '}}'), '_all {_schema([shape])}, _fault STRING', {_STRICT})"
+    leaves = ", ".join(f"_all[0].{field.path.replace('[]', '')}" for field in fields if field.kind == TEXT)
+    nested = rf"concat_ws('\n', '', {leaves}) LIKE ANY ('%\n{{%', '%\n[%')"
+    exact = f"transform(try_cast(try_parse_json({sealed}) AS ARRAY<VARIANT>), v -> {_from_variant(shape, 'v')})"
+    _accept_repeated_keys(messages)
+    # Exploding a one-element array keeps the optimizer from copying a parse into later filters.
     return (
-        messages.selectExpr("*", f"explode(array({sealed})) AS _sealed")
-        .selectExpr("*", f"explode(array(if({whole}, variant_get(_sealed, '$[0]'), NULL))) AS doc")
-        .drop("_sealed")
+        messages.selectExpr("*", f"inline(array({quick}))")
+        .selectExpr("*", f"explode(array(if(_fault IS NULL AND size(_all) > 0 AND NOT {nested}, _all, {exact}))) AS _read")
+        .selectExpr(*messages.columns, "explode(array(if(get(_read, 1)._end = '', _read[0], NULL))) AS doc")
     )
 
 
-def decode(fields: Mapping[str, Field], document: str = "doc") -> list[Column]:
-    """One typed column for each declared field."""
-    return [F.expr(f"{field.sql(document)} AS `{name}`") for name, field in fields.items()]
+def parse_any_payloads(messages: DataFrame, column: str = "payload") -> DataFrame:
+    """Add ``doc``: the payload as ``VARIANT``, or null unless its whole text is one JSON object."""
+    _accept_repeated_keys(messages)
+    first = "try_variant_get(_read, '$[0]')"
+    whole = f"try_variant_get(_read, '$[1]._end', 'string') = '' AND {is_object(first)}"
+    return messages.selectExpr("*", f"explode(array(try_parse_json({_sealed(column)}))) AS _read").selectExpr(
+        *messages.columns, f"if({whole}, {first}, NULL) AS doc"
+    )
+
 
+def within(section: str, fields: Mapping[str, Field]) -> list[Field]:
+    """The same fields, one level further down."""
+    return [field._replace(path=f"{section}.{field.path}") for field in fields.values()]
 
-def has_section(name: str, document: str = "doc") -> Column:
-    """Whether the document holds an object, even an empty one, under ``name``."""
-    return F.expr(_is_object(document, f"$.{name}"))
 
+def decode(fields: Mapping[str, Field], document: str = "doc") -> list[str]:
+    """For each field, the SQL of its typed column."""
+    return [f"{field.sql(document)} AS `{name}`" for name, field in fields.items()]
 
-def elements(name: str, document: str = "doc") -> Column:
-    """The array under ``name`` as parsed values; null if there is anything else."""
-    return F.expr(f"try_variant_get({document}, '$.{name}', 'array<variant>')")
+
+def is_object(variant: str) -> str:
+    """SQL: whether a ``VARIANT`` is a JSON object, even an empty one."""
+    return f"try_cast({variant} AS STRUCT<_: INT>) IS NOT NULL"
+
+
+def scalar_text(variant: str) -> str:
+    """SQL: the text of a ``VARIANT``, unless it is an object or an array."""
+    return f"if(schema_of_variant({variant}) RLIKE '^(OBJECT|ARRAY)', NULL, try_cast({variant} AS STRING))"
 
 
 def to_message(record: Column) -> Column:
@@ -85,10 +104,46 @@ def to_message(record: Column) -> Column:
 def may_hold_word(word: str, column: str = "payload") -> Column:
     """A cheap test before parsing: false only if no JSON string in the payload can be ``word``.
 
-    ``word`` is a plain name, which JSON can spell differently only with Unicode escapes.
+    ``word`` is a plain ASCII name, which JSON can spell differently only with Unicode escapes.
     """
-    return F.col(column).contains(f'"{word}"') | F.col(column).contains("\\u")
+    return F.col(column).contains(f'"{word}"') | F.col(column).contains("\\u00")
+
+
+def _sealed(column: str) -> str:
+    """Parsers stop after the first value. The end mark comes second only if that value was all there was."""
+    return f"""concat('[', {column}, ',{{"_end":""}}]')"""
+
+
+def _accept_repeated_keys(messages: DataFrame) -> None:
+    prefer(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
-def _is_object(document: str, path: str) -> str:
-    return f"try_variant_get({document}, '{path}', 'struct<_:int>') IS NOT NULL"
+def _shape(fields: Iterable[Field]) -> dict:
+    """The fields as a tree: a dict for an object, a list of one shape for an array, or a kind."""
+    shape: dict = {}
+    for field in fields:
+        *sections, name = field.path.split(".")
+        node = shape
+        for section in sections:
+            node = node.setdefault(section[:-2], [{}])[0] if section.endswith("[]") else node.setdefault(section, {})
+        node[name] = field.kind
+    return shape
+
+
+def _schema(shape: dict | list | str) -> str:
+    if isinstance(shape, dict):
+        return f"STRUCT<{', '.join(f'`{name}`: {_schema(inner)}' for name, inner in shape.items())}>"
+    if isinstance(shape, list):
+        return f"ARRAY<{_schema(shape[0])}>"
+    return "VARIANT" if shape == ANY else "STRING"
+
+
+def _from_variant(shape: dict | list | str, value: str) -> str:
+    if isinstance(shape, dict):
+        members = (
+            f"'{name}', " + _from_variant(inner, f"try_variant_get({value}, '$.{name}')") for name, inner in shape.items()
+        )
+        return f"if({is_object(value)}, named_struct({', '.join(members)}), NULL)"
+    if isinstance(shape, list):
+        return f"transform(try_cast({value} AS ARRAY<VARIANT>), e -> {_from_variant(shape[0], 'e')})"
+    return value if shape == ANY else scalar_text(value)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import floor_div
@@ -27,20 +27,19 @@ def skew_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
 
 def as_of_join(
-    facts: DataFrame, states: DataFrame, keys: Sequence[str], time: str, slice_width: int, name: str
+    facts: DataFrame, states: DataFrame, keys: Sequence[str], time: str, slicing: Column | None, name: str
 ) -> DataFrame:
     """Add the struct ``name``: the key's last row of ``states`` at or before the fact's ``time``.
 
     ``states`` holds at most one row per key and time. Facts without such a row get null. Both
-    sides are merged into one timeline per key, cut into slices of ``slice_width``.
+    sides are merged into one timeline per key, which ``slicing`` cuts for the hot keys.
     """
     state = F.struct(*(column for column in states.columns if column not in keys))
     marks = states.dropna(subset=[*keys, time]).select(
         *keys, time, state.alias("_state"), F.lit(False).alias("_is_fact")
     )
     timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    order = [time, "_is_fact"]
-    merged = carry_forward(timeline, keys, order, floor_div(time, slice_width), F.col("_state"), name)
+    merged = carry_forward(timeline, keys, [time, "_is_fact"], slicing, F.col("_state"), name)
     return merged.where("_is_fact").drop("_is_fact", "_state")
 
 
@@ -107,6 +106,6 @@ def greatest_near(
             f"max(_own) OVER ({bucket} ORDER BY _slice DESC {passed}) AS _far_own",
         )
     )
-    return join_summary(in_slice.where("_is_fact"), other_slices.where("_has_facts"), place).selectExpr(
+    return join_summary(in_slice.where("_is_fact"), other_slices.where("_has_facts"), [*keys, "_bucket"]).selectExpr(
         *facts.columns, f"greatest(_near_own, _near_next, _far_own, _far_next) AS {value}"
     )

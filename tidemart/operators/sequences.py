@@ -1,9 +1,8 @@
-"""Ordered computations per key that never put a whole key into one task.
+"""Ordered computations per key that never put a hot key into one task.
 
-A plain window over a key sorts all its rows in one place. Here the caller also gives ``slicing``,
-an expression that never falls as ``order`` rises, such as the ten minutes that a time lies in.
-Rows are sorted only within a slice. What a row needs from earlier slices comes from a summary with
-one row per key and slice.
+A plain window sorts all rows of a key in one place. Here the caller also gives a ``slicing`` from
+``slice_hot_keys``, which cuts each hot key's rows into consecutive slices. Rows are sorted only
+within a slice. What a row needs from earlier slices comes from a summary with one row per slice.
 """
 
 from collections.abc import Sequence
@@ -17,70 +16,66 @@ from tidemart.functions.times import MINUTE_MS
 TIME_SLICE_MS = 10 * MINUTE_MS
 OFFSET_SLICE = 1 << 22
 
+# The session setting for the rows that any task can sort with ease, and its default.
+HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.tidemart.hotKeyRows", 100_000
+
+_KEY_BUCKETS = 1 << 16
+_FIRST_SLICE = -(2**63)
 
-def running_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slicing: Column,
-    weight: Column,
-    name: str,
-    total: str | None = None,
-) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over the key's rows up to and including this one.
 
-    If ``total`` names a column, the sum over all of the key's rows is added too.
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], position: str, width: int) -> Column | None:
+    """A slicing that cuts hot keys by ``width`` along ``position``. It is null for other keys, and None without any.
+
+    A key is hot if it holds more than a task's fair share of ``rows``. Keys are counted in a fixed
+    number of hash buckets. Results never depend on the outcome, so ``rows`` may be any table that is
+    cheap to scan and has the keys in about the right proportions.
     """
-    sliced = rows.withColumn("_slice", slicing)
-    summary = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_carried"))
-    if total:
-        summary = summary.withColumn(total, F.sum("_carried").over(Window.partitionBy(*keys)))
-    summary = summary.withColumn("_carried", F.sum("_carried").over(_before(keys, ["_slice"])))
+    settings = rows.sparkSession.conf
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    counts = rows.groupBy(bucket).count()
+    large = dict(counts.where(F.col("count") > int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))).collect())
+    fair_share = sum(large.values()) / int(settings.get("spark.sql.shuffle.partitions"))
+    hot = [number for number, count in large.items() if count >= fair_share]
+    return F.when(bucket.isin(hot), F.coalesce(floor_div(position, width), F.lit(_FIRST_SLICE))) if hot else None
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicing: Column | None, weight: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the key's rows up to and including this one."""
+    sliced = with_slices(rows, slicing)
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        join_summary(sliced.withColumn(name, F.sum(weight).over(so_far)), summary, [*keys, "_slice"])
-        .withColumn(name, F.expr(f"{name} + coalesce(_carried, 0)"))
-        .drop("_slice", "_carried")
-    )
+    totals = sliced.withColumn(name, F.sum(weight).over(so_far))
+    if slicing is not None:
+        summary = _per_slice(sliced, keys, F.sum(weight), F.sum("_carried"))
+        totals = join_summary(totals, summary, keys).withColumn(name, F.expr(f"{name} + coalesce(_carried, 0)"))
+    return totals.drop("_slice", "_carried")
 
 
 def carry_forward(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicing: Column, value: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicing: Column | None, value: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the key's rows before this one."""
-    sliced = rows.withColumn("_slice", slicing)
-    summary = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("_carried"))
-        .withColumn("_carried", F.last("_carried", ignorenulls=True).over(_before(keys, ["_slice"])))
-    )
-    nearby = F.last(value, ignorenulls=True).over(_before([*keys, "_slice"], order))
-    return (
-        join_summary(sliced.withColumn(name, nearby), summary, [*keys, "_slice"])
-        .withColumn(name, F.coalesce(name, "_carried"))
-        .drop("_slice", "_carried")
-    )
+    sliced = with_slices(rows, slicing)
+    filled = sliced.withColumn(name, F.last(value, ignorenulls=True).over(_before([*keys, "_slice"], order)))
+    if slicing is not None:
+        last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+        summary = _per_slice(sliced, keys, last_in_slice, F.last("_carried", ignorenulls=True))
+        filled = join_summary(filled, summary, keys).withColumn(name, F.coalesce(name, "_carried"))
+    return filled.drop("_slice", "_carried")
 
 
-def trailing_total(
-    rows: DataFrame, keys: Sequence[str], time: str, span: int, weight: str, name: str
-) -> DataFrame:
+def trailing_total(rows: DataFrame, keys: Sequence[str], time: str, span: int, weight: str, name: str) -> DataFrame:
     """One row per key and time, with the sum of ``weight`` over the times in (time - span, time].
 
     Each row adds its weight at its own time and takes it back ``span`` later, so one running sum
     answers all rows, however dense they are. A row whose span ends in the next slice is counted
-    there too, which makes the slices independent.
+    there too. That makes the slices independent, so all keys are sliced and no summary is needed.
     """
     width = max(TIME_SLICE_MS, span)
+    slices = F.sequence(floor_div(time, width), floor_div(f"{time} + {span - 1}", width))
     steps = (
-        rows.select(
-            *keys,
-            time,
-            F.expr(weight).alias("_weight"),
-            F.explode(F.sequence(floor_div(time, width), floor_div(f"{time} + {span - 1}", width))).alias(
-                "_slice"
-            ),
-        )
+        rows.select(*keys, time, F.expr(weight).alias("_weight"), F.explode(slices).alias("_slice"))
         .selectExpr(
             *keys,
             "_slice",
@@ -96,11 +91,21 @@ def trailing_total(
     )
 
 
+def with_slices(rows: DataFrame, slicing: Column | None) -> DataFrame:
+    return rows.withColumn("_slice", F.expr("CAST(NULL AS BIGINT)") if slicing is None else slicing)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its group's one summary row; a null key is a group too."""
-    names = {key: f"_summary_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in names.items()))
-    return rows.join(summary.withColumnsRenamed(names), same_group).drop(*names.values())
+    """Give each row the columns of its key's and slice's summary row, if any; a null key is a key too."""
+    names = {key: f"_summary_{key}" for key in (*keys, "_slice")}
+    same_slice = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in names.items()))
+    return rows.join(summary.withColumnsRenamed(names), same_slice, "left").drop(*names.values())
+
+
+def _per_slice(sliced: DataFrame, keys: Sequence[str], within: Column, across: Column) -> DataFrame:
+    """``_carried``: the aggregate ``across`` a key's earlier slices of the aggregate ``within`` each."""
+    summary = sliced.where("_slice IS NOT NULL").groupBy(*keys, "_slice").agg(within.alias("_carried"))
+    return summary.withColumn("_carried", across.over(_before(keys, ["_slice"])))
 
 
 def _before(keys: Sequence[str], order: Sequence[str]):

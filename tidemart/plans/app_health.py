@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.numbers import floor_div
-from tidemart.functions.payloads import decode, elements, may_hold_word
+from tidemart.functions.payloads import decode, may_hold_word
 from tidemart.functions.times import MINUTE_MS, is_time, ts_day
-from tidemart.operators.joins import flag_near
-from tidemart.operators.sequences import running_total
+from tidemart.operators.joins import flag_near, skew_join
+from tidemart.operators.sequences import running_total, slice_hot_keys
 from tidemart.plans.app_log import read_messages
 from tidemart.plans.views import distinct_views
 from tidemart.schemas import DISPLAY_FIELDS
+from tidemart.session import materialize
 from tidemart.sources.tables import load_for_parsing
 
 CLICK_WITHIN_MS = 30 * MINUTE_MS
@@ -53,40 +53,44 @@ def app_start_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     Percentiles are read off a running count of distinct times, so no group's values are collected.
     """
     app_log = load_for_parsing(spark, data_dir, "app_log").where(may_hold_word("start"))
-    key = ["version_code", "operate_system"]
     starts = _each_text_once(
         read_messages(app_log).where("is_start"),
-        *key,
+        "struct(version_code, operate_system) AS app",
         "if(loading_time_ms >= 0, loading_time_ms, NULL) AS ms",
         "open_ad_id IS NOT NULL AS has_ad",
         "open_ad_skip_ms > 0 AS skipped",
     )
-    histogram = starts.groupBy(*key, "ms").agg(
-        F.expr("count(*) AS starts"),
-        F.expr("count(ms) AS timed"),
-        F.expr("count_if(has_ad) AS ad_starts"),
-        F.expr("count_if(has_ad AND skipped) AS ad_skips"),
+    histogram = materialize(
+        starts.groupBy("app", "ms").agg(
+            F.expr("count(*) AS starts"),
+            F.expr("count(ms) AS timed"),
+            F.expr("count_if(has_ad) AS ad_starts"),
+            F.expr("count_if(has_ad AND skipped) AS ad_skips"),
+        )
     )
-    ranked = running_total(
-        histogram, key, ["ms"], floor_div("ms", MINUTE_MS), F.col("timed"), "at_or_below", total="of"
-    )
-    return ranked.groupBy(*key).agg(
-        F.expr("sum(starts) AS starts"),
-        F.expr("sum(timed) AS timed"),
-        *(F.expr(f"min(ms) FILTER (WHERE 100 * at_or_below >= {p} * of) AS p{p}_ms") for p in PERCENTILES),
-        F.expr("sum(ad_starts) AS ad_starts"),
-        F.expr("sum(ad_skips) AS ad_skips"),
+    slicing = slice_hot_keys(histogram, ["app"], "ms", MINUTE_MS)
+    ranked = running_total(histogram, ["app"], ["ms"], slicing, F.col("timed"), "at_or_below")
+    return (
+        skew_join(ranked, histogram.groupBy("app").agg(F.expr("sum(timed) AS all_timed")), ["app"])
+        .groupBy("app.version_code", "app.operate_system")
+        .agg(
+            F.expr("sum(starts) AS starts"),
+            F.expr("sum(timed) AS timed"),
+            *(F.expr(f"min(ms) FILTER (WHERE 100 * at_or_below >= {p} * all_timed) AS p{p}_ms") for p in PERCENTILES),
+            F.expr("sum(ad_starts) AS ad_starts"),
+            F.expr("sum(ad_skips) AS ad_skips"),
+        )
     )
 
 
 @job
 def display_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a shown product is opened on the same device within half an hour, by placement."""
-    messages = read_messages(load_for_parsing(spark, data_dir, "app_log")).where("is_page")
-    pages = distinct_views(messages.withColumn("displays", elements("displays")), "page_item", "displays")
+    messages = read_messages(load_for_parsing(spark, data_dir, "app_log"), "displays").where("is_page")
+    pages = distinct_views(messages, "page_item", "displays")
     impressions = (
         pages.select("mid", "ts", "page_id", F.explode_outer("displays").alias("element"))
-        .select("mid", "ts", "page_id", *decode(DISPLAY_FIELDS, "element"))
+        .selectExpr("mid", "ts", "page_id", *decode(DISPLAY_FIELDS, "element"))
         .where("display_item_type = 'sku_id' AND display_item IS NOT NULL")
     )
     # Other pages are dropped by their null item: a filter on the page would be pushed below the

@@ -10,15 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.payloads import (
-    Field,
-    decode,
-    elements,
-    has_section,
-    may_hold_word,
-    parse_payloads,
-    to_message,
-)
+from tidemart.functions.payloads import Field, decode, may_hold_word, parse_payloads, to_message, within
 from tidemart.schemas import (
     ACTION_FIELDS,
     DEVICE_FIELDS,
@@ -40,19 +32,22 @@ DISPLAY_TOPIC = "DWD_PAGE_DISPLAY_TOPIC"
 ACTION_TOPIC = "DWD_PAGE_ACTION_TOPIC"
 START_TOPIC = "DWD_START_LOG_TOPIC"
 
-
-def read_messages(app_log: DataFrame) -> DataFrame:
-    """Parse the messages and add every declared field and ``is_error``, ``is_page``, ``is_start``."""
-    fields = DEVICE_FIELDS | PAGE_FIELDS | START_FIELDS | ERROR_FIELDS | TIME_FIELD
-    sections = (has_section(name).alias(f"has_{name}") for name in ("common", "page", "start"))
-    return (
-        parse_payloads(app_log)
-        .select("*", has_section("err").alias("is_error"), *sections, *decode(fields))
-        .selectExpr(
-            "* EXCEPT (has_page, has_start)",
-            "has_page AND has_common AND NOT is_error AS is_page",
-            "has_start AND has_common AND NOT is_error AS is_start",
-        )
+_FIELDS = DEVICE_FIELDS | PAGE_FIELDS | START_FIELDS | ERROR_FIELDS | TIME_FIELD
+_ARRAYS = {"displays": DISPLAY_FIELDS, "actions": ACTION_FIELDS}
+
+
+def read_messages(app_log: DataFrame, *arrays: str) -> DataFrame:
+    """Parse the messages and add their fields, the named ``arrays``, and ``is_error``, ``is_page``, ``is_start``."""
+    elements = (field for name in arrays for field in within(f"{name}[]", _ARRAYS[name]))
+    routable = "doc.common IS NOT NULL AND doc.err IS NULL"
+    return parse_payloads(app_log, [*_FIELDS.values(), *elements]).selectExpr(
+        "*",
+        *decode(_FIELDS),
+        *(f"doc.{name}" for name in arrays),
+        "doc.common IS NOT NULL AS has_common",
+        "doc.err IS NOT NULL AS is_error",
+        f"doc.page IS NOT NULL AND {routable} AS is_page",
+        f"doc.start IS NOT NULL AND {routable} AS is_start",
     )
 
 
@@ -61,11 +56,11 @@ def page_rows(app_log: DataFrame) -> DataFrame:
 
 
 def display_rows(app_log: DataFrame) -> DataFrame:
-    return _element_rows(app_log, "displays", DISPLAY_FIELDS)
+    return _element_rows(app_log, "displays")
 
 
 def action_rows(app_log: DataFrame) -> DataFrame:
-    return _element_rows(app_log, "actions", ACTION_FIELDS)
+    return _element_rows(app_log, "actions")
 
 
 def start_rows(app_log: DataFrame) -> DataFrame:
@@ -80,55 +75,48 @@ def error_rows(app_log: DataFrame) -> DataFrame:
 
 def routed_records(app_log: DataFrame) -> DataFrame:
     """The records of all five topics and the dead letters, from one parse and with no shuffle."""
-    whole = F.array("doc")
-    parts_by_topic = {
-        ERROR_TOPIC: ("is_error", whole),
-        DEAD_LETTER_TOPIC: ("NOT is_error AND NOT has_common", whole),
-        PAGE_TOPIC: ("is_page", whole),
-        DISPLAY_TOPIC: ("is_page", elements("displays")),
-        ACTION_TOPIC: ("is_page", elements("actions")),
-        START_TOPIC: ("is_start", whole),
+    # Per topic: the messages that it takes, the array with an element for each record, and the record.
+    routes = {
+        ERROR_TOPIC: ("is_error", None, F.col("payload")),
+        DEAD_LETTER_TOPIC: ("NOT is_error AND NOT has_common", None, F.col("payload")),
+        PAGE_TOPIC: ("is_page", None, _message(PAGE_FIELDS)),
+        DISPLAY_TOPIC: ("is_page AND size(displays) > 0", "displays", _message(PAGE_FIELDS, "displays")),
+        ACTION_TOPIC: ("is_page AND size(actions) > 0", "actions", _message(PAGE_FIELDS, "actions")),
+        START_TOPIC: ("is_start", None, _message(START_FIELDS)),
     }
-    routes = [
-        column
-        for topic, (applies, parts) in parts_by_topic.items()
-        for column in (F.lit(topic), F.when(F.expr(applies), parts))
-    ]
-    topic = F.col("topic")
-    payload = (
-        F.when(topic == PAGE_TOPIC, _message(PAGE_FIELDS))
-        .when(topic == DISPLAY_TOPIC, _message(PAGE_FIELDS, DISPLAY_FIELDS))
-        .when(topic == ACTION_TOPIC, _message(PAGE_FIELDS, ACTION_FIELDS))
-        .when(topic == START_TOPIC, _message(START_FIELDS))
-        .otherwise(F.col("payload"))
+    numbers = ", ".join(
+        f"'{topic}', if({takes}, {f'sequence(1, size({array}))' if array else 'array(0)'}, NULL)"
+        for topic, (takes, array, _) in routes.items()
     )
+    payload = F.coalesce(*(F.when(F.col("topic") == topic, record) for topic, (_, _, record) in routes.items()))
     return (
-        read_messages(app_log)
-        .select("*", F.stack(F.lit(len(parts_by_topic)), *routes).alias("topic", "parts"))
-        .select("*", F.posexplode("parts").alias("index", "element"))
+        read_messages(app_log, *_ARRAYS)
+        .selectExpr("*", f"stack({len(routes)}, {numbers}) AS (topic, numbers)")
+        .selectExpr("*", "explode(numbers) AS item_no")
         .select(
             "topic",
             *TOPIC_COLUMNS,
-            F.expr(f"if(topic IN ('{DISPLAY_TOPIC}', '{ACTION_TOPIC}'), index + 1, 0) AS item_no"),
-            F.col("mid").alias("msg_key"),
+            "item_no",
+            F.expr("mid AS msg_key"),
             F.expr(f"if(topic = '{DEAD_LETTER_TOPIC}', NULL, ts) AS ts"),
             payload.alias("payload"),
         )
     )
 
 
-def _message(section: Mapping[str, Field], element: Mapping[str, Field] | None = None) -> Column:
-    context = (F.expr(f"{name} AS {MESSAGE_NAMES.get(name, name)}") for name in (*DEVICE_FIELDS, *section))
-    return to_message(F.struct(*context, *decode(element or {}, "element"), "ts"))
+def _message(section: Mapping[str, Field], array: str | None = None) -> Column:
+    context = [f"{name} AS {MESSAGE_NAMES.get(name, name)}" for name in (*DEVICE_FIELDS, *section)]
+    element = decode(_ARRAYS[array], f"get({array}, item_no - 1)") if array else []
+    return to_message(F.expr(f"struct({', '.join((*context, *element, 'ts'))})"))
 
 
-def _element_rows(app_log: DataFrame, array: str, fields: Mapping[str, Field]) -> DataFrame:
+def _element_rows(app_log: DataFrame, array: str) -> DataFrame:
     context = [*DEVICE_FIELDS, *PAGE_FIELDS]
     return (
-        read_messages(app_log.where(may_hold_word(array)))
+        read_messages(app_log.where(may_hold_word(array)), array)
         .where("is_page")
-        .select("msg_offset", *context, "ts", F.posexplode(elements(array)).alias("index", "element"))
-        .select("msg_offset", F.expr("index + 1 AS item_no"), *context, *decode(fields, "element"), "ts")
+        .selectExpr("msg_offset", *context, "ts", f"posexplode({array}) AS (index, element)")
+        .selectExpr("msg_offset", "index + 1 AS item_no", *context, *decode(_ARRAYS[array], "element"), "ts")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.numbers import text_id
 from tidemart.functions.people import age_on
 from tidemart.operators.joins import as_of_join, skew_join
-from tidemart.operators.sequences import OFFSET_SLICE
+from tidemart.operators.sequences import OFFSET_SLICE, slice_hot_keys
 from tidemart.operators.versions import latest
 from tidemart.sources.dimensions import Dimensions
 
@@ -39,10 +39,11 @@ def with_attributes(
     enriched = facts
     for table, (column, added) in _LOOKUPS.items():
         key = text_id(column) if types[column] == "string" else F.col(column)
-        rows = dimensions.rows(table, facts.select(key.alias("id")))
+        ids = facts.select(key.alias("id"))
+        rows = dimensions.rows(table, ids)
         enriched = enriched.withColumn("_id", key)
         if dimensions.history and position:
-            enriched = _as_of(enriched, rows, added, position)
+            enriched = _as_of(enriched, ids, rows, added, position)
         else:
             rows = latest(rows, ["id"]) if dimensions.history else rows
             picked = rows.selectExpr("id AS _id", *(f"{source} AS {name}" for name, source in added.items()))
@@ -50,8 +51,9 @@ def with_attributes(
     return enriched.withColumn("user_age", age_on(age_date, "_birthday")).drop("_id", "_birthday")
 
 
-def _as_of(facts: DataFrame, versions: DataFrame, added: Mapping[str, str], position: str) -> DataFrame:
+def _as_of(facts: DataFrame, ids: DataFrame, versions: DataFrame, added: Mapping[str, str], position: str) -> DataFrame:
     states = versions.selectExpr("id AS _id", f"msg_offset AS {position}", *added.values())
-    joined = as_of_join(facts, states, ["_id"], position, OFFSET_SLICE, "_version")
+    slicing = slice_hot_keys(states.select("_id").union(ids), ["_id"], position, OFFSET_SLICE)
+    joined = as_of_join(facts, states, ["_id"], position, slicing, "_version")
     columns = {name: F.col(f"_version.{source}") for name, source in added.items()}
     return joined.withColumns(columns).drop("_version")

@@ -7,7 +7,7 @@ from tidemart.catalog import job
 from tidemart.functions.numbers import text_id
 from tidemart.functions.times import DAY_MS, is_time
 from tidemart.operators.joins import as_of_join, flag_near
-from tidemart.operators.sequences import TIME_SLICE_MS
+from tidemart.operators.sequences import TIME_SLICE_MS, slice_hot_keys
 from tidemart.operators.versions import earliest
 from tidemart.plans.orders import placed_orders, sold_lines
 from tidemart.plans.views import product_views
@@ -22,15 +22,19 @@ def order_channel_attribution(spark: SparkSession, data_dir: str, lookback_days:
         .where("last_page_id IS NULL")
         .where(is_time())
         .withColumn("user_id", text_id("user_id"))
+        .where("user_id IS NOT NULL")
     )
+    order_info = load(spark, data_dir, "order_info")
+    users = entries.select("user_id").union(order_info.select("user_id"))
+    slicing = slice_hot_keys(users, ["user_id"], "ts", TIME_SLICE_MS)
     entries = earliest(entries, ["user_id", "ts"]).select("user_id", "ts", "channel", "mid", "page_id")
     orders = (
-        placed_orders(load(spark, data_dir, "order_info"))
+        placed_orders(order_info)
         .where("create_date IS NOT NULL")
         .selectExpr("order_id", "user_id", "create_ms AS ts", "total_amount")
     )
     return (
-        as_of_join(orders, entries, ["user_id"], "ts", TIME_SLICE_MS, "entry")
+        as_of_join(orders, entries, ["user_id"], "ts", slicing, "entry")
         .withColumn("entry", F.expr(f"if(ts - entry.ts <= {int(lookback_days) * DAY_MS}, entry, NULL)"))
         .selectExpr(
             "order_id",

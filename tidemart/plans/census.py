@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.payloads import parse_payloads
+from tidemart.functions.payloads import parse_any_payloads
 from tidemart.session import materialize
 from tidemart.sources.tables import load_for_parsing
 
@@ -22,13 +22,13 @@ def field_census(messages: DataFrame) -> DataFrame:
     """
     blanked = F.regexp_replace(F.regexp_replace("payload", _NEXT_STRING_VALUE, '$1""'), _NEXT_NUMBER, "$1 0")
     shapes = (
-        parse_payloads(messages)
+        parse_any_payloads(messages)
         .where("doc IS NOT NULL")
         .groupBy("topic", blanked.alias("payload"))
         .agg(F.expr("count(*) AS messages"), F.expr("min(msg_offset) AS first_offset"))
     )
     shape = ["topic", "first_offset", "messages"]
-    containers = parse_payloads(shapes).selectExpr(*shape, "'' AS prefix", "'' AS path", "doc AS value")
+    containers = parse_any_payloads(shapes).selectExpr(*shape, "'' AS prefix", "'' AS path", "doc AS value")
     found = None
     while found is None or not containers.isEmpty():
         level = materialize(_members(containers, shape))

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.payloads import INTEGER, Field, decode, has_section, may_hold_word, parse_payloads
+from tidemart.functions.payloads import (
+    ANY,
+    INTEGER,
+    Field,
+    decode,
+    is_object,
+    may_hold_word,
+    parse_payloads,
+    scalar_text,
+    within,
+)
 from tidemart.schemas import RECORDS, TABLES, TOPIC_COLUMNS
 from tidemart.session import materialize
 from tidemart.sinks.tables import Table, publish
@@ -15,22 +25,20 @@ from tidemart.sources.tables import load, load_for_parsing
 # Change types that carry a row, and the operation that each stands for.
 OPERATIONS = {"insert": "I", "bootstrap-insert": "I", "update": "U", "delete": "D"}
 
-_ENVELOPE = {
-    "table_name": Field("table"),
-    "change_type": Field("type"),
-    "ts": Field("ts", INTEGER),
-    "row_id": Field("data.id"),
-}
+_ENVELOPE = {"table_name": Field("table"), "change_type": Field("type"), "ts": Field("ts", INTEGER)}
 
 
-def read_changes(db_changes: DataFrame) -> DataFrame:
-    """Parse the events and add their envelope, ``has_data`` and ``op`` (null for other types)."""
+def _with_envelope(db_changes: DataFrame, data: Iterable[Field]) -> DataFrame:
     cases = " ".join(f"WHEN '{change_type}' THEN '{op}'" for change_type, op in OPERATIONS.items())
-    return (
-        parse_payloads(db_changes)
-        .select("*", *decode(_ENVELOPE), has_section("data").alias("has_data"))
-        .selectExpr("*", f"CASE change_type {cases} END AS op")
-    )
+    events = parse_payloads(db_changes, [*_ENVELOPE.values(), *data])
+    return events.selectExpr("*", *decode(_ENVELOPE), f"CASE doc.type {cases} END AS op")
+
+
+def read_changes(db_changes: DataFrame) -> DataFrame:
+    """Events of any table with their envelope, ``op`` (null for other types), ``has_data`` and ``row_id``."""
+    row_id = scalar_text("try_variant_get(doc.data, '$.id')")
+    events = _with_envelope(db_changes, [Field("data", ANY)])
+    return events.selectExpr("*", f"{is_object('doc.data')} AS has_data", f"{row_id} AS row_id")
 
 
 def row_changes(db_changes: DataFrame, table: str) -> DataFrame:
@@ -38,11 +46,10 @@ def row_changes(db_changes: DataFrame, table: str) -> DataFrame:
 
     ``ts`` is the commit time in epoch seconds.
     """
-    fields = {name: field._replace(path=f"data.{field.path}") for name, field in RECORDS[table].items()}
     return (
-        read_changes(db_changes.where(may_hold_word(table)))
+        _with_envelope(db_changes.where(may_hold_word(table)), within("data", RECORDS[table]))
         .where(f"table_name = '{table}' AND op IS NOT NULL")
-        .select(*TOPIC_COLUMNS, "change_type", "op", "ts", *decode(fields))
+        .selectExpr(*TOPIC_COLUMNS, "change_type", "op", "ts", *decode(RECORDS[table], "doc.data"))
         .where("id IS NOT NULL")
     )
 

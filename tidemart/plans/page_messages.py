@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.numbers import floor_div
 from tidemart.functions.payloads import decode, parse_payloads, to_message
-from tidemart.operators.sequences import OFFSET_SLICE, running_total
+from tidemart.operators.sequences import OFFSET_SLICE, running_total, slice_hot_keys
 from tidemart.schemas import RECORDS
-from tidemart.session import materialize
 from tidemart.sinks.tables import publish
 from tidemart.sources.tables import load
 
@@ -16,19 +14,29 @@ _FIELDS = RECORDS["page_log"]
 
 
 def keyed_messages(page_log: DataFrame, shards: int) -> DataFrame:
-    """One message per offset. A device keeps to one shard; messages without one are spread over all."""
-    rows = materialize(page_log.select("msg_offset", *_FIELDS).distinct())
-    slicing = floor_div("msg_offset", OFFSET_SLICE)
+    """One message per offset, sorted by shard and offset.
+
+    A device keeps to one shard; messages without one are spread over all.
+    """
+    slicing = slice_hot_keys(page_log, ["mid"], "msg_offset", OFFSET_SLICE)
     record = F.expr(f"struct({', '.join(f'{name} AS {field.path}' for name, field in _FIELDS.items())})")
-    return running_total(rows, ["mid"], ["msg_offset"], slicing, F.lit(1), "number").select(
+    messages = page_log.select(
         "msg_offset",
-        F.col("mid").alias("msg_key"),
+        "mid",
         to_message(record).alias("message"),
         F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in _FIELDS)).alias("fields"),
-        F.expr(f"pmod(hash(coalesce(mid, string(msg_offset))), {int(shards)}) AS out_shard"),
-        F.expr("if(mid IS NULL, NULL, number) AS key_seq"),
         _checksum().alias("checksum"),
     )
+    numbered = running_total(messages.distinct(), ["mid"], ["msg_offset"], slicing, F.lit(1), "number").selectExpr(
+        "msg_offset",
+        "mid AS msg_key",
+        "message",
+        "fields",
+        f"pmod(hash(coalesce(mid, string(msg_offset))), {int(shards)}) AS out_shard",
+        "if(mid IS NULL, NULL, number) AS key_seq",
+        "checksum",
+    )
+    return numbered.repartitionByRange("out_shard", "msg_offset").sortWithinPartitions("out_shard", "msg_offset")
 
 
 def _checksum() -> Column:
@@ -43,11 +51,9 @@ def page_messages_keyed(
 
     Each shard is written by many tasks, as files whose names follow the order of the offsets.
     """
-    order = ["out_shard", "msg_offset"]
     messages = keyed_messages(load(spark, data_dir, "page_log"), shards)
-    in_order = messages.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = publish(in_order, "page-messages", output, partition="out_shard", arranged=True)
-    read_back = parse_payloads(stored, "message").select("checksum", *decode(_FIELDS))
+    stored = publish(messages, "page-messages", output, partition="out_shard", arranged=True)
+    read_back = parse_payloads(stored, _FIELDS.values(), "message").selectExpr("checksum", *decode(_FIELDS))
     changed = read_back.agg(F.count_if(F.col("checksum") != _checksum())).first()[0]
     if changed:
         raise RuntimeError(f"{changed} page messages do not read back as the rows they were made from")

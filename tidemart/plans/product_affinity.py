@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.numbers import floor_div
 from tidemart.operators.baskets import frequent_sets, top_partners
 from tidemart.operators.graphs import page_rank
 from tidemart.operators.joins import skew_join
-from tidemart.operators.sequences import TIME_SLICE_MS, carry_forward
-from tidemart.operators.visits import IDLE_GAP_MS
+from tidemart.operators.sequences import carry_forward
+from tidemart.operators.visits import IDLE_GAP_MS, slice_hot_devices
 from tidemart.plans.orders import current
 from tidemart.plans.views import product_views, usable
 from tidemart.session import materialize
@@ -60,10 +59,11 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, one_in: int = 2000
 def product_browse_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank, over the moves that devices make from one product page to the next."""
     sku_info = load(spark, data_dir, "sku_info")
-    views = product_views(usable(load(spark, data_dir, "page_log")), sku_info).select("mid", "ts", "sku_id")
+    page_log = usable(load(spark, data_dir, "page_log"))
+    views = product_views(page_log, sku_info).select("mid", "ts", "sku_id")
     order = ["ts", "sku_id"]
     moves = materialize(
-        carry_forward(views.distinct(), ["mid"], order, floor_div("ts", TIME_SLICE_MS), F.struct(*order), "before")
+        carry_forward(views.distinct(), ["mid"], order, slice_hot_devices(page_log), F.struct(*order), "before")
         .where(f"before.sku_id <> sku_id AND ts - before.ts <= {IDLE_GAP_MS}")
         .groupBy(F.expr("before.sku_id AS source"), F.expr("sku_id AS target"))
         .agg(F.expr("count(*) AS weight"))

@@ -15,7 +15,7 @@ from tidemart.functions.times import MINUTE_MS, day_start_ms, ts_date, ts_day
 from tidemart.operators.joins import skew_join
 from tidemart.operators.periods import Periods
 from tidemart.operators.sequences import trailing_total
-from tidemart.operators.visits import IDLE_GAP_MS, split_into_visits
+from tidemart.operators.visits import IDLE_GAP_MS, slice_hot_devices, split_into_visits
 from tidemart.plans.views import distinct_views
 from tidemart.sinks.tables import publish
 from tidemart.sources.tables import load
@@ -31,7 +31,7 @@ def visits(page_log: DataFrame) -> DataFrame:
     """One row per visit. Channel and new-device flag are those of its first view."""
     views = distinct_views(page_log, _IS_ENTRY, "channel", "user_id", "is_new", "during_time")
     return (
-        split_into_visits(views)
+        split_into_visits(views, slice_hot_devices(page_log))
         .groupBy("mid", "session_no")
         .agg(
             F.expr("min(ts) AS start_ts"),
@@ -141,9 +141,10 @@ def page_flow(
 ) -> DataFrame:
     """The moves from page to page at each step of a visit, for the flow diagram."""
     periods = Periods(last_day, days)
-    views = distinct_views(_from_start_of(periods, load(spark, data_dir, "page_log")), _IS_ENTRY)
+    page_log = _from_start_of(periods, load(spark, data_dir, "page_log"))
+    views = split_into_visits(distinct_views(page_log, _IS_ENTRY), slice_hot_devices(page_log))
     return (
-        periods.assign(split_into_visits(views), ts_date("visit_start_ts"))
+        periods.assign(views, ts_date("visit_start_ts"))
         .groupBy(
             "days",
             "step",

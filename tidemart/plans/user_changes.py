@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.numbers import floor_div
 from tidemart.operators.joins import as_of_join, skew_join
-from tidemart.operators.sequences import carry_forward, running_total
+from tidemart.operators.sequences import carry_forward, running_total, slice_hot_keys
 from tidemart.operators.versions import earliest, latest
 from tidemart.plans.changes import row_changes
 from tidemart.schemas import RECORDS
@@ -51,7 +50,7 @@ def user_dim_history(spark: SparkSession, data_dir: str, output: str | None = No
     )
     states = materialize(stored.unionByName(user_states(load_for_parsing(spark, data_dir, "db_changes"))))
     state = F.struct("gender", "birthday", "deleted")
-    slicing = floor_div("ts", _SLICE_SECONDS)
+    slicing = slice_hot_keys(states, ["id"], "ts", _SLICE_SECONDS)
     changed = carry_forward(states, ["id"], ["ts"], slicing, state, "before").where(
         ~state.eqNullSafe(F.col("before"))
     )
@@ -73,7 +72,9 @@ def order_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = latest(states, ["user_id"], "ts").selectExpr("user_id", "struct(ts, gender, birthday) AS newest")
     stored = load(spark, data_dir, "user_info").selectExpr("id AS user_id", "struct(gender, birthday) AS stored")
 
-    buyers = as_of_join(orders, states, ["user_id"], "ts", _SLICE_SECONDS, "changed")
+    users = orders.select("user_id").union(states.select("user_id"))
+    slicing = slice_hot_keys(users, ["user_id"], "ts", _SLICE_SECONDS)
+    buyers = as_of_join(orders, states, ["user_id"], "ts", slicing, "changed")
     buyers = skew_join(skew_join(buyers, stored, ["user_id"], "left"), newest, ["user_id"], "left")
     differs = "NOT (newest.gender <=> gender AND newest.birthday <=> birthday)"
     return buyers.selectExpr(

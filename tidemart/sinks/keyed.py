@@ -48,17 +48,17 @@ class KeyedTable(Table):
         commit = self._newest()
         return self._current(commit, parts_within(commit.parts, partitions))
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
+    def lookup(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> DataFrame:
         """The stored rows that equal one of ``rows`` in those key columns that it has.
 
-        ``rows`` is read twice and should be cached. Only its partitions are opened, and within them
-        the row groups that overlap its range of keys. For a small batch the table is filtered where
-        it lies, without a shuffle.
+        For a small batch the table is filtered where it lies, without a shuffle. Unless the
+        ``partitions`` are given, a first pass over ``rows`` finds them and the range of the keys,
+        so that other folders and row groups are skipped.
         """
         commit = self._newest()
         if not commit.parts:
             return self._current(commit, []) if commit.schema or self.layout.schema else rows.limit(0)
-        return self._current(commit, *self._locate(commit, rows))
+        return self._current(commit, *self._locate(commit, rows, partitions))
 
     def changes(self, rows: DataFrame, *withdrawn: str) -> DataFrame:
         """What upserting ``rows``, one per key, would change; totals can be kept in step with this.
@@ -142,18 +142,22 @@ class KeyedTable(Table):
             rows = rows.unionByName(winners) if settled else winners
         return rows.where("NOT _moved").drop("_commit", "_moved")
 
-    def _locate(self, commit: Commit, rows: DataFrame) -> tuple[list[Part], Callable]:
+    def _locate(
+        self, commit: Commit, rows: DataFrame, partitions: Iterable[str | None] | None = None
+    ) -> tuple[list[Part], Callable[[DataFrame], DataFrame]]:
         """The folders that may hold the keys of ``rows``, and a filter of their scan to these keys."""
-        key, partition = [column for column in self.layout.key if column in rows.columns], self.partition
-        leading = next((column for column in key if column != partition), partition)
-        known = partition in rows.columns and not self.layout.movable
-        touched = f"collect_set(array({partition}))" if known else "NULL"
-        low, high, values = rows.selectExpr(f"min({leading})", f"max({leading})", touched).collect()[0]
-        in_range = F.col(leading).between(low, high) | F.col(leading).isNull()
+        key = [column for column in self.layout.key if column in rows.columns]
+        in_range = F.lit(True)
+        if partitions is None:
+            leading = next((column for column in key if column != self.partition), self.partition)
+            known = self.partition in rows.columns and not self.layout.movable
+            touched = f"collect_set(array({self.partition}))" if known else "NULL"
+            low, high, values = rows.selectExpr(f"min({leading})", f"max({leading})", touched).collect()[0]
+            in_range = F.col(leading).between(low, high) | F.col(leading).isNull()
+            partitions = [value for (value,) in values] if known else None
         wanted = rows.selectExpr(*(f"{column} AS _wanted_{column}" for column in key))
         same_key = F.expr(" AND ".join(f"{column} <=> _wanted_{column}" for column in key))
-        parts = parts_within(commit.parts, [value for (value,) in values] if known else None)
-        return parts, lambda scan: scan.where(in_range).join(wanted, same_key, "semi")
+        return parts_within(commit.parts, partitions), lambda scan: scan.where(in_range).join(wanted, same_key, "semi")
 
     def _with_moves(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """The rows that beat all stored versions, plus a marker in each partition that one leaves."""

@@ -1,6 +1,9 @@
 """Where jobs look up users and provinces: the stored tables, or the change router's store."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.payloads import decode, parse_payloads, to_message
@@ -10,6 +13,8 @@ from tidemart.sinks.tables import Table
 from tidemart.sources.tables import load, table_path
 from tidemart.storage import Location
 
+# The name under which the rows of an upper-case table name are stored.
+DIMENSION_NAME = "DIM:%s"
 STORE_SCHEMA = (
     "dimension STRING, row_id STRING, msg_offset BIGINT, arrived_at TIMESTAMP, op STRING, data STRING"
 )
@@ -53,36 +58,42 @@ class DimensionStore:
             raise FileNotFoundError(f"no dimensions at {path}")
         return cls(spark, path, notes["history"])
 
-    def seed(self, data_dir: str, tables: tuple[str, ...] = ("user_info", "base_province")) -> None:
-        """Load stored tables as the state before all changes. Doing it again undoes no change."""
-        rows = None
-        for table in tables:
-            stored = load(self.table.spark, data_dir, table).select(
-                dimension_name(F.lit(table)).alias("dimension"),
+    def seed(self, data_dir: str, tables: Sequence[str] = ("user_info", "base_province")) -> None:
+        """Load stored tables as the state before all changes, unless that was done before."""
+        if self.table.notes.get("seeded"):
+            return
+        stored = (
+            load(self.table.spark, data_dir, table).select(
+                F.lit(DIMENSION_NAME % table.upper()).alias("dimension"),
                 F.expr("CAST(id AS STRING) AS row_id"),
                 F.lit(_BEFORE_ALL_CHANGES).alias("msg_offset"),
                 F.expr("CAST(NULL AS TIMESTAMP) AS arrived_at"),
                 F.expr("CAST(NULL AS STRING) AS op"),
                 to_message(F.struct("*")).alias("data"),
             )
-            rows = stored if rows is None else rows.union(stored)
-        self.upsert(rows)
+            for table in tables
+        )
+        self._write(reduce(DataFrame.union, stored), seeded=True)
 
-    def upsert(self, rows: DataFrame) -> None:
-        self.table.upsert(rows.select(*STORE_COLUMNS), {"history": self.history})
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """Merge a batch of changed rows; a repeat of the batch is skipped."""
+        if self.table.notes.get("batch") != batch:
+            self._write(rows.select(*STORE_COLUMNS), batch=batch)
 
     def rows(self, table: str, ids: DataFrame) -> DataFrame:
         """Typed rows for the ``id`` column of ``ids``, with the ``msg_offset`` that set each."""
-        keys = ids.distinct().select(dimension_name(F.lit(table)).alias("dimension"), F.expr("string(id) AS row_id"))
-        return parse_payloads(self.table.lookup(keys), "data").select("msg_offset", *decode(RECORDS[table]))
-
+        keys = ids.distinct().selectExpr("string(id) AS row_id")
+        stored = self.table.lookup(keys, [DIMENSION_NAME % table.upper()])
+        fields = {name: field for name, field in RECORDS[table].items() if name != "id"}
+        typed = parse_payloads(stored, fields.values(), "data")
+        return typed.selectExpr("msg_offset", "try_cast(row_id AS BIGINT) AS id", *decode(fields))
 
-Dimensions = StoredDimensions | DimensionStore
+    def _write(self, rows: DataFrame, **notes) -> None:
+        write = self.table.insert if self.history else self.table.upsert
+        write(rows, {**notes, "history": self.history})
 
 
-def dimension_name(table: Column) -> Column:
-    """The name under which a table's rows are stored: ``DIM:<TABLE>``."""
-    return F.concat(F.lit("DIM:"), F.upper(table))
+Dimensions = StoredDimensions | DimensionStore
 
 
 def open_dimensions(spark: SparkSession, location: str) -> Dimensions:

@@ -39,4 +39,4 @@ def stored_topic(data_dir: str, table: str) -> str:
 
 def decode_messages(messages: DataFrame, table: str) -> DataFrame:
     """The JSON messages of a routed topic as rows of a typed topic table."""
-    return parse_payloads(messages).select(*TOPIC_COLUMNS, *decode(RECORDS[table]))
+    return parse_payloads(messages, RECORDS[table].values()).selectExpr(*TOPIC_COLUMNS, *decode(RECORDS[table]))

@@ -14,7 +14,7 @@ from tidemart.plans.changes import RouteList, offset_span, read_changes, with_ro
 from tidemart.schemas import TOPIC_COLUMNS
 from tidemart.session import cached
 from tidemart.sinks.topics import DEAD_LETTER_TOPIC, FolderTopics, open_topics
-from tidemart.sources.dimensions import DimensionStore, dimension_name
+from tidemart.sources.dimensions import DIMENSION_NAME, DimensionStore
 from tidemart.sources.streams import Source, open_stream
 from tidemart.sources.tables import load, table_path
 from tidemart.streaming.replay import LIVE_INTERVAL, Replay
@@ -47,8 +47,7 @@ def start_change_router(
     def write(changes: DataFrame, batch: Batch) -> None:
         with cached(with_routes(changes, route_list.read()).where("is_fact OR is_dim OR unreadable")) as routed:
             # Dimensions go first, so that no fact is seen before the rows that it refers to.
-            dimension = dimension_name(F.col("table_name"))
-            dimensions.upsert(routed.where("is_dim AND row_id IS NOT NULL").withColumn("dimension", dimension))
+            dimensions.upsert(_dimension_rows(routed), batch.name)
             topics.publish(_fact_records(routed), batch.name)
 
     return start_stream(_routable(open_stream(spark, source, "db_changes")), write, checkpoint, interval)
@@ -56,7 +55,7 @@ def start_change_router(
 
 def _routable(db_changes: DataFrame) -> DataFrame:
     """Events that carry a row, with that row as JSON, and unreadable ones with their whole payload."""
-    data = "if(doc IS NULL, payload, to_json(variant_get(doc, '$.data'))) AS data"
+    data = "if(doc IS NULL, payload, to_json(doc.data)) AS data"
     return (
         read_changes(db_changes)
         .where("doc IS NULL OR op IS NOT NULL AND has_data")
@@ -64,6 +63,11 @@ def _routable(db_changes: DataFrame) -> DataFrame:
     )
 
 
+def _dimension_rows(routed: DataFrame) -> DataFrame:
+    dimension = F.format_string(DIMENSION_NAME, F.upper("table_name"))
+    return routed.where("is_dim AND row_id IS NOT NULL").withColumn("dimension", dimension)
+
+
 def _fact_records(routed: DataFrame) -> DataFrame:
     topic = f"if(unreadable, '{DEAD_LETTER_TOPIC}', format_string('{FACT_TOPIC}', upper(table_name), op))"
     return routed.where("is_fact OR unreadable").selectExpr(

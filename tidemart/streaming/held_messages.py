@@ -5,11 +5,9 @@ in one task and match every resend of the order with every line. Over a table, e
 ordinary join that splits hot keys and finds one partner per row.
 """
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import floor_div
 from tidemart.functions.times import DAY_MS
@@ -17,22 +15,20 @@ from tidemart.operators.joins import skew_join
 from tidemart.plans.orders import JOIN_WAIT_MICROS, OTHER_SIDE
 from tidemart.sinks.keyed import KeyedTable, Layout
 
-SIDES = ("order", "detail")
-
 _DAY_MICROS = DAY_MS * 1000
 _NEVER = -(2**62)
 
 
 class Progress(NamedTuple):
-    """In epoch microseconds: the earliest arrival in a batch, and each side's latest so far."""
+    """Each side's latest arrival so far, in epoch microseconds."""
 
-    earliest: int
-    latest: Mapping[str, int]
+    order: int = _NEVER
+    detail: int = _NEVER
 
     @property
     def clock(self) -> int:
         """The time that both sides have reached. A stalled side keeps the other's rows waiting."""
-        return min(self.latest.values())
+        return min(self)
 
 
 class HeldMessages:
@@ -54,24 +50,20 @@ class HeldMessages:
 
     def progress(self, messages: DataFrame | None = None) -> Progress:
         """Where the streams stand, after a batch of ``messages`` if one is given."""
-        latest = dict(self.table.notes.get("latest") or dict.fromkeys(SIDES, _NEVER))
-        earliest = -_NEVER
-        if messages is not None:
-            for side, first, last in messages.groupBy("side").agg(F.min("arrival"), F.max("arrival")).collect():
-                earliest, latest[side] = min(earliest, first), max(latest[side], last)
-        return Progress(earliest, latest)
-
-    def partners(self, messages: DataFrame, earliest: int) -> DataFrame:
-        """The held rows on the other side of the orders of ``messages``, which arrived from ``earliest`` on."""
+        before = Progress(*self.table.notes.get("progress", ()))
+        latest = [] if messages is None else messages.groupBy("side").max("arrival").collect()
+        return before._replace(**{side: max(arrival, getattr(before, side)) for side, arrival in latest})
+
+    def partners(self, messages: DataFrame) -> DataFrame:
+        """The held rows on the other side of the orders of ``messages``."""
         if self.table.is_empty():
             return messages.limit(0)
         wanted = messages.selectExpr(f"{OTHER_SIDE} AS side", "order_id").distinct()
-        in_reach = self.rows().where(f"arrival >= {earliest - JOIN_WAIT_MICROS}")
-        return skew_join(in_reach, wanted, ["side", "order_id"], "semi")
+        return skew_join(self.rows(), wanted, ["side", "order_id"], "semi")
 
     def hold(self, messages: DataFrame, progress: Progress, batch: str, **notes) -> None:
         """Take in a batch and let go of the days that have expired, in one step."""
         oldest = progress.clock - self.hold_micros
         waiting = messages.where(f"arrival >= {oldest}").withColumn("day", floor_div("arrival", _DAY_MICROS))
-        notes = {**notes, "batch": batch, "latest": progress.latest}
+        notes = {**notes, "batch": batch, "progress": progress}
         self.table.insert(waiting, notes, expired=lambda day: int(day) < oldest // _DAY_MICROS)

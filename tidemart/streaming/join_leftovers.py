@@ -42,12 +42,10 @@ def start_join_leftovers(
         with cached(messages):
             progress = held.progress(messages)
             horizon = progress.clock - wait
-            judged = held.table.notes.get("judged", horizon)
-            horizon = max(horizon, judged)
+            horizon = max(horizon, held.table.notes.get("judged", horizon))
             open_rows = messages if held.table.is_empty() else messages.unionByName(_not_judged(held))
             due = open_rows.where(f"arrival < {horizon}")
-            partners = messages.unionByName(held.partners(due, min(progress.earliest, judged)))
-            expired.append(_unpaired(due, partners), batch.name)
+            expired.append(_unpaired(due, messages.unionByName(held.partners(due))), batch.name)
             held.hold(messages, progress, batch.name, judged=horizon)
 
     messages = both_sides(open_stream(spark, orders, "order_info"), open_stream(spark, lines, "order_detail"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.catalog import job, service
 from tidemart.defaults import AGE_DATE
-from tidemart.operators.joins import greatest_near
+from tidemart.operators.joins import greatest_near, skew_join
 from tidemart.plans.orders import JOIN_WAIT_MICROS, WIDE_COLUMNS, line_side, order_side, wide_rows, wide_table
 from tidemart.session import cached
 from tidemart.sinks.keyed import KeyedTable, Layout
@@ -21,6 +21,9 @@ from tidemart.streaming.positions import is_done, saved_positions
 from tidemart.streaming.replay import Replay
 from tidemart.streaming.runner import BATCH_INTERVAL, CLOCK_SLACK_SECONDS, Batch, finish, start_stream
 
+# Up to this many messages of one order, each is simply joined with each of its lines.
+FEW_RESENDS = 8
+
 
 def start_order_join(
     orders: DataFrame,
@@ -32,7 +35,7 @@ def start_order_join(
 ) -> StreamingQuery:
     """Pair each line with the newest message of its order that arrived within 24 hours, either way.
 
-    A line is paired again whenever its order comes again, so ``write_pairs`` should keep the
+    A line may be paired with older messages of its order too, so ``write_pairs`` should keep the
     greatest ``detail_offset`` and ``order_offset``. Waiting rows lie beside the checkpoint.
     """
     held = HeldMessages(orders.sparkSession, f"{checkpoint}/held", JOIN_WAIT_MICROS + slack_seconds * 1_000_000)
@@ -42,7 +45,7 @@ def start_order_join(
             return
         with cached(messages):
             progress = held.progress(messages)
-            with cached(_pairs(messages.unionByName(held.partners(messages, progress.earliest)))) as pairs:
+            with cached(_pairs(messages.unionByName(held.partners(messages)))) as pairs:
                 write_pairs(pairs)
             held.hold(messages, progress, batch.name)
 
@@ -63,10 +66,15 @@ def _as_messages(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _pairs(messages: DataFrame) -> DataFrame:
-    lines = messages.where("side = 'detail'").select("order_id", "arrival", "detail_row")
-    orders = messages.where("side = 'order'").select("order_id", "arrival", "order_row")
-    paired = greatest_near(lines, orders, ["order_id"], "arrival", JOIN_WAIT_MICROS, "order_row")
-    return paired.where("order_row IS NOT NULL").select("order_id", "detail_row.*", "order_row.*")
+    key = ["order_id"]
+    lines = messages.where("side = 'detail'").select(*key, "arrival", "detail_row")
+    orders = messages.where("side = 'order'").select(*key, "arrival", "order_row")
+    if orders.groupBy(*key).count().where(F.col("count") > FEW_RESENDS).isEmpty():
+        paired = skew_join(lines, orders.withColumnRenamed("arrival", "order_arrival"), key)
+        paired = paired.where(f"abs(arrival - order_arrival) <= {JOIN_WAIT_MICROS}")
+    else:
+        paired = greatest_near(lines, orders, key, "arrival", JOIN_WAIT_MICROS, "order_row")
+    return paired.where("order_row IS NOT NULL").select(*key, "detail_row.*", "order_row.*")
 
 
 @service

@@ -19,11 +19,13 @@ BATCH_INTERVAL = "5 seconds"
 CLOCK_SLACK_SECONDS = 3600
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Lets a small batch that is cached shrink to a few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -92,7 +94,7 @@ def finish(query: StreamingQuery) -> None:
 
 
 def _settings(spark: SparkSession, checkpoint: str, mode: str) -> dict[str, str]:
-    preferred = dict(_STATE_SETTINGS)
+    preferred = dict(_STREAM_SETTINGS)
     if mode == "update":
         # A batch without input could only drop old state, which the next real batch does as well.
         preferred["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"

@@ -45,9 +45,7 @@ class Warehouse:
         self.order_wide = wide_table(spark, f"{root}/order-wide")
 
     def seed_dimensions(self) -> None:
-        store = DimensionStore(self.spark, self.store, history=True)
-        if store.table.is_empty():
-            store.seed(self.data_dir)
+        DimensionStore(self.spark, self.store, history=True).seed(self.data_dir)
 
     def route_logs(self, app_log: Source, **run) -> StreamingQuery:
         return start_log_router(self.spark, app_log, f"{self.root}/log-topics", **run)
