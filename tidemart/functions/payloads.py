@@ -56,12 +56,13 @@ def parse_payloads(messages: DataFrame, fields: Iterable[Field], column: str = "
     quick = f"from_json(concat('{{\"_all\":', {sealed}, '}}'), '_all {_schema([shape])}, _fault STRING', {_STRICT})"
     leaves = ", ".join(f"_all[0].{field.path.replace('[]', '')}" for field in fields if field.kind == TEXT)
     nested = rf"concat_ws('\n', '', {leaves}) LIKE ANY ('%\n{{%', '%\n[%')"
+    plain = f"_fault IS NULL AND size(_all) > 0 AND NOT {nested}"
     exact = f"transform(try_cast(try_parse_json({sealed}) AS ARRAY<VARIANT>), v -> {_from_variant(shape, 'v')})"
     _accept_repeated_keys(messages)
     # Exploding a one-element array keeps the optimizer from copying a parse into later filters.
     return (
         messages.selectExpr("*", f"inline(array({quick}))")
-        .selectExpr("*", f"explode(array(if(_fault IS NULL AND size(_all) > 0 AND NOT {nested}, _all, {exact}))) AS _read")
+        .selectExpr("*", f"explode(array(if({plain}, _all, {exact}))) AS _read")
         .selectExpr(*messages.columns, "explode(array(if(get(_read, 1)._end = '', _read[0], NULL))) AS doc")
     )
 
@@ -141,7 +142,8 @@ def _schema(shape: dict | list | str) -> str:
 def _from_variant(shape: dict | list | str, value: str) -> str:
     if isinstance(shape, dict):
         members = (
-            f"'{name}', " + _from_variant(inner, f"try_variant_get({value}, '$.{name}')") for name, inner in shape.items()
+            f"'{name}', " + _from_variant(inner, f"try_variant_get({value}, '$.{name}')")
+            for name, inner in shape.items()
         )
         return f"if({is_object(value)}, named_struct({', '.join(members)}), NULL)"
     if isinstance(shape, list):

@@ -6,7 +6,8 @@ These functions take columns, because keywords come from users and must never be
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN = r"\p{IsHan}|[[\p{L}\p{N}]&&[^\p{IsHan}]]+"
+# The plain ranges repeat the commonest cases, to spare them the slow lookup of a script.
+_TOKEN = r"[一-龥]|[a-zA-Z0-9[[\p{L}\p{N}]&&[^\p{IsHan}]]]+|\p{IsHan}"
 _SEPARATOR = r"[^\p{IsHan}\p{L}\p{N}]+"
 
 

@@ -4,11 +4,11 @@ A model learns from earlier weeks. It sees each of them as it looked when that w
 then happened. All of this is taken from rows that arrived before the cutoff.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
@@ -25,59 +25,79 @@ TRAINING_WEEKS = 2
 # With fewer examples of either outcome, everybody gets the smoothed overall rate.
 FEWEST_EXAMPLES = 10
 
+# Features aggregate one row per kind of event and day, with its number of ``events`` and its ``age``
+# in days. Old days fade, so that a feature means the same however long the history is.
+PURCHASE_FEATURES = {
+    "recent_entries": "sum(if(kind = 'entry', events, 0) * exp(-age / 14))",
+    "recent_carts": "sum(if(kind = 'cart', events, 0) * exp(-age / 14))",
+    "recent_orders": "sum(if(kind = 'order', events, 0) * exp(-age / 14))",
+    "idle_days": "min(age)",
+}
+RETURN_FEATURES = {
+    "recent_days": "sum(exp(-age / 14))",
+    "latest_days": "sum(exp(-age / 3))",
+    "idle_days": "min(age)",
+    "signed_in": "max(int(kind = 'user' AND age IS NOT NULL))",
+}
+
+_WEEK_MS = 7 * DAY_MS
 _RIDGE = 0.01
 _LEAST_SCORE = 1e-6
 
-_KNOWN = "seen < -7 * week"
-_IDLE_DAYS = f"-7 * week - max(seen_exactly) FILTER (WHERE {_KNOWN})"
 
+def snapshots(events: DataFrame, key: str, cutoff: str, features: Mapping[str, str]) -> DataFrame:
+    """Per ``key`` and ``week`` before the cutoff: the features at its start, and whether the key ``acted`` in it.
 
-def scored(snapshots: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fit a logistic regression to ``acted`` on the earlier weeks, and add ``score`` to week 0."""
-    snapshots = materialize(snapshots)
-    training = snapshots.where("week > 0").selectExpr("double(acted) AS label", *features)
-    examples, positives = training.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
-    if min(positives, examples - positives) < FEWEST_EXAMPLES:
-        score = F.lit((positives + 1) / (examples + 2))
-    else:
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(vectors)
-        weighted = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
-        score = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
-    bounded = F.least(F.greatest(score, F.lit(_LEAST_SCORE)), F.lit(1 - _LEAST_SCORE))
-    return snapshots.where("week = 0").withColumn("score", F.round(bounded, 9))
-
-
-def _snapshots(events: DataFrame, key: str, cutoff: str, features: dict[str, str]) -> DataFrame:
-    """Per ``key`` and ``week`` before the cutoff: the features at its start, and whether the key ``acted``.
-
-    Events have a ``kind``, ``arrived_at`` and, if they are the action to predict, its time ``acted_ms``.
-    Features aggregate ``events`` per ``kind`` and day ``seen``, counted from the cutoff.
+    Events have a ``kind``, ``arrived_at`` and, if they are the action to predict, its time
+    ``acted_ms``. A key has rows from its first page view on; an order alone does not make it known.
     """
     start = day_start_ms(cutoff)
     daily = (
-        events.selectExpr("*", f"(unix_millis(arrived_at) - {start}) / {DAY_MS} AS exactly")
-        .where("exactly < 0")
-        .groupBy(key, "kind", F.expr("floor(exactly) AS seen"), F.expr(f"-floor((acted_ms - {start}) / {7 * DAY_MS}) AS acted_in"))
-        .agg(F.expr("count(*) AS events"), F.expr("max(exactly) AS seen_exactly"))
+        events.selectExpr(
+            key,
+            "kind",
+            f"({start} - unix_millis(arrived_at)) / {DAY_MS} AS days_back",
+            f"-floor((acted_ms - {start}) / {_WEEK_MS}) AS acted_week",
+        )
+        .where("days_back > 0")
+        .groupBy(key, "kind", "acted_week", F.ceil("days_back"))
+        .agg(F.expr("count(*) AS events"), F.expr("min(days_back) AS days_back"))
     )
     return (
         daily.withColumn("week", each(range(TRAINING_WEEKS + 1)))
+        .selectExpr("*", "if(days_back > 7 * week, days_back - 7 * week, NULL) AS age")
         .groupBy(key, "week")
         .agg(
-            F.expr("bool_or(acted_in <=> week) AS acted"),
-            *(F.expr(f"ln(1 + coalesce({figure}, 0)) AS {name}") for name, figure in features.items()),
+            F.expr("bool_or(age IS NOT NULL AND kind <> 'order') AS is_known"),
+            F.expr("bool_or(acted_week <=> week) AS acted"),
+            *(F.expr(f"ln(1 + {figure}) AS {name}") for name, figure in features.items()),
         )
+        .where("is_known")
     )
 
 
-def _in_week_from(cutoff: str) -> Column:
-    return F.col("acted_ms").between(day_start_ms(cutoff), day_start_ms(cutoff) + 7 * DAY_MS - 1)
+def scored(weeks: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Fit a logistic regression to the snapshots of the earlier weeks, and add ``score`` to those of week 0."""
+    weeks = materialize(weeks)
+    training = weeks.where("week > 0").selectExpr("double(acted) AS label", *features)
+    examples, positives = training.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
+    if min(positives, examples - positives) < FEWEST_EXAMPLES:
+        score = F.lit((positives + 1) / (examples + 2))
+    else:
+        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
+        model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(vectors)
+        weighted = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
+        score = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+    bounded = F.least(F.greatest(score, F.lit(_LEAST_SCORE)), F.lit(1 - _LEAST_SCORE))
+    return weeks.where("week = 0").withColumn("score", F.round(bounded, 9))
 
 
-def _judged(scores: DataFrame, actions: DataFrame, key: str, label: str, metrics: str | None) -> DataFrame:
-    outcomes = actions.selectExpr(key, "true AS happened").distinct()
-    result = materialize(scores.join(outcomes, key, "left").selectExpr(key, f"happened IS TRUE AS {label}", "score"))
+def _judged(scores: DataFrame, actions: DataFrame, key: str, cutoff: str, label: str, metrics: str | None) -> DataFrame:
+    """Set the held-out week's outcome beside each score, and record how well the scores did."""
+    start = day_start_ms(cutoff)
+    acted = actions.where(F.col("acted_ms").between(start, start + _WEEK_MS - 1))
+    outcomes = scores.join(acted.selectExpr(key, "true AS happened").distinct(), key, "left")
+    result = materialize(outcomes.selectExpr(key, f"happened IS TRUE AS {label}", "score"))
     record(probability_quality(result, label), f"{label}-model", metrics)
     return result
 
@@ -89,21 +109,12 @@ def purchase_propensity(
     """For each registered user seen before the cutoff, the probability of an order in the week after it."""
     orders = load(spark, data_dir, "order_info").withColumn("acted_ms", text_ms("create_time"))
     placed = orders.groupBy("user_id", "id", "acted_ms").agg(F.expr("min(arrived_at) AS arrived_at"))
-    views = load(spark, data_dir, "page_log").select(
-        text_id("user_id").alias("user_id"),
-        F.expr("CASE WHEN last_page_id IS NULL THEN 'entry' WHEN page_id = 'cart' THEN 'cart' ELSE 'view' END AS kind"),
-        "arrived_at",
-    )
+    kind = "CASE WHEN last_page_id IS NULL THEN 'entry' WHEN page_id = 'cart' THEN 'cart' ELSE 'view' END AS kind"
+    views = load(spark, data_dir, "page_log").select(text_id("user_id").alias("user_id"), F.expr(kind), "arrived_at")
     events = views.unionByName(placed.selectExpr("* EXCEPT (id)", "'order' AS kind"), allowMissingColumns=True)
-    features = {
-        "views": f"sum(events) FILTER (WHERE {_KNOWN} AND kind <> 'order')",
-        "idle_days": _IDLE_DAYS,
-        **{f"recent_{kind}": _fading(f"kind = '{kind}'", "events", 14) for kind in ("entry", "cart", "order")},
-    }
     users = load(spark, data_dir, "user_info").selectExpr("id AS user_id")
-    snapshots = _snapshots(events, "user_id", cutoff, features).where("views > 0").join(users, "user_id", "semi")
-    scores = scored(snapshots, [name for name in features if name != "views"])
-    return _judged(scores, orders.where(_in_week_from(cutoff)), "user_id", "ordered", metrics)
+    weeks = snapshots(events, "user_id", cutoff, PURCHASE_FEATURES).join(users, "user_id", "semi")
+    return _judged(scored(weeks, list(PURCHASE_FEATURES)), orders, "user_id", cutoff, "ordered", metrics)
 
 
 @job
@@ -114,18 +125,5 @@ def device_return_scores(
     entries = entry_views(load(spark, data_dir, "page_log")).selectExpr(
         "mid", "if(user_id IS NULL, 'guest', 'user') AS kind", "arrived_at", "ts AS acted_ms"
     )
-    features = {
-        "recent_days": _fading("true", "1", 14),
-        "latest_days": _fading("true", "1", 3),
-        "idle_days": _IDLE_DAYS,
-        "signed_in": f"int(bool_or({_KNOWN} AND kind = 'user'))",
-        "days": f"count_if({_KNOWN})",
-    }
-    snapshots = _snapshots(entries, "mid", cutoff, features).where("days > 0")
-    scores = scored(snapshots, [name for name in features if name != "days"])
-    return _judged(scores, entries.where(_in_week_from(cutoff)), "mid", "returned", metrics)
-
-
-def _fading(condition: str, amount: str, days: int) -> str:
-    """A sum in which old days count less, so that it means the same however long the history is."""
-    return f"sum({amount} * exp((seen + 7 * week + 1) / {days})) FILTER (WHERE {_KNOWN} AND {condition})"
+    weeks = snapshots(entries, "mid", cutoff, RETURN_FEATURES)
+    return _judged(scored(weeks, list(RETURN_FEATURES)), entries, "mid", cutoff, "returned", metrics)

@@ -18,6 +18,8 @@ from tidemart.sources.tables import load
 
 # Everybody's taste weighs as much as this many purchases of the buyer's own.
 PRIOR_PURCHASES = 4
+# Added to each product's buyers, so that an unsold one keeps a small share.
+UNSOLD_BUYERS = 1 / 16
 
 
 def recommend(bought: DataFrame, sku_info: DataFrame, places: int) -> DataFrame:
@@ -28,20 +30,16 @@ def recommend(bought: DataFrame, sku_info: DataFrame, places: int) -> DataFrame:
     as many as the user owns; no user is scored against the whole catalogue.
     """
     products = materialize(_ranked_products(bought, sku_info))
-    tastes = (
-        skew_join(bought, products, ["sku_id"]).groupBy("user_id", "category").agg(F.expr("count(*) AS owned"))
-    )
-    ranks = f"explode(sequence(1, owned + {int(places)}))"
-    by_taste = tastes.selectExpr("user_id", "category", "owned", f"{ranks} AS category_rank")
-    by_popularity = (
-        tastes.groupBy("user_id").agg(F.expr("sum(owned) AS owned")).selectExpr("user_id", f"{ranks} AS rank", "owned AS total")
-    )
+    tastes = skew_join(bought, products, ["sku_id"]).groupBy("user_id", "category").agg(F.expr("count(*) AS owned"))
+    totals = bought.groupBy("user_id").agg(F.expr("count(*) AS total"))
+    by_taste = tastes.selectExpr("*", f"explode(sequence(1, owned + {int(places)})) AS category_rank")
+    by_popularity = totals.selectExpr("*", f"explode(sequence(1, total + {int(places)})) AS rank")
+    weight = f"coalesce(owned, 0) * category_share + {PRIOR_PURCHASES} * share"
     candidates = (
         skew_join(by_taste, products, ["category", "category_rank"])
         .unionByName(skew_join(by_popularity, products, ["rank"]), allowMissingColumns=True)
-        .selectExpr("user_id", "sku_id", "total", f"coalesce(owned, 0) * category_share + {PRIOR_PURCHASES} * share AS weight")
         .groupBy("user_id", "sku_id")
-        .agg(F.expr("max(weight) AS weight"), F.expr("max(total) AS total"))
+        .agg(F.expr(f"max({weight}) AS weight"), F.expr("max(total) AS total"))
         .join(bought, ["user_id", "sku_id"], "anti")
         .selectExpr("*", f"weight / (max(total) OVER (PARTITION BY user_id) + {PRIOR_PURCHASES}) AS score")
     )
@@ -50,12 +48,12 @@ def recommend(bought: DataFrame, sku_info: DataFrame, places: int) -> DataFrame:
 
 
 def _ranked_products(bought: DataFrame, sku_info: DataFrame) -> DataFrame:
-    """The catalogue, which does not grow with traffic, ranked by buyers. An unsold product keeps a small share."""
+    """The catalogue, which does not grow with traffic, ranked by buyers."""
     order = "ORDER BY buyers DESC, sku_id"
     return (
         sku_info.selectExpr("id AS sku_id", "coalesce(category_name, '') AS category")
         .join(bought.groupBy("sku_id").count(), "sku_id", "left")
-        .selectExpr("sku_id", "category", "coalesce(count, 0) + 0.0625D AS buyers")
+        .selectExpr("sku_id", "category", f"coalesce(count, 0) + {UNSOLD_BUYERS}D AS buyers")
         .selectExpr(
             "sku_id",
             "category",

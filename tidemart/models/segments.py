@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
@@ -21,9 +21,13 @@ RESTARTS = 4
 _MEASURES = ("recency_days", "orders", "amount")
 
 
+def _logarithms() -> list[Column]:
+    return [F.log1p(F.greatest(measure, F.lit(0))) for measure in _MEASURES]
+
+
 def with_points(buyers: DataFrame) -> DataFrame:
     """Add ``features``: the logarithms of the measures, each scaled to mean 0 and variance 1."""
-    logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in _MEASURES]
+    logs = _logarithms()
     moments = buyers.select(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).collect()[0]
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     return buyers.withColumn("features", array_to_vector(F.array(*scaled)))
@@ -53,7 +57,7 @@ def buyer_segments(spark: SparkSession, data_dir: str, last_day: str = REPORT_DA
             total("total_amount").alias("amount"),
         )
     )
-    if buyers.isEmpty():
+    if buyers.select(*_logarithms()).distinct().limit(2).count() < 2:
         return buyers.withColumn("segment", F.lit(0))
     points = with_points(buyers)
     return best_clustering(points, segments).transform(points).drop("features")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.joins import skew_join
 from tidemart.operators.ranking import top_k
-from tidemart.session import materialize
+from tidemart.session import materialize, measured
 
 # Up to this size, a basket is counted by listing its pairs. Larger ones are counted by classes.
 SMALL_BASKET = 256
@@ -17,7 +17,7 @@ def top_partners(items: DataFrame, k: int, at_least: int, small_basket: int = SM
     Baskets of every size count in full, but the pairs of a large one are never listed.
     """
     sizes = items.groupBy("basket").count()
-    large = materialize(sizes.where(F.col("count") > small_basket).select("basket"))
+    large = measured(sizes.where(F.col("count") > small_basket).select("basket"))
     pairs = (
         _alike_baskets(skew_join(items, large, ["basket"], "anti"))
         .selectExpr("items", "baskets", "posexplode(items) AS (index, item)")
@@ -55,7 +55,8 @@ def _with_large_baskets(pairs: DataFrame, large: DataFrame, k: int) -> DataFrame
         .groupBy("item", "other")
         .agg(F.expr("sum(together) AS together"))
     )
-    classed = skew_join(skew_join(candidates, classes, ["item"], "left"), classes.selectExpr(*as_other), ["other"], "left")
+    classed = skew_join(candidates, classes, ["item"], "left")
+    classed = skew_join(classed, classes.selectExpr(*as_other), ["other"], "left")
     return skew_join(classed, shared, ["class", "other_class"], "left").selectExpr(
         "item", "other", "together + coalesce(shared, 0) AS together"
     )
@@ -68,6 +69,8 @@ def frequent_sets(items: DataFrame, at_least: int, largest: int) -> DataFrame:
     before. Rare items are dropped first, so a basket holds no more than the frequent ones. MLlib's
     FP-growth has no largest size, and would list every subset of two equal wholesale baskets.
     """
+    if largest < 2:
+        raise ValueError(f"a set has at least two items, not {largest}")
     common = items.groupBy("item").count().where(F.col("count") >= at_least).select("item")
     baskets = materialize(_alike_baskets(skew_join(items, common, ["item"], "semi")))
     growing = baskets.selectExpr("slice(items, 1, 0) AS members", "items AS rest", "baskets")
@@ -75,8 +78,9 @@ def frequent_sets(items: DataFrame, at_least: int, largest: int) -> DataFrame:
     for _ in range(1, largest):
         growing = (
             growing.selectExpr("*", "posexplode(slice(rest, 1, greatest(size(rest) - 1, 0))) AS (index, item)")
-            .selectExpr("array_append(members, item) AS members", "slice(rest, index + 2, size(rest)) AS rest", "baskets")
-            .groupBy("members", "rest")
+            .groupBy(
+                F.expr("array_append(members, item) AS members"), F.expr("slice(rest, index + 2, size(rest)) AS rest")
+            )
             .agg(F.expr("sum(baskets) AS baskets"))
         )
         level = materialize(
@@ -90,8 +94,6 @@ def frequent_sets(items: DataFrame, at_least: int, largest: int) -> DataFrame:
         growing = skew_join(growing, extensions, ["members"]).selectExpr(
             "members", "array_intersect(frequent, rest) AS rest", "baskets"
         )
-    if found is None:
-        raise ValueError(f"a set has at least two items, not {largest}")
     return found.selectExpr("array_append(members, item) AS members", "baskets")
 
 

@@ -14,21 +14,22 @@ from tidemart.functions.numbers import floor_div
 from tidemart.functions.times import MINUTE_MS
 
 TIME_SLICE_MS = 10 * MINUTE_MS
-OFFSET_SLICE = 1 << 22
 
 # The session setting for the rows that any task can sort with ease, and its default.
 HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.tidemart.hotKeyRows", 100_000
 
 _KEY_BUCKETS = 1 << 16
+_EVEN_SLICES = 1 << 14
 _FIRST_SLICE = -(2**63)
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], position: str, width: int) -> Column | None:
-    """A slicing that cuts hot keys by ``width`` along ``position``. It is null for other keys, and None without any.
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], position: str, width: int | None = None) -> Column | None:
+    """A slicing that cuts hot keys along ``position`` and is null for other keys; None if no key is hot.
 
     A key is hot if it holds more than a task's fair share of ``rows``. Keys are counted in a fixed
     number of hash buckets. Results never depend on the outcome, so ``rows`` may be any table that is
-    cheap to scan and has the keys in about the right proportions.
+    cheap to scan and has the keys in about the right proportions. Without a ``width``, the range of
+    positions is cut evenly.
     """
     settings = rows.sparkSession.conf
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
@@ -36,7 +37,12 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], position: str, width: i
     large = dict(counts.where(F.col("count") > int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))).collect())
     fair_share = sum(large.values()) / int(settings.get("spark.sql.shuffle.partitions"))
     hot = [number for number, count in large.items() if count >= fair_share]
-    return F.when(bucket.isin(hot), F.coalesce(floor_div(position, width), F.lit(_FIRST_SLICE))) if hot else None
+    if not hot:
+        return None
+    if width is None:
+        low, high = rows.selectExpr(f"min({position})", f"max({position})").collect()[0]
+        width = (high - low) // _EVEN_SLICES + 1
+    return F.when(bucket.isin(hot), F.coalesce(floor_div(position, width), F.lit(_FIRST_SLICE)))
 
 
 def running_total(

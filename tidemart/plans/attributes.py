@@ -1,16 +1,14 @@
 """The user and province attributes that both wide tables carry."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import text_id
 from tidemart.functions.people import age_on
 from tidemart.operators.joins import as_of_join, skew_join
-from tidemart.operators.sequences import OFFSET_SLICE, slice_hot_keys
+from tidemart.operators.sequences import slice_hot_keys
 from tidemart.operators.versions import latest
-from tidemart.sources.dimensions import Dimensions
+from tidemart.sources.dimensions import BEFORE_ALL_CHANGES, Dimensions
 
 # Per dimension: the fact's key column, then each added column with the one that it is taken from.
 _LOOKUPS = {
@@ -39,21 +37,16 @@ def with_attributes(
     enriched = facts
     for table, (column, added) in _LOOKUPS.items():
         key = text_id(column) if types[column] == "string" else F.col(column)
-        ids = facts.select(key.alias("id"))
-        rows = dimensions.rows(table, ids)
+        rows = dimensions.rows(table, facts.select(key.alias("id")))
+        values = [f"{source} AS {name}" for name, source in added.items()]
         enriched = enriched.withColumn("_id", key)
         if dimensions.history and position:
-            enriched = _as_of(enriched, ids, rows, added, position)
+            versions = rows.selectExpr("id AS _id", f"msg_offset AS {position}", *values)
+            timeline = versions.select("_id", position).union(facts.select(key, position))
+            slicing = slice_hot_keys(timeline.where(F.col(position) > BEFORE_ALL_CHANGES), ["_id"], position)
+            joined = as_of_join(enriched, versions, ["_id"], position, slicing, "_version")
+            enriched = joined.selectExpr("* EXCEPT (_version)", *(f"_version.{name}" for name in added))
         else:
             rows = latest(rows, ["id"]) if dimensions.history else rows
-            picked = rows.selectExpr("id AS _id", *(f"{source} AS {name}" for name, source in added.items()))
-            enriched = skew_join(enriched, picked, ["_id"], "left")
+            enriched = skew_join(enriched, rows.selectExpr("id AS _id", *values), ["_id"], "left")
     return enriched.withColumn("user_age", age_on(age_date, "_birthday")).drop("_id", "_birthday")
-
-
-def _as_of(facts: DataFrame, ids: DataFrame, versions: DataFrame, added: Mapping[str, str], position: str) -> DataFrame:
-    states = versions.selectExpr("id AS _id", f"msg_offset AS {position}", *added.values())
-    slicing = slice_hot_keys(states.select("_id").union(ids), ["_id"], position, OFFSET_SLICE)
-    joined = as_of_join(facts, states, ["_id"], position, slicing, "_version")
-    columns = {name: F.col(f"_version.{source}") for name, source in added.items()}
-    return joined.withColumns(columns).drop("_version")

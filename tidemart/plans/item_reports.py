@@ -35,7 +35,7 @@ DETAIL_COLUMNS = (
 BM25_K1, BM25_B = 1.2, 0.75
 
 # Up to this many hits, a page is cut from the best hits of each task without any shuffle.
-_SHALLOW_HITS = 10_000
+SHALLOW_HITS = 10_000
 
 
 def terms_of(spark: SparkSession, keyword: str | None) -> list[str]:
@@ -79,7 +79,7 @@ def stats_by_item(table: KeyedTable, day: str, keyword: str, grouping: str) -> D
     """A day's sales for a keyword by the buyers' ``gender`` or ``age`` band, from the wide table."""
     if grouping not in GROUPINGS:
         raise ValueError(f"sales are grouped by one of {GROUPINGS}, not {grouping!r}")
-    hits = _hits(table.read([day]), _literal(terms_of(table.spark, keyword)))
+    hits = _hits(table.read([day]), terms_of(table.spark, keyword))
     groups = leading_groups(buyer_groups(hits, []).where(F.col("group_field") == grouping), [])
     key = ["gender", "name"] if grouping == "gender" else ["name"]
     return labelled(groups).groupBy(*key).agg(F.expr("sum(value) AS value"))
@@ -91,12 +91,13 @@ def detail_by_item(
     """One page of a day's lines for a keyword, best match first, highlighted, from the wide table."""
     if page_no < 1 or page_size < 1:
         raise ValueError("page number and page size start at 1")
-    terms = _literal(terms_of(table.spark, keyword))
-    hits = _hits(table.read([day]), terms).select("create_date", "detail_id", *DETAIL_COLUMNS)
+    words = terms_of(table.spark, keyword)
+    terms = _literal(words)
+    hits = _hits(table.read([day]), words).select("create_date", "detail_id", *DETAIL_COLUMNS)
     count = hits.count()
     skipped = min((page_no - 1) * page_size, count)
     end = min(skipped + page_size, count) if skipped < count else 0
-    if end <= _SHALLOW_HITS:
+    if end <= SHALLOW_HITS:
         page = (
             hits.withColumn("relevance", relevance(tokens(F.col("sku_name")), terms))
             .orderBy(F.desc("relevance"), "detail_id")
@@ -119,8 +120,13 @@ def _literal(terms: Sequence[str]) -> Column:
     return F.lit(list(terms)).cast("array<string>")
 
 
-def _hits(lines: DataFrame, terms: Column) -> DataFrame:
-    return lines.where(holds_all(tokens(F.col("sku_name")), terms))
+def _hits(lines: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """A substring test spares most titles the split. It skips Greek sigma, whose lower case depends on context."""
+    title = F.col("sku_name")
+    for term in sorted(terms, key=len)[-1:]:
+        if not {"σ", "ς"} & set(term):
+            lines = lines.where(F.lower(title).contains(term))
+    return lines.where(holds_all(tokens(title), _literal(terms)))
 
 
 def _wide_table_with(spark: SparkSession, data_dir: str, path: str | None, day: str, age_date: str):
@@ -175,7 +181,7 @@ def item_stats_by_exact_age(
     spark: SparkSession, data_dir: str, keyword: str = KEYWORD, age_date: str = AGE_DATE
 ) -> DataFrame:
     """Every day's sales for a keyword by the buyers' exact age: the groups behind the age bands."""
-    hits = _hits(sold_lines(spark, data_dir), _literal(terms_of(spark, keyword)))
+    hits = _hits(sold_lines(spark, data_dir), terms_of(spark, keyword))
     lines = with_buyers(hits, load(spark, data_dir, "user_info"), age_date)
     ages = buyer_groups(lines, ["create_date"]).where("group_field = 'age'")
     return leading_groups(ages, ["create_date"]).selectExpr(

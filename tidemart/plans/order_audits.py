@@ -6,9 +6,19 @@ from pyspark.sql import functions as F
 from tidemart.catalog import job
 from tidemart.functions.numbers import cents, total
 from tidemart.functions.times import is_text_date, text_day
-from tidemart.operators.joins import skew_join
-from tidemart.operators.versions import earliest
-from tidemart.plans.orders import OTHER_SIDE, both_sides, current, flag_paired, line_side, order_side
+from tidemart.operators.joins import greatest_near, skew_join
+from tidemart.operators.versions import earliest, latest
+from tidemart.plans.orders import (
+    JOIN_WAIT_MICROS,
+    OTHER_SIDE,
+    both_sides,
+    current,
+    flag_paired,
+    line_side,
+    order_side,
+    placed_orders,
+    with_lines,
+)
 from tidemart.sources.tables import load
 
 DELAY_BUCKET_SECONDS = {"5s": 5, "1m": 60, "1h": 3600, "24h": 86400}
@@ -33,6 +43,28 @@ def order_unmatched_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def order_backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order day, the lines that the stream misses or holds in an outdated version: the days to backfill."""
+    order_info, order_detail = (load(spark, data_dir, table) for table in ("order_info", "order_detail"))
+    arrival = "unix_micros(arrived_at) AS arrival"
+    orders = order_info.selectExpr("id AS order_id", arrival, "msg_offset AS streamed_order")
+    lines = order_detail.selectExpr("order_id", arrival, "id AS detail_id", "msg_offset AS streamed_line").distinct()
+    timely = greatest_near(lines, orders, ["order_id"], "arrival", JOIN_WAIT_MICROS, "streamed_order")
+    streamed = latest(timely.where("streamed_order IS NOT NULL").drop("order_id"), ["detail_id"], "streamed_line")
+    return (
+        with_lines(placed_orders(order_info), order_detail)
+        .join(streamed, "detail_id", "left")
+        .groupBy("create_date")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("count_if(streamed_line IS NULL) AS missing"),
+            F.expr("count_if(streamed_line <> detail_offset OR streamed_order <> order_offset) AS outdated"),
+            total("if(streamed_line IS NULL, split_total_amount, 0)").alias("missing_amount"),
+        )
+    )
+
+
 @job
 def order_join_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart orders and their lines first arrive, to choose how long the join must wait."""

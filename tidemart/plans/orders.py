@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tidemart.catalog import job
 from tidemart.defaults import AGE_DATE
-from tidemart.functions.numbers import floor_div
 from tidemart.functions.times import DAY_MS, day_number, text_day, text_hour, text_ms
 from tidemart.operators.joins import flag_near, skew_join
 from tidemart.operators.versions import latest
@@ -164,25 +163,3 @@ def order_wide_backfill(
     table = wide_table(spark, output or scratch_folder(spark, "order-wide"))
     rebuild_wide_table(table, data_dir, first_day, last_day, age_date)
     return table.read().select(*WIDE_COLUMNS)
-
-
-@job
-def keyed_sink_replay_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load order lines into a keyed table one day of arrival at a time, replay two days, and compact.
-
-    The table is divided by the day on which a line was created, which a correction may change.
-    """
-    order_detail = load(spark, data_dir, "order_detail")
-    layout = Layout(key=("detail_id",), partition="dt", version=("msg_offset",), movable=True)
-    table = KeyedTable(spark, output or scratch_folder(spark, "order-lines"), layout)
-    arrival_days = order_detail.select(floor_div("unix_millis(arrived_at)", DAY_MS)).distinct()
-    days = sorted(day for (day,) in arrival_days.collect())
-    lines = order_detail.withColumn("dt", F.coalesce(text_day("create_time"), F.lit("unknown")))
-    for day in days + days[:1] + days[-1:]:
-        start, end = (f"timestamp_millis({number * DAY_MS})" for number in (day, day + 1))
-        batch = lines.where(f"arrived_at >= {start} AND arrived_at < {end}")
-        table.upsert(
-            batch.selectExpr("id AS detail_id", "dt", "msg_offset", "order_id", "sku_num", "split_total_amount")
-        )
-    table.compact()
-    return table.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemart.catalog import job
 from tidemart.functions.payloads import decode, parse_payloads, to_message
-from tidemart.operators.sequences import OFFSET_SLICE, running_total, slice_hot_keys
+from tidemart.operators.sequences import running_total, slice_hot_keys
 from tidemart.schemas import RECORDS
 from tidemart.sinks.tables import publish
 from tidemart.sources.tables import load
@@ -18,7 +18,7 @@ def keyed_messages(page_log: DataFrame, shards: int) -> DataFrame:
 
     A device keeps to one shard; messages without one are spread over all.
     """
-    slicing = slice_hot_keys(page_log, ["mid"], "msg_offset", OFFSET_SLICE)
+    slicing = slice_hot_keys(page_log, ["mid"], "msg_offset")
     record = F.expr(f"struct({', '.join(f'{name} AS {field.path}' for name, field in _FIELDS.items())})")
     messages = page_log.select(
         "msg_offset",

@@ -16,7 +16,8 @@ from tidemart.operators.joins import skew_join
 from tidemart.operators.periods import Periods
 from tidemart.operators.sequences import trailing_total
 from tidemart.operators.visits import IDLE_GAP_MS, slice_hot_devices, split_into_visits
-from tidemart.plans.views import distinct_views
+from tidemart.plans.views import distinct_views, usable
+from tidemart.session import measured
 from tidemart.sinks.tables import publish
 from tidemart.sources.tables import load
 
@@ -195,8 +196,14 @@ def conversion_funnel(
 def crawler_devices(
     spark: SparkSession, data_dir: str, views_per_minute: int = CRAWLER_VIEWS_PER_MINUTE
 ) -> DataFrame:
-    """The devices that page faster than a person can, with each day's peak and number of users."""
-    views = distinct_views(load(spark, data_dir, "page_log"), "user_id")
+    """The devices that page faster than a person can, with each day's peak and number of users.
+
+    Any 60 seconds lie within two clock minutes, so only devices with half a burst in one are examined.
+    """
+    page_log = usable(load(spark, data_dir, "page_log"))
+    minutes = page_log.groupBy("mid", F.expr(f"ts DIV {MINUTE_MS}")).count()
+    suspects = measured(minutes.where(2 * F.col("count") >= views_per_minute).select("mid").distinct())
+    views = distinct_views(skew_join(page_log, suspects, ["mid"], "semi"), "user_id")
     peaks = (
         trailing_total(views, ["mid"], "ts", MINUTE_MS, "int(msg_offset IS NOT NULL)", "burst")
         .where(F.col("burst") >= views_per_minute)

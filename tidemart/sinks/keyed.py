@@ -72,12 +72,12 @@ class KeyedTable(Table):
         read = dict.fromkeys((*key, *version, *withdrawn))
         stored = self.lookup(rows).selectExpr(*(f"{column} AS _old_{column}" for column in read), "true AS _found")
         stored_version = f"struct({', '.join(f'_old_{column} AS {column}' for column in version)})"
-        signed = (f"if(sign = 1, {name}, {f'_old_{name}' if name in read else 'NULL'}) AS {name}" for name in rows.columns)
+        old_values = {column: f"_old_{column}" if column in read else "NULL" for column in rows.columns}
         return (
             rows.join(stored, F.expr(" AND ".join(f"{column} <=> _old_{column}" for column in key)), "left")
             .where(f"_found IS NULL OR {self._version()} {'<' if self.layout.first_wins else '>'} {stored_version}")
             .selectExpr("*", "explode(if(_found, array(1, -1), array(1))) AS sign")
-            .selectExpr(*signed, "sign")
+            .selectExpr(*(f"if(sign = 1, {new}, {old}) AS {new}" for new, old in old_values.items()), "sign")
         )
 
     def replace(self, rows: DataFrame, rebuilt: Partitions | None = None, arranged: bool = False) -> None:
@@ -114,10 +114,12 @@ class KeyedTable(Table):
             self.upsert(summed.unionByName(self.lookup(summed)).groupBy(*key).agg(*sums), {"batch": batch})
 
     def compact(self, grace_seconds: float = 0) -> None:
-        """Rewrite the partitions that have several folders, and drop the superseded rows."""
+        """Rewrite the partitions that have several folders or may hold markers, and drop the superseded rows."""
         commit = self._newest()
         folders = Counter(part.partition for part in commit.parts)
-        self._merge(commit, [part for part in commit.parts if folders[part.partition] > 1], whole=True)
+        marked = {part.partition for part in commit.parts if part.overrides and self.layout.movable}
+        untidy = [part for part in commit.parts if folders[part.partition] > 1 or part.partition in marked]
+        self._merge(commit, untidy, whole=True)
         self._remove_unused(grace_seconds)
 
     def _version(self, *tie_breakers: str) -> str:
@@ -178,6 +180,15 @@ class KeyedTable(Table):
             .selectExpr(*(f"{placed.get(column, f'_row.{column}')} AS {column}" for column in rows.columns))
         )
 
+    def _displace(self, commit: Commit, kept: Sequence[Part], written: Sequence[Part]) -> list[Part]:
+        """Markers for the rows that have moved into a rebuilt partition."""
+        if not (self.layout.movable and kept and written):
+            return []
+        rebuilt = self._scan(commit, written)
+        moved = self._scan(commit, kept).where("NOT _moved").join(rebuilt, list(self.layout.key), "semi")
+        markers = moved.withColumns({"_commit": F.expr(f"{commit.number + 1}L"), "_moved": F.lit(True)})
+        return self._write(markers, overrides=True)
+
     def _add(self, commit: Commit, rows: DataFrame, notes: Mapping | None, overrides: bool) -> None:
         parts = commit.parts + self._write(rows, self.layout.key, overrides=overrides)
         self._commit(commit, rows.schema, parts, notes)

@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemart.session import scratch_folder
+from tidemart.session import prefer, scratch_folder
 from tidemart.sources.tables import no_rows
 from tidemart.storage import Location
 
@@ -87,7 +87,7 @@ class Table:
         strays = {part.partition for part in written if rebuilt and not rebuilt(part.partition)}
         if strays:
             raise ValueError(f"rows lie outside the rebuilt partitions: {strays}")
-        self._commit(commit, rows.schema, kept + written)
+        self._commit(commit, rows.schema, kept + written + self._displace(commit, kept, written))
 
     def unused_folders(self) -> list[str]:
         """Folders that no longer count. Those of earlier runs are left to the storage's retention."""
@@ -95,6 +95,10 @@ class Table:
         stored = (part.folder for segment in self.root.names() for part in self._parts_of(segment))
         return [f"{self.root.path}/{folder}" for folder in stored if folder not in used]
 
+    def _displace(self, commit: Commit, kept: Sequence[Part], written: Sequence[Part]) -> list[Part]:
+        """Further folders that the ``kept`` partitions need once the others are rebuilt. A plain table needs none."""
+        return []
+
     def _newest(self) -> Commit:
         """The folder of commits is listed only if the one seen last is no longer the newest."""
         number = self._seen.number
@@ -108,6 +112,9 @@ class Table:
         schema = StructType.fromJson(commit.schema) if commit.schema else self._empty_schema
         if not parts:
             return no_rows(self.spark, schema or StructType())
+        if self.root.is_local():
+            # A mounted disk lists hundreds of folders in less time than it takes to start a job for that.
+            prefer(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"})
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
         return reader.parquet(*(f"{self.root.path}/{part.folder}" for part in parts)).selectExpr(*schema.names)
 

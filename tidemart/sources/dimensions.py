@@ -20,7 +20,8 @@ STORE_SCHEMA = (
 )
 STORE_COLUMNS = ("dimension", "row_id", "msg_offset", "arrived_at", "op", "data")
 
-_BEFORE_ALL_CHANGES = -(2**63)
+# The offset of the rows that the store starts from.
+BEFORE_ALL_CHANGES = -(2**63)
 
 
 class StoredDimensions:
@@ -66,7 +67,7 @@ class DimensionStore:
             load(self.table.spark, data_dir, table).select(
                 F.lit(DIMENSION_NAME % table.upper()).alias("dimension"),
                 F.expr("CAST(id AS STRING) AS row_id"),
-                F.lit(_BEFORE_ALL_CHANGES).alias("msg_offset"),
+                F.lit(BEFORE_ALL_CHANGES).alias("msg_offset"),
                 F.expr("CAST(NULL AS TIMESTAMP) AS arrived_at"),
                 F.expr("CAST(NULL AS STRING) AS op"),
                 to_message(F.struct("*")).alias("data"),

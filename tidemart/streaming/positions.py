@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.catalog import job, service
+from tidemart.functions.payloads import may_hold_word
 from tidemart.plans.app_log import read_messages
 from tidemart.schemas import TABLES
 from tidemart.sinks.keyed import KeyedTable, Layout
@@ -92,8 +93,9 @@ def log_resume_from_saved_offsets(
         checkpoint = replay.checkpoint(start)
         finish(start_takeover(spark, source, positions, output, checkpoint, group_id=group_id, interval=None))
 
+    messages = BatchLog(spark, output, TABLES["app_log"]).read()
     delivered = (
-        read_messages(BatchLog(spark, output, TABLES["app_log"]).read())
+        read_messages(messages.withColumn("payload", F.when(may_hold_word("err"), F.col("payload"))))
         .groupBy("shard")
         .agg(
             F.expr("count(*) AS messages"),

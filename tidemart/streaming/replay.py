@@ -15,7 +15,8 @@ from tidemart.sources.tables import load, load_for_parsing, table_path
 from tidemart.storage import Location
 from tidemart.streaming.runner import finish
 
-BATCH_BYTES_PER_CORE = 64 << 20
+# The session setting for how many stored bytes one part may hold, and its default for each core.
+PART_BYTES_SETTING, PART_BYTES_PER_CORE = "spark.tidemart.replayPartBytes", 64 << 20
 # How often jobs look for the next part when they keep running through a replay.
 LIVE_INTERVAL = "100 milliseconds"
 
@@ -90,7 +91,8 @@ class Replay:
 
     def _by_offset(self, table: str) -> Column:
         size = Location(self.spark, table_path(self.data_dir, table)).size()
-        parts = max(2, ceil(size / (BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)))
+        default = PART_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        parts = max(2, ceil(size / int(self.spark.conf.get(PART_BYTES_SETTING, str(default)))))
         offsets = load(self.spark, self.data_dir, table).selectExpr("min(msg_offset)", "max(msg_offset)")
         low, high = (offset or 0 for offset in offsets.collect()[0])
         return F.expr(f"least(floor((double(msg_offset) - {low}) / {(high - low + 1) / parts}), {parts - 1})")
