@@ -16,7 +16,9 @@ from tidemart.plans.orders import placed_orders
 from tidemart.session import materialize
 from tidemart.sources.tables import load
 
-RESTARTS = 4
+# Few points have many poor local optima, and another run over them costs little.
+FEW_POINTS = 150
+RESTARTS, RESTARTS_FOR_FEW_POINTS = 4, 48
 
 _MEASURES = ("recency_days", "orders", "amount")
 
@@ -33,14 +35,14 @@ def with_points(buyers: DataFrame) -> DataFrame:
     return buyers.withColumn("features", array_to_vector(F.array(*scaled)))
 
 
-def best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
+def best_clustering(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     """The tightest of several k-means runs, since one run may settle in a poor local optimum."""
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
 
     with ThreadPoolExecutor(RESTARTS) as pool:
-        models = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(RESTARTS))
+        models = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts))
         return min(models, key=lambda model: model.summary.trainingCost)
 
 
@@ -57,7 +59,9 @@ def buyer_segments(spark: SparkSession, data_dir: str, last_day: str = REPORT_DA
             total("total_amount").alias("amount"),
         )
     )
-    if buyers.select(*_logarithms()).distinct().limit(2).count() < 2:
+    distinct_points = buyers.select(*_logarithms()).distinct().count()
+    if distinct_points < 2:
         return buyers.withColumn("segment", F.lit(0))
     points = with_points(buyers)
-    return best_clustering(points, segments).transform(points).drop("features")
+    restarts = RESTARTS if distinct_points > FEW_POINTS else RESTARTS_FOR_FEW_POINTS
+    return best_clustering(points, segments, restarts).transform(points).drop("features")

@@ -63,7 +63,7 @@ def dau_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DAU_LAYOUT)
 
 
-def dau_rows(visits: DataFrame, dimensions: Dimensions | None, age_date: str) -> DataFrame:
+def dau_rows(visits: DataFrame, dimensions: Dimensions | None = None, age_date: str = AGE_DATE) -> DataFrame:
     """Rows of the table from the counted visits. What neither they nor the dimensions give is null."""
     enriched = with_attributes(visits, dimensions, age_date) if dimensions else visits
     given = set(enriched.columns)
@@ -97,7 +97,7 @@ def dau_realtime_report(
     stored = dau_table(spark, table or scratch_folder(spark, "active-devices"))
     if table is None:
         page_log = load(spark, data_dir, "page_log").where(within_days(add_days(day, -1), day))
-        stored.insert(first_visits(page_log))
+        stored.insert(dau_rows(first_visits(page_log)))
     return realtime_report(stored, day)
 
 

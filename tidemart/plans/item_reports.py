@@ -129,7 +129,7 @@ def _hits(lines: DataFrame, terms: Sequence[str]) -> DataFrame:
     return lines.where(holds_all(tokens(title), _literal(terms)))
 
 
-def _wide_table_with(spark: SparkSession, data_dir: str, path: str | None, day: str, age_date: str):
+def _wide_table_with(spark: SparkSession, data_dir: str, path: str | None, day: str, age_date: str) -> KeyedTable:
     """The stored wide table at ``path``; without one, a new table that holds just ``day``."""
     table = wide_table(spark, path or scratch_folder(spark, "order-wide"))
     if path is None:
@@ -137,12 +137,25 @@ def _wide_table_with(spark: SparkSession, data_dir: str, path: str | None, day:
     return table
 
 
+def item_stats(
+    spark: SparkSession,
+    data_dir: str,
+    day: str,
+    keyword: str,
+    grouping: str,
+    table: str | None = None,
+    age_date: str = AGE_DATE,
+) -> DataFrame:
+    """``stats_by_item`` from the wide table at ``table``, or else from that day built for the purpose."""
+    return stats_by_item(_wide_table_with(spark, data_dir, table, day, age_date), day, keyword, grouping)
+
+
 @job
 def item_stats_by_gender(
     spark: SparkSession, data_dir: str, day: str = REPORT_DAY, keyword: str = KEYWORD, table: str | None = None
 ) -> DataFrame:
     """A day's sales for a keyword by the buyers' gender, from that day of the wide ``table``."""
-    return stats_by_item(_wide_table_with(spark, data_dir, table, day, AGE_DATE), day, keyword, "gender")
+    return item_stats(spark, data_dir, day, keyword, "gender", table)
 
 
 @job
@@ -158,7 +171,7 @@ def item_stats_by_age_band(
 
     A stored table brings its own ages; ``age_date`` applies when the day is built for the report.
     """
-    return stats_by_item(_wide_table_with(spark, data_dir, table, day, age_date), day, keyword, "age")
+    return item_stats(spark, data_dir, day, keyword, "age", table, age_date)
 
 
 @job

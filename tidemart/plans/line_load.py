@@ -20,12 +20,13 @@ LINE_LAYOUT = Layout(
 )
 
 
-def load_day(table: KeyedTable, order_detail: DataFrame, day: int) -> None:
-    """Upsert the lines that arrived on a day, counted from 1970."""
+def load_day(table: KeyedTable, order_detail: DataFrame, day: int, first_id: int, last_id: int) -> None:
+    """Upsert the lines that arrived on a day, counted from 1970. Their ids lie in the given range."""
     start, end = (f"timestamp_millis({number * DAY_MS})" for number in (day, day + 1))
     dt = F.coalesce(text_day("create_time"), F.lit("unknown"))
     lines = order_detail.where(f"arrived_at >= {start} AND arrived_at < {end}").withColumn("dt", dt)
-    table.upsert(lines.selectExpr("id AS detail_id", "dt", "msg_offset", "order_id", "sku_num", "split_total_amount"))
+    rows = lines.selectExpr("id AS detail_id", "dt", "msg_offset", "order_id", "sku_num", "split_total_amount")
+    table.upsert(rows, among=F.col("detail_id").between(first_id, last_id))
 
 
 @job
@@ -33,9 +34,9 @@ def keyed_sink_replay_compaction(spark: SparkSession, data_dir: str, output: str
     """Load order lines one day of arrival at a time, replay the first and the last day, and compact."""
     order_detail = load(spark, data_dir, "order_detail")
     table = KeyedTable(spark, output or scratch_folder(spark, "order-lines"), LINE_LAYOUT)
-    arrival_days = order_detail.select(floor_div("unix_millis(arrived_at)", DAY_MS)).distinct()
-    days = sorted(day for (day,) in arrival_days.collect())
+    arrival_days = order_detail.groupBy(floor_div("unix_millis(arrived_at)", DAY_MS))
+    days = sorted(arrival_days.agg(F.min("id"), F.max("id")).collect())
     for day in days + days[:1] + days[-1:]:
-        load_day(table, order_detail, day)
+        load_day(table, order_detail, *day)
     table.compact()
     return table.read()

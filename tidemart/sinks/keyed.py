@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators.versions import earliest, latest
@@ -93,16 +93,23 @@ class KeyedTable(Table):
         kept = [part for part in commit.parts if not (expired and expired(part.partition))]
         self._add(commit._replace(parts=kept), self._stamped(rows, commit), notes, overrides=False)
 
-    def upsert(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Merge rows by key, and save ``notes`` in the same step."""
+    def upsert(self, rows: DataFrame, notes: Mapping | None = None, among: Column | None = None) -> None:
+        """Merge rows by key, and save ``notes`` in the same step.
+
+        Movable rows have to find their stored versions. A bulk load may give a condition ``among``
+        that holds for all its keys; it is then merged with those stored rows in a single pass.
+        """
         commit = self._newest()
-        if self.layout.movable and commit.parts:
-            with cached(self._stamped(rows, commit)) as stamped:
-                self._add(commit, self._with_moves(commit, stamped), notes, overrides=True)
-            return
-        if self.layout.version:
-            rows = self._pick(rows, self.layout.key, self._version()).selectExpr(*rows.columns)
-        self._add(commit, self._stamped(rows, commit), notes, overrides=True)
+        if not (self.layout.movable and commit.parts):
+            if self.layout.version:
+                rows = self._pick(rows, self.layout.key, self._version()).selectExpr(*rows.columns)
+            self._add(commit, self._stamped(rows, commit), notes)
+        elif among is not None:
+            self._add(commit, self._with_moves(commit, rows, self._scan(commit, commit.parts).where(among)), notes)
+        else:
+            with cached(rows):
+                parts, narrow = self._locate(commit, rows)
+                self._add(commit, self._with_moves(commit, rows, narrow(self._scan(commit, parts))), notes)
 
     def accumulate(self, changes: DataFrame, batch: str) -> None:
         """Add ``changes`` to the stored numbers of their keys, once: a repeated batch is skipped."""
@@ -161,12 +168,11 @@ class KeyedTable(Table):
         same_key = F.expr(" AND ".join(f"{column} <=> _wanted_{column}" for column in key))
         return parts_within(commit.parts, partitions), lambda scan: scan.where(in_range).join(wanted, same_key, "semi")
 
-    def _with_moves(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """The rows that beat all stored versions, plus a marker in each partition that one leaves."""
+    def _with_moves(self, commit: Commit, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows that beat all ``stored`` versions, plus a marker in each partition that one leaves."""
         key, partition = self.layout.key, self.partition
-        parts, narrow = self._locate(commit, rows)
-        stored = narrow(self._scan(commit, parts).where("NOT _moved"))
-        stored = stored.selectExpr(*key, *self.layout.version, partition, "_commit")
+        rows = self._stamped(rows, commit)
+        stored = stored.where("NOT _moved").selectExpr(*key, *self.layout.version, partition, "_commit")
         pick = "min_by" if self.layout.first_wins else "max_by"
         winner = f"{pick}(struct({', '.join(rows.columns)}), {self._version('_commit')}) AS _row"
         homes = f"collect_set(array({partition})) FILTER (WHERE _commit <= {commit.number}) AS _homes"
@@ -189,7 +195,7 @@ class KeyedTable(Table):
         markers = moved.withColumns({"_commit": F.expr(f"{commit.number + 1}L"), "_moved": F.lit(True)})
         return self._write(markers, overrides=True)
 
-    def _add(self, commit: Commit, rows: DataFrame, notes: Mapping | None, overrides: bool) -> None:
+    def _add(self, commit: Commit, rows: DataFrame, notes: Mapping | None, overrides: bool = True) -> None:
         parts = commit.parts + self._write(rows, self.layout.key, overrides=overrides)
         self._commit(commit, rows.schema, parts, notes)
         tiers = Counter((part.partition, part.merges) for part in parts)
