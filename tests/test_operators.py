@@ -85,11 +85,11 @@ def test_greatest_near(spark, reach):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain = Random(1).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1100)), (5000, 5000)]
+    chain = Random(1).sample(range(20_000), 20_000)
+    edges = [*zip(chain, chain[1:]), *((30_000, leaf) for leaf in range(30_001, 30_100)), (50_000, 50_000)]
     components = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
     members = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert tuples(members, "nodes") == [(list(range(200)),), (list(range(1000, 1100)),), ([5000],)]
+    assert tuples(members, "nodes") == [(list(range(20_000)),), (list(range(30_000, 30_100)),), ([50_000],)]
 
 
 @pytest.fixture(scope="module")

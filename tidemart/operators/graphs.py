@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.operators.joins import skew_join
-from tidemart.session import materialize
+from tidemart.session import materialize, measured
 
 _STEPS_PER_CHECK = 8
 
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(merge)
         merged = _relabelled(_relabelled(edges, "a", merge), "b", merge).where("a <> b")
-        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        # A checkpoint would keep the size estimate, which every pass cubes until planning alone takes hours.
+        edges = measured(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     components = merges.pop()
     while merges:
         components = materialize(_relabelled(merges.pop(), "component", components))
