@@ -7,6 +7,7 @@ from tests.support import NOON, ms
 from tidemart import session
 from tidemart.operators.joins import greatest_near, skew_join
 from tidemart.operators.sequences import HOT_KEY_SETTING, slice_hot_keys
+from tidemart.plans.active_devices import dau_hourly_history
 from tidemart.plans.app_log import routed_records
 from tidemart.plans.trade import top_products
 from tidemart.plans.traffic import visit_totals
@@ -45,6 +46,11 @@ def test_rankings_are_cut_before_their_shuffle(spark, awkward, plan):
     assert "row_number(), 7, Partial" in plan(top_products(spark, awkward))
 
 
+def test_versions_are_thinned_out_before_their_shuffle(spark, awkward, plan):
+    assert plan(top_products(spark, awkward)).count("row_number(), 1, Partial") == 2
+    assert "row_number(), 1, Partial" in plan(dau_hourly_history(spark, awkward))
+
+
 def test_a_join_splits_its_hot_key_even_against_an_aggregate(spark, skewed, plan):
     settings = {
         "spark.sql.shuffle.partitions": "64",

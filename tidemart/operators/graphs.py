@@ -1,4 +1,4 @@
-"""Connected components and PageRank, as rounds of joins whose lineage is cut in the shared folder."""
+"""Connected components and PageRank, as passes of joins whose lineage is cut in the shared folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +56,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     masses = nodes.selectExpr("node", "1D AS mass")
     while True:
         for _ in range(_STEPS_PER_CHECK):
+            # With the hint, all steps share one shuffle of the links.
             masses = (
-                links.join(masses, "node")
+                links.join(masses.hint("shuffle_hash"), "node")
                 .groupBy("target")
                 .agg(F.expr("sum(jump + share * mass) AS mass"), F.expr("sum(jump * mass) AS before"))
                 .withColumnRenamed("target", "node")

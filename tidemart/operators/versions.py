@@ -1,27 +1,29 @@
 """One row per key out of many versions or copies.
 
-These are aggregations, not windows: every task reduces its own rows before the shuffle, so a key
-that was sent a billion times costs one row per task. Each column is aggregated by itself, which
-lets the optimizer drop unused ones from the scan. Rows of a key that tie in ``order`` must be copies.
+Spark applies the filter on the row number in every task before the shuffle too, so a key that was
+sent a billion times costs one row per task. Rows of a key that tie in ``order`` must be copies.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str = "msg_offset") -> DataFrame:
     """Per key, the row for which the SQL expression ``order`` is greatest."""
-    return _pick(rows, keys, "max_by", order)
+    return _first(rows, keys, f"{order} DESC")
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: str = "msg_offset") -> DataFrame:
     """Per key, the row for which the SQL expression ``order`` is least."""
-    return _pick(rows, keys, "min_by", order)
+    return _first(rows, keys, order)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], function: str, order: str) -> DataFrame:
-    columns = rows.columns
-    picks = [F.expr(f"{function}(`{name}`, {order}) AS `{name}`") for name in columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picks) if picks else rows.distinct()
+def without_copies(messages: DataFrame) -> DataFrame:
+    """One row per offset. Messages that were sent again under a later offset stay."""
+    return earliest(messages, ["msg_offset"])
+
+
+def _first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _number"
+    return rows.selectExpr("*", number).where("_number = 1").drop("_number")

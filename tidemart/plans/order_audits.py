@@ -7,7 +7,7 @@ from tidemart.catalog import job
 from tidemart.functions.numbers import cents, total
 from tidemart.functions.times import is_text_date, text_day
 from tidemart.operators.joins import greatest_near, skew_join
-from tidemart.operators.versions import earliest, latest
+from tidemart.operators.versions import earliest, latest, without_copies
 from tidemart.plans.orders import (
     JOIN_WAIT_MICROS,
     OTHER_SIDE,
@@ -113,7 +113,7 @@ def order_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def dimension_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and province keys on which lookups fail, with the number of facts that each affects."""
-    entries = earliest(load(spark, data_dir, "page_log").where("last_page_id IS NULL"), ["msg_offset"])
+    entries = without_copies(load(spark, data_dir, "page_log").where("last_page_id IS NULL"))
     orders = current(load(spark, data_dir, "order_info"))
     lookups = (
         "stack(2, 'user_info', string(user_id), 'base_province', string(province_id)) AS (dimension, lookup_key)"

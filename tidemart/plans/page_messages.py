@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemart.catalog import job
 from tidemart.functions.payloads import decode, parse_payloads, to_message
 from tidemart.operators.sequences import running_total, slice_hot_keys
+from tidemart.operators.versions import without_copies
 from tidemart.schemas import RECORDS
 from tidemart.sinks.tables import publish
 from tidemart.sources.tables import load
@@ -27,7 +28,8 @@ def keyed_messages(page_log: DataFrame, shards: int) -> DataFrame:
         F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in _FIELDS)).alias("fields"),
         _checksum().alias("checksum"),
     )
-    numbered = running_total(messages.distinct(), ["mid"], ["msg_offset"], slicing, F.lit(1), "number").selectExpr(
+    numbered = running_total(without_copies(messages), ["mid"], ["msg_offset"], slicing, F.lit(1), "number")
+    sharded = numbered.selectExpr(
         "msg_offset",
         "mid AS msg_key",
         "message",
@@ -36,7 +38,7 @@ def keyed_messages(page_log: DataFrame, shards: int) -> DataFrame:
         "if(mid IS NULL, NULL, number) AS key_seq",
         "checksum",
     )
-    return numbered.repartitionByRange("out_shard", "msg_offset").sortWithinPartitions("out_shard", "msg_offset")
+    return sharded.repartitionByRange("out_shard", "msg_offset").sortWithinPartitions("out_shard", "msg_offset")
 
 
 def _checksum() -> Column:

@@ -8,6 +8,7 @@ from tidemart.defaults import FIRST_DAY, REPORT_DAY
 from tidemart.functions.times import days_between, ts_date, ts_day, within_days
 from tidemart.operators.joins import skew_join
 from tidemart.operators.periods import grid
+from tidemart.operators.versions import without_copies
 from tidemart.plans.views import entry_views, usable
 from tidemart.sinks.tables import publish
 from tidemart.sources.tables import load
@@ -91,7 +92,7 @@ def new_device_flag_repair(spark: SparkSession, data_dir: str, output: str | Non
     rows = usable(load(spark, data_dir, "page_log"))
     first_days = rows.groupBy("mid").agg(F.min("ts").alias("ts")).select("mid", ts_day().alias("first_dt"))
     still_new = (F.col("is_new") == "1") & (ts_day() == F.col("first_dt"))
-    repaired = skew_join(rows.distinct(), first_days, ["mid"]).withColumn(
+    repaired = skew_join(without_copies(rows), first_days, ["mid"]).withColumn(
         "is_new_fixed", F.when(still_new, "1").otherwise("0")
     )
     stored = publish(repaired, "repaired-pages", output)

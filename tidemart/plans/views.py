@@ -8,7 +8,8 @@ from tidemart.functions.times import is_time, ts_day, ts_hour
 from tidemart.operators.joins import skew_join
 from tidemart.operators.versions import earliest
 
-VIEW_KEY = ("mid", "ts", "page_id")
+# The time comes first because it sorts fastest.
+VIEW_KEY = ("ts", "mid", "page_id")
 
 
 def usable(page_log: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the driver and all executors are one process."""
+    """Whether all of Spark runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
 
 

@@ -1,7 +1,8 @@
 """Tables with one row per key, written by upserts that can be repeated and reordered."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,25 +61,20 @@ class KeyedTable(Table):
             return self._current(commit, []) if commit.schema or self.layout.schema else rows.limit(0)
         return self._current(commit, *self._locate(commit, rows, partitions))
 
-    def changes(self, rows: DataFrame, *withdrawn: str) -> DataFrame:
+    @contextmanager
+    def changes(self, rows: DataFrame, *withdrawn: str) -> Iterator[DataFrame]:
         """What upserting ``rows``, one per key, would change; totals can be kept in step with this.
 
         ``sign`` is 1 for each row that would stand, and -1 for each stored row that would go. Of the
-        latter only the key, the version and the ``withdrawn`` columns are read.
+        latter only the key, the version and the ``withdrawn`` columns are read. The result is cached
+        for the length of the ``with`` block.
         """
-        if self.is_empty():
-            return rows.selectExpr("*", "1 AS sign")
-        key, version = self.layout.key, self.layout.version
-        read = dict.fromkeys((*key, *version, *withdrawn))
-        stored = self.lookup(rows).selectExpr(*(f"{column} AS _old_{column}" for column in read), "true AS _found")
-        stored_version = f"struct({', '.join(f'_old_{column} AS {column}' for column in version)})"
-        old_values = {column: f"_old_{column}" if column in read else "NULL" for column in rows.columns}
-        return (
-            rows.join(stored, F.expr(" AND ".join(f"{column} <=> _old_{column}" for column in key)), "left")
-            .where(f"_found IS NULL OR {self._version()} {'<' if self.layout.first_wins else '>'} {stored_version}")
-            .selectExpr("*", "explode(if(_found, array(1, -1), array(1))) AS sign")
-            .selectExpr(*(f"if(sign = 1, {new}, {old}) AS {new}" for new, old in old_values.items()), "sign")
-        )
+        with cached(rows):
+            if self.is_empty():
+                yield rows.selectExpr("*", "1 AS sign")
+            else:
+                with cached(self._compared(rows, withdrawn)) as changes:
+                    yield changes
 
     def replace(self, rows: DataFrame, rebuilt: Partitions | None = None, arranged: bool = False) -> None:
         """As for any table; ``rows`` holds each key once."""
@@ -102,7 +98,7 @@ class KeyedTable(Table):
         commit = self._newest()
         if not (self.layout.movable and commit.parts):
             if self.layout.version:
-                rows = self._pick(rows, self.layout.key, self._version()).selectExpr(*rows.columns)
+                rows = self._pick(rows, self.layout.key, self._version())
             self._add(commit, self._stamped(rows, commit), notes)
         elif among is not None:
             self._add(commit, self._with_moves(commit, rows, self._scan(commit, commit.parts).where(among)), notes)
@@ -121,7 +117,10 @@ class KeyedTable(Table):
             self.upsert(summed.unionByName(self.lookup(summed)).groupBy(*key).agg(*sums), {"batch": batch})
 
     def compact(self, grace_seconds: float = 0) -> None:
-        """Rewrite the partitions that have several folders or may hold markers, and drop the superseded rows."""
+        """Rewrite the partitions that have several folders or may hold markers, and drop the superseded rows.
+
+        The replaced files stay for ``grace_seconds``, for readers that are still at work on them.
+        """
         commit = self._newest()
         folders = Counter(part.partition for part in commit.parts)
         marked = {part.partition for part in commit.parts if part.overrides and self.layout.movable}
@@ -136,8 +135,8 @@ class KeyedTable(Table):
         return rows.selectExpr("*", f"{commit.number + 1}L AS _commit", "false AS _moved")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        place = dict.fromkeys(column for column in (self.partition, *self.layout.key) if column)
-        return self._pick(rows, list(place), self._version("_commit")).selectExpr(*rows.columns)
+        place = dict.fromkeys(column for column in (*self.layout.key, self.partition) if column)
+        return self._pick(rows, list(place), self._version("_commit"))
 
     def _current(self, commit: Commit, parts: Sequence[Part], narrow=lambda scan: scan) -> DataFrame:
         if not parts:
@@ -151,6 +150,19 @@ class KeyedTable(Table):
             rows = rows.unionByName(winners) if settled else winners
         return rows.where("NOT _moved").drop("_commit", "_moved")
 
+    def _compared(self, rows: DataFrame, withdrawn: Sequence[str]) -> DataFrame:
+        key, version = self.layout.key, self.layout.version
+        old = {column: f"_old_{column}" for column in (*key, *version, *withdrawn)}
+        stored = self.lookup(rows).selectExpr(*(f"{column} AS {old[column]}" for column in old), "true AS _found")
+        stored_version = f"struct({', '.join(f'{old[column]} AS {column}' for column in version)})"
+        signed = (f"if(sign = 1, {column}, {old.get(column, 'NULL')}) AS {column}" for column in rows.columns)
+        return (
+            rows.join(stored, F.expr(" AND ".join(f"{column} <=> {old[column]}" for column in key)), "left")
+            .where(f"_found IS NULL OR {self._version()} {'<' if self.layout.first_wins else '>'} {stored_version}")
+            .selectExpr("*", "explode(if(_found, array(1, -1), array(1))) AS sign")
+            .selectExpr(*signed, "sign")
+        )
+
     def _locate(
         self, commit: Commit, rows: DataFrame, partitions: Iterable[str | None] | None = None
     ) -> tuple[list[Part], Callable[[DataFrame], DataFrame]]:

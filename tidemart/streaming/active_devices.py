@@ -16,7 +16,6 @@ from tidemart.functions.numbers import floor_div
 from tidemart.functions.times import HOUR_MS, hour_label, is_time
 from tidemart.plans.active_devices import DAU_COLUMNS, dau_rows, dau_table
 from tidemart.plans.views import first_visits
-from tidemart.session import cached
 from tidemart.sinks.keyed import KeyedTable, Layout
 from tidemart.sinks.topics import BatchLog
 from tidemart.sources.dimensions import open_dimensions
@@ -70,7 +69,7 @@ def start_active_devices(
         last = table.notes
         run = {"run": batch.run, "run_no": last.get("run_no", 0) + (last.get("run") != batch.run)}
         visits = first_visits(views).selectExpr("*", f"{run['run_no']} AS run_no")
-        with cached(visits), cached(table.changes(visits, *withdrawn)) as changes:
+        with table.changes(visits, *withdrawn) as changes:
             # The table is written last: until then a repeat of the batch finds the same changes.
             if stages:
                 stages.append(_stage_counts(views, changes), batch.name)

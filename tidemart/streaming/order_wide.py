@@ -1,6 +1,7 @@
 """The order job: orders and their lines in, as two streams, and the order wide table out."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from tidemart.catalog import job, service
 from tidemart.defaults import AGE_DATE
 from tidemart.operators.joins import greatest_near, skew_join
 from tidemart.plans.orders import JOIN_WAIT_MICROS, WIDE_COLUMNS, line_side, order_side, wide_rows, wide_table
+from tidemart.schemas import TOPIC_COLUMNS
 from tidemart.session import cached
 from tidemart.sinks.keyed import KeyedTable, Layout
-from tidemart.sources.dimensions import open_dimensions
+from tidemart.sources.dimensions import DimensionStore, open_dimensions
 from tidemart.sources.streams import Source, open_stream
 from tidemart.sources.tables import load
 from tidemart.streaming.held_messages import HeldMessages
@@ -45,8 +47,7 @@ def start_order_join(
             return
         with cached(messages):
             progress = held.progress(messages)
-            with cached(_pairs(messages.unionByName(held.partners(messages)))) as pairs:
-                write_pairs(pairs)
+            write_pairs(_pairs(messages.unionByName(held.partners(messages))))
             held.hold(messages, progress, batch.name)
 
     both = _as_messages(order_side(orders), "order").unionByName(
@@ -92,14 +93,14 @@ def start_order_wide(
     """Keep the order wide table at ``output``: each line with its order, buyer and province."""
     table = wide_table(spark, output)
     lookups = open_dimensions(spark, dimensions)
-    return start_order_join(
-        open_stream(spark, orders, "order_info"),
-        open_stream(spark, lines, "order_detail"),
-        lambda pairs: table.upsert(wide_rows(pairs, lookups, age_date)),
-        checkpoint,
-        slack_seconds,
-        interval,
-    )
+
+    def write(pairs: DataFrame) -> None:
+        # A store is asked for the pairs' keys first, so with one they are read more than once.
+        with cached(pairs) if isinstance(lookups, DimensionStore) else nullcontext():
+            table.upsert(wide_rows(pairs, lookups, age_date))
+
+    streams = open_stream(spark, orders, "order_info"), open_stream(spark, lines, "order_detail")
+    return start_order_join(*streams, write, checkpoint, slack_seconds, interval)
 
 
 @job
@@ -133,8 +134,8 @@ def order_join_restart(
     table = KeyedTable(spark, replay.path("pairs"), layout)
     for run in replay.parts():
         orders, lines = (
-            open_stream(spark, source, topic).withColumn(f"{topic}_run", F.lit(run))
-            for topic, source in sources.items()
+            open_stream(spark, sources[topic], topic).selectExpr(*TOPIC_COLUMNS, *ids, f"{run} AS {topic}_run")
+            for topic, ids in (("order_info", ["id"]), ("order_detail", ["id", "order_id"]))
         )
         finish(start_order_join(orders, lines, table.upsert, replay.checkpoint(), slack_seconds, interval=None))
     state = """CASE

@@ -9,7 +9,6 @@ from tidemart.catalog import job, service
 from tidemart.functions.numbers import cents
 from tidemart.functions.times import text_day
 from tidemart.plans.orders import current
-from tidemart.session import cached
 from tidemart.sinks.keyed import KeyedTable, Layout
 from tidemart.sources.streams import Source, open_stream
 from tidemart.sources.tables import load
@@ -33,8 +32,7 @@ def start_province_sales(
     counted = KeyedTable(spark, f"{checkpoint}/counted", _COUNTED_LAYOUT)
 
     def write(messages: DataFrame, batch: Batch) -> None:
-        orders = current(messages)
-        with cached(orders), cached(counted.changes(orders, *orders.columns)) as changes:
+        with counted.changes(current(messages), *messages.columns) as changes:
             signed = ["sign AS order_count", "sign * cents AS amount_cents"]
             totals.accumulate(changes.selectExpr(*TOTALS_LAYOUT.key, *signed), batch.name)
             # Written last: until then a repeat of the batch finds the same changes.

@@ -89,6 +89,8 @@ def start_warehouse(
     interval: str = BATCH_INTERVAL,
 ) -> list[StreamingQuery]:
     """Run both routers and both wide-table jobs side by side, each with a checkpoint below ``root``."""
+    if not interval:
+        raise ValueError("the jobs feed each other while they run, so they need an interval")
     warehouse = Warehouse(spark, root, data_dir, age_date)
     warehouse.seed_dimensions()
     jobs = {
