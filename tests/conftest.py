@@ -7,14 +7,16 @@ from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 from tidemart.session import build_session
 
+# Executors often run without a UTF-8 locale. For tiny queries the optimizing compiler never pays off.
+JVM_OPTIONS = "-Dfile.encoding=US-ASCII -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[8]",
         "spark.driver.memory": "3g",
-        # The tests run thousands of tiny queries, for which the optimizing compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

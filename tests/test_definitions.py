@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_table, run_sql
-from tidemart.catalog import jobs, sql_definitions
+from tidemart.catalog import jobs
+from tidemart.definitions import sql_definitions
 from tidemart.operators.sequences import HOT_KEY_SETTING
 
 JOBS = jobs()

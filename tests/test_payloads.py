@@ -2,21 +2,14 @@
 
 import json
 import re
+from collections import Counter
 from random import Random
 
 import pytest
 
 from tests.support import tuples
-from tidemart.functions.payloads import (
-    ID,
-    INTEGER,
-    MONEY,
-    Field,
-    decode,
-    may_hold_word,
-    parse_any_payloads,
-    parse_payloads,
-)
+from tidemart.functions.payloads import ID, INTEGER, MONEY, Field, decode, may_hold_word, parse_payloads
+from tidemart.plans.census import field_census
 
 SOUND = '{"a":{"x":"one","n":"12"},"skipped":[{"k":"v\\n"},-1.5e3],"list":[{"x":true},{"x":7}],"top":"t"}'
 UNUSUAL = [
@@ -44,6 +37,8 @@ UNUSUAL = [
     '{"top":"{}"}',
     '{"top":"\\u005b]"}',
     '{"\\u0074op":"escaped key"}',
+    '{"a":5,"top":"手机 🎁","名字":[[{"é":null}]]}',
+    '{"a":5,"top":100.0}',
     '{"TOP":"other case"}',
     '{"a":"","top":"t"}',
     '{"a":[{"x":"in array"}],"top":"t"}',
@@ -107,9 +102,22 @@ def test_declared_fields_equal_a_strict_parse(messages):
         ], payload
 
 
-def test_payloads_without_declared_fields_are_read_as_strictly(messages):
-    for payload, readable in parse_any_payloads(messages).selectExpr("payload", "doc IS NOT NULL").collect():
-        assert readable == (strict_object(payload) is not None), payload
+def test_census_finds_every_path_of_a_strict_parse(messages):
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number"}
+
+    def walk(path: str, value):
+        yield path[1:], kinds.get(type(value), "null")
+        if isinstance(value, dict):
+            for name, inner in value.items():
+                yield from walk(f"{path}.{name}", inner)
+        for inner in value if isinstance(value, list) else ():
+            yield from walk(f"{path}[]", inner)
+
+    documents = (strict_object(payload) for (payload,) in messages.collect())
+    expected = Counter(found for document in documents for found in set(list(walk("", document))[1:]))
+    numbered = messages.selectExpr("*", "'any' AS topic", "xxhash64(payload) AS msg_offset")
+    census = tuples(field_census(numbered), "path", "json_type", "messages")
+    assert {row[:2]: row[2] for row in census} == expected
 
 
 def test_the_test_for_a_word_misses_no_spelling_of_it(messages):

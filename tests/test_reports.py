@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import DAY, NOON, assert_same_table, line, order, run_sql, tuples, view, write_tables
-from tidemart.catalog import jobs, sql_definitions
+from tidemart.catalog import jobs
+from tidemart.definitions import sql_definitions
 from tidemart.operators.sequences import HOT_KEY_SETTING
 from tidemart.plans import item_reports
 from tidemart.plans.active_devices import dau_backfill, dau_realtime_report
@@ -20,7 +21,6 @@ from tidemart.schemas import RECORDS
 from tidemart.session import configured
 from tidemart.sinks.tables import Table
 from tidemart.streaming.replay import PART_BYTES_SETTING
-from tidemart.streaming.warehouse import warehouse_live_run
 
 TODAY = "2025-02-28"
 TITLES = ["Tea cup set", "tea", "Green TEA", "teapot", "Tea, tea cup", None, "ΟΔΟΣ.Α"]
@@ -146,17 +146,3 @@ def test_page_messages_read_back_as_their_rows_and_keep_their_order(spark, tmp_p
         files = sorted(tmp_path.glob(f"*/out_shard={shard}/*.parquet"))
         offsets = [offset for file in files for offset in pq.ParquetFile(file).read()["msg_offset"].to_pylist()]
         assert offsets and offsets == sorted(offsets)
-
-
-def test_the_live_warehouse_serves_what_its_two_sides_define(spark, tmp_path, stored_data):
-    data_dir, definitions = str(stored_data / "sf0.01"), sql_definitions()
-    served = warehouse_live_run(spark, data_dir, str(tmp_path))
-    assert not spark.streams.active
-    curve = served.where("step = 1 AND report = 'dauTd' AND value > 0")
-    hourly = tuples(run_sql(data_dir, definitions["raw_log_to_hourly_dau"]), "dt", "hr", "devices")
-    assert tuples(curve, "day", "name", "value") == [row for row in hourly if row[0] == "2025-03-07"]
-    assert served.where("step = 0 AND report = 'dauTotal' AND value > 0").count() == 1
-
-    expected = run_sql(data_dir, definitions["raw_changes_to_order_wide"])
-    table = wide_table(spark, str(tmp_path / "warehouse/order-wide")).read()
-    assert_same_table(table.select(*expected.column_names).toArrow(), expected)

@@ -102,8 +102,8 @@ def test_a_reader_sees_each_new_write(spark, tmp_path, rows):
 def test_changes_name_what_comes_and_what_goes(spark, tmp_path, rows):
     table = KeyedTable(spark, tmp_path, Layout(key=("id",), version=("version",)))
     table.upsert(rows((1, "01", 5), (2, "01", 5), (3, "01", 5)))
-    changes = table.changes(rows((1, "02", 6), (2, "02", 4), (3, "01", 5), (4, "02", 1)), "day")
-    assert tuples(changes) == [(1, "01", 5, -1), (1, "02", 6, 1), (4, "02", 1, 1)]
+    with table.changes(rows((1, "02", 6), (2, "02", 4), (3, "01", 5), (4, "02", 1)), "day") as changes:
+        assert tuples(changes) == [(1, "01", 5, -1), (1, "02", 6, 1), (4, "02", 1, 1)]
 
 
 def test_a_repeated_batch_is_added_once(spark, tmp_path, rows):

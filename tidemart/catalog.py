@@ -1,16 +1,15 @@
-"""The jobs and services that can be run by name, and the SQL that defines the jobs' results."""
+"""The jobs and services that can be run by name."""
 
 import pkgutil
-import re
 from collections.abc import Callable
 from importlib import import_module
-from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-_PACKAGES = ("tidemart.plans", "tidemart.streaming", "tidemart.models")
+JOB_PACKAGES = ("tidemart.plans", "tidemart.streaming", "tidemart.models")
+
 _JOBS: dict[str, Job] = {}
 _SERVICES: dict[str, Callable] = {}
 
@@ -37,42 +36,7 @@ def services() -> dict[str, Callable]:
     return dict(sorted(_SERVICES.items()))
 
 
-def sql_definitions() -> dict[str, str]:
-    """For each job with an exact result, one DuckDB statement over the input tables that gives it.
-
-    A definition lies in ``sql/<job>.sql`` beside the job's code. It may use the terms defined in
-    ``sql/terms`` like tables; those that it names are put in front of it.
-    """
-    terms = _statements("sql/terms")
-    return {name: _with_terms(sql, terms) for name, sql in sorted(_statements("sql").items())}
-
-
 def _import_all() -> None:
-    for package in _PACKAGES:
+    for package in JOB_PACKAGES:
         for module in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
             import_module(module.name)
-
-
-def _statements(folder: str) -> dict[str, str]:
-    locations = (files(package) / folder for package in _PACKAGES)
-    return {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8").strip()
-        for location in locations
-        if location.is_dir()
-        for entry in location.iterdir()
-        if entry.name.endswith(".sql")
-    }
-
-
-def _with_terms(statement: str, terms: dict[str, str]) -> str:
-    needed: dict[str, str] = {}
-
-    def gather(sql: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-            if name in terms and name not in needed:
-                gather(terms[name])
-                needed[name] = f"{name} AS (\n{terms[name]}\n)"
-
-    gather(statement)
-    definitions = ",\n".join(needed.values())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement}\n)" if needed else statement

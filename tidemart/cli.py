@@ -25,11 +25,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tidemart").setLevel(logging.INFO)
     action, function = options.pop("action"), options.pop("function")
-    action(build_session(f"tidemart {function.__name__}"), function, **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    action(build_session(f"tidemart {function.__name__}", settings), function, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemart", description="A shop's real-time warehouse on PySpark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     verbs = parser.add_subparsers(required=True)
     run = verbs.add_parser("run", help="run a job over a folder of stored tables")
     for command in _add_commands(run, jobs(), _run):

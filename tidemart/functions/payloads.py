@@ -2,7 +2,8 @@
 
 ``from_json`` is fast, but it accepts text after the closing brace, takes a nested object for text,
 and loses its place after a value of the wrong type. So its result stands only where none of that
-happened. The few other payloads are read again as ``VARIANT``, which is exact but slower.
+happened. The few other payloads are read again level by level, beside a ``VARIANT`` that tells each
+value's JSON type. Text is never taken from the variant, which decodes it in the JVM's own charset.
 """
 
 from collections.abc import Iterable, Mapping
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from tidemart.functions.numbers import id_sql
 from tidemart.session import prefer
 
-TEXT, INTEGER, ID, MONEY, ANY = "text", "integer", "id", "money", "any"
+TEXT, INTEGER, ID, MONEY = "text", "integer", "id", "money"
 
-_SQL_TYPES = {TEXT: "STRING", INTEGER: "BIGINT", ID: "BIGINT", MONEY: "DOUBLE", ANY: "VARIANT"}
+# A dict of shapes for an object, a list of one shape for an array, or the kind of a field.
+Shape = dict | list | str
+
+_SQL_TYPES = {TEXT: "STRING", INTEGER: "BIGINT", ID: "BIGINT", MONEY: "DOUBLE"}
 _NUMBER_PATTERNS = {
     INTEGER: r"\A-?[0-9]+\z",
     MONEY: r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]{1,2})?\z",
@@ -50,15 +54,16 @@ def parse_payloads(messages: DataFrame, fields: Iterable[Field], column: str = "
 
     A section, array or field that is absent or of another JSON type is null.
     """
+    prefer(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     fields = [*fields, Field("_end")]
-    shape = _shape(fields)
-    sealed = _sealed(column)
-    quick = f"from_json(concat('{{\"_all\":', {sealed}, '}}'), '_all {_schema([shape])}, _fault STRING', {_STRICT})"
-    leaves = ", ".join(f"_all[0].{field.path.replace('[]', '')}" for field in fields if field.kind == TEXT)
-    nested = rf"concat_ws('\n', '', {leaves}) LIKE ANY ('%\n{{%', '%\n[%')"
+    shape = [_shape(fields)]
+    # Parsers stop after the first value. The end mark comes second only if that value was all there was.
+    sealed = f"""concat('[', {column}, ',{{"_end":""}}]')"""
+    quick = f"""from_json(concat('{{"_all":', {sealed}, '}}'), '_all {_schema(shape)}, _fault STRING', {_STRICT})"""
+    texts = ", ".join(f"_all[0].{field.path.replace('[]', '')}" for field in fields if field.kind == TEXT)
+    nested = rf"concat_ws('\n', '', {texts}) LIKE ANY ('%\n{{%', '%\n[%')"
     plain = f"_fault IS NULL AND size(_all) > 0 AND NOT {nested}"
-    exact = f"transform(try_cast(try_parse_json({sealed}) AS ARRAY<VARIANT>), v -> {_from_variant(shape, 'v')})"
-    _accept_repeated_keys(messages)
+    exact = f"transform(array(try_parse_json({sealed})), typed -> {_exactly(shape, sealed, 'typed')})[0]"
     # Exploding a one-element array keeps the optimizer from copying a parse into later filters.
     return (
         messages.selectExpr("*", f"inline(array({quick}))")
@@ -67,16 +72,6 @@ def parse_payloads(messages: DataFrame, fields: Iterable[Field], column: str = "
     )
 
 
-def parse_any_payloads(messages: DataFrame, column: str = "payload") -> DataFrame:
-    """Add ``doc``: the payload as ``VARIANT``, or null unless its whole text is one JSON object."""
-    _accept_repeated_keys(messages)
-    first = "try_variant_get(_read, '$[0]')"
-    whole = f"try_variant_get(_read, '$[1]._end', 'string') = '' AND {is_object(first)}"
-    return messages.selectExpr("*", f"explode(array(try_parse_json({_sealed(column)}))) AS _read").selectExpr(
-        *messages.columns, f"if({whole}, {first}, NULL) AS doc"
-    )
-
-
 def within(section: str, fields: Mapping[str, Field]) -> list[Field]:
     """The same fields, one level further down."""
     return [field._replace(path=f"{section}.{field.path}") for field in fields.values()]
@@ -87,16 +82,6 @@ def decode(fields: Mapping[str, Field], document: str = "doc") -> list[str]:
     return [f"{field.sql(document)} AS `{name}`" for name, field in fields.items()]
 
 
-def is_object(variant: str) -> str:
-    """SQL: whether a ``VARIANT`` is a JSON object, even an empty one."""
-    return f"try_cast({variant} AS STRUCT<_: INT>) IS NOT NULL"
-
-
-def scalar_text(variant: str) -> str:
-    """SQL: the text of a ``VARIANT``, unless it is an object or an array."""
-    return f"if(schema_of_variant({variant}) RLIKE '^(OBJECT|ARRAY)', NULL, try_cast({variant} AS STRING))"
-
-
 def to_message(record: Column) -> Column:
     """A struct as JSON text without its null fields."""
     return F.to_json(record, {"ignoreNullFields": "true"})
@@ -110,17 +95,7 @@ def may_hold_word(word: str, column: str = "payload") -> Column:
     return F.col(column).contains(f'"{word}"') | F.col(column).contains("\\u00")
 
 
-def _sealed(column: str) -> str:
-    """Parsers stop after the first value. The end mark comes second only if that value was all there was."""
-    return f"""concat('[', {column}, ',{{"_end":""}}]')"""
-
-
-def _accept_repeated_keys(messages: DataFrame) -> None:
-    prefer(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
-
-
 def _shape(fields: Iterable[Field]) -> dict:
-    """The fields as a tree: a dict for an object, a list of one shape for an array, or a kind."""
     shape: dict = {}
     for field in fields:
         *sections, name = field.path.split(".")
@@ -131,21 +106,23 @@ def _shape(fields: Iterable[Field]) -> dict:
     return shape
 
 
-def _schema(shape: dict | list | str) -> str:
+def _schema(shape: Shape) -> str:
     if isinstance(shape, dict):
         return f"STRUCT<{', '.join(f'`{name}`: {_schema(inner)}' for name, inner in shape.items())}>"
-    if isinstance(shape, list):
-        return f"ARRAY<{_schema(shape[0])}>"
-    return "VARIANT" if shape == ANY else "STRING"
+    return f"ARRAY<{_schema(shape[0])}>" if isinstance(shape, list) else "STRING"
 
 
-def _from_variant(shape: dict | list | str, value: str) -> str:
+def _exactly(shape: Shape, text: str, typed: str) -> str:
+    """SQL for a value of ``shape``, from its ``text`` and from the same value as a variant."""
     if isinstance(shape, dict):
-        members = (
-            f"'{name}', " + _from_variant(inner, f"try_variant_get({value}, '$.{name}')")
+        members = ", ".join(
+            f"'{name}', " + _exactly(inner, f"member.`{name}`", f"try_variant_get({typed}, '$.{name}')")
             for name, inner in shape.items()
         )
-        return f"if({is_object(value)}, named_struct({', '.join(members)}), NULL)"
+        level = f"from_json({text}, '{_schema(dict.fromkeys(shape, TEXT))}')"
+        is_object = f"try_cast({typed} AS STRUCT<_: INT>) IS NOT NULL"
+        return f"if({is_object}, transform(array({level}), member -> named_struct({members}))[0], NULL)"
     if isinstance(shape, list):
-        return f"transform(try_cast({value} AS ARRAY<VARIANT>), e -> {_from_variant(shape[0], 'e')})"
-    return value if shape == ANY else scalar_text(value)
+        elements = f"try_cast({typed} AS ARRAY<VARIANT>), from_json({text}, 'ARRAY<STRING>')"
+        return f"zip_with({elements}, (typed, element) -> {_exactly(shape[0], 'element', 'typed')})"
+    return f"if(schema_of_variant({typed}) RLIKE '^(OBJECT|ARRAY)', NULL, {text})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.payloads import parse_any_payloads
+from tidemart.functions.payloads import parse_payloads
 from tidemart.session import materialize
 from tidemart.sources.tables import load_for_parsing
 
@@ -22,13 +22,13 @@ def field_census(messages: DataFrame) -> DataFrame:
     """
     blanked = F.regexp_replace(F.regexp_replace("payload", _NEXT_STRING_VALUE, '$1""'), _NEXT_NUMBER, "$1 0")
     shapes = (
-        parse_any_payloads(messages)
+        parse_payloads(messages, [])
         .where("doc IS NOT NULL")
         .groupBy("topic", blanked.alias("payload"))
         .agg(F.expr("count(*) AS messages"), F.expr("min(msg_offset) AS first_offset"))
     )
     shape = ["topic", "first_offset", "messages"]
-    containers = parse_any_payloads(shapes).selectExpr(*shape, "'' AS prefix", "'' AS path", "doc AS value")
+    containers = shapes.selectExpr(*shape, "'' AS prefix", "'' AS path", "'object' AS json_type", "payload AS value")
     found = None
     while found is None or not containers.isEmpty():
         level = materialize(_members(containers, shape))
@@ -43,21 +43,21 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 
 def _members(containers: DataFrame, kept: list[str]) -> DataFrame:
-    """The values directly inside each object or array, with their paths and types."""
-    json_type = """CASE regexp_extract(schema_of_variant(member.value), '^[A-Z]+', 0)
-        WHEN 'OBJECT' THEN 'object'
-        WHEN 'ARRAY' THEN 'array'
-        WHEN 'STRING' THEN 'string'
-        WHEN 'BOOLEAN' THEN 'boolean'
-        WHEN 'VOID' THEN 'null'
-        ELSE 'number'
+    """The values directly inside each object or array. In a blanked text, the first character tells the type."""
+    members = """if(
+        json_type = 'object',
+        transform(map_entries(from_json(value, 'MAP<STRING, STRING>')), e -> array(prefix || e.key, e.value)),
+        transform(from_json(value, 'ARRAY<STRING>'), element -> array(path || '[]', element))
+    )"""
+    json_type = """CASE left(member[1], 1)
+        WHEN '{' THEN 'object'
+        WHEN '[' THEN 'array'
+        WHEN '' THEN 'string'
+        WHEN '0' THEN 'number'
+        ELSE if(member[1] IS NULL, 'null', 'boolean')
     END AS json_type"""
-    members = containers.sparkSession.tvf.variant_explode(F.col("container").outer()).alias("member")
-    return (
-        containers.selectExpr(*kept, "prefix", "path", "value AS container")
-        .lateralJoin(members)
-        .selectExpr(*kept, "coalesce(prefix || member.key, path || '[]') AS path", json_type, "member.value")
-    )
+    inside = containers.selectExpr(*kept, f"explode(array_distinct({members})) AS member")
+    return inside.selectExpr(*kept, "member[0] AS path", json_type, "member[1] AS value")
 
 
 @job

@@ -6,17 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.payloads import (
-    ANY,
-    INTEGER,
-    Field,
-    decode,
-    is_object,
-    may_hold_word,
-    parse_payloads,
-    scalar_text,
-    within,
-)
+from tidemart.functions.payloads import INTEGER, Field, decode, may_hold_word, parse_payloads, within
 from tidemart.schemas import RECORDS, TABLES, TOPIC_COLUMNS
 from tidemart.session import materialize
 from tidemart.sinks.tables import Table, publish
@@ -36,9 +26,8 @@ def _with_envelope(db_changes: DataFrame, data: Iterable[Field]) -> DataFrame:
 
 def read_changes(db_changes: DataFrame) -> DataFrame:
     """Events of any table with their envelope, ``op`` (null for other types), ``has_data`` and ``row_id``."""
-    row_id = scalar_text("try_variant_get(doc.data, '$.id')")
-    events = _with_envelope(db_changes, [Field("data", ANY)])
-    return events.selectExpr("*", f"{is_object('doc.data')} AS has_data", f"{row_id} AS row_id")
+    events = _with_envelope(db_changes, [Field("data.id")])
+    return events.selectExpr("*", "doc.data IS NOT NULL AS has_data", "doc.data.id AS row_id")
 
 
 def row_changes(db_changes: DataFrame, table: str) -> DataFrame:

@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemart.session import prefer, scratch_folder
+from tidemart.session import configured, prefer, scratch_folder, unset_among
 from tidemart.sources.tables import no_rows
 from tidemart.storage import Location
 
@@ -25,6 +25,8 @@ READER_GRACE_SECONDS = 3600
 Partitions = Callable[[str | None], bool]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Opening a file costs more than filling a small one, so small days are not all left to one task.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
 
 class Part(NamedTuple):
@@ -126,7 +128,8 @@ class Table:
             rows = rows.hint("rebalance", self.partition)
         if order:
             rows = rows.sortWithinPartitions(*divided_by, *order)
-        rows.write.partitionBy(*divided_by).parquet(f"{self.root.path}/{segment}")
+        with configured(rows.sparkSession, unset_among(rows.sparkSession, _MANY_FOLDERS if divided_by else {})):
+            rows.write.partitionBy(*divided_by).parquet(f"{self.root.path}/{segment}")
         parts = [part._replace(**marks) for part in self._parts_of(segment)]
         self._own.update([segment], (part.folder for part in parts))
         return parts

@@ -55,7 +55,7 @@ def start_change_router(
 
 def _routable(db_changes: DataFrame) -> DataFrame:
     """Events that carry a row, with that row as JSON, and unreadable ones with their whole payload."""
-    data = "if(doc IS NULL, payload, to_json(doc.data)) AS data"
+    data = "if(doc IS NULL, payload, from_json(payload, 'data STRING').data) AS data"
     return (
         read_changes(db_changes)
         .where("doc IS NULL OR op IS NOT NULL AND has_data")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart.catalog import job, service
 from tidemart.defaults import AGE_DATE
 from tidemart.operators.joins import greatest_near, skew_join
+from tidemart.operators.versions import without_copies
 from tidemart.plans.orders import JOIN_WAIT_MICROS, WIDE_COLUMNS, line_side, order_side, wide_rows, wide_table
 from tidemart.schemas import TOPIC_COLUMNS
 from tidemart.session import cached
@@ -68,12 +69,13 @@ def _as_messages(rows: DataFrame, side: str) -> DataFrame:
 
 def _pairs(messages: DataFrame) -> DataFrame:
     key = ["order_id"]
-    lines = messages.where("side = 'detail'").select(*key, "arrival", "detail_row")
-    orders = messages.where("side = 'order'").select(*key, "arrival", "order_row")
+    lines = messages.where("side = 'detail'").select(*key, "msg_offset", "arrival", "detail_row")
+    orders = messages.where("side = 'order'").select(*key, "msg_offset", "arrival", "order_row")
     if orders.groupBy(*key).count().where(F.col("count") > FEW_RESENDS).isEmpty():
-        paired = skew_join(lines, orders.withColumnRenamed("arrival", "order_arrival"), key)
+        paired = skew_join(lines, orders.selectExpr(*key, "arrival AS order_arrival", "order_row"), key)
         paired = paired.where(f"abs(arrival - order_arrival) <= {JOIN_WAIT_MICROS}")
     else:
+        lines, orders = without_copies(lines), without_copies(orders)
         paired = greatest_near(lines, orders, key, "arrival", JOIN_WAIT_MICROS, "order_row")
     return paired.where("order_row IS NOT NULL").select(*key, "detail_row.*", "order_row.*")
 
