@@ -32,7 +32,8 @@ def skewed(spark):
 
 def test_the_log_router_parses_once_and_never_shuffles(spark, awkward, plan):
     physical = plan(routed_records(load(spark, awkward, "app_log")))
-    assert physical.count("from_json") == 1
+    quick_parses, fallbacks = physical.count('{"_all":'), physical.count("parseJson")
+    assert (quick_parses, fallbacks) == (1, 1)
     assert "Exchange" not in physical and "Python" not in physical
 
 
