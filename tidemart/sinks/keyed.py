@@ -20,7 +20,7 @@ class Layout:
     """How a keyed table is arranged.
 
     Of a key's rows, the one with the greatest values in the ``version`` columns stands, nulls being
-    least, and the later write if they are equal; with ``first_wins`` it is the other way round.
+    least, and the later write if they are equal; with ``first_wins`` both are reversed.
     Without version columns a write holds each key once. ``movable`` says that a new version may
     belong to another partition than the old one.
     """
