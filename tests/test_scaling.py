@@ -11,7 +11,8 @@ from tidemart.plans.active_devices import dau_hourly_history
 from tidemart.plans.app_log import routed_records
 from tidemart.plans.trade import top_products
 from tidemart.plans.traffic import visit_totals
-from tidemart.session import configured, materialize, scratch_folder
+from tidemart.session import computed, configured, materialize, scratch_folder
+from tidemart.sources.dimensions import StoredDimensions
 from tidemart.sources.tables import load
 
 
@@ -65,6 +66,13 @@ def test_a_join_splits_its_hot_key_even_against_an_aggregate(spark, skewed, plan
     assert "skew=true" in plan(joined)
 
 
+def test_a_small_batch_does_not_shuffle_a_large_dimension(spark, stored_data, plan):
+    batch = spark.range(5).selectExpr("id + 100001 AS id")
+    with computed(batch), configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        physical = plan(StoredDimensions(spark, str(stored_data / "sf0.1"), by_key=True).rows("user_info", batch))
+    assert "LeftSemi, BuildRight" in physical and "SortMergeJoin" not in physical
+
+
 def test_only_hot_keys_are_sliced(spark, skewed):
     with configured(spark, {HOT_KEY_SETTING: "1000"}):
         slices = skewed.groupBy(slice_hot_keys(skewed, ["key"], "at").alias("slice")).count()

@@ -142,11 +142,17 @@ def test_device_table_counters_and_stages_stay_in_step(spark, tmp_path, at, run,
     assert tuples(stages) == [(5, 4, 2)]
 
 
-def test_each_batch_sees_the_dimensions_as_they_stand(spark, tmp_path, at, run):
+@pytest.mark.parametrize("small_bytes", [0, 1 << 30])
+def test_each_batch_sees_the_dimensions_as_they_stand(spark, tmp_path, at, run, monkeypatch, small_bytes):
+    monkeypatch.setattr("tidemart.sources.dimensions.SMALL_DIMENSION_BYTES", small_bytes)
     for offset, gender in enumerate("FM"):
         dimensions = write_tables(tmp_path / "data", user_info=[{"id": 7, "gender": gender}])
         source = send(tmp_path / "in", "page_log", view(offset, f"device {offset}", user_id="7"))
         run(start_active_devices, source, at("table"), dimensions=dimensions)
+        orders = send(tmp_path / "orders", "order_info", order(offset, offset, user_id=7))
+        lines = send(tmp_path / "lines", "order_detail", line(offset, offset, offset))
+        run(start_order_wide, orders, lines, dimensions, at("wide"), checkpoint="order job")
+    assert tuples(wide_table(spark, at("wide")).read(), "detail_id", "user_gender") == [(0, "F"), (1, "M")]
     assert tuples(dau_table(spark, at("table")).read(), "mid", "user_gender") == [("device 0", "F"), ("device 1", "M")]
 
 

@@ -94,3 +94,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[int]:
+    """As ``cached``, but at once, so that later joins know the true size. Gives the number of rows."""
+    with cached(rows):
+        yield rows.count()

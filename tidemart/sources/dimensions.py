@@ -22,19 +22,27 @@ STORE_COLUMNS = ("dimension", "row_id", "msg_offset", "arrived_at", "op", "data"
 
 # The offset of the rows that the store starts from.
 BEFORE_ALL_CHANGES = -(2**63)
+# Up to this size, a stream joins each batch with the whole user table.
+SMALL_DIMENSION_BYTES = 10 << 20
 
 
 class StoredDimensions:
-    """The dimension tables in a folder, read anew at every lookup."""
+    """The dimension tables in a folder, read anew at every lookup.
+
+    With ``by_key`` a table is first narrowed to the wanted ids. For a small, cached batch of facts a
+    large table is then only scanned, and not shuffled.
+    """
 
     history = False
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, by_key: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.by_key = by_key
 
     def rows(self, table: str, ids: DataFrame) -> DataFrame:
-        return load(self.spark, self.data_dir, table)
+        stored = load(self.spark, self.data_dir, table)
+        return stored.join(ids.distinct(), "id", "semi") if self.by_key else stored
 
 
 class DimensionStore:
@@ -44,6 +52,8 @@ class DimensionStore:
     force at its own place in the change topic, whenever it is processed.
     """
 
+    by_key = True
+
     def __init__(self, spark: SparkSession, path: str, history: bool = False):
         self.history = history
         key = ("dimension", "row_id", "msg_offset") if history else ("dimension", "row_id")
@@ -98,7 +108,8 @@ Dimensions = StoredDimensions | DimensionStore
 
 
 def open_dimensions(spark: SparkSession, location: str) -> Dimensions:
-    """The dimensions in a folder of stored tables or, failing that, in a store at ``location``."""
-    if Location(spark, table_path(location, "user_info")).exists():
-        return StoredDimensions(spark, location)
+    """A stream's dimensions: a folder of stored tables or, failing that, a store at ``location``."""
+    users = Location(spark, table_path(location, "user_info"))
+    if users.exists():
+        return StoredDimensions(spark, location, by_key=users.size() > SMALL_DIMENSION_BYTES)
     return DimensionStore.open(spark, location)

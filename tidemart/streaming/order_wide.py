@@ -14,9 +14,9 @@ from tidemart.operators.joins import greatest_near, skew_join
 from tidemart.operators.versions import without_copies
 from tidemart.plans.orders import JOIN_WAIT_MICROS, WIDE_COLUMNS, line_side, order_side, wide_rows, wide_table
 from tidemart.schemas import TOPIC_COLUMNS
-from tidemart.session import cached
+from tidemart.session import cached, computed
 from tidemart.sinks.keyed import KeyedTable, Layout
-from tidemart.sources.dimensions import DimensionStore, open_dimensions
+from tidemart.sources.dimensions import open_dimensions
 from tidemart.sources.streams import Source, open_stream
 from tidemart.sources.tables import load
 from tidemart.streaming.held_messages import HeldMessages
@@ -97,8 +97,7 @@ def start_order_wide(
     lookups = open_dimensions(spark, dimensions)
 
     def write(pairs: DataFrame) -> None:
-        # A store is asked for the pairs' keys first, so with one they are read more than once.
-        with cached(pairs) if isinstance(lookups, DimensionStore) else nullcontext():
+        with computed(pairs) if lookups.by_key else nullcontext():
             table.upsert(wide_rows(pairs, lookups, age_date))
 
     streams = open_stream(spark, orders, "order_info"), open_stream(spark, lines, "order_detail")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.session import cached, configured, is_local, unset_among
+from tidemart.session import computed, configured, is_local, unset_among
 from tidemart.storage import Location
 
 BATCH_INTERVAL = "5 seconds"
@@ -70,8 +70,8 @@ def start_stateful(
     adaptive = {key: stream.sparkSession.conf.get(key)}
 
     def write_computed(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), configured(rows.sparkSession, adaptive):
-            if rows.count():
+        with computed(rows) as count, configured(rows.sparkSession, adaptive):
+            if count:
                 write(rows, batch)
 
     return start_stream(stream, write_computed, checkpoint, interval, mode)
