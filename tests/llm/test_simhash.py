@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.support import documents, in_order, odd_rows, prose, table, with_clashing_columns
 from tests.support import tuples
+from tidemart.llm.components import linked_components
 from tidemart.llm.simhash import ALL_BITS, covering_masks, drop_near_duplicates, near_duplicates, spanning_links
 
 
@@ -63,6 +64,13 @@ def test_links_connect_what_all_pairs_connect_also_in_crowded_buckets(spark, buc
     assert len(links) < 10 * len(values)
 
 
+def test_components_that_span_many_tasks(spark):
+    links = [(n, n + 1) for n in range(-60, 60)] + [(1000, n) for n in range(1001, 1040)] + [(2**63 - 1, -(2**63))]
+    found = tuples(linked_components(spark.createDataFrame(links, "a LONG, b LONG").repartition(8), links_per_task=15))
+    expected = groups_of({node for link in links for node in link}, links)
+    assert {node: frozenset(other for other, its in found if its == own) for node, own in found} == expected
+
+
 def test_chains_of_near_copies_form_one_component(spark):
     words, rows = prose(1, 600).split(), []
     for step in range(40):

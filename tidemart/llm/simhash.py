@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tidemart.llm.components import linked_components, united
 from tidemart.llm.corpus import keep_rows, row_key, share_package, whole_text
-from tidemart.operators.graphs import connected_components
 from tidemart.operators.joins import skew_join
 from tidemart.session import measured
 
@@ -122,7 +122,7 @@ def _components(docs: DataFrame, shingle_words: int, radius: int, bucket_size: i
     members = measured(texts.mapInArrow(fingerprints, schema))
     first = F.min(F.struct(F.col("row_key.doc_id").isNull().alias("nameless"), "row_key")).alias("first")
     distinct = measured(members.groupBy("fingerprint").agg(first))
-    linked = connected_components(spanning_links(distinct, radius, bucket_size))
+    linked = linked_components(spanning_links(distinct, radius, bucket_size))
     linked = linked.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
     least = skew_join(linked, linked.groupBy("component").agg(F.min("first").alias("least")), ["component"])
     leaders = distinct.join(least.select("fingerprint", "least"), "fingerprint", "left").selectExpr(
@@ -152,16 +152,7 @@ def _spanning_forest(buckets: np.ndarray, fingerprints: np.ndarray, radius: int)
     gap = 1
     while len(rows := rows[rows + gap < ends[rows]]):
         near = rows[np.bitwise_count(unsigned[rows] ^ unsigned[rows + gap]) <= radius]
-        roots = _united(roots, nodes[near], nodes[near + gap])
+        roots = united(roots, nodes[near], nodes[near + gap])
         gap += 1
     joined = roots != np.arange(len(values))
     return pa.record_batch({"a": values[joined], "b": values[roots[joined]]})
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least member of every node's set, after the sets of the given pairs are joined."""
-    while not np.array_equal(left := roots[left], right := roots[right]):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-    return roots
