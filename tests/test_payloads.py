@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tests.support import tuples
-from tidemart.functions.payloads import ID, INTEGER, MONEY, Field, decode, may_hold_word, parse_payloads
+from tidemart.functions.payloads import ID, INTEGER, MONEY, Field, decode, may_hold_word, parse_payloads, section_text
 from tidemart.plans.census import field_census
 
 SOUND = '{"a":{"x":"one","n":"12"},"skipped":[{"k":"v\\n"},-1.5e3],"list":[{"x":true},{"x":7}],"top":"t"}'
@@ -39,6 +39,8 @@ UNUSUAL = [
     '{"\\u0074op":"escaped key"}',
     '{"a":5,"top":"手机 🎁","名字":[[{"é":null}]]}',
     '{"a":5,"top":100.0}',
+    '{"top":-0,"list":[{"x":1E2},{"x":"1.50"}]}',
+    '{"top":"t"},{"_end":""}]} any text',
     '{"TOP":"other case"}',
     '{"a":"","top":"t"}',
     '{"a":[{"x":"in array"}],"top":"t"}',
@@ -49,6 +51,10 @@ UNUSUAL = [
 ]
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
 def mutations(count: int) -> list[str]:
     random = Random(5)
     texts = []
@@ -66,7 +72,7 @@ def strict_object(payload: str | None) -> dict | None:
         raise ValueError(constant)
 
     try:
-        document = json.loads(payload or "", parse_constant=refuse)
+        document = json.loads(payload or "", parse_constant=refuse, parse_int=Number, parse_float=Number)
     except ValueError:
         return None
     return document if isinstance(document, dict) else None
@@ -103,7 +109,7 @@ def test_declared_fields_equal_a_strict_parse(messages):
 
 
 def test_census_finds_every_path_of_a_strict_parse(messages):
-    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number"}
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", Number: "number"}
 
     def walk(path: str, value):
         yield path[1:], kinds.get(type(value), "null")
@@ -125,6 +131,34 @@ def test_the_test_for_a_word_misses_no_spelling_of_it(messages):
         assert "top" not in (strict_object(payload) or {})
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    literals = ["2.10", "12345678.5", "0.0001", "1e999", "-1e999", "1E2", "-0", "-0.0", "12345678901234567890123"]
+    payloads = spark.createDataFrame([(text, f'{{"vc": {text}}}') for text in literals], "text STRING, payload STRING")
+    assert tuples(parse_payloads(payloads, [Field("vc")]).select("text", "doc.vc")) == sorted(zip(literals, literals))
+
+
+def test_a_section_keeps_its_own_text(spark):
+    exact = '{"id":1,"big":12345678901234567.89,"huge":1e999,"text":"}] \\" 2.10","data":{"x":[0.10]}}'
+    deep = '{"a":' * 40 + exact + "}" * 40
+    cases = [
+        (f'{{"old":{{"data":{{}}}},"note":"\\"data\\":{{}}","data" : {exact} ,"ts":1.0}}', exact),
+        (f'{{"data":{{"first":1}},"\\u0064ata":{exact}}}', exact),
+        (f'{{"data":{deep}}}', deep),
+        (f'{{"old":{deep},"data":{exact}}}', exact),
+    ]
+    payloads = spark.createDataFrame(cases, "payload STRING, expected STRING")
+    assert tuples(payloads.select("payload", section_text("data"))) == sorted(cases)
+
+
+def test_census_of_a_deeply_nested_payload_runs_no_job_per_level(spark):
+    jobs_before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    payload = '{"a":' * 200 + "[1]" + "}" * 200
+    census = field_census(spark.createDataFrame([("any", 1, payload)], "topic STRING, msg_offset LONG, payload STRING"))
+    expected = [(".".join("a" * depth), "object" if depth < 200 else "array") for depth in range(1, 201)]
+    assert tuples(census, "path", "json_type") == [*expected, (expected[-1][0] + "[]", "number")]
+    assert len(set(spark.sparkContext.statusTracker().getJobIdsForGroup()) - jobs_before) <= 4
+
+
 @pytest.mark.parametrize(
     ("value", "expected"),
     [

@@ -1,25 +1,34 @@
 """Strict, typed reading of JSON payloads by their declared fields.
 
 ``from_json`` is fast, but it accepts text after the closing brace, takes a nested object for text,
-and loses its place after a value of the wrong type. So its result stands only where none of that
-happened. The few other payloads are read again level by level, beside a ``VARIANT`` that tells each
-value's JSON type. Text is never taken from the variant, which decodes it in the JVM's own charset.
+respells decimal numbers, and loses its place after a value of the wrong type. So its result stands
+only where none of that happened. The few other payloads are read again level by level, with their
+numbers in quotes, beside a ``VARIANT`` that tells each value's JSON type. Text is never taken from
+the variant, which decodes it in the JVM's own charset.
 """
 
 from collections.abc import Iterable, Mapping
+from secrets import token_hex
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import id_sql
-from tidemart.session import prefer
 
 TEXT, INTEGER, ID, MONEY = "text", "integer", "id", "money"
 
 # A dict of shapes for an object, a list of one shape for an array, or the kind of a field.
 Shape = dict | list | str
 
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# What stands before the next number, and the number. Whole strings are skipped, so their digits never count.
+NEXT_NUMBER = rf'\G((?:[^"\d-]++|{JSON_STRING})*+)([-\d][-+.eE\d]*+)'
+
+# No sender can know this, so no payload can imitate a mark made with it.
+_SECRET = token_hex(16)
+_USUAL_DEPTH = 8
+
 _SQL_TYPES = {TEXT: "STRING", INTEGER: "BIGINT", ID: "BIGINT", MONEY: "DOUBLE"}
 _NUMBER_PATTERNS = {
     INTEGER: r"\A-?[0-9]+\z",
@@ -54,24 +63,44 @@ def parse_payloads(messages: DataFrame, fields: Iterable[Field], column: str = "
 
     A section, array or field that is absent or of another JSON type is null.
     """
-    prefer(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    # Of two members with one name the last counts. The variant parser has no option for this but the session's.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = [*fields, Field("_end")]
     shape = [_shape(fields)]
     # Parsers stop after the first value. The end mark comes second only if that value was all there was.
-    sealed = f"""concat('[', {column}, ',{{"_end":""}}]')"""
+    sealed = f"""concat('[', {column}, ',{{"_end":"{_SECRET}"}}]')"""
     quick = f"""from_json(concat('{{"_all":', {sealed}, '}}'), '_all {_schema(shape)}, _fault STRING', {_STRICT})"""
     texts = ", ".join(f"_all[0].{field.path.replace('[]', '')}" for field in fields if field.kind == TEXT)
-    nested = rf"concat_ws('\n', '', {texts}) LIKE ANY ('%\n{{%', '%\n[%')"
-    plain = f"_fault IS NULL AND size(_all) > 0 AND NOT {nested}"
-    exact = f"transform(array(try_parse_json({sealed})), typed -> {_exactly(shape, sealed, 'typed')})[0]"
+    nested_or_decimal = rf"""concat_ws('\n', '', {texts}) RLIKE r'(?m)\n(?:[{{\[]|-?\d++\.[-E\d]++$|"-?Inf)'"""
+    minus_zero = rf"{column} RLIKE r'-0[\s,}}]'"
+    plain = f"_fault IS NULL AND size(_all) > 0 AND NOT {nested_or_decimal} AND NOT {minus_zero}"
+    quoted = f"""regexp_replace({sealed}, r'{NEXT_NUMBER}', '$1"$2"')"""
+    exact = f"transform(array(try_parse_json({sealed})), typed -> {_exactly(shape, quoted, 'typed')})[0]"
     # Exploding a one-element array keeps the optimizer from copying a parse into later filters.
     return (
         messages.selectExpr("*", f"inline(array({quick}))")
         .selectExpr("*", f"explode(array(if({plain}, _all, {exact}))) AS _read")
-        .selectExpr(*messages.columns, "explode(array(if(get(_read, 1)._end = '', _read[0], NULL))) AS doc")
+        .selectExpr(*messages.columns, f"explode(array(if(get(_read, 1)._end = '{_SECRET}', _read[0], NULL))) AS doc")
     )
 
 
+def section_text(name: str, column: str = "payload") -> Column:
+    """The JSON text of an object that a readable payload has under the ASCII ``name``, with every digit kept.
+
+    The text is cut out without parsing. A pattern cannot count brackets without end, so a deeply
+    nested payload is parsed after all, with its numbers disguised as strings.
+    """
+    flat = rf'[^"{{}}\[\]]++|{JSON_STRING}'
+    nested = "(?!)"
+    for _ in range(_USUAL_DEPTH):
+        nested = rf"[{{\[](?:{flat}|{nested})*+[}}\]]"
+    key = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    cut_out = F.regexp_extract(column, rf'\A\s*+\{{(?:"{key}"\s*+:\s*+({nested})|{flat}|{nested})*+\}}', 1)
+    disguised = F.regexp_replace(column, NEXT_NUMBER, f'$1"{_SECRET}$2"')
+    parsed = F.regexp_replace(F.from_json(disguised, f"`{name}` STRING")[name], f'"{_SECRET}([^"]*+)"', "$1")
+    return F.transform(F.array(cut_out), lambda text: F.when(text != "", text).otherwise(parsed))[0]
+
+
 def within(section: str, fields: Mapping[str, Field]) -> list[Field]:
     """The same fields, one level further down."""
     return [field._replace(path=f"{section}.{field.path}") for field in fields.values()]

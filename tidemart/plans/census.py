@@ -1,63 +1,58 @@
 """Which fields and JSON types the raw topics really carry."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
-from tidemart.functions.payloads import parse_payloads
-from tidemart.session import materialize
+from tidemart.functions.payloads import JSON_STRING, NEXT_NUMBER, parse_payloads
 from tidemart.sources.tables import load_for_parsing
 
-# Both patterns skip ahead over whole strings, so they never take text inside one for JSON.
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)[-\d][-+.eE\d]*+'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{JSON_STRING}(?=\s*+:))*+){JSON_STRING}'
+# In a blanked payload: a key, if there is one, and then a bracket or the first character of a value.
+_TOKEN = rf'(?:({JSON_STRING})\s*+:\s*+)?([\[\]{{}}0tfn"])(?:(?<=")")?'
+_JSON_TYPES = {"{": "object", "[": "array", '"': "string", "0": "number", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Per ``topic``, path and JSON type: the messages that hold such a value, and the first of them.
 
     Payloads differ in their values far more than in their shape. So strings and numbers are blanked,
-    equal shapes are counted, and only the distinct shapes are taken apart, one level at a time.
+    equal shapes are counted, and only the distinct shapes are taken apart, in one pass however deep.
     """
-    blanked = F.regexp_replace(F.regexp_replace("payload", _NEXT_STRING_VALUE, '$1""'), _NEXT_NUMBER, "$1 0")
-    shapes = (
+    blanked = F.regexp_replace(F.regexp_replace("payload", _NEXT_STRING_VALUE, '$1""'), NEXT_NUMBER, "$1 0")
+    return (
         parse_payloads(messages, [])
         .where("doc IS NOT NULL")
-        .groupBy("topic", blanked.alias("payload"))
+        .groupBy("topic", blanked.alias("shape"))
         .agg(F.expr("count(*) AS messages"), F.expr("min(msg_offset) AS first_offset"))
-    )
-    shape = ["topic", "first_offset", "messages"]
-    containers = shapes.selectExpr(*shape, "'' AS prefix", "'' AS path", "'object' AS json_type", "payload AS value")
-    found = None
-    while found is None or not containers.isEmpty():
-        level = materialize(_members(containers, shape))
-        found = level if found is None else found.union(level)
-        containers = level.where("json_type IN ('object', 'array')").selectExpr("*", "path || '.' AS prefix")
-    return (
-        found.select(*shape, "path", "json_type")
-        .distinct()
+        .select("*", F.inline(_paths_and_types("shape")))
         .groupBy("topic", "path", "json_type")
         .agg(F.expr("sum(messages) AS messages"), F.expr("min(first_offset) AS first_offset"))
     )
 
 
-def _members(containers: DataFrame, kept: list[str]) -> DataFrame:
-    """The values directly inside each object or array. In a blanked text, the first character tells the type."""
-    members = """if(
-        json_type = 'object',
-        transform(map_entries(from_json(value, 'MAP<STRING, STRING>')), e -> array(prefix || e.key, e.value)),
-        transform(from_json(value, 'ARRAY<STRING>'), element -> array(path || '[]', element))
-    )"""
-    json_type = """CASE left(member[1], 1)
-        WHEN '{' THEN 'object'
-        WHEN '[' THEN 'array'
-        WHEN '' THEN 'string'
-        WHEN '0' THEN 'number'
-        ELSE if(member[1] IS NULL, 'null', 'boolean')
-    END AS json_type"""
-    inside = containers.selectExpr(*kept, f"explode(array_distinct({members})) AS member")
-    return inside.selectExpr(*kept, "member[0] AS path", json_type, "member[1] AS value")
+def _paths_and_types(shape: str) -> Column:
+    """Walk along the tokens, with the paths of the objects and arrays that are ``open`` as a stack."""
+
+    def token(key: Column, mark: Column) -> Column:
+        name = F.from_json(F.concat(F.lit("["), key, F.lit("]")), "ARRAY<STRING>")[0]
+        return F.struct(F.when(key == "", "[]").otherwise(F.concat(F.lit("."), name)).alias("step"), mark.alias("mark"))
+
+    def advance(walk: Column, at: Column) -> Column:
+        stack, found = walk["open"], walk["found"]
+        path = F.concat(stack[0], at["step"])
+        json_type = F.coalesce(*(F.when(at["mark"] == mark, name) for mark, name in _JSON_TYPES.items()))
+        value = F.struct(F.substr(path, F.lit(2)).alias("path"), json_type.alias("json_type"))
+        after_value = F.struct(
+            F.when(at["mark"].isin("{", "["), F.array_prepend(stack, path)).otherwise(stack).alias("open"),
+            F.when(F.array_contains(found, value), found).otherwise(F.array_append(found, value)).alias("found"),
+        )
+        after_closing = walk.withField("open", F.slice(stack, 2, F.size(stack)))
+        return F.when(at["mark"].isin("}", "]"), after_closing).otherwise(after_value)
+
+    tokens = F.zip_with(*(F.regexp_extract_all(shape, F.lit(_TOKEN), group) for group in (1, 2)), token)
+    start = F.expr("struct(array('') AS open, CAST(array() AS ARRAY<STRUCT<path STRING, json_type STRING>>) AS found)")
+    return F.aggregate(F.filter(tokens, lambda _, place: place > 0), start, advance)["found"]
 
 
 @job
