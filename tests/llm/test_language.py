@@ -44,6 +44,11 @@ def test_the_whole_text_decides(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "de"
 
 
+def test_a_script_that_the_model_has_never_seen_is_rejected(spark, model):
+    docs = documents(spark, [(1, "καλημέρα κόσμε the"), (2, prose(2, 3, "de"))])
+    assert tuples(keep_languages(docs, model), "doc_id") == [(2,)]
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows() + [(9, "12 + 3 😀"), (10, prose(1, lang="ru"))]))
     guesses = tuples(identify_languages(docs, model))

@@ -26,7 +26,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row per language and a column per feature."""
+    """``log_probabilities`` has a row per language and a column per feature, of zeros if it was never seen."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -34,13 +34,17 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         log_odds = np.zeros((len(self.languages), len(texts)))
+        grams, known = np.zeros((2, len(texts)))
+        is_known = self.log_probabilities[0] != 0
         for rows, features, counts in sparse_counts(texts):
             firsts = np.flatnonzero(run_heads(rows))
+            grams[rows[firsts]] += np.add.reduceat(counts, firsts)
+            known[rows[firsts]] += np.add.reduceat(is_known.take(features) * counts, firsts)
             for sums, weights in zip(log_odds, self.log_probabilities):
                 sums[rows[firsts]] += np.add.reduceat(weights.take(features) * counts, firsts)
         # Every character was counted once for each n-gram length.
         log_odds = log_odds / LONGEST_GRAM + self.log_priors[:, None]
-        score = 1 / np.exp(log_odds - log_odds.max(axis=0)).sum(axis=0)
+        score = known / np.maximum(grams, 1) / np.exp(log_odds - log_odds.max(axis=0)).sum(axis=0)
         language = pa.array(self.languages).take(log_odds.argmax(axis=0))
         has_letter = pa.array([any(map(str.isalpha, text.as_py())) for text in texts], pa.bool_())
         columns = [pc.if_else(has_letter, language, UNDETERMINED), pc.if_else(has_letter, score, 0.0)]
@@ -82,8 +86,10 @@ def fit_language_model(docs: DataFrame, documents_per_language: int = 10_000, sm
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang_pred`` and its posterior probability as ``score``.
+    """One row per document: ``doc_id``, ``lang_pred`` and its ``score``.
 
+    The score is the language's posterior probability times the share of the text's n-grams that the
+    model has ever seen, so a text in a foreign script does not pass for the most common language.
     Only the text is looked at, all of it however long. One that is null or has no letter is ``und``
     with score 0, as is every text for a model that has learned nothing. Of equally likely languages,
     the first in sort order wins. Repeated rows and null ids each get a row, other columns are
