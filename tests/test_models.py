@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.support import DAY, HOUR, MINUTE, NOON, assert_same_table, line, order, run_sql, tuples, view, write_tables
+from tidemart.models.evaluation import probability_quality
 from tidemart.models.forecast import daily_levels, hourly_dau_forecast
 from tidemart.models.propensity import device_return_scores, purchase_propensity
 from tidemart.models.recommendations import PRIOR_PURCHASES, UNSOLD_BUYERS, product_recommendations, recommend
@@ -77,7 +78,7 @@ def test_purchase_propensity_keeps_up_with_counting_orders(spark, tmp_path, data
 
     recorded = Table(spark, tmp_path).read().first()
     assert recorded.log_loss == pytest.approx(log_loss(users.ordered, users.score))
-    assert recorded.roc_auc == pytest.approx(roc_auc(users.ordered, users.score), abs=0.001)
+    assert recorded.roc_auc == pytest.approx(roc_auc(users.ordered, users.score))
 
 
 def test_device_return_scores_beat_the_last_visit(spark, data_dir):
@@ -95,6 +96,21 @@ def test_device_return_scores_beat_the_last_visit(spark, data_dir):
     assert roc_auc(devices.returned, devices.score) >= roc_auc(devices.returned, devices.seen)
 
 
+@pytest.mark.parametrize(("model", "outcome"), [(purchase_propensity, "ordered"), (device_return_scores, "returned")])
+def test_six_days_of_history_are_enough_to_beat_a_constant(spark, tmp_path, model, outcome):
+    recent = {
+        table: [row for row in rows if row.get("arrived_at", NOON) >= CUTOFF - 6 * DAY]
+        for table, rows in made_up_shop().items()
+    }
+    scores = model(spark, write_tables(tmp_path, **recent)).toPandas()
+    assert log_loss(scores[outcome], scores.score) < log_loss(scores[outcome], scores[outcome].mean())
+
+
+def test_very_small_scores_keep_their_ranks(spark):
+    scores = spark.createDataFrame([(1e-7, False), (2e-7, True), (2e-7, False), (3e-7, True)], ["score", "label"])
+    assert probability_quality(scores, "label").first().roc_auc == 0.875
+
+
 @pytest.mark.parametrize(
     ("model", "outcome", "unseen_from"),
     [
@@ -178,6 +194,17 @@ def test_segments_of_buyers_that_are_all_alike(spark, tmp_path):
     assert tuples(segments) == [(1, 3, 1, 0.0, 0), (2, 3, 1, 0.0, 0)]
 
 
+def test_all_segments_are_used_for_five_buyers_who_barely_differ(spark, tmp_path):
+    orders = [order(n, n, user_id=n, total_amount=amount) for n, amount in enumerate([1, 100, 100.01, 100.02, 100.03])]
+    assert tuples(buyer_segments(spark, write_tables(tmp_path, order_info=orders)), "segment") == list(zip(range(5)))
+
+
+def test_the_forecast_learns_from_days_long_ago(spark, tmp_path):
+    views = [view(n, f"device {n}", NOON - 100 * DAY, province_id="1") for n in range(3)]
+    hours = hourly_dau_forecast(spark, write_tables(tmp_path, page_log=views, base_province=[{"id": 1}]))
+    assert tuples(hours.where("forecast > 0"), "hr", "forecast") == [("12", 3.0)] * 7
+
+
 def test_forecast_beats_repeating_last_week(spark, data_dir):
     earlier = hourly_dau_forecast(spark, data_dir, "2025-02-14")
     actual, forecast = np.array([row[3:] for row in tuples(hourly_dau_forecast(spark, data_dir))]).T

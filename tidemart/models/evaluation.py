@@ -5,24 +5,24 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.ranking import with_even_slices
+from tidemart.operators.sequences import running_total
 from tidemart.sinks.tables import publish
 
-_SCORE_STEPS = 10_000
-
 _log = logging.getLogger(__name__)
 
 
 def probability_quality(scored: DataFrame, label: str) -> DataFrame:
-    """Log loss of ``score`` and of the best constant, and the ROC AUC with scores cut to four places."""
-    steps = scored.groupBy(F.expr(f"floor(score * {_SCORE_STEPS}) AS step")).agg(
+    """Log loss of ``score`` and of the best constant, and the exact ROC AUC."""
+    ties = scored.groupBy("score").agg(
         F.expr(f"double(count_if({label})) AS yes"),
         F.expr(f"double(count_if(NOT {label})) AS no"),
         F.expr(f"sum(-ln(if({label}, score, 1 - score))) AS loss"),
     )
     constant_loss = " + ".join(f"coalesce(-{n} * ln(try_divide({n}, yes + no)), 0)" for n in ("yes", "no"))
     return (
-        steps.selectExpr("*", "sum(no) OVER (ORDER BY step) - no / 2 AS beaten")
-        .selectExpr("sum(yes) AS yes", "sum(no) AS no", "sum(loss) AS loss", "sum(yes * beaten) AS wins")
+        running_total(with_even_slices(ties, "score", "part"), [], ["score"], F.col("part"), F.col("no"), "up_to")
+        .selectExpr("sum(yes) AS yes", "sum(no) AS no", "sum(loss) AS loss", "sum(yes * (up_to - no / 2)) AS wins")
         .selectExpr(
             "bigint(yes + no) AS rows",
             "try_divide(loss, yes + no) AS log_loss",

@@ -7,6 +7,7 @@ province's share of the devices, and the hour's share.
 
 from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,30 +21,46 @@ from tidemart.plans.views import first_visits
 from tidemart.session import materialize
 from tidemart.sources.tables import load
 
-HISTORY_DAYS = 28
 HORIZON_DAYS = 7
+# All earlier days count. Their weight halves in so many days: fast for the level, slowly for patterns.
+LEVEL_HALF_LIFE, PATTERN_HALF_LIFE = 4, 28
 
 
 def daily_levels(totals: dict[str, int], days: list[str]) -> dict[str, float]:
     """The expected devices of each of ``days``, from the totals of the days before them.
 
-    Medians keep sale days out: that of the newest seven days gives the level, and that of each
-    weekday against its surrounding week the weekday's factor.
+    Weighted medians keep sale days out: that of each weekday against its surrounding week gives the
+    weekday's factor, and that of the days without their factors the level.
     """
-    known = {day_number(day): devices for day, devices in sorted(totals.items())}
-    ratios = {
-        day: devices / median(known[near] for near in range(day - 3, day + 4) if near in known)
+    if not totals:
+        return dict.fromkeys(days, 0.0)
+    known = {day_number(day): devices for day, devices in totals.items()}
+    newest = max(known)
+
+    def typical(values: list[tuple[int, float]], half_life: int) -> float:
+        dates, figures = np.array(values).T
+        return float(np.quantile(figures, 0.5, weights=0.5 ** ((newest - dates) / half_life), method="inverted_cdf"))
+
+    ratios = [
+        (day, devices / median(known[near] for near in range(day - 3, day + 4) if near in known))
         for day, devices in known.items()
-    }
-    factors = [median([1.0, *(ratios[day] for day in ratios if day % 7 == weekday)]) for weekday in range(7)]
-    level = median([devices / factors[day % 7] for day, devices in known.items()][-7:] or [0.0])
+    ]
+    ordinary = (newest - PATTERN_HALF_LIFE, 1.0)
+    factors = [
+        typical([ordinary, *(ratio for ratio in ratios if ratio[0] % 7 == weekday)], PATTERN_HALF_LIFE)
+        for weekday in range(7)
+    ]
+    level = typical([(day, devices / factors[day % 7]) for day, devices in known.items()], LEVEL_HALF_LIFE)
     return {day: level * factors[day_number(day) % 7] for day in days}
 
 
 def forecast(history: DataFrame, provinces: DataFrame, days: list[str]) -> DataFrame:
     """A ``forecast`` for every province and hour of ``days``, from hourly counts of earlier days."""
-    by_day, by_hour = (dict(history.groupBy(column).sum("devices").collect()) for column in ("dt", "hr"))
-    overall = sum(by_day.values()) or 1
+    by_day = dict(history.groupBy("dt").sum("devices").collect())
+    age = f"{day_number(max(by_day, default=days[0]))} - unix_date(date(dt))"
+    history = history.withColumn("devices", F.expr(f"devices * pow(0.5, ({age}) / {PATTERN_HALF_LIFE})"))
+    by_hour = dict(history.groupBy("hr").sum("devices").collect())
+    overall = sum(by_hour.values()) or 1
     levels = F.lit(list(daily_levels(by_day, days).values()))
     hour_shares = F.lit([by_hour.get(hour, 0) / overall for hour in HOURS])
     province_share = F.coalesce("devices", F.lit(0)) / overall
@@ -60,9 +77,9 @@ def forecast(history: DataFrame, provinces: DataFrame, days: list[str]) -> DataF
 def hourly_dau_forecast(
     spark: SparkSession, data_dir: str, first_day: str = FORECAST_START, metrics: str | None = None
 ) -> DataFrame:
-    """A week of hourly active devices per province, forecast from the weeks before, beside what came."""
+    """A week of hourly active devices per province, forecast from all days before, beside what came."""
     days = days_between(first_day, add_days(first_day, HORIZON_DAYS - 1))
-    page_log = load(spark, data_dir, "page_log").where(within_days(add_days(first_day, -HISTORY_DAYS), days[-1]))
+    page_log = load(spark, data_dir, "page_log").where(within_days(None, days[-1]))
     provinces = load(spark, data_dir, "base_province").selectExpr("id AS province_id")
     cell = ["province_id", "dt", "hr"]
     counts = materialize(

@@ -1,14 +1,17 @@
 """Who will act in the coming week: users that order, and devices that come back.
 
-A model learns from earlier weeks. It sees each of them as it looked when that week began, and what
-then happened. All of this is taken from rows that arrived before the cutoff.
+A model starts from the belief that recent and frequent activity goes on, and corrects it by earlier
+weeks. It sees each of them as it looked when that week began, and what then happened. All of this is
+taken from rows that arrived before the cutoff.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from itertools import product
+from math import log
+from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
@@ -22,73 +25,104 @@ from tidemart.session import materialize
 from tidemart.sources.tables import load
 
 TRAINING_WEEKS = 2
-# With fewer examples of either outcome, everybody gets the smoothed overall rate.
-FEWEST_EXAMPLES = 10
 
-# Features aggregate one row per kind of event and day, with its number of ``events`` and its ``age``
-# in days. Old days fade, so that a feature means the same however long the history is.
+
+class Feature(NamedTuple):
+    """``sql`` aggregates one row per kind of event and day, with its number of ``events`` and its ``age`` in days."""
+
+    sql: str
+    prior_weight: float
+
+
+def _faded(events: str, days: int) -> str:
+    """Old days fade, and a short history is scaled up, so that the sum means the same however long it is."""
+    return f"sum({events} * exp(-age / {days})) / (1 - exp(-max(observed_days) / {days}))"
+
+
 PURCHASE_FEATURES = {
-    "recent_entries": "sum(if(kind = 'entry', events, 0) * exp(-age / 14))",
-    "recent_carts": "sum(if(kind = 'cart', events, 0) * exp(-age / 14))",
-    "recent_orders": "sum(if(kind = 'order', events, 0) * exp(-age / 14))",
-    "idle_days": "min(age)",
+    "recent_entries": Feature(_faded("if(kind = 'entry', events, 0)", 14), 0.3),
+    "recent_carts": Feature(_faded("if(kind = 'cart', events, 0)", 14), 0.2),
+    "recent_orders": Feature(_faded("if(kind = 'order', events, 0)", 14), 0.5),
+    "idle_days": Feature("min(age)", -0.3),
 }
 RETURN_FEATURES = {
-    "recent_days": "sum(exp(-age / 14))",
-    "latest_days": "sum(exp(-age / 3))",
-    "idle_days": "min(age)",
-    "signed_in": "max(int(kind = 'user' AND age IS NOT NULL))",
+    "recent_days": Feature(_faded("1", 14), 0.7),
+    "latest_days": Feature(_faded("1", 3), 0.3),
+    "idle_days": Feature("min(age)", -0.3),
+    "signed_in": Feature("max(int(kind = 'user' AND age IS NOT NULL))", 0.0),
 }
 
 _WEEK_MS = 7 * DAY_MS
-_RIDGE = 0.01
+_PRIOR_INTERCEPT = -1.5
+_PRIOR_VARIANCE, _INTERCEPT_VARIANCE = 0.25, 25.0
+_MOST_STEPS = 50
 _LEAST_SCORE = 1e-6
 
 
-def snapshots(events: DataFrame, key: str, cutoff: str, features: Mapping[str, str]) -> DataFrame:
+def snapshots(
+    events: DataFrame, key: str, cutoff: str, features: Mapping[str, Feature], training_weeks: int
+) -> DataFrame:
     """Per ``key`` and ``week`` before the cutoff: the features at its start, and whether the key ``acted`` in it.
 
     Events have a ``kind``, ``arrived_at`` and, if they are the action to predict, its time
     ``acted_ms``. A key has rows from its first page view on; an order alone does not make it known.
+    A training week is at most half as long as the history. The odds of acting are taken to grow with
+    that length, whose logarithm in real weeks is the ``exposure``.
     """
     start = day_start_ms(cutoff)
+    known = events.withColumn("days_back", (start - F.unix_millis("arrived_at")) / DAY_MS).where("days_back > 0")
+    # A few stray arrivals from long ago do not make a history.
+    (history,) = known.selectExpr("coalesce(percentile(ceil(days_back), 0.99), 1)").first()
+    length = min(7, history / 2)
     daily = (
-        events.selectExpr(
-            key,
-            "kind",
-            f"({start} - unix_millis(arrived_at)) / {DAY_MS} AS days_back",
-            f"-floor((acted_ms - {start}) / {_WEEK_MS}) AS acted_week",
-        )
-        .where("days_back > 0")
-        .groupBy(key, "kind", "acted_week", F.ceil("days_back"))
+        known.withColumn("acted_week", F.expr(f"-floor((acted_ms - {start}) / {length * DAY_MS}D)"))
+        .groupBy(key, "kind", "acted_week", F.ceil("days_back"), F.ceil(F.col("days_back") / length))
         .agg(F.expr("count(*) AS events"), F.expr("min(days_back) AS days_back"))
     )
     return (
-        daily.withColumn("week", each(range(TRAINING_WEEKS + 1)))
-        .selectExpr("*", "if(days_back > 7 * week, days_back - 7 * week, NULL) AS age")
+        daily.withColumn("week", each(range(training_weeks + 1)))
+        .selectExpr(
+            "*",
+            f"if(days_back > {length}D * week, days_back - {length}D * week, NULL) AS age",
+            f"greatest({history}D - {length}D * week, {length}D) AS observed_days",
+        )
         .groupBy(key, "week")
         .agg(
             F.expr("bool_or(age IS NOT NULL AND kind <> 'order') AS is_known"),
             F.expr("bool_or(acted_week <=> week) AS acted"),
-            *(F.expr(f"ln(1 + {figure}) AS {name}") for name, figure in features.items()),
+            *(F.expr(f"ln(1 + {feature.sql}) AS {name}") for name, feature in features.items()),
         )
         .where("is_known")
+        .withColumn("exposure", F.when(F.col("week") > 0, log(length / 7)).otherwise(0.0))
     )
 
 
-def scored(weeks: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fit a logistic regression to the snapshots of the earlier weeks, and add ``score`` to those of week 0."""
+def scored(weeks: DataFrame, features: Mapping[str, Feature]) -> DataFrame:
+    """Fit a logistic regression to the snapshots of the earlier weeks, and add ``score`` to those of week 0.
+
+    Newton's method finds the most probable weights under a normal prior, with one aggregation per
+    step. The fewer the examples, the closer the weights stay to the prior's.
+    """
     weeks = materialize(weeks)
-    training = weeks.where("week > 0").selectExpr("double(acted) AS label", *features)
-    examples, positives = training.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
-    if min(positives, examples - positives) < FEWEST_EXAMPLES:
-        score = F.lit((positives + 1) / (examples + 2))
-    else:
-        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
-        model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(vectors)
-        weighted = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
-        score = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
-    bounded = F.least(F.greatest(score, F.lit(_LEAST_SCORE)), F.lit(1 - _LEAST_SCORE))
+    inputs = ["1", *features]
+    prior = np.array([_PRIOR_INTERCEPT, *(feature.prior_weight for feature in features.values())])
+    precision = np.diag([1 / _INTERCEPT_VARIANCE, *[1 / _PRIOR_VARIANCE] * len(features)])
+    slopes = ", ".join(f"coalesce(sum((double(acted) - p) * {x}), 0)" for x in inputs)
+    curvatures = ", ".join(f"coalesce(sum(p * (1 - p) * {x} * {y}), 0)" for x, y in product(inputs, inputs))
+
+    def probability(weights: np.ndarray) -> Column:
+        log_odds = " + ".join(f"{weight!r}D * {x}" for weight, x in zip(weights.tolist(), inputs))
+        return F.expr(f"1 / (1 + exp(-(exposure + {log_odds})))")
+
+    weights = prior
+    for _ in range(_MOST_STEPS):
+        training = weeks.where("week > 0").withColumn("p", probability(weights))
+        slope, curvature = map(np.array, training.selectExpr(f"array({slopes})", f"array({curvatures})").first())
+        step = np.linalg.solve(curvature.reshape(precision.shape) + precision, slope - precision @ (weights - prior))
+        weights = weights + step / max(1, np.abs(step).max())
+        if np.abs(step).max() < 1e-3:
+            break
+    bounded = F.least(F.greatest(probability(weights), F.lit(_LEAST_SCORE)), F.lit(1 - _LEAST_SCORE))
     return weeks.where("week = 0").withColumn("score", F.round(bounded, 9))
 
 
@@ -104,26 +138,40 @@ def _judged(scores: DataFrame, actions: DataFrame, key: str, cutoff: str, label:
 
 @job
 def purchase_propensity(
-    spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF, metrics: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = TRAINING_CUTOFF,
+    metrics: str | None = None,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
-    """For each registered user seen before the cutoff, the probability of an order in the week after it."""
+    """For each registered user seen before the cutoff, the probability of an order in the week after it.
+
+    The last ``training_weeks`` before the cutoff give the labels; the features see all earlier rows.
+    """
     orders = load(spark, data_dir, "order_info").withColumn("acted_ms", text_ms("create_time"))
     placed = orders.groupBy("user_id", "id", "acted_ms").agg(F.expr("min(arrived_at) AS arrived_at"))
     kind = "CASE WHEN last_page_id IS NULL THEN 'entry' WHEN page_id = 'cart' THEN 'cart' ELSE 'view' END AS kind"
     views = load(spark, data_dir, "page_log").select(text_id("user_id").alias("user_id"), F.expr(kind), "arrived_at")
     events = views.unionByName(placed.selectExpr("* EXCEPT (id)", "'order' AS kind"), allowMissingColumns=True)
     users = load(spark, data_dir, "user_info").selectExpr("id AS user_id")
-    weeks = snapshots(events, "user_id", cutoff, PURCHASE_FEATURES).join(users, "user_id", "semi")
-    return _judged(scored(weeks, list(PURCHASE_FEATURES)), orders, "user_id", cutoff, "ordered", metrics)
+    weeks = snapshots(events, "user_id", cutoff, PURCHASE_FEATURES, training_weeks).join(users, "user_id", "semi")
+    return _judged(scored(weeks, PURCHASE_FEATURES), orders, "user_id", cutoff, "ordered", metrics)
 
 
 @job
 def device_return_scores(
-    spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF, metrics: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = TRAINING_CUTOFF,
+    metrics: str | None = None,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
-    """For each device seen before the cutoff, the probability that it enters the app in the week after it."""
+    """For each device seen before the cutoff, the probability that it enters the app in the week after it.
+
+    The last ``training_weeks`` before the cutoff give the labels; the features see all earlier rows.
+    """
     entries = entry_views(load(spark, data_dir, "page_log")).selectExpr(
         "mid", "if(user_id IS NULL, 'guest', 'user') AS kind", "arrived_at", "ts AS acted_ms"
     )
-    weeks = snapshots(entries, "mid", cutoff, RETURN_FEATURES)
-    return _judged(scored(weeks, list(RETURN_FEATURES)), entries, "mid", cutoff, "returned", metrics)
+    weeks = snapshots(entries, "mid", cutoff, RETURN_FEATURES, training_weeks)
+    return _judged(scored(weeks, RETURN_FEATURES), entries, "mid", cutoff, "returned", metrics)

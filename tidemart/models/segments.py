@@ -1,11 +1,7 @@
 """Buyers grouped by how recently, how often and how much they order."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.catalog import job
@@ -16,34 +12,73 @@ from tidemart.plans.orders import placed_orders
 from tidemart.session import materialize
 from tidemart.sources.tables import load
 
-# Few points have many poor local optima, and another run over them costs little.
-FEW_POINTS = 150
-RESTARTS, RESTARTS_FOR_FEW_POINTS = 4, 48
+RESTARTS = 48
+# The search for a good start sees the points merged on a grid of so many steps along each measure.
+GRID_STEPS = 32
 
 _MEASURES = ("recency_days", "orders", "amount")
+_MOST_STEPS = 100
+_SETTLED = 0.002
 
 
-def _logarithms() -> list[Column]:
-    return [F.log1p(F.greatest(measure, F.lit(0))) for measure in _MEASURES]
+def with_points(buyers: DataFrame) -> DataFrame:
+    """Add ``point``, the logarithms of the measures scaled to mean 0 and variance 1, and its ``cell`` on the grid."""
+    logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in _MEASURES]
+    figures = buyers.select(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x), F.max(x)) for x in logs)).first()
+    point, cell = [], []
+    for log, (mean, spread, low, high) in zip(logs, figures):
+        point.append((log - mean) / spread if low != high else F.lit(0.0))
+        cell.append(F.floor((log - low) / (high - low) * GRID_STEPS) if low != high else F.lit(0))
+    return buyers.withColumns({"point": F.array(*point), "cell": F.array(*cell)})
 
 
-def with_points(buyers: DataFrame) -> DataFrame:
-    """Add ``features``: the logarithms of the measures, each scaled to mean 0 and variance 1."""
-    logs = _logarithms()
-    moments = buyers.select(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).collect()[0]
-    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
-    return buyers.withColumn("features", array_to_vector(F.array(*scaled)))
+def clustered(points: DataFrame, clusters: int) -> DataFrame:
+    """Add the k-means ``segment`` of each point.
+
+    One run may settle in a poor local optimum. So many runs are made on the cells of the grid, which
+    stand for all points and are few at any size, and the best is carried on over the points themselves.
+    """
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_MEASURES))))
+    cells = sorted(points.groupBy("cell").agg(mean, F.count("*")).collect())
+    if not cells:
+        return points.withColumn("segment", F.lit(0))
+    _, means, sizes = map(np.array, zip(*cells))
+    runs = (_weighted_run(means, sizes, min(clusters, len(cells)), seed) for seed in range(RESTARTS))
+    _, centres = min(runs, key=lambda run: round(run[0], 6))
+    for _ in range(_MOST_STEPS):
+        found = _assigned(points, centres).groupBy("segment").agg(mean, F.max(F.struct("distance", "point")))
+        _, moved, outermost = zip(*sorted(found.collect()))
+        distance, farthest = max(outermost)
+        if len(moved) < clusters and distance > 1e-20:
+            moved = (*moved, farthest)
+        elif len(moved) == len(centres) and np.abs(centres - moved).max() < _SETTLED:
+            break
+        centres = np.array(moved)
+    return _assigned(points, centres).drop("distance")
+
+
+def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    distances = (" + ".join(f"pow(point[{n}] - {x!r}D, 2)" for n, x in enumerate(row)) for row in centres.tolist())
+    choices = ", ".join(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
+    return points.selectExpr("*", f"inline(array(array_min(array({choices}))))")
 
 
-def best_clustering(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
-    """The tightest of several k-means runs, since one run may settle in a poor local optimum."""
+def _weighted_run(cells: np.ndarray, sizes: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
+    """The cost and the centres of Lloyd's algorithm from a k-means++ start."""
+    random = np.random.default_rng(seed)
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
 
-    with ThreadPoolExecutor(RESTARTS) as pool:
-        models = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts))
-        return min(models, key=lambda model: model.summary.trainingCost)
+    centres = random.choice(cells, 1, p=sizes / sizes.sum())
+    while len(centres) < clusters:
+        pull = sizes * distances(centres).min(axis=1)
+        centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
+    labels = None
+    while not np.array_equal(labels, labels := distances(centres).argmin(axis=1)):
+        for label in np.unique(labels):
+            centres[label] = np.average(cells[labels == label], axis=0, weights=sizes[labels == label])
+    return sizes @ distances(centres).min(axis=1), centres
 
 
 @job
@@ -59,9 +94,4 @@ def buyer_segments(spark: SparkSession, data_dir: str, last_day: str = REPORT_DA
             total("total_amount").alias("amount"),
         )
     )
-    distinct_points = buyers.select(*_logarithms()).distinct().count()
-    if distinct_points < 2:
-        return buyers.withColumn("segment", F.lit(0))
-    points = with_points(buyers)
-    restarts = RESTARTS if distinct_points > FEW_POINTS else RESTARTS_FOR_FEW_POINTS
-    return best_clustering(points, segments, restarts).transform(points).drop("features")
+    return clustered(with_points(buyers), segments).drop("point", "cell")
