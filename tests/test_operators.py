@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from tidemart.operators.baskets import frequent_sets, top_partners
 from tidemart.operators.graphs import connected_components
-from tidemart.operators.joins import as_of_join, flag_near, greatest_near
+from tidemart.operators.joins import as_of_join, flag_near, greatest_near, skew_join
 from tidemart.operators.sequences import carry_forward, running_total, trailing_total
 
 EVENT_SCHEMA = "key STRING, at BIGINT, value BIGINT"
@@ -54,6 +54,18 @@ def test_as_of_join(spark, slicing):
         assert state == max(((t, v) for k, t, v in states if key is not None and k == key and t <= at), default=None)
 
 
+def test_as_of_join_by_version_ignores_an_older_version_that_came_later(spark, slicing):
+    states = spark.createDataFrame([("a", 1, 5), ("a", 1, 4), ("a", 40, 3), ("a", 80, 6)], "key STRING, at LONG, v INT")
+    facts = spark.createDataFrame([("a", at) for at in (0, 1, 79, 80)], "key STRING, at LONG")
+    joined = as_of_join(facts, states, ["key"], "at", slicing, "state", version="v")
+    assert tuples(joined.select("at", "state.v")) == [(0, None), (1, 5), (79, 5), (80, 6)]
+
+
+@pytest.mark.parametrize("kind", ["INT", "DOUBLE", "DECIMAL(20, 2)"])
+def test_skew_join_matches_keys_of_different_types(spark, kind):
+    assert skew_join(spark.range(100).selectExpr(f"CAST(id AS {kind}) AS id"), spark.range(200), ["id"]).count() == 100
+
+
 def test_trailing_total_reaches_across_slices(spark):
     rows = [(key, at * 10_000, value) for key, at, value in events(5, 400) + events(6)]
     totals = trailing_total(spark.createDataFrame(rows, EVENT_SCHEMA), ["key"], "at", 60_000, "value", "sum")
@@ -121,6 +133,16 @@ def test_huge_baskets_count_in_full(spark):
     assert tuples(partners, "item", "other", "together") == [(0, 1, 2), (0, 2, 2), (29999, 0, 2), (29999, 1, 2)]
 
 
+def test_large_baskets_that_differ_are_counted_exactly(spark):
+    """Items in one basket only, here most of them, cause no pair work at all."""
+    random = Random(9)
+    baskets = [random.sample(range(400), 270) + list(range(10_000 * n, 10_000 * n + 5000)) for n in range(1, 7)]
+    together = Counter(pair for basket in baskets for pair in permutations(basket[:270], 2))
+    best = {a: (b, count) for (a, b), count in sorted(together.items(), key=lambda pair: (pair[1], -pair[0][1]))}
+    expected = sorted((a, b, count) for a, (b, count) in best.items() if count >= 2)
+    assert tuples(top_partners(items_of(spark, baskets), 1, 2), "item", "other", "together") == expected
+
+
 def test_frequent_sets(spark, baskets):
     counts = Counter(chosen for basket in baskets for size in (2, 3, 4) for chosen in combinations(basket, size))
     expected = sorted((list(chosen), count) for chosen, count in counts.items() if count >= 5)

@@ -14,8 +14,12 @@ SMALL_BASKET = 256
 def top_partners(items: DataFrame, k: int, at_least: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """Per ``item``, the ``k`` ``other`` items that are most often ``together`` with it, ``at_least`` times.
 
-    Baskets of every size count in full, but the pairs of a large one are never listed.
+    Baskets of every size count in full, without the items that are too rare to have a partner. A
+    large basket is counted by classes of items, which is linear where large baskets are alike or
+    disjoint. Where they overlap at random, each item is a class of its own, and the exact answer takes
+    work of the square of their size.
     """
+    items = _common(items, at_least)
     sizes = items.groupBy("basket").count()
     large = measured(sizes.where(F.col("count") > small_basket).select("basket"))
     pairs = (
@@ -66,24 +70,21 @@ def frequent_sets(items: DataFrame, at_least: int, largest: int) -> DataFrame:
     """The sorted sets (``members``) of two to ``largest`` items that ``at_least`` ``baskets`` hold.
 
     Sets grow one item at a time, and within a basket only by items that are frequent with the set
-    before. Rare items are dropped first, so a basket holds no more than the frequent ones. MLlib's
-    FP-growth has no largest size, and would list every subset of two equal wholesale baskets.
+    before. Rare items are dropped first, so a basket holds no more than the frequent ones, of which
+    there are at most rows / ``at_least``. Baskets stay where they are while the frequent sets are few
+    enough for Spark to broadcast; only partial counts are shuffled. MLlib's FP-growth has no largest
+    size, and would list every subset of two equal wholesale baskets.
     """
     if largest < 2:
         raise ValueError(f"a set has at least two items, not {largest}")
-    common = items.groupBy("item").count().where(F.col("count") >= at_least).select("item")
-    baskets = materialize(_alike_baskets(skew_join(items, common, ["item"], "semi")))
+    baskets = materialize(_alike_baskets(_common(items, at_least)))
     growing = baskets.selectExpr("slice(items, 1, 0) AS members", "items AS rest", "baskets")
     found = None
     for _ in range(1, largest):
-        growing = (
-            growing.selectExpr("*", "posexplode(slice(rest, 1, greatest(size(rest) - 1, 0))) AS (index, item)")
-            .groupBy(
-                F.expr("array_append(members, item) AS members"), F.expr("slice(rest, index + 2, size(rest)) AS rest")
-            )
-            .agg(F.expr("sum(baskets) AS baskets"))
+        growing = growing.selectExpr("*", "posexplode(rest) AS (index, item)").selectExpr(
+            "array_append(members, item) AS members", "slice(rest, index + 2, size(rest)) AS rest", "baskets"
         )
-        level = materialize(
+        level = measured(
             growing.selectExpr("members", "explode(rest) AS item", "baskets")
             .groupBy("members", "item")
             .agg(F.expr("sum(baskets) AS baskets"))
@@ -97,6 +98,11 @@ def frequent_sets(items: DataFrame, at_least: int, largest: int) -> DataFrame:
     return found.selectExpr("array_append(members, item) AS members", "baskets")
 
 
+def _common(items: DataFrame, at_least: int) -> DataFrame:
+    common = measured(items.groupBy("item").count().where(F.col("count") >= at_least).select("item"))
+    return skew_join(items, common, ["item"], "semi")
+
+
 def _alike_baskets(items: DataFrame) -> DataFrame:
     """Each distinct content of two or more sorted ``items``, with its number of ``baskets``."""
     return (

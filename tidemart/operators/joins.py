@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import floor_div
-from tidemart.operators.sequences import carry_forward, join_summary
-from tidemart.session import prefer
+from tidemart.operators.sequences import carry_forward, join_summary, running_max
 
 _SLICES_PER_BUCKET = 4096
 
@@ -20,26 +19,38 @@ def skew_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     tasks. It splits only a join that reads straight from two shuffles, which is not the case after
     an aggregation by the same keys. The added hash key gives both sides a shuffle of their own.
     """
-    prefer(facts.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
+    own, others = dict(facts.dtypes), dict(other.dtypes)
     lane = F.hash(*keys)
+    if any(own[key] != others[key] for key in keys):
+        # Equal values of different types have different hashes.
+        common = facts.select(*keys).union(other.select(*keys)).schema
+        lane = F.hash(*(F.col(field.name).cast(field.dataType) for field in common))
     joined = facts.withColumn("_lane", lane).join(other.withColumn("_lane", lane), [*keys, "_lane"], how)
     return joined.drop("_lane")
 
 
 def as_of_join(
-    facts: DataFrame, states: DataFrame, keys: Sequence[str], time: str, slicing: Column | None, name: str
+    facts: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    slicing: Column | None,
+    name: str,
+    version: str | None = None,
 ) -> DataFrame:
     """Add the struct ``name``: the key's last row of ``states`` at or before the fact's ``time``.
 
-    ``states`` holds at most one row per key and time. Facts without such a row get null. Both
-    sides are merged into one timeline per key, which ``slicing`` cuts for the hot keys.
+    The last is that of the greatest ``version``; without one, ``states`` holds at most one row per key
+    and time. Facts without such a row get null. Both sides are merged into one timeline per key,
+    which ``slicing`` cuts for the hot keys.
     """
-    state = F.struct(*(column for column in states.columns if column not in keys))
+    fields = sorted((column for column in states.columns if column not in keys), key=lambda column: column != version)
     marks = states.dropna(subset=[*keys, time]).select(
-        *keys, time, state.alias("_state"), F.lit(False).alias("_is_fact")
+        *keys, time, F.struct(*fields).alias("_state"), F.lit(False).alias("_is_fact")
     )
     timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    merged = carry_forward(timeline, keys, [time, "_is_fact"], slicing, F.col("_state"), name)
+    carry = running_max if version else carry_forward
+    merged = carry(timeline, keys, [time, "_is_fact"], slicing, F.col("_state"), name)
     return merged.where("_is_fact").drop("_is_fact", "_state")
 
 

@@ -71,6 +71,18 @@ def carry_forward(
     return filled.drop("_slice", "_carried")
 
 
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicing: Column | None, value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the key's rows before this one."""
+    sliced = with_slices(rows, slicing)
+    filled = sliced.withColumn(name, F.max(value).over(_before([*keys, "_slice"], order)))
+    if slicing is not None:
+        summary = _per_slice(sliced, keys, F.max(value), F.max("_carried"))
+        filled = join_summary(filled, summary, keys).withColumn(name, F.greatest(name, "_carried"))
+    return filled.drop("_slice", "_carried")
+
+
 def trailing_total(rows: DataFrame, keys: Sequence[str], time: str, span: int, weight: str, name: str) -> DataFrame:
     """One row per key and time, with the sum of ``weight`` over the times in (time - span, time].
 
