@@ -1,11 +1,13 @@
 import os
 from pathlib import Path
+from time import time
 
 import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 from tidemart.session import build_session
+from tidemart.streaming.runner import finish
 
 # Executors often run without a UTF-8 locale. For tiny queries the optimizing compiler never pays off.
 JVM_OPTIONS = "-Dfile.encoding=US-ASCII -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
@@ -42,3 +44,29 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def at(tmp_path):
+    return lambda name: str(tmp_path / name)
+
+
+@pytest.fixture
+def run(spark, at):
+    """Lets a service catch up with its input, from the test's checkpoint."""
+
+    def run(start, *locations, checkpoint="checkpoint", **options) -> None:
+        finish(start(spark, *locations, checkpoint=at(checkpoint), interval=None, **options))
+
+    return run
+
+
+@pytest.fixture
+def days_pass(monkeypatch):
+    """Sets the jobs' own clock so many days ahead."""
+
+    def days_pass(days: int) -> None:
+        for module in ("tidemart.streaming.held_messages", "tidemart.sinks.topics"):
+            monkeypatch.setattr(f"{module}.time", lambda: time() + days * 86_400)
+
+    return days_pass

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -9,8 +10,11 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tidemart.schemas import TABLES
+from tidemart.sinks.tables import Table
 
 NOON = datetime(2025, 2, 28, 12, tzinfo=UTC)
 MICROSECOND, SECOND, MINUTE, HOUR, DAY = (
@@ -55,6 +59,14 @@ def change(offset: int, table: str, change_type: str, at: datetime = NOON, **dat
     return message(offset, at, payload=json.dumps(event))
 
 
+def app_message(offset: int, at: datetime = NOON, **sections) -> dict:
+    return message(offset, at, payload=json.dumps({"common": {"mid": "a"}, "ts": ms(at)} | sections))
+
+
+def saved(topic: str, group_id: str, next_offset: int, shard: int = 0) -> dict:
+    return {"topic": topic, "group_id": group_id, "shard": shard, "next_offset": next_offset}
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A data folder with all tables; those not given are empty, and columns not given are null."""
     folder.mkdir(exist_ok=True)
@@ -70,6 +82,34 @@ def send(folder: Path, table: str, *rows: dict) -> str:
     return str(folder)
 
 
+@contextmanager
+def crash_after(owner: type, method: str):
+    """The job dies right after this write, before its batch is committed."""
+    write = getattr(owner, method)
+
+    def write_and_die(*arguments, **options):
+        write(*arguments, **options)
+        raise OSError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(owner, method, write_and_die)
+        yield
+
+
+@contextmanager
+def folders_opened():
+    """Gives a list of the folders that any table scans within the block."""
+    scan, folders = Table._scan, []
+
+    def note_and_scan(table, commit, parts):
+        folders.extend(f"{table.root.path}/{part.folder}" for part in parts)
+        return scan(table, commit, parts)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_scan", note_and_scan)
+        yield folders
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:

@@ -20,7 +20,7 @@ from tidemart.plans.trade import order_totals
 from tidemart.schemas import RECORDS
 from tidemart.session import configured
 from tidemart.sinks.tables import Table
-from tidemart.streaming.replay import PART_BYTES_SETTING
+from tidemart.sources.streams import BATCH_BYTES_SETTING
 
 TODAY = "2025-02-28"
 TITLES = ["Tea cup set", "tea", "Green TEA", "teapot", "Tea, tea cup", None, "ΟΔΟΣ.Α"]
@@ -126,7 +126,7 @@ def test_a_second_run_leaves_the_same_table(spark, tmp_path, awkward, name):
 def test_state_that_expires_over_many_batches_changes_no_result(spark, stored_data, name, table):
     data_dir = stored_data / "sf0.01"
     quarter = (data_dir / f"{table}.parquet").stat().st_size // 4 + 1
-    with configured(spark, {PART_BYTES_SETTING: str(quarter)}):
+    with configured(spark, {BATCH_BYTES_SETTING: str(quarter)}):
         result = jobs()[name](spark, str(data_dir)).toArrow()
     assert_same_table(result, run_sql(str(data_dir), sql_definitions()[name]))
 

@@ -5,14 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import NOON, tuples
+from tests.support import folders_opened, tuples
 from tidemart.sinks.keyed import FOLDERS_PER_MERGE, KeyedTable, Layout
 from tidemart.sinks.tables import Table, day_range
-from tidemart.sinks.topics import BatchLog, KafkaTopics, open_topics
+from tidemart.sinks.topics import BatchLog
 from tidemart.storage import Location
 
 SCHEMA = "id BIGINT, day STRING, version BIGINT"
-MOVABLE = Layout(key=("id",), partition="day", version=("version",), movable=True, schema=SCHEMA)
+MOVABLE = Layout(key=("id",), partition="day", version=("version",), movable=True, ranged="id", schema=SCHEMA)
 
 
 @pytest.fixture
@@ -116,17 +116,22 @@ def test_a_repeated_batch_is_added_once(spark, tmp_path, rows):
     assert tuples(log.read()) == [(1, "first", 1), (1, "second", 1)]
 
 
-def test_kafka_options_and_record_shapes(spark):
-    """No broker is involved; the address is made up."""
-    topics = open_topics(spark, "kafka://broker.invalid:9092")
-    assert topics.write_options()["kafka.enable.idempotence"] == "true"
-    assert topics.read_options("pages")["startingOffsets"] == "latest"
-    assert topics.read_options("pages", {0: 5})["startingOffsets"] == '{"pages": {"0": 5}}'
-
-    records = spark.createDataFrame([("pages", "device", "{}")], "topic STRING, msg_key STRING, payload STRING")
-    assert tuples(KafkaTopics.to_kafka(records), "topic", "key", "value") == [("pages", "device", "{}")]
-    read = [(offset, shard, NOON, b"{}") for offset in (0, 1) for shard in (0, 1)]
-    columns = "offset BIGINT, partition INT, timestamp TIMESTAMP, value BINARY"
-    messages = tuples(KafkaTopics.from_kafka(spark.createDataFrame(read, columns)), "msg_offset", "shard", "payload")
-    assert [row[1:] for row in messages] == [(0, "{}"), (1, "{}"), (0, "{}"), (1, "{}")]
-    assert len({row[0] for row in messages}) == 4
+@pytest.mark.parametrize("days", [2, 200])
+def test_a_small_batch_opens_only_the_folders_of_its_keys(spark, tmp_path, rows, days):
+    table = KeyedTable(spark, tmp_path, MOVABLE)
+    table.upsert(spark.range(50 * days).selectExpr("id", "string(id DIV 50) AS day", "1L AS version"))
+    with folders_opened() as by_one_line:
+        table.upsert(rows((3, "1", 2)))
+    with folders_opened() as by_an_old_and_a_new_line:
+        table.upsert(rows((99, "1", 2), (10**6, "new", 1)))
+    assert (len(by_one_line), len(by_an_old_and_a_new_line)) == (1, 1)
+    assert tuples(table.lookup(rows((3, None, 0)))) == [(3, "1", 2)]
+    assert [table.read([day]).count() for day in "01"] == [49, 51]
+
+
+def test_null_and_extreme_keys_are_found_and_rows_can_be_removed(spark, tmp_path, rows):
+    table, keys = KeyedTable(spark, tmp_path, MOVABLE), [None, -(2**63), 2**63 - 1]
+    for key in keys:
+        table.upsert(rows((key, "01", 1)))
+    table.upsert(rows(*((key, "02", 2) for key in keys)).selectExpr("*", "id > 0 IS TRUE AS gone"), removed="gone")
+    assert tuples(table.read()) == [(-(2**63), "02", 2), (None, "02", 2)]

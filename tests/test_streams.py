@@ -1,11 +1,9 @@
 """What only a running stream shows: crashes, lost checkpoints, late rows and changing lookups."""
 
 import json
-from contextlib import contextmanager
 from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     DAY,
@@ -14,6 +12,7 @@ from tests.support import (
     MINUTE,
     NOON,
     change,
+    crash_after,
     line,
     message,
     ms,
@@ -35,49 +34,18 @@ from tidemart.streaming.held_messages import HeldMessages
 from tidemart.streaming.join_leftovers import LEFTOVER_SCHEMA, leftovers, start_join_leftovers
 from tidemart.streaming.log_router import start_log_router
 from tidemart.streaming.order_wide import start_order_wide
-from tidemart.streaming.page_cleaning import judged_pages, start_page_cleaning
+from tidemart.streaming.page_cleaning import clean_topic, judged_pages, start_page_cleaning
 from tidemart.streaming.page_windows import (
     RANKING_LAYOUT,
-    REJECTED_SCHEMA,
     SESSION_SCHEMA,
     activity_sessions,
     start_activity_sessions,
     start_hot_products,
 )
 from tidemart.streaming.province_sales import TOTALS_LAYOUT, start_province_sales
-from tidemart.streaming.runner import finish
 from tidemart.streaming.unpaid_orders import ALERT_LAYOUT, start_unpaid_orders
 
 
-@pytest.fixture
-def at(tmp_path):
-    return lambda name: str(tmp_path / name)
-
-
-@pytest.fixture
-def run(spark, at):
-    """Lets a service catch up with its input, from the test's checkpoint."""
-
-    def run(start, *locations, checkpoint="checkpoint", **options) -> None:
-        finish(start(spark, *locations, checkpoint=at(checkpoint), interval=None, **options))
-
-    return run
-
-
-@contextmanager
-def crash_after(owner: type, method: str):
-    """The job dies right after this write, before its batch is committed."""
-    write = getattr(owner, method)
-
-    def write_and_die(*arguments, **options):
-        write(*arguments, **options)
-        raise OSError("made-up crash")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(owner, method, write_and_die)
-        yield
-
-
 def test_log_router_writes_flat_records_once_despite_a_crash(spark, tmp_path, at, run):
     full = {
         "common": {"mid": "m", "uid": None},
@@ -182,12 +150,13 @@ def test_orders_and_lines_wait_a_day_for_each_other(spark, tmp_path, at, run, em
     assert tuples(table.read(["2025-03-01"]), "detail_id") == [(20,), (30,)]
 
 
-def test_leftovers_expire_only_when_both_streams_have_moved_on(spark, tmp_path, at, run):
+def test_leftovers_expire_only_when_both_streams_have_moved_on(spark, tmp_path, at, run, days_pass):
     orders = send(tmp_path / "orders", "order_info", order(1, 1), order(2, 2), order(3, 3, NOON + 5 * DAY))
     lines = send(tmp_path / "lines", "order_detail", line(1, 20, 2))
     side_table = BatchLog(spark, at("out"), LEFTOVER_SCHEMA)
     run(start_join_leftovers, orders, lines, at("out"))
     assert tuples(side_table.read()) == []
+    days_pass(5)
     send(tmp_path / "lines", "order_detail", line(2, 40, None, NOON + 5 * DAY))
     with crash_after(BatchLog, "append"):
         run(start_join_leftovers, orders, lines, at("out"))
@@ -211,7 +180,11 @@ def test_cleaner_knows_a_resend_after_a_crash(spark, tmp_path, at, run):
 
 def test_a_late_view_connects_two_sessions(spark, tmp_path, at, run):
     source = send(tmp_path / "in", "page_log", view(1, "a"), view(2, "a", NOON + HOUR), view(3, None))
-    group = partial(run, start_activity_sessions, source, at("out"), at("rejected"))
+
+    def group() -> None:
+        run(start_page_cleaning, source, at("pages"), checkpoint="cleaner")
+        run(start_activity_sessions, clean_topic(at("pages")), at("out"))
+
     group()
     assert activity_sessions(spark, at("out"), at("checkpoint")).count() == 2
     late = view(4, "a", NOON + 30 * MINUTE, page_id="payment", arrived_at=NOON + DAY)
@@ -219,7 +192,8 @@ def test_a_late_view_connects_two_sessions(spark, tmp_path, at, run):
     group()
     assert tuples(BatchLog(spark, at("out"), SESSION_SCHEMA).read()) == [("a", ms(NOON), ms(NOON + HOUR), 3, True)]
     assert tuples(activity_sessions(spark, at("out"), at("checkpoint")), "mid") == [("a",), ("b",)]
-    assert tuples(BatchLog(spark, at("rejected"), REJECTED_SCHEMA).read(), "msg_offset", "verdict") == [(3, "invalid")]
+    set_aside = judged_pages(spark, at("pages")).read().where("topic = 'quarantine'")
+    assert tuples(set_aside, "msg_offset", "verdict") == [(3, "invalid")]
 
 
 def test_a_product_outside_the_ranking_keeps_its_visitors(spark, tmp_path, at, run):

@@ -1,57 +1,67 @@
 """The four core jobs running side by side. All payloads are made up, the broken ones too."""
 
 import json
+from datetime import datetime
 
 from tests.support import DAY, HOUR, NOON, change, message, ms, text_time, tuples, write_tables
+from tidemart.plans.consumers import consumer_lag
 from tidemart.streaming.warehouse import warehouse_live_run
 
 
 def entry(offset: int, mid: str | None, hours: int) -> dict:
     at = NOON + hours * HOUR
-    return message(offset, payload=json.dumps({"common": {"mid": mid}, "page": {}, "ts": ms(at)}))
+    return message(offset, at, payload=json.dumps({"common": {"mid": mid}, "page": {}, "ts": ms(at)}))
 
 
-def sale(offset: int, order_id: int, amount: float) -> list[dict]:
+def sale(offset: int, order_id: int, amount: float, at: datetime = NOON) -> list[dict]:
     sold = {"sku_name": "Green tea", "split_total_amount": amount, "order_price": amount}
     return [
-        change(offset, "order_detail", "insert", id=order_id, order_id=order_id, **sold),
-        change(offset + 1, "order_info", "insert", id=order_id, user_id=7, create_time=text_time(NOON)),
+        change(offset, "order_detail", "insert", at, id=order_id, order_id=order_id, **sold),
+        change(offset + 1, "order_info", "insert", at, id=order_id, user_id=7, create_time=text_time(at)),
     ]
 
 
 def test_reports_follow_the_input_while_a_dimension_changes(spark, tmp_path):
-    """Offsets below 50 come in the first step. Order 2 comes in the second, but before its buyer changes."""
-    early_line, late_order = sale(3, 2, 20.0)[0], sale(90, 2, 20.0)[1]
+    """Order 2 comes on the second day, but before its buyer changes. The last messages are stamped a day back."""
+    early_line, late_order = sale(3, 2, 20.0)[0], sale(90, 2, 20.0, NOON + DAY)[1]
     routes = {"order_info": "fact", "order_detail": "fact", "user_info": "dim"}
     data_dir = write_tables(
         tmp_path / "data",
-        app_log=[entry(1, "a", 0), entry(2, None, 0), message(3, payload="{"), entry(98, "a", -1), entry(99, "b", -24)],
+        app_log=[entry(1, "a", 0), entry(2, None, 0), message(3, payload="{"), entry(98, "a", 23), entry(99, "b", 0)],
         db_changes=[
             *sale(1, 1, 10.0),
             early_line,
             late_order,
-            change(92, "user_info", "update", id="7", gender="M"),
-            *sale(93, 3, 40.0),
-            message(99, NOON - DAY, payload=None),
+            change(92, "user_info", "update", NOON + DAY, id="7", gender="M"),
+            *sale(93, 3, 40.0, NOON + DAY),
+            message(99, payload=None),
         ],
         table_routes=[{"table_name": table, "kind": kind} for table, kind in routes.items()],
         user_info=[{"id": 7, "gender": "F", "birthday": "1990-01-01"}],
     )
-    served = warehouse_live_run(spark, data_dir, keyword="tea").where("value > 0 AND day = '2025-02-28'")
+    served = warehouse_live_run(spark, data_dir, f"{tmp_path}/run", keyword="tea").where("value > 0")
     assert not spark.streams.active
+    assert set(tuples(served, "step", "day")) == {(0, "2025-02-28"), (1, "2025-03-01")}
     assert tuples(served, "step", "report", "name", "value") == [
         (0, "dauTd", "12", 1),
         (0, "dauTotal", "all", 1),
         (0, "first_page", "1", 10),
         (0, "sales_by_age", "30岁以上", 10),
         (0, "sales_by_gender", "女", 10),
-        (1, "dauTd", "12", 1),
+        (1, "dauTd", "11", 1),
         (1, "dauTotal", "all", 1),
-        (1, "dauYd", "12", 1),
-        (1, "first_page", "1", 10),
+        (1, "dauYd", "12", 2),
         (1, "first_page", "2", 20),
         (1, "first_page", "3", 40),
-        (1, "sales_by_age", "30岁以上", 30),
-        (1, "sales_by_gender", "女", 30),
+        (1, "sales_by_age", "30岁以上", 20),
+        (1, "sales_by_gender", "女", 20),
         (1, "sales_by_gender", "男", 40),
     ]
+    lag = consumer_lag(spark, data_dir, f"{tmp_path}/run/warehouse/positions")
+    assert tuples(lag, "group_id", "topic", "next_offset", "unread_rows") == [
+        ("change_router", "db_changes", 100, 0),
+        ("dau", "page_log", 100, 0),
+        ("log_router", "app_log", 100, 0),
+        ("order_wide", "order_detail", 94, 0),
+        ("order_wide", "order_info", 95, 0),
+    ]

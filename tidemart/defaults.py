@@ -3,6 +3,7 @@
 FIRST_DAY = "2025-01-25"
 REPORT_DAY = "2025-02-28"
 AGE_DATE = REPORT_DAY
+SHOP_ZONE = "+08:00"
 PERIODS = (1, 7, 30)
 KEYWORD = "zuvano 手机"
 TRAINING_CUTOFF = "2025-02-22"

@@ -14,14 +14,15 @@ AGE_BAND_LABELS = ("20岁以下", "20到29岁", "30岁以上")
 AGE_BAND_CODES = ("under_20", "20_to_29", "30_up")
 
 
-def age_on(day: str, birthday: str = "birthday") -> Column:
+def age_on(day: str | Column, birthday: str = "birthday") -> Column:
     """Whole years from a text birthday to ``day``, towards zero; null if the birthday is invalid.
 
     Dates are subtracted as yyyyMMdd numbers, so 29 February completes a year on 1 March.
     """
-    today = int(date.fromisoformat(day).strftime("%Y%m%d"))
-    years = F.expr(f"try_cast(({today} - try_cast(replace({birthday}, '-') AS BIGINT)) DIV 10000 AS INT)")
-    return F.when(is_text_date(birthday), years)
+    day = F.lit(date.fromisoformat(day).isoformat()).cast("date") if isinstance(day, str) else day
+    today = F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
+    born = F.expr(f"try_cast(replace({birthday}, '-') AS BIGINT)")
+    return F.when(is_text_date(birthday), ((today - born) / 10000).try_cast("int"))
 
 
 def age_band(age: str, names: Sequence[str] = AGE_BAND_LABELS) -> Column:

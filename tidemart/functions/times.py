@@ -1,10 +1,14 @@
 """UTC days and hours of device clocks (epoch milliseconds) and of the database's text times."""
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemart.functions.numbers import floor_div
+
+UTC = "UTC"
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -66,6 +70,24 @@ def ts_hour(ts: str = "ts") -> Column:
     return F.expr(f"if({ts} >= 0 AND {ts} <= {_LAST_MS}, {hour}, NULL)")
 
 
+def _in_zone(ts: str, zone: str) -> str:
+    """SQL for epoch milliseconds moved so that their UTC day and hour are those of the zone, such as "+08:00"."""
+    if not re.fullmatch(r"[\w/:+-]+", zone):
+        raise ValueError(f"not a time zone: {zone!r}")
+    moment = f"timestamp_millis(if({ts} BETWEEN {-_LAST_MS} AND {_LAST_MS}, {ts}, NULL))"
+    return ts if zone == UTC else f"unix_millis(from_utc_timestamp({moment}, '{zone}'))"
+
+
+def zone_date(ts: str, zone: str) -> Column:
+    """The day, in a zone, of a valid time."""
+    return F.date_from_unix_date(floor_div(_in_zone(ts, zone), DAY_MS).try_cast("int"))
+
+
+def zone_hour(ts: str, zone: str) -> Column:
+    """The hour, in a zone, of a valid time as two digits."""
+    return F.expr(f"lpad(string(pmod({_in_zone(ts, zone)}, {DAY_MS}) DIV {HOUR_MS}), 2, '0')")
+
+
 def hour_label(hour: str) -> Column:
     """A number of hours since 1970 as ``yyyy-MM-dd HH``."""
     day = f"date_from_unix_date(int(({hour} - pmod({hour}, 24)) DIV 24))"

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tidemart.catalog import job
 from tidemart.defaults import AGE_DATE, REPORT_DAY
 from tidemart.functions.numbers import text_id, total
-from tidemart.functions.times import HOURS, add_days, ts_hour, within_days
+from tidemart.functions.times import HOURS, UTC, add_days, ts_hour, within_days, zone_date
 from tidemart.operators.joins import skew_join
 from tidemart.operators.periods import each, grid
-from tidemart.plans.attributes import with_attributes
+from tidemart.plans.attributes import BY_ARRIVAL, with_attributes
 from tidemart.plans.orders import placed_orders
 from tidemart.plans.views import entry_views, first_visits
 from tidemart.schemas import DEVICE_FIELDS
@@ -63,9 +63,15 @@ def dau_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DAU_LAYOUT)
 
 
-def dau_rows(visits: DataFrame, dimensions: Dimensions | None = None, age_date: str = AGE_DATE) -> DataFrame:
-    """Rows of the table from the counted visits. What neither they nor the dimensions give is null."""
-    enriched = with_attributes(visits, dimensions, age_date) if dimensions else visits
+def dau_rows(
+    visits: DataFrame, dimensions: Dimensions | None = None, age_date: str | None = None, zone: str = UTC
+) -> DataFrame:
+    """Rows of the table from the counted visits. What neither they nor the dimensions give is null.
+
+    Without an ``age_date``, users are as old as on the day on which their visit arrived.
+    """
+    day = age_date or zone_date("unix_millis(arrived_at)", zone)
+    enriched = with_attributes(visits, dimensions, day, "unix_micros(arrived_at)", BY_ARRIVAL) if dimensions else visits
     given = set(enriched.columns)
     columns = (DAU_COLUMNS | ORIGIN_COLUMNS).items()
     return enriched.selectExpr(*(f"{kind}({name if name in given else 'NULL'}) AS {name}" for name, kind in columns))
@@ -131,6 +137,22 @@ def dau_backfill(
     return table.read().select(*visit, "user_gender", "province_name", "streamed_hr", "corrected")
 
 
+@job
+def dau_backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the visits that a backfill would correct and move to another hour, to choose the days to backfill."""
+    return (
+        entry_views(load(spark, data_dir, "page_log"))
+        .groupBy("dt", "mid")
+        .agg(F.expr("min(ts) AS earliest"), F.expr("min_by(ts, msg_offset) AS streamed"))
+        .groupBy("dt")
+        .agg(
+            F.expr("count(*) AS visits"),
+            F.expr("count_if(streamed <> earliest) AS corrected"),
+            F.count_if(ts_hour("streamed") != ts_hour("earliest")).alias("hour_changed"),
+        )
+    )
+
+
 @job
 def dau_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the hourly and running count of active devices against the day before."""

@@ -73,7 +73,7 @@ def error_rows(app_log: DataFrame) -> DataFrame:
     return errors.select("msg_offset", *ERROR_FIELDS, "mid", "version_code", "page_id", "ts", "payload")
 
 
-def routed_records(app_log: DataFrame) -> DataFrame:
+def routed_records(app_log: DataFrame, keyed: bool = False) -> DataFrame:
     """The records of all five topics and the dead letters, from one parse and with no shuffle."""
     # Per topic: the messages that it takes, the array with an element for each record, and the record.
     routes = {
@@ -97,7 +97,8 @@ def routed_records(app_log: DataFrame) -> DataFrame:
             "topic",
             *TOPIC_COLUMNS,
             "item_no",
-            F.expr("mid AS msg_key"),
+            F.expr("mid AS subject"),
+            F.expr(f"if({keyed}, mid, NULL) AS msg_key"),
             F.expr(f"if(topic = '{DEAD_LETTER_TOPIC}', NULL, ts) AS ts"),
             payload.alias("payload"),
         )

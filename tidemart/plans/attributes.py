@@ -1,17 +1,16 @@
 """The user and province attributes that both wide tables carry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import text_id
 from tidemart.functions.people import age_on
 from tidemart.operators.joins import as_of_join, skew_join
 from tidemart.operators.sequences import slice_hot_keys
-from tidemart.operators.versions import latest
 from tidemart.sources.dimensions import BEFORE_ALL_CHANGES, Dimensions
 
 # Per dimension: the fact's key column, then each added column with the one that it is taken from.
-_LOOKUPS = {
+LOOKUPS = {
     "user_info": ("user_id", {"user_gender": "gender", "_birthday": "birthday"}),
     "base_province": (
         "province_id",
@@ -23,30 +22,37 @@ _LOOKUPS = {
         },
     ),
 }
+# From when a version in a dimension's history is in force: by its offset, or just after its arrival.
+BY_OFFSET = "msg_offset"
+BY_ARRIVAL = f"coalesce(unix_micros(arrived_at) + 1, {BEFORE_ALL_CHANGES})"
+
+
+def lookup_key(facts: DataFrame, column: str) -> Column:
+    """The integer id that a fact's column names."""
+    return text_id(column) if dict(facts.dtypes)[column] == "string" else F.col(column)
 
 
 def with_attributes(
-    facts: DataFrame, dimensions: Dimensions, age_date: str, position: str | None = None
+    facts: DataFrame, dimensions: Dimensions, age_date: str | Column, moment: str, in_force: str
 ) -> DataFrame:
     """Add gender, age on ``age_date``, and the province's name and codes. A miss gives nulls.
 
-    ``position`` names the column with a fact's offset in the change topic, if it came from there.
-    Dimensions that keep their history are then read as of that offset.
+    Of dimensions that keep their history, a fact gets the last version that was ``in_force`` at its own
+    ``moment``, an SQL expression on the same scale, whenever the fact is processed.
     """
-    types = dict(facts.dtypes)
     enriched = facts
-    for table, (column, added) in _LOOKUPS.items():
-        key = text_id(column) if types[column] == "string" else F.col(column)
+    for table, (column, added) in LOOKUPS.items():
+        key = lookup_key(facts, column)
         rows = dimensions.rows(table, facts.select(key.alias("id")))
         values = [f"{source} AS {name}" for name, source in added.items()]
         enriched = enriched.withColumn("_id", key)
-        if dimensions.history and position:
-            versions = rows.selectExpr("id AS _id", f"msg_offset AS {position}", *values)
-            timeline = versions.select("_id", position).union(facts.select(key, position))
-            slicing = slice_hot_keys(timeline.where(F.col(position) > BEFORE_ALL_CHANGES), ["_id"], position)
-            joined = as_of_join(enriched, versions, ["_id"], position, slicing, "_version")
-            enriched = joined.selectExpr("* EXCEPT (_version)", *(f"_version.{name}" for name in added))
+        if dimensions.history:
+            versions = rows.selectExpr("id AS _id", f"{in_force} AS _at", "msg_offset", *values)
+            timeline = versions.select("_id", "_at").union(facts.select(key, F.expr(moment)))
+            slicing = slice_hot_keys(timeline.where(F.col("_at") > BEFORE_ALL_CHANGES), ["_id"], "_at")
+            timed = enriched.withColumn("_at", F.expr(moment))
+            joined = as_of_join(timed, versions, ["_id"], "_at", slicing, "_version", version="msg_offset")
+            enriched = joined.selectExpr("* EXCEPT (_version, _at)", *(f"_version.{name}" for name in added))
         else:
-            rows = latest(rows, ["id"]) if dimensions.history else rows
             enriched = skew_join(enriched, rows.selectExpr("id AS _id", *values), ["_id"], "left")
     return enriched.withColumn("user_age", age_on(age_date, "_birthday")).drop("_id", "_birthday")

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from tidemart.catalog import job
 from tidemart.operators.joins import skew_join
 from tidemart.sources.tables import load
+from tidemart.streaming.positions import read_positions
 
 TOPICS = ("app_log", "db_changes", "page_log", "order_info", "order_detail")
 
 
 @job
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each saved read position, the rows still to be read and the span of their arrival times."""
-    positions = load(spark, data_dir, "consumer_offsets").distinct()
+def consumer_lag(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """For each saved read position, the rows still to be read and the span of their arrival times.
+
+    The positions are those that the services have ``saved`` in that folder, or else the stored table's.
+    """
+    positions = read_positions(spark, saved) if saved else load(spark, data_dir, "consumer_offsets")
+    positions = positions.drop("messages").distinct()
     columns = ["shard", "msg_offset", "unix_millis(arrived_at) AS arrival"]
     topics = (load(spark, data_dir, topic).selectExpr(f"'{topic}' AS topic", *columns) for topic in TOPICS)
     backlogs = (

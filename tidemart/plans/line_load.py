@@ -1,5 +1,7 @@
 """The daily load of order lines into a keyed table, which is safe to repeat."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from tidemart.catalog import job
 from tidemart.functions.numbers import floor_div
 from tidemart.functions.times import DAY_MS, text_day
 from tidemart.session import scratch_folder
+from tidemart.sinks.key_spans import Span
 from tidemart.sinks.keyed import KeyedTable, Layout
+from tidemart.sinks.tables import Table
 from tidemart.sources.tables import load
 
 # Divided by the day on which a line was created, which a correction may change.
@@ -16,27 +20,30 @@ LINE_LAYOUT = Layout(
     partition="dt",
     version=("msg_offset",),
     movable=True,
+    ranged="detail_id",
     schema="detail_id BIGINT, dt STRING, msg_offset BIGINT, order_id BIGINT, sku_num BIGINT, split_total_amount DOUBLE",
 )
 
 
-def load_day(table: KeyedTable, order_detail: DataFrame, day: int, first_id: int, last_id: int) -> None:
-    """Upsert the lines that arrived on a day, counted from 1970. Their ids lie in the given range."""
-    start, end = (f"timestamp_millis({number * DAY_MS})" for number in (day, day + 1))
-    dt = F.coalesce(text_day("create_time"), F.lit("unknown"))
-    lines = order_detail.where(f"arrived_at >= {start} AND arrived_at < {end}").withColumn("dt", dt)
-    rows = lines.selectExpr("id AS detail_id", "dt", "msg_offset", "order_id", "sku_num", "split_total_amount")
-    table.upsert(rows, among=F.col("detail_id").between(first_id, last_id))
-
-
 @job
 def keyed_sink_replay_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load order lines one day of arrival at a time, replay the first and the last day, and compact."""
-    order_detail = load(spark, data_dir, "order_detail")
+    """Load order lines one day of arrival at a time, replay the first and the last day, and compact.
+
+    The source is divided by day once, and a day's load opens only the stored folders near its ids.
+    """
+    batches = Table(spark, scratch_folder(spark, "line-batches"), "day")
+    batches.replace(
+        load(spark, data_dir, "order_detail")
+        .withColumn("day", floor_div("unix_millis(arrived_at)", DAY_MS))
+        .withColumn("dt", F.coalesce(text_day("create_time"), F.lit("unknown")))
+        .selectExpr("day", "id AS detail_id", "dt", "msg_offset", "order_id", "sku_num", "split_total_amount")
+    )
+    spans = defaultdict(list)
+    for day, *span in batches.read().groupBy("day", "dt").agg(F.min("detail_id"), F.max("detail_id")).collect():
+        spans[day].append(Span(*span))
     table = KeyedTable(spark, output or scratch_folder(spark, "order-lines"), LINE_LAYOUT)
-    arrival_days = order_detail.groupBy(floor_div("unix_millis(arrived_at)", DAY_MS))
-    days = sorted(arrival_days.agg(F.min("id"), F.max("id")).collect())
+    days = sorted(spans)
     for day in days + days[:1] + days[-1:]:
-        load_day(table, order_detail, *day)
+        table.upsert(batches.read([str(day)]).drop("day"), spans=spans[day])
     table.compact()
     return table.read()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tidemart.catalog import job
 from tidemart.defaults import AGE_DATE
-from tidemart.functions.times import DAY_MS, day_number, text_day, text_hour, text_ms
+from tidemart.functions.times import DAY_MS, UTC, day_number, text_day, text_hour, text_ms, zone_date
 from tidemart.operators.joins import flag_near, skew_join
 from tidemart.operators.versions import latest
-from tidemart.plans.attributes import with_attributes
+from tidemart.plans.attributes import BY_OFFSET, with_attributes
 from tidemart.session import scratch_folder
 from tidemart.sinks.keyed import KeyedTable, Layout
 from tidemart.sinks.tables import day_range
@@ -51,12 +51,14 @@ WIDE_COLUMNS = {
     "user_age": "INT",
     "user_gender": "STRING",
 }
+VERSION_COLUMNS = {"detail_offset": "BIGINT", "order_offset": "BIGINT"}
 WIDE_LAYOUT = Layout(
     key=("detail_id",),
     partition="create_date",
-    version=("detail_offset", "order_offset"),
+    version=tuple(VERSION_COLUMNS),
     movable=True,
-    schema=", ".join(f"{name} {kind}" for name, kind in WIDE_COLUMNS.items()),
+    ranged="detail_id",
+    schema=", ".join(f"{name} {kind}" for name, kind in (WIDE_COLUMNS | VERSION_COLUMNS).items()),
 )
 
 
@@ -116,17 +118,19 @@ def sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_lines(orders, load(spark, data_dir, "order_detail"))
 
 
-def wide_rows(pairs: DataFrame, dimensions: Dimensions, age_date: str) -> DataFrame:
+def wide_rows(pairs: DataFrame, dimensions: Dimensions, age_date: str | None, *kept: str) -> DataFrame:
     """Rows of the wide table from joined lines and orders. Missing money becomes 0.
 
-    ``create_time`` is the line's, while the day and the hour are those of the order.
+    ``create_time`` is the line's, while the day and the hour are those of the order. Without an
+    ``age_date``, buyers are as old as on the day on which their order arrived.
     """
     money = {name: F.expr(f"coalesce({name}, 0)") for name, kind in WIDE_COLUMNS.items() if kind == "DOUBLE"}
+    day = age_date or zone_date("unix_millis(order_arrived_at)", UTC)
     return (
-        with_attributes(pairs, dimensions, age_date, position="order_offset")
+        with_attributes(pairs, dimensions, day, "order_offset", BY_OFFSET)
         .withColumnRenamed("province_3166_2", "province_3166_2_code")
         .withColumns({**money, "create_date": text_day("order_time"), "create_hour": text_hour("order_time")})
-        .select(*WIDE_COLUMNS, *WIDE_LAYOUT.version)
+        .select(*WIDE_COLUMNS, *VERSION_COLUMNS, *kept)
     )
 
 

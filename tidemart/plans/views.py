@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import text_id
-from tidemart.functions.times import is_time, ts_day, ts_hour
+from tidemart.functions.times import UTC, is_time, zone_date, zone_hour
 from tidemart.operators.joins import skew_join
 from tidemart.operators.versions import earliest
 
@@ -26,14 +26,15 @@ def distinct_views(page_log: DataFrame, *columns: str) -> DataFrame:
     return usable(page_log).groupBy(*VIEW_KEY).agg(first).select(*VIEW_KEY, "first.*")
 
 
-def entry_views(page_log: DataFrame) -> DataFrame:
+def entry_views(page_log: DataFrame, zone: str = UTC) -> DataFrame:
     """Usable rows with no page before them, with their day ``dt``."""
-    return usable(page_log).where("last_page_id IS NULL").drop("last_page_id").withColumn("dt", ts_day())
+    entries = usable(page_log).where("last_page_id IS NULL").drop("last_page_id")
+    return entries.withColumn("dt", zone_date("ts", zone).cast("string"))
 
 
-def first_visits(page_log: DataFrame) -> DataFrame:
+def first_visits(page_log: DataFrame, zone: str = UTC) -> DataFrame:
     """What makes a device active on a day: the day's entry view that arrived first, with its hour."""
-    return earliest(entry_views(page_log), ["dt", "mid"]).withColumn("hr", ts_hour())
+    return earliest(entry_views(page_log, zone), ["dt", "mid"]).withColumn("hr", zone_hour("ts", zone))
 
 
 def product_views(page_log: DataFrame, sku_info: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ def build_session(name: str = "tidemart", settings: Mapping[str, str] | None = N
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Every micro-batch runs the same few hundred generated classes; the default cache holds 100.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Split a join's hot key even where that costs a further shuffle after the join.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         **(settings or {}),
     }
     return SparkSession.builder.appName(name).config(map=values).getOrCreate()
@@ -28,12 +30,6 @@ def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, s
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
-def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply the settings that the session leaves open."""
-    for key, value in unset_among(spark, settings).items():
-        spark.conf.set(key, value)
-
-
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block."""

@@ -2,14 +2,15 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators.versions import earliest, latest
 from tidemart.session import cached
+from tidemart.sinks.key_spans import Span, covering, may_hold, spans_of, with_ranges
 from tidemart.sinks.tables import Commit, Part, Partitions, Table, parts_within
 
 FOLDERS_PER_MERGE = 8
@@ -22,7 +23,8 @@ class Layout:
     Of a key's rows, the one with the greatest values in the ``version`` columns stands, nulls being
     least, and the later write if they are equal; with ``first_wins`` both are reversed.
     Without version columns a write holds each key once. ``movable`` says that a new version may
-    belong to another partition than the old one.
+    belong to another partition than the old one. ``ranged`` names an integer key column that mostly
+    rises with time; each folder's range of it is recorded, so a batch opens only folders near its keys.
     """
 
     key: tuple[str, ...]
@@ -30,6 +32,7 @@ class Layout:
     version: tuple[str, ...] = ()
     first_wins: bool = False
     movable: bool = False
+    ranged: str | None = None
     schema: str = ""
 
 
@@ -53,7 +56,7 @@ class KeyedTable(Table):
         """The stored rows that equal one of ``rows`` in those key columns that it has.
 
         For a small batch the table is filtered where it lies, without a shuffle. Unless the
-        ``partitions`` are given, a first pass over ``rows`` finds them and the range of the keys,
+        ``partitions`` are given, a first pass over ``rows`` finds them and the spans of the keys,
         so that other folders and row groups are skipped.
         """
         commit = self._newest()
@@ -80,32 +83,49 @@ class KeyedTable(Table):
         """As for any table; ``rows`` holds each key once."""
         super().replace(self._stamped(rows, self._newest()), rebuilt, arranged)
 
-    def insert(self, rows: DataFrame, notes: Mapping | None = None, expired: Partitions | None = None) -> None:
+    def insert(
+        self,
+        rows: DataFrame,
+        notes: Mapping | None = None,
+        expired: Partitions | None = None,
+        spans: Sequence[Span] | None = None,
+    ) -> None:
         """Add rows whose keys are new, so that reading them needs no shuffle.
 
         In the same step ``notes`` are saved, and the stored partitions that have ``expired`` go.
         """
         commit = self._newest()
         kept = [part for part in commit.parts if not (expired and expired(part.partition))]
-        self._add(commit._replace(parts=kept), self._stamped(rows, commit), notes, overrides=False)
-
-    def upsert(self, rows: DataFrame, notes: Mapping | None = None, among: Column | None = None) -> None:
+        self._add(commit._replace(parts=kept), self._stamped(rows, commit), notes, overrides=False, spans=spans)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        notes: Mapping | None = None,
+        spans: Sequence[Span] | None = None,
+        removed: str | None = None,
+    ) -> None:
         """Merge rows by key, and save ``notes`` in the same step.
 
-        Movable rows have to find their stored versions. A bulk load may give a condition ``among``
-        that holds for all its keys; it is then merged with those stored rows in a single pass.
+        Movable rows have to find their stored versions. A bulk load may give ``spans`` that cover its
+        rows; it is then merged with the stored rows in those spans in a single pass. A row whose
+        column ``removed`` is true deletes its key.
         """
         commit = self._newest()
         if not (self.layout.movable and commit.parts):
             if self.layout.version:
                 rows = self._pick(rows, self.layout.key, self._version())
-            self._add(commit, self._stamped(rows, commit), notes)
-        elif among is not None:
-            self._add(commit, self._with_moves(commit, rows, self._scan(commit, commit.parts).where(among)), notes)
-        else:
-            with cached(rows):
-                parts, narrow = self._locate(commit, rows)
-                self._add(commit, self._with_moves(commit, rows, narrow(self._scan(commit, parts))), notes)
+            self._add(commit, self._stamped(rows, commit, removed), notes, spans=spans)
+            return
+        is_small = spans is None
+        with cached(rows) if is_small else nullcontext():
+            spans = self._spans(commit.parts, rows) if is_small else spans
+            near = may_hold(commit.parts, spans)
+            stored = self._scan(commit, near).where(covering(self.layout.ranged, spans))
+            stored = self._with_keys_of(rows, stored) if is_small else stored
+            merged = self._with_moves(commit, self._stamped(rows, commit, removed), stored)
+            # Markers go where stored rows are, so the ranges of those folders cover them.
+            self._add(commit, merged, notes, spans=[*spans, *near])
 
     def accumulate(self, changes: DataFrame, batch: str) -> None:
         """Add ``changes`` to the stored numbers of their keys, once: a repeated batch is skipped."""
@@ -131,8 +151,9 @@ class KeyedTable(Table):
     def _version(self, *tie_breakers: str) -> str:
         return f"struct({', '.join((*self.layout.version, *tie_breakers))})"
 
-    def _stamped(self, rows: DataFrame, commit: Commit) -> DataFrame:
-        return rows.selectExpr("*", f"{commit.number + 1}L AS _commit", "false AS _moved")
+    def _stamped(self, rows: DataFrame, commit: Commit, removed: str | None = None) -> DataFrame:
+        kept = f"* EXCEPT ({removed})" if removed else "*"
+        return rows.selectExpr(kept, f"{commit.number + 1}L AS _commit", f"{removed or 'false'} AS _moved")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         place = dict.fromkeys(column for column in (*self.layout.key, self.partition) if column)
@@ -167,28 +188,29 @@ class KeyedTable(Table):
         self, commit: Commit, rows: DataFrame, partitions: Iterable[str | None] | None = None
     ) -> tuple[list[Part], Callable[[DataFrame], DataFrame]]:
         """The folders that may hold the keys of ``rows``, and a filter of their scan to these keys."""
+        divided = self.partition in rows.columns and not self.layout.movable
+        if partitions is not None or not (divided or self.layout.ranged):
+            return parts_within(commit.parts, partitions), lambda scan: self._with_keys_of(rows, scan)
+        spans = self._spans(commit.parts, rows)
+        parts = parts_within(may_hold(commit.parts, spans), [span.partition for span in spans] if divided else None)
+        return parts, lambda scan: self._with_keys_of(rows, scan.where(covering(self.layout.ranged, spans)))
+
+    def _spans(self, stored: Sequence[Part], rows: DataFrame) -> list[Span]:
+        return spans_of(rows, self.partition if self.partition in rows.columns else None, self.layout.ranged, stored)
+
+    def _with_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         key = [column for column in self.layout.key if column in rows.columns]
-        in_range = F.lit(True)
-        if partitions is None:
-            leading = next((column for column in key if column != self.partition), self.partition)
-            known = self.partition in rows.columns and not self.layout.movable
-            touched = f"collect_set(array({self.partition}))" if known else "NULL"
-            low, high, values = rows.selectExpr(f"min({leading})", f"max({leading})", touched).collect()[0]
-            in_range = F.col(leading).between(low, high) | F.col(leading).isNull()
-            partitions = [value for (value,) in values] if known else None
-        wanted = rows.selectExpr(*(f"{column} AS _wanted_{column}" for column in key))
-        same_key = F.expr(" AND ".join(f"{column} <=> _wanted_{column}" for column in key))
-        return parts_within(commit.parts, partitions), lambda scan: scan.where(in_range).join(wanted, same_key, "semi")
+        wanted = rows.selectExpr(*(f"{column} AS _wanted_{column}" for column in key)).distinct()
+        return stored.join(wanted, F.expr(" AND ".join(f"{column} <=> _wanted_{column}" for column in key)), "semi")
 
     def _with_moves(self, commit: Commit, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows that beat all ``stored`` versions, plus a marker in each partition that one leaves."""
         key, partition = self.layout.key, self.partition
-        rows = self._stamped(rows, commit)
         stored = stored.where("NOT _moved").selectExpr(*key, *self.layout.version, partition, "_commit")
         pick = "min_by" if self.layout.first_wins else "max_by"
         winner = f"{pick}(struct({', '.join(rows.columns)}), {self._version('_commit')}) AS _row"
         homes = f"collect_set(array({partition})) FILTER (WHERE _commit <= {commit.number}) AS _homes"
-        placed = {partition: "_home[0]", "_moved": f"NOT _home[0] <=> _row.{partition}"}
+        placed = {partition: "_home[0]", "_moved": f"_row._moved OR NOT _home[0] <=> _row.{partition}"}
         return (
             rows.unionByName(stored, allowMissingColumns=True)
             .groupBy(*key)
@@ -203,13 +225,23 @@ class KeyedTable(Table):
         if not (self.layout.movable and kept and written):
             return []
         rebuilt = self._scan(commit, written)
-        moved = self._scan(commit, kept).where("NOT _moved").join(rebuilt, list(self.layout.key), "semi")
+        near = self._scan(commit, may_hold(kept, written))
+        moved = near.where("NOT _moved").join(rebuilt, list(self.layout.key), "semi")
         markers = moved.withColumns({"_commit": F.expr(f"{commit.number + 1}L"), "_moved": F.lit(True)})
         return self._write(markers, overrides=True)
 
-    def _add(self, commit: Commit, rows: DataFrame, notes: Mapping | None, overrides: bool = True) -> None:
-        parts = commit.parts + self._write(rows, self.layout.key, overrides=overrides)
-        self._commit(commit, rows.schema, parts, notes)
+    def _write(self, rows: DataFrame, *order, spans: Sequence[Span | Part] | None = None, **options) -> list[Part]:
+        """Without ``spans`` that cover the rows, the ranges of the new folders are read back from them."""
+        parts = super()._write(rows, *order, **options)
+        if not (self.layout.ranged and parts):
+            return parts
+        if spans is None:
+            spans = self._spans([], self._scan(self._seen._replace(schema=rows.schema.jsonValue()), parts))
+        return with_ranges(parts, spans)
+
+    def _add(self, commit: Commit, rows: DataFrame, notes: Mapping | None, overrides: bool = True, **options) -> None:
+        parts = commit.parts + self._write(rows, self.layout.key, overrides=overrides, **options)
+        self._commit(commit, rows.schema.jsonValue(), parts, notes)
         tiers = Counter((part.partition, part.merges) for part in parts)
         piled_up = [part for part in parts if tiers[part.partition, part.merges] >= FOLDERS_PER_MERGE]
         for tier in sorted({part.merges for part in piled_up}):
@@ -226,6 +258,7 @@ class KeyedTable(Table):
             self.layout.key,
             overrides=overrides and not whole,
             merges=1 + max(part.merges for part in parts),
+            spans=parts,
         )
         replaced = set(parts)
-        self._commit(commit, rows.schema, [part for part in commit.parts if part not in replaced] + merged)
+        self._commit(commit, rows.schema.jsonValue(), [part for part in commit.parts if part not in replaced] + merged)

@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemart.session import configured, prefer, scratch_folder, unset_among
+from tidemart.session import configured, scratch_folder, unset_among
 from tidemart.sources.tables import no_rows
 from tidemart.storage import Location
 
@@ -27,19 +27,23 @@ Partitions = Callable[[str | None], bool]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Opening a file costs more than filling a small one, so small days are not all left to one task.
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+# A mounted disk lists hundreds of folders in less time than it takes to start a job for that.
+_QUICK_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
 
 class Part(NamedTuple):
     """One folder of a table: what one write added to one partition.
 
     ``overrides`` says that it may repeat keys of other folders, and ``merges`` how often its rows
-    were rewritten.
+    were rewritten. Its keys lie between ``low`` and ``high``, if these are known.
     """
 
     folder: str
     partition: str | None
     overrides: bool = False
     merges: int = 0
+    low: int | None = None
+    high: int | None = None
 
 
 class Commit(NamedTuple):
@@ -67,6 +71,11 @@ class Table:
         """Small values that the writer saved together with its rows."""
         return self._newest().notes
 
+    def note(self, notes: Mapping) -> None:
+        """Save notes without changing a row."""
+        commit = self._newest()
+        self._commit(commit, commit.schema, commit.parts, notes)
+
     def is_empty(self) -> bool:
         return not self._newest().parts
 
@@ -82,6 +91,7 @@ class Table:
         """Put ``rows`` in the place of the partitions that ``rebuilt`` accepts, by default all.
 
         Rows that are already ``arranged`` are written with the tasks and the order that they have.
+        The note ``rebuilt_at`` changes, so that a stream can tell that the rows are no longer its own.
         """
         commit = self._newest()
         kept = [part for part in commit.parts if rebuilt and not rebuilt(part.partition)]
@@ -89,7 +99,8 @@ class Table:
         strays = {part.partition for part in written if rebuilt and not rebuilt(part.partition)}
         if strays:
             raise ValueError(f"rows lie outside the rebuilt partitions: {strays}")
-        self._commit(commit, rows.schema, kept + written + self._displace(commit, kept, written))
+        parts = kept + written + self._displace(commit, kept, written)
+        self._commit(commit, rows.schema.jsonValue(), parts, {"rebuilt_at": commit.number + 1})
 
     def unused_folders(self) -> list[str]:
         """Folders that no longer count. Those of earlier runs are left to the storage's retention."""
@@ -114,11 +125,9 @@ class Table:
         schema = StructType.fromJson(commit.schema) if commit.schema else self._empty_schema
         if not parts:
             return no_rows(self.spark, schema or StructType())
-        if self.root.is_local():
-            # A mounted disk lists hundreds of folders in less time than it takes to start a job for that.
-            prefer(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"})
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        return reader.parquet(*(f"{self.root.path}/{part.folder}" for part in parts)).selectExpr(*schema.names)
+        with configured(self.spark, unset_among(self.spark, _QUICK_LISTING if self.root.is_local() else {})):
+            return reader.parquet(*(f"{self.root.path}/{part.folder}" for part in parts)).selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, order: Sequence[str] = (), arranged=False, **marks) -> list[Part]:
         segment = f"segment=s{uuid4().hex}"
@@ -143,8 +152,8 @@ class Table:
             for name, value in values.items()
         ]
 
-    def _commit(self, last: Commit, schema: StructType, parts: list[Part], notes: Mapping | None = None):
-        commit = Commit(last.number + 1, schema.jsonValue(), parts, {**last.notes, **(notes or {})})
+    def _commit(self, last: Commit, schema: dict | None, parts: list[Part], notes: Mapping | None = None) -> None:
+        commit = Commit(last.number + 1, schema, parts, {**last.notes, **(notes or {})})
         name = _commit_name(commit.number)
         (self.root / name).create_text(json.dumps(commit._asdict()))
         self._seen = commit

@@ -1,12 +1,15 @@
 """Append-only outputs: logs of micro-batches, and topics in a folder or on Kafka.
 
 A topic record has the columns ``topic``, ``msg_offset``, ``shard``, ``arrived_at``, ``item_no``,
-``msg_key``, ``ts`` and ``payload``. Offset, shard and arrival are those of the input message that the
-record came from, so jobs further down see the original order of arrival.
+``subject``, ``msg_key``, ``ts`` and ``payload``. Offset and arrival are those of the input message that
+the record came from, so jobs further down see the original order of arrival. The subject is the device
+or row that the record is about. A record without a key goes to any shard, so no subject is a hot spot.
 """
 
 import json
 from collections.abc import Mapping
+from functools import reduce
+from time import gmtime, strftime, time
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +20,17 @@ from tidemart.sources.tables import no_rows
 from tidemart.storage import Location
 
 DEAD_LETTER_TOPIC = "DEAD_LETTER"
-RECORD_SCHEMA = f"{TOPIC_SCHEMA}, item_no INT, msg_key STRING, ts BIGINT, payload STRING"
+RECORD_SCHEMA = f"{TOPIC_SCHEMA}, item_no INT, subject STRING, msg_key STRING, ts BIGINT, payload STRING"
 
 KAFKA_SCHEME = "kafka://"
-MAX_KAFKA_SHARDS = 4096
+MAX_KAFKA_SHARDS = 1024
+# How long a batch stays where streams look for it; brokers keep messages as long by default.
+RETENTION_SECONDS = 7 * 24 * 3600
+
+_OFFSETS_PER_MS = 8192
+# The start of 2020. Offsets that count milliseconds from there fit 64 bits until 2054.
+_FIRST_MS = 1_577_836_800_000
+_BYTES_PER_MESSAGE = 256
 
 
 class BatchLog:
@@ -53,21 +63,43 @@ class BatchLog:
 
 
 class FolderTopics:
-    """Topics kept as Parquet files. One write serves all topics of a batch, exactly once."""
+    """Topics kept as Parquet files. One write serves all topics of a batch, exactly once.
+
+    A stream lists the batches at every trigger. So those older than ``retention_seconds`` are moved to
+    ``_archive/<day>``, where ``read`` still finds them and a stream can be pointed at them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retention_seconds: float = RETENTION_SECONDS):
         self.spark = spark
+        self.retention_seconds = retention_seconds
         self._log = BatchLog(spark, path, f"{RECORD_SCHEMA}, topic STRING")
+        self._archive = self._log.root / "_archive"
+        self._next_sweep = 0.0
 
     def publish(self, records: DataFrame, batch: str) -> None:
         self._log.append(records, batch, "topic")
+        if time() >= self._next_sweep:
+            self._archive_all_but(f"batch={batch}")
+            self._next_sweep = time() + self.retention_seconds / 10
 
     def read(self) -> DataFrame:
-        return self._log.read()
+        days = (BatchLog(self.spark, (self._archive / day).path, self._log.schema) for day in self._archive.names())
+        return reduce(DataFrame.union, (log.read() for log in days), self._log.read())
+
+    def files(self, topic: str) -> str:
+        return f"{self._log.root.path}/batch=*/topic={topic}"
 
-    def stream(self, topic: str) -> DataFrame:
-        files = f"{self._log.root.path}/batch=*/topic={topic}"
-        return self.spark.readStream.schema(RECORD_SCHEMA).parquet(files)
+    def stream(self, topic: str, batch_bytes: int, positions: Mapping[int, int] | None = None) -> DataFrame:
+        """All retained records. A folder cannot seek, so the caller drops what lies before its ``positions``."""
+        reader = self.spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self.files(topic))
+
+    def _archive_all_but(self, newest: str) -> None:
+        """The newest batch stays in any case, since its folder is what tells a repeat of it."""
+        for name in set(self._log.root.names()) - {newest}:
+            folder = self._log.root / name
+            if (written := folder.modified()) < time() - self.retention_seconds:
+                folder.move_to(self._archive / f"{strftime('%Y-%m-%d', gmtime(written))}/{name}")
 
 
 class KafkaTopics:
@@ -84,34 +116,52 @@ class KafkaTopics:
         return {**self._brokers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
     def read_options(self, topic: str, positions: Mapping[int, int] | None = None) -> dict[str, str]:
-        """A new job starts at the end of the topic, or at the given Kafka offset of each shard."""
-        start = json.dumps({topic: dict(positions)}) if positions else "latest"
-        return {**self._brokers, "subscribe": topic, "startingOffsets": start}
+        """A new job starts at the given Kafka offset of each shard, and at the end of any other."""
+        offsets = {shard: positions.get(shard, -1) for shard in range(max(positions) + 1)} if positions else None
+        start = json.dumps({topic: offsets}) if offsets else "latest"
+        return {**self._brokers, "subscribe": topic, "startingOffsets": start, "includeHeaders": "true"}
 
     def publish(self, records: DataFrame, batch: str) -> None:
         self.to_kafka(records).write.format("kafka").options(**self.write_options()).save()
 
-    def stream(self, topic: str, positions: Mapping[int, int] | None = None) -> DataFrame:
+    def stream(self, topic: str, batch_bytes: int, positions: Mapping[int, int] | None = None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(topic, positions))
-        return self.from_kafka(reader.load())
+        return self.from_kafka(reader.option("maxOffsetsPerTrigger", batch_bytes // _BYTES_PER_MESSAGE + 1).load())
 
     @staticmethod
     def to_kafka(records: DataFrame) -> DataFrame:
-        return records.selectExpr("topic", "msg_key AS key", "payload AS value")
+        """The original offset and arrival travel in headers."""
+        carried = {"msg_offset": "msg_offset", "arrived_at": "unix_micros(arrived_at)"}
+        headers = (f"struct('{name}' AS key, binary(string({value})) AS value)" for name, value in carried.items())
+        return records.selectExpr("topic", "msg_key AS key", "payload AS value", f"array({', '.join(headers)}) headers")
 
     @staticmethod
     def from_kafka(records: DataFrame) -> DataFrame:
-        """Kafka counts each shard by itself; ``msg_offset`` is made unique and keeps a shard's order."""
+        """Messages with their ``position`` in the Kafka shard, and the offset and arrival of their headers.
+
+        Kafka counts each shard by itself. So a message without headers gets a ``msg_offset`` that orders
+        by the broker's time, then by shard, then by the last 13 bits of its position.
+        """
+
+        def header(name: str) -> str:
+            return f"try_cast(string(get(filter(headers, header -> header.key = '{name}'), 0).value) AS BIGINT)"
+
+        shard = f"if(partition < {MAX_KAFKA_SHARDS}, partition, raise_error('more than {MAX_KAFKA_SHARDS} shards'))"
+        moment = f"(unix_millis(timestamp) - {_FIRST_MS}) * {MAX_KAFKA_SHARDS} + {shard}"
+        by_arrival = f"({moment}) * {_OFFSETS_PER_MS} + offset % {_OFFSETS_PER_MS}"
         return records.selectExpr(
-            f"offset * {MAX_KAFKA_SHARDS} + partition AS msg_offset",
+            f"coalesce({header('msg_offset')}, {by_arrival}) AS msg_offset",
             "partition AS shard",
-            "timestamp AS arrived_at",
+            f"coalesce(timestamp_micros({header('arrived_at')}), timestamp) AS arrived_at",
             "CAST(value AS STRING) AS payload",
+            "offset AS position",
         )
 
 
-def open_topics(spark: SparkSession, location: str) -> FolderTopics | KafkaTopics:
+def open_topics(
+    spark: SparkSession, location: str, retention_seconds: float = RETENTION_SECONDS
+) -> FolderTopics | KafkaTopics:
     """The topics at ``kafka://host:port,...`` or in a folder."""
     if location.startswith(KAFKA_SCHEME):
         return KafkaTopics(spark, location.removeprefix(KAFKA_SCHEME))
-    return FolderTopics(spark, location)
+    return FolderTopics(spark, location, retention_seconds)

@@ -92,12 +92,12 @@ class DimensionStore:
             self._write(rows.select(*STORE_COLUMNS), batch=batch)
 
     def rows(self, table: str, ids: DataFrame) -> DataFrame:
-        """Typed rows for the ``id`` column of ``ids``, with the ``msg_offset`` that set each."""
+        """Typed rows for the ``id`` column of ``ids``, with the offset and arrival of the change that set each."""
         keys = ids.distinct().selectExpr("string(id) AS row_id")
         stored = self.table.lookup(keys, [DIMENSION_NAME % table.upper()])
         fields = {name: field for name, field in RECORDS[table].items() if name != "id"}
         typed = parse_payloads(stored, fields.values(), "data")
-        return typed.selectExpr("msg_offset", "try_cast(row_id AS BIGINT) AS id", *decode(fields))
+        return typed.selectExpr("msg_offset", "arrived_at", "try_cast(row_id AS BIGINT) AS id", *decode(fields))
 
     def _write(self, rows: DataFrame, **notes) -> None:
         write = self.table.insert if self.history else self.table.upsert

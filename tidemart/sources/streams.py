@@ -1,37 +1,68 @@
 """Topics read as streams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.functions.payloads import decode, parse_payloads
-from tidemart.schemas import RECORDS, TABLES, TOPIC_COLUMNS
-from tidemart.sinks.topics import open_topics
-from tidemart.sources.tables import table_path
+from tidemart.schemas import RECORDS, TABLES, TOPIC_COLUMNS, TOPIC_SCHEMA
+from tidemart.sinks.topics import KAFKA_SCHEME, open_topics
+from tidemart.sources.tables import no_rows, table_path
+from tidemart.storage import Location
 
 Source = str | DataFrame
 
+# The session setting for how many stored bytes one batch may read from a source, and its default for each core.
+BATCH_BYTES_SETTING, BATCH_BYTES_PER_CORE = "spark.tidemart.batchBytes", 64 << 20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+
 
-def open_stream(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """A stream with the declared columns of the topic table ``table``.
+def open_stream(spark: SparkSession, source: Source, table: str, start: Mapping[int, int] | None = None) -> DataFrame:
+    """A stream with the declared columns of the topic table ``table``. A backlog comes in bounded batches.
 
     ``source`` is one of:
 
     * a folder, or a pattern, where Parquet files with those columns appear;
     * ``<folder>#<topic>`` for a topic that a router writes;
     * ``kafka://<servers>#<topic>``;
-    * a streaming DataFrame, for any other connector or for reader options such as a rate limit.
+    * a streaming DataFrame, for any other connector or for other reader options.
 
-    JSON messages are decoded if ``table`` has typed columns.
+    JSON messages are decoded if ``table`` has typed columns. With ``start``, a broker begins at that
+    position of each shard, and every message has its ``position``.
     """
     if isinstance(source, DataFrame):
         stream = source
     elif "#" in source:
         location, _, topic = source.rpartition("#")
-        stream = open_topics(spark, location).stream(topic)
+        stream = open_topics(spark, location).stream(topic, batch_bytes(spark), start)
     else:
-        stream = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(source)
+        stream = folder_stream(spark, source, table, maxBytesPerTrigger=batch_bytes(spark))
+    if start is None:
+        stream = stream.drop("position")
+    elif "position" not in stream.columns:
+        stream = stream.selectExpr("*", "msg_offset AS position")
     return decode_messages(stream, table) if table in RECORDS and "payload" in stream.columns else stream
 
 
+def folder_stream(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
+    """The files below a folder. Without ``options``, each batch takes all that have appeared."""
+    return spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, **options).parquet(folder)
+
+
+def backlog(spark: SparkSession, source: Source) -> DataFrame:
+    """``shard`` and ``position`` of what a folder holds now. Other sources choose their own start, and have none."""
+    messages = no_rows(spark, TOPIC_SCHEMA)
+    if isinstance(source, str) and not source.startswith(KAFKA_SCHEME):
+        location, is_topic, topic = source.rpartition("#")
+        files = open_topics(spark, location).files(topic) if is_topic else source
+        if Location(spark, files).matches():
+            messages = spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(files)
+    return messages.selectExpr("shard", "msg_offset AS position")
+
+
 def stored_topic(data_dir: str, table: str) -> str:
     """A stored table as a source. It is named by a pattern, since a stream refuses a path to one file."""
     return table_path(data_dir, f"{{{table}}}")
@@ -39,4 +70,5 @@ def stored_topic(data_dir: str, table: str) -> str:
 
 def decode_messages(messages: DataFrame, table: str) -> DataFrame:
     """The JSON messages of a routed topic as rows of a typed topic table."""
-    return parse_payloads(messages, RECORDS[table].values()).selectExpr(*TOPIC_COLUMNS, *decode(RECORDS[table]))
+    kept = [column for column in (*TOPIC_COLUMNS, "position") if column in messages.columns]
+    return parse_payloads(messages, RECORDS[table].values()).selectExpr(*kept, *decode(RECORDS[table]))

@@ -1,6 +1,9 @@
 """The stored input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemart.schemas import TABLES
 from tidemart.storage import Location
@@ -32,6 +35,13 @@ def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
     return messages.repartition(tasks, "msg_offset")
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows as a table, without the Python workers that ``createDataFrame`` would start."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    records = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"ARRAY<STRUCT<{schema}>>")))
+
+
 def no_rows(spark: SparkSession, schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

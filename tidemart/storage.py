@@ -27,6 +27,14 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified(self) -> float:
+        """When this was last changed, in epoch seconds."""
+        return self._files.getFileStatus(self._path).getModificationTime() / 1000
+
+    def matches(self) -> bool:
+        """Whether anything fits this path, read as a pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def names(self) -> list[str]:
         """The sorted entries of this folder that Spark would read; none if it is missing."""
         if not self.exists():

@@ -1,35 +1,41 @@
 """The active-device job: page views in, one row per device and day out.
 
-Who is already counted is looked up in the table itself, in the days that a batch touches. So a view
-counts however late it comes, and a lost checkpoint loses nothing that the job needs.
+Spark's state knows who is counted on the current days, so a usual batch reads nothing of the table.
+The table is consulted for days behind the watermark, and for days on which an earlier run or a
+backfill has written. So a view counts however late it comes, and a lost checkpoint loses nothing.
 """
 
+from contextlib import nullcontext
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.catalog import job, service
 from tidemart.defaults import AGE_DATE
 from tidemart.functions.numbers import floor_div
-from tidemart.functions.times import HOUR_MS, hour_label, is_time
+from tidemart.functions.times import DAY_MS, HOUR_MS, UTC, hour_label, is_time, zone_date, zone_hour
+from tidemart.operators.versions import earliest
 from tidemart.plans.active_devices import DAU_COLUMNS, dau_rows, dau_table
-from tidemart.plans.views import first_visits
+from tidemart.plans.views import entry_views
 from tidemart.sinks.keyed import KeyedTable, Layout
 from tidemart.sinks.topics import BatchLog
 from tidemart.sources.dimensions import open_dimensions
 from tidemart.sources.streams import Source, open_stream, stored_topic
 from tidemart.sources.tables import load
-from tidemart.streaming.positions import is_done, saved_positions
+from tidemart.streaming.positions import Positions, ReadPositions, is_done, saved_positions
 from tidemart.streaming.replay import Replay
-from tidemart.streaming.runner import BATCH_INTERVAL, Batch, finish, start_stream
+from tidemart.streaming.runner import BATCH_INTERVAL, Batch, finish, side, side_by_side, start_stateful, watermark_ms
 
 STAGES = ("rows_in", "entry_rows", "unusable_rows", "first_visits", "late_first_visits")
 COUNTER_LAYOUT = Layout(
     key=("dt", "hr"), schema="dt STRING, hr STRING, devices BIGINT, new_devices BIGINT, guests BIGINT"
 )
 
+# How long after its start a day stays in the state. This decides the state's size, and never a result.
+_STATE_SPAN = "4 days"
+
 
 def stage_log(spark: SparkSession, path: str) -> BatchLog:
     """For every batch and hour of arrival, how many rows reached each stage of the job."""
@@ -48,39 +54,93 @@ def start_active_devices(
     output: str,
     checkpoint: str,
     dimensions: str | None = None,
-    age_date: str = AGE_DATE,
+    age_date: str | None = None,
+    zone: str = UTC,
     metrics: str | None = None,
     counters: str | None = None,
+    positions: Positions = None,
     interval: str | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
-    """Keep the active-device table at ``output``: each device's first entry view of each day.
+    """Keep the active-device table at ``output``: each device's first entry view of each day in ``zone``.
 
-    Rows get user and province attributes if ``dimensions`` is given. ``metrics`` and ``counters``
-    are locations for the stage log and the hourly counters. A start with a new checkpoint is a new
-    run, which leaves the rows of earlier runs as they are.
+    Rows get user and province attributes if ``dimensions`` is given, with ages as on the day of the
+    view's arrival unless there is an ``age_date``. ``metrics`` and ``counters`` are locations for the
+    stage log and the hourly counters. With ``positions``, the job starts from those of the group 'dau'
+    and saves new ones after each batch. A start with a new checkpoint is a new run, which leaves the
+    rows of earlier runs as they are.
     """
     table = dau_table(spark, output)
     lookups = open_dimensions(spark, dimensions) if dimensions else None
     stages = stage_log(spark, metrics) if metrics else None
     hourly = counter_table(spark, counters) if counters else None
+    reader = ReadPositions.of(spark, positions, "dau")
     withdrawn = [*(("arrived_at", "ts") if stages else ()), *(("hr", "is_new", "user_id") if hourly else ())]
 
-    def write(views: DataFrame, batch: Batch) -> None:
-        last = table.notes
-        run = {"run": batch.run, "run_no": last.get("run_no", 0) + (last.get("run") != batch.run)}
-        visits = first_visits(views).selectExpr("*", f"{run['run_no']} AS run_no")
-        with table.changes(visits, *withdrawn) as changes:
+    def count(views: DataFrame, leading: DataFrame, batch: Batch) -> None:
+        run = _run_notes(table, batch)
+        in_run = {"hr": zone_hour("ts", zone), "run_no": F.lit(run["run_no"])}
+        is_sure = F.col("is_new_device") & ~F.col("dt").isin(run["foreign_days"])
+        new, doubtful = (leading.where(test).drop("is_new_device").withColumns(in_run) for test in (is_sure, ~is_sure))
+        behind = entry_views(views, zone).where(_day_ms(zone) <= watermark_ms(spark, checkpoint, batch))
+        doubtful = doubtful.unionByName(earliest(behind, ["dt", "mid"]).withColumns(in_run))
+        with nullcontext() if doubtful.isEmpty() else table.changes(doubtful, *withdrawn) as checked:
+            changes = new.selectExpr("*", "1 AS sign")
+            changes = changes if checked is None else changes.unionByName(checked)
             # The table is written last: until then a repeat of the batch finds the same changes.
             if stages:
                 stages.append(_stage_counts(views, changes), batch.name)
             if hourly:
                 hourly.accumulate(_counter_changes(changes), batch.name)
             counted = changes.where("sign = 1").selectExpr("*", "hr AS streamed_hr", "false AS corrected")
-            all_new = table.is_empty() or changes.where("sign = -1").count() == 0
-            (table.insert if all_new else table.upsert)(dau_rows(counted, lookups, age_date), run)
+            all_new = checked is None or checked.where("sign = -1").isEmpty()
+            (table.insert if all_new else table.upsert)(dau_rows(counted, lookups, age_date, zone), run)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        if table.notes.get("batch") != batch.name:
+            count(side(rows, "view"), side(rows, "leading"), batch)
+        reader.save(batch, page_log=side(rows, "view"))
+
+    views = reader.open(source, "page_log", checkpoint)
+    views = views if stages or reader.are_saved else views.where("last_page_id IS NULL")
+    # Spark goes by the least of all watermarks, so that of the arrivals keeps wrong device clocks in check.
+    stream = side_by_side(view=views.withWatermark("arrived_at", _STATE_SPAN), leading=_leading_views(views, zone))
+    return start_stateful(stream, write, checkpoint, interval)
+
+
+def _day_ms(zone: str) -> Column:
+    return F.unix_date(zone_date("ts", zone)).cast("long") * DAY_MS
+
+
+def _leading_views(views: DataFrame, zone: str) -> DataFrame:
+    """Each batch's entry views that have the least offset so far for their device and day."""
+    entries = entry_views(views, zone)
+    return (
+        entries.select(F.struct("*").alias("view"), "mid", "msg_offset", F.timestamp_millis(_day_ms(zone)).alias("day"))
+        .withWatermark("day", _STATE_SPAN)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("day", "mid")
+        .agg(
+            F.expr("min(struct(msg_offset, batch_time, view)) AS leading"),
+            F.expr("min(batch_time) AS first_batch"),
+            F.expr("max(batch_time) AS last_batch"),
+        )
+        .where("leading.batch_time = last_batch")
+        .selectExpr("leading.view.*", "first_batch = last_batch AS is_new_device")
+    )
+
 
-    views = open_stream(spark, source, "page_log")
-    return start_stream(views if stages else views.where("last_page_id IS NULL"), write, checkpoint, interval)
+def _run_notes(table: KeyedTable, batch: Batch) -> dict:
+    """What the table notes of its writer. On ``foreign_days`` it may hold devices that this run's state lacks."""
+    last = table.notes
+    is_new_run = last.get("run") != batch.run
+    is_rebuilt = last.get("rebuilt_at") != last.get("rebuild_seen")
+    return {
+        "batch": batch.name,
+        "run": batch.run,
+        "run_no": last.get("run_no", 0) + is_new_run,
+        "rebuild_seen": last.get("rebuilt_at"),
+        "foreign_days": sorted(table.partitions()) if is_new_run or is_rebuilt else last["foreign_days"],
+    }
 
 
 def _stage_counts(views: DataFrame, changes: DataFrame) -> DataFrame:

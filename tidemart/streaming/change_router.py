@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.catalog import job, service
 from tidemart.defaults import ROUTE_EDIT_DAY, ROUTES_ADDED, ROUTES_REMOVED
+from tidemart.functions.payloads import section_text
 from tidemart.functions.times import day_start_ms
 from tidemart.plans.changes import RouteList, offset_span, read_changes, with_routes
 from tidemart.schemas import TOPIC_COLUMNS
 from tidemart.session import cached
-from tidemart.sinks.topics import DEAD_LETTER_TOPIC, FolderTopics, open_topics
+from tidemart.sinks.topics import DEAD_LETTER_TOPIC, RETENTION_SECONDS, FolderTopics, open_topics
 from tidemart.sources.dimensions import DIMENSION_NAME, DimensionStore
-from tidemart.sources.streams import Source, open_stream
+from tidemart.sources.streams import Source
 from tidemart.sources.tables import load, table_path
+from tidemart.streaming.positions import Positions, ReadPositions
 from tidemart.streaming.replay import LIVE_INTERVAL, Replay
 from tidemart.streaming.runner import BATCH_INTERVAL, Batch, running, start_stream
 
@@ -33,33 +35,41 @@ def start_change_router(
     store: str,
     checkpoint: str,
     history: bool = False,
+    positions: Positions = None,
+    keyed: bool = False,
+    retention_seconds: float = RETENTION_SECONDS,
     interval: str | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
     """Send facts to a topic per table and operation at ``output``, and dimension rows to ``store``.
 
     The lists at ``routes`` are read anew for every batch. With ``history`` the store keeps earlier
-    versions too. Unreadable payloads go to the dead letters.
+    versions too. Unreadable payloads go to the dead letters. Records have no key, unless they are to
+    be ``keyed`` by row id. With ``positions``, the job starts from those of the group 'change_router'
+    and saves new ones after each batch.
     """
     route_list = RouteList(spark, routes)
-    topics = open_topics(spark, output)
+    topics = open_topics(spark, output, retention_seconds)
+    reader = ReadPositions.of(spark, positions, "change_router")
     dimensions = DimensionStore(spark, store, history)
 
-    def write(changes: DataFrame, batch: Batch) -> None:
-        with cached(with_routes(changes, route_list.read()).where("is_fact OR is_dim OR unreadable")) as routed:
+    def write(messages: DataFrame, batch: Batch) -> None:
+        with cached(_routed(messages, route_list.read())) as routed:
             # Dimensions go first, so that no fact is seen before the rows that it refers to.
             dimensions.upsert(_dimension_rows(routed), batch.name)
-            topics.publish(_fact_records(routed), batch.name)
+            topics.publish(_fact_records(routed, keyed), batch.name)
+        reader.save(batch, db_changes=messages)
 
-    return start_stream(_routable(open_stream(spark, source, "db_changes")), write, checkpoint, interval)
+    return start_stream(reader.open(source, "db_changes", checkpoint), write, checkpoint, interval)
 
 
-def _routable(db_changes: DataFrame) -> DataFrame:
-    """Events that carry a row, with that row as JSON, and unreadable ones with their whole payload."""
-    data = "if(doc IS NULL, payload, from_json(payload, 'data STRING').data) AS data"
+def _routed(db_changes: DataFrame, routes: DataFrame) -> DataFrame:
+    """Listed events that carry a row, with that row's own text, and unreadable ones with their whole payload."""
+    events = read_changes(db_changes).selectExpr("*", "doc IS NULL AS unreadable")
     return (
-        read_changes(db_changes)
-        .where("doc IS NULL OR op IS NOT NULL AND has_data")
-        .selectExpr(*TOPIC_COLUMNS, "doc IS NULL AS unreadable", "table_name", "op", "row_id", "ts", data)
+        with_routes(events.where("unreadable OR op IS NOT NULL AND has_data"), routes)
+        .where("unreadable OR is_fact OR is_dim")
+        .withColumn("data", F.when(F.col("unreadable"), F.col("payload")).otherwise(section_text("data")))
+        .select(*TOPIC_COLUMNS, "unreadable", "is_fact", "is_dim", "table_name", "op", "row_id", "ts", "data")
     )
 
 
@@ -68,26 +78,27 @@ def _dimension_rows(routed: DataFrame) -> DataFrame:
     return routed.where("is_dim AND row_id IS NOT NULL").withColumn("dimension", dimension)
 
 
-def _fact_records(routed: DataFrame) -> DataFrame:
+def _fact_records(routed: DataFrame, keyed: bool) -> DataFrame:
     topic = f"if(unreadable, '{DEAD_LETTER_TOPIC}', format_string('{FACT_TOPIC}', upper(table_name), op))"
     return routed.where("is_fact OR unreadable").selectExpr(
         f"{topic} AS topic",
         *TOPIC_COLUMNS,
         "0 AS item_no",
-        "row_id AS msg_key",
+        "row_id AS subject",
+        f"if({keyed}, row_id, NULL) AS msg_key",
         "try_multiply(ts, 1000) AS ts",
         "data AS payload",
     )
 
 
-def _routed_rows(spark: SparkSession, topics: str, store: str) -> DataFrame:
+def routed_rows(spark: SparkSession, topics: str, store: str) -> DataFrame:
     """All fact records and dimension rows that a router has written."""
     op = f"regexp_extract(topic, '^{FACT_TOPIC % ('(?s:.*)', '(.)')}$')"
     facts = FolderTopics(spark, topics).read().where(F.col("topic") != DEAD_LETTER_TOPIC)
     rows = DimensionStore.open(spark, store).table.read()
     return rows.selectExpr(
         "'dim' AS kind", "dimension AS target", "msg_offset", "arrived_at", "op", "row_id", "data"
-    ).union(facts.selectExpr("'fact'", "topic", "msg_offset", "arrived_at", op, "msg_key", "payload"))
+    ).union(facts.selectExpr("'fact'", "topic", "msg_offset", "arrived_at", op, "subject", "payload"))
 
 
 @job
@@ -97,7 +108,7 @@ def change_router_stream(spark: SparkSession, data_dir: str, folder: str | None
     routes, topics, store = table_path(data_dir, "table_routes"), replay.path("topics"), replay.path("store")
     replay.run(partial(start_change_router, spark, replay.feed("db_changes"), routes, topics, store))
     target = "if(kind = 'dim', target || ':' || row_id, target) AS target"
-    return _routed_rows(spark, topics, store).selectExpr("kind", target, "msg_offset", "op", "row_id", "data")
+    return routed_rows(spark, topics, store).selectExpr("kind", target, "msg_offset", "op", "row_id", "data")
 
 
 @job
@@ -129,4 +140,4 @@ def change_router_live_routes(
         replay.deliver(1)
         router.processAllAvailable()
     phase = F.when(is_after, "after").otherwise("before").alias("phase")
-    return _routed_rows(spark, topics, store).groupBy("target", phase).agg(*offset_span())
+    return routed_rows(spark, topics, store).groupBy("target", phase).agg(*offset_span())

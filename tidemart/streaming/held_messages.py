@@ -5,65 +5,98 @@ in one task and match every resend of the order with every line. Over a table, e
 ordinary join that splits hot keys and finds one partner per row.
 """
 
+from collections.abc import Sequence
+from time import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemart.functions.numbers import floor_div
 from tidemart.functions.times import DAY_MS
-from tidemart.operators.joins import skew_join
 from tidemart.plans.orders import JOIN_WAIT_MICROS, OTHER_SIDE
+from tidemart.sinks.key_spans import Span
 from tidemart.sinks.keyed import KeyedTable, Layout
+from tidemart.sinks.topics import BatchLog
 
-_DAY_MICROS = DAY_MS * 1000
-_NEVER = -(2**62)
+STRAGGLER_SCHEMA = "side STRING, order_id BIGINT, msg_offset BIGINT, arrival BIGINT"
+NEVER = -(2**62)
 
+_DAY_MICROS = DAY_MS * 1000
+_LAYOUT = Layout(key=("order_id", "side", "msg_offset"), partition="day", ranged="order_id")
 
-class Progress(NamedTuple):
-    """Each side's latest arrival so far, in epoch microseconds."""
 
-    order: int = _NEVER
-    detail: int = _NEVER
+class Intake(NamedTuple):
+    """What a batch brings for one side and day of arrival. Arrivals are epoch microseconds."""
 
-    @property
-    def clock(self) -> int:
-        """The time that both sides have reached. A stalled side keeps the other's rows waiting."""
-        return min(self)
+    side: str
+    first_arrival: int
+    last_arrival: int
+    orders: Span
 
 
 class HeldMessages:
     """Rows with ``side``, ``order_id``, ``msg_offset`` and ``arrival``, divided by day of arrival.
 
-    A row is kept until the clock is more than ``hold_micros`` past it.
+    A day is let go once both streams are ``hold_micros`` past it, and the job has also held its last
+    row that long by its own clock. So neither a stop nor a broker's clock that jumps cuts a wait short.
+    A message that comes even later is joined with what is left, and listed among the ``stragglers``.
     """
 
     def __init__(self, spark: SparkSession, path: str, hold_micros: int = JOIN_WAIT_MICROS):
-        self.table = KeyedTable(spark, path, Layout(key=("order_id", "side", "msg_offset"), partition="day"))
+        self.table = KeyedTable(spark, path, _LAYOUT)
+        self.stragglers = BatchLog(spark, f"{path}-stragglers", STRAGGLER_SCHEMA)
         self.hold_micros = hold_micros
 
-    def rows(self) -> DataFrame:
-        return self.table.read().drop("day")
+    def rows(self, since: int = NEVER, before: int = -NEVER) -> DataFrame:
+        """The held rows of a range of arrivals."""
+        days = (day for day in self.table.partitions() if since // _DAY_MICROS <= int(day) <= before // _DAY_MICROS)
+        return self.table.read(days).where(f"arrival >= {since} AND arrival < {before}").drop("day")
 
     def has_taken(self, batch: str) -> bool:
         """Whether a batch is done. ``hold`` is a batch's last step, so all its output is written."""
         return self.table.notes.get("batch") == batch
 
-    def progress(self, messages: DataFrame | None = None) -> Progress:
-        """Where the streams stand, after a batch of ``messages`` if one is given."""
-        before = Progress(*self.table.notes.get("progress", ()))
-        latest = [] if messages is None else messages.groupBy("side").max("arrival").collect()
-        return before._replace(**{side: max(arrival, getattr(before, side)) for side, arrival in latest})
+    @staticmethod
+    def intake(messages: DataFrame) -> list[Intake]:
+        order_id = F.expr("coalesce(order_id, 0)")
+        days = messages.groupBy("side", floor_div("arrival", _DAY_MICROS).cast("string"))
+        limits = days.agg(F.min("arrival"), F.max("arrival"), F.min(order_id), F.max(order_id))
+        return [Intake(side, first, last, Span(day, *ids)) for side, day, first, last, *ids in limits.collect()]
+
+    def clock(self, intake: Sequence[Intake] = ()) -> int:
+        """The arrival that both sides have reached. A stalled side keeps the other's rows waiting."""
+        return min(self._latest(intake).values())
 
     def partners(self, messages: DataFrame) -> DataFrame:
         """The held rows on the other side of the orders of ``messages``."""
         if self.table.is_empty():
             return messages.limit(0)
-        wanted = messages.selectExpr(f"{OTHER_SIDE} AS side", "order_id").distinct()
-        return skew_join(self.rows(), wanted, ["side", "order_id"], "semi")
+        return self.table.lookup(messages.selectExpr(f"{OTHER_SIDE} AS side", "order_id")).drop("day")
 
-    def hold(self, messages: DataFrame, progress: Progress, batch: str, **notes) -> None:
+    def hold(self, messages: DataFrame, intake: Sequence[Intake], batch: str, **notes) -> None:
         """Take in a batch and let go of the days that have expired, in one step."""
-        oldest = progress.clock - self.hold_micros
-        waiting = messages.where(f"arrival >= {oldest}").withColumn("day", floor_div("arrival", _DAY_MICROS))
-        notes = {**notes, "batch": batch, "progress": progress}
-        self.table.insert(waiting, notes, expired=lambda day: int(day) < oldest // _DAY_MICROS)
+        before = self.table.notes
+        released = before.get("released", NEVER)
+        if any(part.first_arrival < released + JOIN_WAIT_MICROS for part in intake):
+            behind = messages.where(f"arrival < {released + JOIN_WAIT_MICROS}")
+            self.stragglers.append(behind.select("side", "order_id", "msg_offset", "arrival"), batch)
+            notes["stragglers"] = before.get("stragglers", 0) + behind.count()
+        now = time() * 1_000_000
+        taken = before.get("taken", {}) | {part.orders.partition: now for part in intake}
+        oldest = (self.clock(intake) - self.hold_micros) // _DAY_MICROS
+        expired = {day for day, when in taken.items() if int(day) < oldest and now - when > self.hold_micros}
+        notes |= {
+            "batch": batch,
+            "latest": self._latest(intake),
+            "taken": {day: when for day, when in taken.items() if day not in expired},
+            "released": max([released, *((int(day) + 1) * _DAY_MICROS for day in expired)]),
+        }
+        rows = messages.withColumn("day", floor_div("arrival", _DAY_MICROS))
+        self.table.insert(rows, notes, lambda day: day in expired, [part.orders for part in intake])
+
+    def _latest(self, intake: Sequence[Intake]) -> dict[str, int]:
+        latest = dict.fromkeys(("order", "detail"), NEVER) | self.table.notes.get("latest", {})
+        for part in intake:
+            latest[part.side] = max(latest[part.side], part.last_arrival)
+        return latest

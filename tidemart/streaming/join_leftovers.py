@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.catalog import job, service
@@ -10,11 +11,13 @@ from tidemart.plans.orders import JOIN_WAIT_MICROS, both_sides, flag_paired
 from tidemart.session import cached
 from tidemart.sinks.topics import BatchLog
 from tidemart.sources.streams import Source, open_stream
-from tidemart.streaming.held_messages import HeldMessages
+from tidemart.streaming.held_messages import NEVER, HeldMessages
 from tidemart.streaming.replay import Replay
-from tidemart.streaming.runner import BATCH_INTERVAL, CLOCK_SLACK_SECONDS, Batch, start_stream
+from tidemart.streaming.runner import BATCH_INTERVAL, Batch, start_stream
 
-LEFTOVER_SCHEMA = "side STRING, msg_offset BIGINT, id BIGINT, order_id BIGINT, amount DOUBLE, arrival BIGINT"
+LEFTOVER_SCHEMA = (
+    "side STRING, msg_offset BIGINT, id BIGINT, order_id BIGINT, amount DOUBLE, arrival BIGINT, withdrawn BOOLEAN"
+)
 
 
 @service
@@ -24,29 +27,32 @@ def start_join_leftovers(
     lines: Source,
     output: str,
     checkpoint: str,
-    slack_seconds: int = CLOCK_SLACK_SECONDS,
     interval: str | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
     """Write to ``output`` every order and line message whose wait for a partner has run out.
 
-    A message is judged once, when both streams are a day past it. Its partner may be a day older
-    still, so rows are held for two days.
+    A message is judged when both streams are a day past it. Its partner may be a day older still, so
+    rows are held for two days. If the broker's clock runs backwards and brings the partner after all,
+    the message is written again as ``withdrawn``.
     """
-    wait = JOIN_WAIT_MICROS + slack_seconds * 1_000_000
-    held = HeldMessages(spark, f"{checkpoint}/held", wait + JOIN_WAIT_MICROS)
+    held = HeldMessages(spark, f"{checkpoint}/held", 2 * JOIN_WAIT_MICROS)
     expired = BatchLog(spark, output, LEFTOVER_SCHEMA)
 
     def write(messages: DataFrame, batch: Batch) -> None:
         if held.has_taken(batch.name):
             return
         with cached(messages):
-            progress = held.progress(messages)
-            horizon = progress.clock - wait
-            horizon = max(horizon, held.table.notes.get("judged", horizon))
-            open_rows = messages if held.table.is_empty() else messages.unionByName(_not_judged(held))
-            due = open_rows.where(f"arrival < {horizon}")
-            expired.append(_unpaired(due, messages.unionByName(held.partners(due))), batch.name)
-            held.hold(messages, progress, batch.name, judged=horizon)
+            intake = held.intake(messages)
+            judged = held.table.notes.get("judged", NEVER)
+            horizon = max(held.clock(intake) - JOIN_WAIT_MICROS, judged)
+            due = messages.where(f"arrival < {horizon}")
+            due = due if held.table.is_empty() else due.unionByName(held.rows(judged, horizon))
+            verdicts = _unpaired(due, messages.unionByName(held.partners(due))).selectExpr("*", "false AS withdrawn")
+            if any(part.first_arrival < judged + JOIN_WAIT_MICROS for part in intake):
+                found = flag_paired(held.partners(messages).where(f"arrival < {judged}"), messages).where("paired")
+                verdicts = verdicts.unionByName(found.withColumnRenamed("paired", "withdrawn"))
+            expired.append(verdicts, batch.name)
+            held.hold(messages, intake, batch.name, judged=horizon)
 
     messages = both_sides(open_stream(spark, orders, "order_info"), open_stream(spark, lines, "order_detail"))
     return start_stream(messages, write, checkpoint, interval)
@@ -55,15 +61,12 @@ def start_join_leftovers(
 def leftovers(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
     """The job's unpaired messages so far, whose ``state`` is 'expired' or still 'waiting'."""
     held = HeldMessages(spark, f"{checkpoint}/held")
-    unpaired = BatchLog(spark, output, LEFTOVER_SCHEMA).read()
-    if not held.table.is_empty():
-        unpaired = unpaired.unionByName(_unpaired(_not_judged(held), held.rows()))
-    state = f"if(arrival < {held.progress().clock - JOIN_WAIT_MICROS}, 'expired', 'waiting') AS state"
-    return unpaired.selectExpr("side", "msg_offset", "id", "order_id", state)
-
-
-def _not_judged(held: HeldMessages) -> DataFrame:
-    return held.rows().where(f"arrival >= {held.table.notes['judged']}")
+    shown = ["side", "msg_offset", "id", "order_id"]
+    verdicts = BatchLog(spark, output, LEFTOVER_SCHEMA).read().groupBy(*shown).agg(F.expr("max(withdrawn) AS paired"))
+    unpaired = verdicts.where("NOT paired").selectExpr(*shown, "'expired' AS state")
+    if held.table.is_empty():
+        return unpaired
+    return unpaired.union(_unpaired(held.rows(held.table.notes["judged"]), held.rows()).selectExpr(*shown, "'waiting'"))
 
 
 def _unpaired(messages: DataFrame, partners: DataFrame) -> DataFrame:
@@ -75,5 +78,5 @@ def stream_join_leftovers(spark: SparkSession, data_dir: str, folder: str | None
     """Play the stored orders and lines, with a restart, and list the messages that found no partner."""
     replay = Replay(spark, data_dir, folder)
     orders, lines, output = replay.feed("order_info"), replay.feed("order_detail"), replay.path("leftovers")
-    replay.run(partial(start_join_leftovers, spark, orders, lines, output, slack_seconds=replay.slack_seconds()))
+    replay.run(partial(start_join_leftovers, spark, orders, lines, output))
     return leftovers(spark, output, replay.checkpoint())

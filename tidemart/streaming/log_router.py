@@ -7,20 +7,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.catalog import job, service
 from tidemart.plans.app_log import routed_records
-from tidemart.sinks.topics import FolderTopics, open_topics
-from tidemart.sources.streams import Source, open_stream
+from tidemart.sinks.topics import RETENTION_SECONDS, FolderTopics, open_topics
+from tidemart.sources.streams import Source
+from tidemart.streaming.positions import Positions, ReadPositions
 from tidemart.streaming.replay import Replay
-from tidemart.streaming.runner import BATCH_INTERVAL, start_stream
+from tidemart.streaming.runner import BATCH_INTERVAL, Batch, start_stream
 
 
 @service
 def start_log_router(
-    spark: SparkSession, source: Source, output: str, checkpoint: str, interval: str | None = BATCH_INTERVAL
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    checkpoint: str,
+    positions: Positions = None,
+    keyed: bool = False,
+    retention_seconds: float = RETENTION_SECONDS,
+    interval: str | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
-    """Split app messages into the error, page, display, action and start topics at ``output``."""
-    topics = open_topics(spark, output)
-    records = routed_records(open_stream(spark, source, "app_log"))
-    return start_stream(records, lambda rows, batch: topics.publish(rows, batch.name), checkpoint, interval)
+    """Split app messages into the error, page, display, action and start topics at ``output``.
+
+    Records have no key, unless they are to be ``keyed`` by device. With ``positions``, the job starts
+    from those of the group 'log_router' and saves new ones after each batch.
+    """
+    topics = open_topics(spark, output, retention_seconds)
+    reader = ReadPositions.of(spark, positions, "log_router")
+
+    def write(messages: DataFrame, batch: Batch) -> None:
+        topics.publish(routed_records(messages, keyed), batch.name)
+        reader.save(batch, app_log=messages)
+
+    return start_stream(reader.open(source, "app_log", checkpoint), write, checkpoint, interval)
 
 
 @job
@@ -29,4 +46,4 @@ def log_router_stream(spark: SparkSession, data_dir: str, folder: str | None = N
     replay = Replay(spark, data_dir, folder)
     topics = replay.path("topics")
     replay.run(partial(start_log_router, spark, replay.feed("app_log"), topics))
-    return FolderTopics(spark, topics).read().selectExpr("topic", "msg_offset", "item_no", "msg_key AS mid", "ts")
+    return FolderTopics(spark, topics).read().selectExpr("topic", "msg_offset", "item_no", "subject AS mid", "ts")

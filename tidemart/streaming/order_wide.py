@@ -5,13 +5,12 @@ from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.catalog import job, service
 from tidemart.defaults import AGE_DATE
-from tidemart.operators.joins import greatest_near, skew_join
-from tidemart.operators.versions import without_copies
+from tidemart.operators.joins import greatest_near
+from tidemart.operators.versions import earliest
 from tidemart.plans.orders import JOIN_WAIT_MICROS, WIDE_COLUMNS, line_side, order_side, wide_rows, wide_table
 from tidemart.schemas import TOPIC_COLUMNS
 from tidemart.session import cached, computed
@@ -20,12 +19,9 @@ from tidemart.sources.dimensions import open_dimensions
 from tidemart.sources.streams import Source, open_stream
 from tidemart.sources.tables import load
 from tidemart.streaming.held_messages import HeldMessages
-from tidemart.streaming.positions import is_done, saved_positions
+from tidemart.streaming.positions import Positions, ReadPositions, is_done, saved_positions
 from tidemart.streaming.replay import Replay
-from tidemart.streaming.runner import BATCH_INTERVAL, CLOCK_SLACK_SECONDS, Batch, finish, start_stream
-
-# Up to this many messages of one order, each is simply joined with each of its lines.
-FEW_RESENDS = 8
+from tidemart.streaming.runner import BATCH_INTERVAL, Batch, finish, side, side_by_side, start_stream
 
 
 def start_order_join(
@@ -33,51 +29,50 @@ def start_order_join(
     lines: DataFrame,
     write_pairs: Callable[[DataFrame], None],
     checkpoint: str,
-    slack_seconds: int = CLOCK_SLACK_SECONDS,
+    reader: ReadPositions | None = None,
     interval: str | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
     """Pair each line with the newest message of its order that arrived within 24 hours, either way.
 
-    A line may be paired with older messages of its order too, so ``write_pairs`` should keep the
+    A later batch may pair a line with an older message of its order, so ``write_pairs`` should keep the
     greatest ``detail_offset`` and ``order_offset``. Waiting rows lie beside the checkpoint.
     """
-    held = HeldMessages(orders.sparkSession, f"{checkpoint}/held", JOIN_WAIT_MICROS + slack_seconds * 1_000_000)
-
-    def write(messages: DataFrame, batch: Batch) -> None:
-        if held.has_taken(batch.name):
-            return
-        with cached(messages):
-            progress = held.progress(messages)
-            write_pairs(_pairs(messages.unionByName(held.partners(messages))))
-            held.hold(messages, progress, batch.name)
-
-    both = _as_messages(order_side(orders), "order").unionByName(
-        _as_messages(line_side(lines.where("id IS NOT NULL")), "detail"), allowMissingColumns=True
-    )
-    return start_stream(both.where("order_id IS NOT NULL"), write, checkpoint, interval)
-
+    held = HeldMessages(orders.sparkSession, f"{checkpoint}/held")
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            topics = {topic: side(rows, topic) for topic in rows.columns}
+            messages = _messages(**topics)
+            if not held.has_taken(batch.name) and (intake := held.intake(messages)):
+                write_pairs(_pairs(messages.unionByName(held.partners(messages))))
+                held.hold(messages, intake, batch.name)
+            if reader:
+                reader.save(batch, **topics)
+
+    return start_stream(side_by_side(order_info=orders, order_detail=lines), write, checkpoint, interval)
+
+
+def _messages(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.drop("position").selectExpr(
+            f"'{name}' AS side",
+            "order_id",
+            f"{name}_offset AS msg_offset",
+            f"unix_micros({name}_arrived_at) AS arrival",
+            f"struct({name}_offset, * EXCEPT ({name}_offset, order_id)) AS {name}_row",
+        )
 
-def _as_messages(rows: DataFrame, side: str) -> DataFrame:
-    return rows.selectExpr(
-        f"'{side}' AS side",
-        "order_id",
-        f"{side}_offset AS msg_offset",
-        f"unix_micros({side}_arrived_at) AS arrival",
-        f"struct({side}_offset, * EXCEPT ({side}_offset, {side}_arrived_at, order_id)) AS {side}_row",
-    )
+    orders, lines = order_side(order_info), line_side(order_detail.where("id IS NOT NULL"))
+    both = packed(orders, "order").unionByName(packed(lines, "detail"), allowMissingColumns=True)
+    return both.where("order_id IS NOT NULL")
 
 
 def _pairs(messages: DataFrame) -> DataFrame:
-    key = ["order_id"]
-    lines = messages.where("side = 'detail'").select(*key, "msg_offset", "arrival", "detail_row")
-    orders = messages.where("side = 'order'").select(*key, "msg_offset", "arrival", "order_row")
-    if orders.groupBy(*key).count().where(F.col("count") > FEW_RESENDS).isEmpty():
-        paired = skew_join(lines, orders.selectExpr(*key, "arrival AS order_arrival", "order_row"), key)
-        paired = paired.where(f"abs(arrival - order_arrival) <= {JOIN_WAIT_MICROS}")
-    else:
-        lines, orders = without_copies(lines), without_copies(orders)
-        paired = greatest_near(lines, orders, key, "arrival", JOIN_WAIT_MICROS, "order_row")
-    return paired.where("order_row IS NOT NULL").select(*key, "detail_row.*", "order_row.*")
+    distinct = earliest(messages, ["side", "msg_offset"])
+    lines = distinct.where("side = 'detail'").select("order_id", "arrival", "detail_row")
+    orders = distinct.where("side = 'order'")
+    paired = greatest_near(lines, orders, ["order_id"], "arrival", JOIN_WAIT_MICROS, "order_row")
+    return paired.where("order_row IS NOT NULL").select("order_id", "detail_row.*", "order_row.*")
 
 
 @service
@@ -88,20 +83,25 @@ def start_order_wide(
     dimensions: str,
     output: str,
     checkpoint: str,
-    age_date: str = AGE_DATE,
-    slack_seconds: int = CLOCK_SLACK_SECONDS,
+    age_date: str | None = None,
+    positions: Positions = None,
     interval: str | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
-    """Keep the order wide table at ``output``: each line with its order, buyer and province."""
+    """Keep the order wide table at ``output``: each line with its order, buyer and province.
+
+    Ages are those on the day of the order's arrival, unless an ``age_date`` is given. With ``positions``,
+    the job starts from those of the group 'order_wide' and saves new ones after each batch.
+    """
     table = wide_table(spark, output)
     lookups = open_dimensions(spark, dimensions)
+    reader = ReadPositions.of(spark, positions, "order_wide")
 
     def write(pairs: DataFrame) -> None:
         with computed(pairs) if lookups.by_key else nullcontext():
             table.upsert(wide_rows(pairs, lookups, age_date))
 
-    streams = open_stream(spark, orders, "order_info"), open_stream(spark, lines, "order_detail")
-    return start_order_join(*streams, write, checkpoint, slack_seconds, interval)
+    streams = reader.open(orders, "order_info", checkpoint), reader.open(lines, "order_detail", checkpoint)
+    return start_order_join(*streams, write, checkpoint, reader, interval)
 
 
 @job
@@ -111,8 +111,7 @@ def order_wide_stream(
     """Play the stored orders and lines through the order job, with a restart, and return its table."""
     replay = Replay(spark, data_dir, folder)
     orders, lines, output = replay.feed("order_info"), replay.feed("order_detail"), replay.path("order-wide")
-    options = {"age_date": age_date, "slack_seconds": replay.slack_seconds()}
-    replay.run(partial(start_order_wide, spark, orders, lines, data_dir, output, **options))
+    replay.run(partial(start_order_wide, spark, orders, lines, data_dir, output, age_date=age_date))
     return wide_table(spark, output).read().select(*WIDE_COLUMNS)
 
 
@@ -130,7 +129,6 @@ def order_join_restart(
         topic: replay.feed(topic, ~is_done(saved_positions(offsets, topic, group_id)))
         for topic in ("order_info", "order_detail")
     }
-    slack_seconds = replay.slack_seconds()
     layout = Layout(key=("detail_id",), version=("detail_offset", "order_offset"))
     table = KeyedTable(spark, replay.path("pairs"), layout)
     for run in replay.parts():
@@ -138,7 +136,7 @@ def order_join_restart(
             open_stream(spark, sources[topic], topic).selectExpr(*TOPIC_COLUMNS, *ids, f"{run} AS {topic}_run")
             for topic, ids in (("order_info", ["id"]), ("order_detail", ["id", "order_id"]))
         )
-        finish(start_order_join(orders, lines, table.upsert, replay.checkpoint(), slack_seconds, interval=None))
+        finish(start_order_join(orders, lines, table.upsert, replay.checkpoint(), interval=None))
     state = """CASE
         WHEN order_info_run < order_detail_run THEN 'order_waited'
         WHEN order_info_run > order_detail_run THEN 'detail_waited'

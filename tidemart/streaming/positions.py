@@ -1,113 +1,114 @@
 """Read positions saved outside a checkpoint, so that one job can take over where another stopped."""
 
+import json
 from collections.abc import Mapping
+from typing import Self
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.catalog import job, service
-from tidemart.functions.payloads import may_hold_word
-from tidemart.plans.app_log import read_messages
 from tidemart.schemas import TABLES
-from tidemart.sinks.keyed import KeyedTable, Layout
-from tidemart.sinks.topics import BatchLog
-from tidemart.sources.streams import open_stream, stored_topic
-from tidemart.sources.tables import load
-from tidemart.streaming.replay import Replay
-from tidemart.streaming.runner import BATCH_INTERVAL, Batch, finish, start_stream
+from tidemart.sinks.tables import Table
+from tidemart.sources.streams import Source, backlog, open_stream
+from tidemart.sources.tables import literal_rows
+from tidemart.storage import Location
+from tidemart.streaming.runner import Batch
 
-POSITION_LAYOUT = Layout(
-    key=("topic", "group_id", "shard"), version=("next_offset",), schema=TABLES["consumer_offsets"]
-)
+POSITION_SCHEMA = f"{TABLES['consumer_offsets']}, messages BIGINT"
 
 
-def position_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Positions by topic, group and shard. A position never moves backwards."""
-    return KeyedTable(spark, path, POSITION_LAYOUT)
+class ReadPositions:
+    """Where one group stands in each shard of its topics. A position never moves backwards.
+
+    Every group has a folder of its own below ``path``, so jobs never write each other's positions.
+    Without a ``path``, nothing is saved and the checkpoint alone decides. A shard that has messages
+    but no position starts at its end, unless the group reads ``from_start``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None, group_id: str, from_start: bool = False):
+        self.spark = spark
+        self.group_id = group_id
+        self.from_start = from_start
+        self.are_saved = path is not None
+        self._table = Table(spark, f"{path}/group={quote(group_id, safe='')}") if path else None
+
+    @classmethod
+    def of(cls, spark: SparkSession, positions: "Positions", group_id: str) -> Self:
+        """From ``<folder>`` for the job's usual group, or from ``<folder>#<group>``."""
+        if isinstance(positions, cls):
+            return positions
+        path, _, named = (positions or "").partition("#")
+        return cls(spark, path or None, named or group_id)
+
+    def take_over(self, offsets: DataFrame) -> None:
+        """Adopt this group's rows of a table like ``consumer_offsets``."""
+        own = offsets.where(F.col("group_id") == self.group_id).groupBy("topic", "shard")
+        self._advance(own.agg(F.max("next_offset"), F.lit(0)).collect())
+
+    def open(self, source: Source, topic: str, checkpoint: str) -> DataFrame:
+        """The stream of a topic table from the saved positions, with each message's ``position``.
+
+        A checkpoint keeps the positions that it began with, so a repeated batch has the same rows.
+        """
+        if not self.are_saved:
+            return open_stream(self.spark, source, topic, {})
+        began = Location(self.spark, f"{checkpoint}/first-positions/{topic}.json")
+        if not began.exists():
+            self._skip_unsaved_shards(source, topic)
+            began.create_text(json.dumps(self._next_offsets(topic)))
+        start = {int(shard): offset for shard, offset in json.loads(began.read_text()).items()}
+        return open_stream(self.spark, source, topic, start).where(~is_done(start, "position"))
+
+    def save(self, batch: Batch, **messages: DataFrame) -> None:
+        """Move past a batch's messages of each topic, and count them. Call this after the batch's output."""
+        if self.are_saved and self._table.notes.get("batch") != batch.name:
+            ends = [end for topic, rows in messages.items() for end in _ends(rows, topic, F.count_distinct("position"))]
+            self._advance(ends, batch=batch.name)
+
+    def rows(self) -> list[tuple]:
+        """The saved positions, in the columns of ``POSITION_SCHEMA``."""
+        return [(topic, self.group_id, *figures) for topic, *figures in self._table.notes.get("shards", [])]
+
+    def _next_offsets(self, topic: str) -> dict[int, int]:
+        return {shard: next_offset for name, _, shard, next_offset, _ in self.rows() if name == topic}
+
+    def _skip_unsaved_shards(self, source: Source, topic: str) -> None:
+        """This happens once per topic, so a shard that appears later is read from its start."""
+        opened = self._table.notes.get("opened", [])
+        if not self.from_start and topic not in opened:
+            unsaved = backlog(self.spark, source).where(~F.col("shard").isin(list(self._next_offsets(topic))))
+            self._advance(_ends(unsaved, topic, F.lit(0)), opened=[*opened, topic])
+
+    def _advance(self, ends: list[tuple], **notes) -> None:
+        shards = {(topic, shard): figures for topic, _, shard, *figures in self.rows()}
+        for topic, shard, end, count in ends:
+            next_offset, messages = shards.get((topic, shard), (end, 0))
+            shards[topic, shard] = max(next_offset, end), messages + count
+        self._table.note({**notes, "shards": [[*place, *figures] for place, figures in shards.items()]})
+
+
+Positions = str | ReadPositions | None
+
+
+def read_positions(spark: SparkSession, path: str) -> DataFrame:
+    """The positions of all groups at ``path``, with the number of ``messages`` that each has passed on."""
+    groups = (unquote(name.removeprefix("group=")) for name in Location(spark, path).names())
+    rows = [row for group_id in groups for row in ReadPositions(spark, path, group_id).rows()]
+    return literal_rows(spark, rows, POSITION_SCHEMA)
 
 
 def saved_positions(offsets: DataFrame, topic: str, group_id: str) -> dict[int, int]:
     """The next offset of each shard for one reader of a topic."""
-    return dict(_of_reader(offsets, topic, group_id).collect())
+    own = offsets.where((F.col("topic") == topic) & (F.col("group_id") == group_id))
+    return dict(own.groupBy("shard").max("next_offset").collect())
 
 
-def is_done(positions: Mapping[int, int]) -> Column:
+def is_done(positions: Mapping[int, int], offset: str = "msg_offset") -> Column:
     """Whether a message lies before its shard's position. In a shard without one, none does."""
-    cases = " ".join(f"WHEN {int(shard)} THEN msg_offset < {int(offset)}" for shard, offset in positions.items())
+    cases = " ".join(f"WHEN {int(shard)} THEN {offset} < {int(position)}" for shard, position in positions.items())
     return F.expr(f"CASE shard {cases} ELSE false END") if positions else F.lit(False)
 
 
-@service
-def start_takeover(
-    spark: SparkSession,
-    source: str,
-    positions: str,
-    output: str,
-    checkpoint: str,
-    topic: str = "app_log",
-    group_id: str = "log_router",
-    interval: str | None = BATCH_INTERVAL,
-) -> StreamingQuery:
-    """Pass a folder's messages on to ``output`` from the group's saved ``positions``, and keep these up.
-
-    A shard that has messages but no position starts at its end. Any job can read ``output`` as its source.
-    """
-    table = position_table(spark, positions)
-    delivered = BatchLog(spark, output, TABLES[topic])
-
-    def save_ends(messages: DataFrame) -> None:
-        reader = (F.lit(topic).alias("topic"), F.lit(group_id).alias("group_id"))
-        table.upsert(messages.groupBy(*reader, "shard").agg(F.expr("max(msg_offset) + 1 AS next_offset")))
-
-    def write(messages: DataFrame, batch: Batch) -> None:
-        delivered.append(messages, batch.name)
-        save_ends(messages)
-
-    if delivered.is_empty():
-        backlog = spark.read.schema(TABLES[topic]).option("recursiveFileLookup", True).parquet(source)
-        save_ends(backlog.where(~F.col("shard").isin(list(saved_positions(table.read(), topic, group_id)))))
-    unread = open_stream(spark, source, topic).where(~is_done(saved_positions(table.read(), topic, group_id)))
-    return start_stream(unread, write, checkpoint, interval)
-
-
-def _of_reader(offsets: DataFrame, topic: str, group_id: str) -> DataFrame:
-    own = (F.col("topic") == topic) & (F.col("group_id") == group_id)
-    return offsets.where(own).groupBy("shard").agg(F.expr("max(next_offset) AS next_offset"))
-
-
-@job
-def log_resume_from_saved_offsets(
-    spark: SparkSession, data_dir: str, folder: str | None = None, group_id: str = "log_router"
-) -> DataFrame:
-    """Take over the app log from a stopped job's positions, and account for each shard.
-
-    The job is then started again without its checkpoint; the new positions leave it nothing to do.
-    """
-    replay = Replay(spark, data_dir, folder)
-    source, positions, output = stored_topic(data_dir, "app_log"), replay.path("positions"), replay.path("log")
-    handed_over = load(spark, data_dir, "consumer_offsets")
-    table = position_table(spark, positions)
-    table.upsert(handed_over)
-    for start in range(2):
-        checkpoint = replay.checkpoint(start)
-        finish(start_takeover(spark, source, positions, output, checkpoint, group_id=group_id, interval=None))
-
-    messages = BatchLog(spark, output, TABLES["app_log"]).read()
-    delivered = (
-        read_messages(messages.withColumn("payload", F.when(may_hold_word("err"), F.col("payload"))))
-        .groupBy("shard")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(is_error) AS errors"),
-            F.expr("min(msg_offset) AS first_offset"),
-        )
-    )
-    before = _of_reader(handed_over, "app_log", group_id).withColumnRenamed("next_offset", "start_offset")
-    after = _of_reader(table.read(), "app_log", group_id).withColumnRenamed("next_offset", "committed_offset")
-    return (
-        after.join(before, "shard", "left")
-        .join(delivered, "shard", "left")
-        .fillna(0, ["messages", "errors"])
-        .select("shard", "start_offset", "messages", "errors", "first_offset", "committed_offset")
-    )
+def _ends(messages: DataFrame, topic: str, count: Column) -> list[tuple]:
+    return [(topic, *end) for end in messages.groupBy("shard").agg(F.max("position") + 1, count).collect()]

@@ -17,7 +17,7 @@ from tidemart.streaming.runner import BATCH_INTERVAL, Batch, start_stream
 
 TOTALS_LAYOUT = Layout(key=("create_date", "province_id"))
 
-_COUNTED_LAYOUT = Layout(key=("id",), version=("msg_offset",))
+_COUNTED_LAYOUT = Layout(key=("id",), version=("msg_offset",), ranged="id")
 
 
 @service

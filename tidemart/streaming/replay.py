@@ -2,21 +2,22 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.functions.times import DAY_MS, add_days
+from tidemart.functions.numbers import floor_div
+from tidemart.functions.times import DAY_MS
 from tidemart.session import scratch_folder
+from tidemart.sources.streams import batch_bytes, folder_stream
 from tidemart.sources.tables import load, load_for_parsing, table_path
 from tidemart.storage import Location
 from tidemart.streaming.runner import finish
 
-# The session setting for how many stored bytes one part may hold, and its default for each core.
-PART_BYTES_SETTING, PART_BYTES_PER_CORE = "spark.tidemart.replayPartBytes", 64 << 20
+# The only part of a table without rows.
+EMPTY_PART = -(2**31)
 # How often jobs look for the next part when they keep running through a replay.
 LIVE_INTERVAL = "100 milliseconds"
 
@@ -31,40 +32,41 @@ class Replay:
         self.spark = spark
         self.data_dir = data_dir
         self.root = Location(spark, folder or scratch_folder(spark, "replay"))
-        self._cuts: dict[str, Column] = {}
         self._staged: dict[int, list[str]] = defaultdict(list)
 
     def path(self, name: str) -> str:
         return f"{self.root.path}/{name}"
 
     def feed(self, table: str, part: Column | None = None) -> str:
-        """Cut a table into numbered parts, and return the folder in which they will appear.
-
-        By default the parts are ranges of offsets: two, or as many as keep a batch's size in bounds.
-        """
-        self._cuts[table] = (self._by_offset(table) if part is None else part).cast("int")
+        """Cut a table into numbered parts, by default ``by_offset``, and return the folder where they will appear."""
+        number = (self.by_offset(table) if part is None else part).cast("int")
         messages = load_for_parsing(self.spark, self.data_dir, table)
         staged = self.root / f"staged/{table}"
-        messages.withColumn("part", self._cuts[table]).write.partitionBy("part").parquet(staged.path)
+        messages.withColumn("part", number).write.partitionBy("part").parquet(staged.path)
         if not staged.names():
-            messages.write.parquet(f"{staged.path}/part=0")
+            messages.write.parquet(f"{staged.path}/part={EMPTY_PART}")
         for name in staged.names():
             self._staged[int(name.removeprefix("part="))].append(table)
         source = self.root / f"input/{table}"
         source.make_folder()
         return source.path
 
-    def slack_seconds(self) -> int:
-        """The furthest that the broker's clock runs backwards from one part to a later one."""
-        slack, clock = 0, float("-inf")
-        for _, arrivals in sorted(self._arrival_spans.items()):
-            slack, clock = max(slack, clock - min(arrivals)), max(clock, *arrivals)
-        return ceil(slack / 1_000_000)
+    def feed_in_order(self, table: str, part: Column | None = None) -> DataFrame:
+        """As ``feed``, but as a stream that takes each part as one batch, so that batches follow the offsets."""
+        return folder_stream(self.spark, self.feed(table, part), table)
+
+    def by_offset(self, table: str) -> Column:
+        """Ranges of offsets: two, or as many as keep a batch's size in bounds."""
+        parts = max(2, ceil(Location(self.spark, table_path(self.data_dir, table)).size() / batch_bytes(self.spark)))
+        offsets = load(self.spark, self.data_dir, table).selectExpr("min(msg_offset)", "max(msg_offset)")
+        low, high = (offset or 0 for offset in offsets.collect()[0])
+        return F.expr(f"least(floor((double(msg_offset) - {low}) / {(high - low + 1) / parts}), {parts - 1})")
 
-    def day_reached(self, part: int) -> str | None:
-        """The day on which a part's last message arrived, if it has any."""
-        arrivals = self._arrival_spans.get(part)
-        return add_days("1970-01-01", max(arrivals) // (DAY_MS * 1000)) if arrivals else None
+    def by_day(self, table: str) -> Column:
+        """Ranges of offsets, each numbered by the latest day of arrival, counted from 1970, that it has reached."""
+        days = load(self.spark, self.data_dir, table).groupBy(floor_div("unix_millis(arrived_at)", DAY_MS))
+        starts = sorted(days.min("msg_offset").collect(), reverse=True)
+        return F.coalesce(*(F.when(F.col("msg_offset") >= offset, day) for day, offset in starts), F.lit(0))
 
     def deliver(self, part: int) -> None:
         """Let one part of every table appear."""
@@ -88,22 +90,3 @@ class Replay:
 
     def checkpoint(self, job_number: int = 0) -> str:
         return self.path(f"checkpoints/{job_number}")
-
-    def _by_offset(self, table: str) -> Column:
-        size = Location(self.spark, table_path(self.data_dir, table)).size()
-        default = PART_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        parts = max(2, ceil(size / int(self.spark.conf.get(PART_BYTES_SETTING, str(default)))))
-        offsets = load(self.spark, self.data_dir, table).selectExpr("min(msg_offset)", "max(msg_offset)")
-        low, high = (offset or 0 for offset in offsets.collect()[0])
-        return F.expr(f"least(floor((double(msg_offset) - {low}) / {(high - low + 1) / parts}), {parts - 1})")
-
-    @cached_property
-    def _arrival_spans(self) -> dict[int, list[int]]:
-        """Per part, the first and the last arrival in each table, in epoch microseconds."""
-        arrival = F.unix_micros("arrived_at")
-        spans = defaultdict(list)
-        for table, part in self._cuts.items():
-            parts = load(self.spark, self.data_dir, table).groupBy(part).agg(F.min(arrival), F.max(arrival))
-            for number, *span in parts.collect():
-                spans[number] += span
-        return spans

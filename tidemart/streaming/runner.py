@@ -4,8 +4,10 @@ Spark commits a batch's read positions only after its output is written, and rep
 the same name if the job dies in between. All sinks here ignore or absorb such a repeat.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,6 @@ from tidemart.session import computed, configured, is_local, unset_among
 from tidemart.storage import Location
 
 BATCH_INTERVAL = "5 seconds"
-# How far a message's arrival time may lie behind that of messages read before it.
-CLOCK_SLACK_SECONDS = 3600
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_SETTINGS = {
@@ -27,6 +27,11 @@ _STREAM_SETTINGS = {
     # Lets a small batch that is cached shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# Spark's defaults, on which the handling of late rows depends.
+_WATERMARK_RULES = {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
+}
 
 
 class Batch(NamedTuple):
@@ -77,6 +82,28 @@ def start_stateful(
     return start_stream(stream, write_computed, checkpoint, interval, mode)
 
 
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share their batches and their checkpoint."""
+    packed = (stream.selectExpr(f"struct(*) AS `{name}`") for name, stream in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+
+
+def side(rows: DataFrame, name: str) -> DataFrame:
+    """A batch's rows from one of the streams that run ``side_by_side``."""
+    return rows.where(f"`{name}` IS NOT NULL").select(f"{name}.*")
+
+
+def watermark_ms(spark: SparkSession, checkpoint: str, batch: Batch) -> int:
+    """The event time up to which Spark's state ignores the rows of this batch: the watermark of the batch before.
+
+    It is read from the checkpoint, because a query's progress does not outlive a restart.
+    """
+    if batch.number == 0:
+        return 0
+    _, metadata, *_ = Location(spark, f"{checkpoint}/offsets/{batch.number - 1}").read_text().splitlines()
+    return json.loads(metadata)["batchWatermarkMs"]
+
+
 @contextmanager
 def running(*queries: StreamingQuery) -> Iterator[tuple[StreamingQuery, ...]]:
     """Stop the queries at the end of a ``with`` block, however it ends."""
@@ -102,7 +129,7 @@ def _settings(spark: SparkSession, checkpoint: str, mode: str) -> dict[str, str]
         # The default starts several shell commands for each rename on a mounted disk.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         preferred["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    settings = unset_among(spark, preferred)
+    settings = unset_among(spark, preferred) | _WATERMARK_RULES
     if is_local(spark):
         # Each partition has state stores of its own, so on one machine more than a core's is waste.
         key = "spark.sql.shuffle.partitions"

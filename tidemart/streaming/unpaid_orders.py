@@ -19,7 +19,7 @@ from tidemart.streaming.time_bounds import time_fault
 PAY_WITHIN_SECONDS = 30 * 60
 
 # An order is 'waiting', 'overdue', 'settled', or 'unplaced' while only later events of it are known.
-ALERT_LAYOUT = Layout(key=("order_id",), partition="state", movable=True)
+ALERT_LAYOUT = Layout(key=("order_id",), partition="state", movable=True, ranged="order_id")
 
 
 @service

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.catalog import job, service
-from tidemart.defaults import AGE_DATE, KEYWORD
+from tidemart.defaults import AGE_DATE, KEYWORD, SHOP_ZONE
 from tidemart.functions.numbers import text_id
+from tidemart.functions.times import UTC, add_days
 from tidemart.operators.joins import skew_join
 from tidemart.plans.active_devices import dau_table, realtime_report
 from tidemart.plans.app_log import PAGE_TOPIC
@@ -23,8 +24,9 @@ from tidemart.streaming.active_devices import start_active_devices
 from tidemart.streaming.change_router import FACT_TOPIC, start_change_router
 from tidemart.streaming.log_router import start_log_router
 from tidemart.streaming.order_wide import start_order_wide
-from tidemart.streaming.replay import LIVE_INTERVAL, Replay
-from tidemart.streaming.runner import BATCH_INTERVAL, CLOCK_SLACK_SECONDS, running
+from tidemart.streaming.positions import ReadPositions
+from tidemart.streaming.replay import EMPTY_PART, LIVE_INTERVAL, Replay
+from tidemart.streaming.runner import BATCH_INTERVAL, running
 
 SERVED_SCHEMA = "step INT, day STRING, report STRING, name STRING, value DOUBLE"
 
@@ -35,7 +37,7 @@ class Warehouse:
     ``data_dir`` holds the routing lists and the dimension tables that the store starts from.
     """
 
-    def __init__(self, spark: SparkSession, root: str, data_dir: str, age_date: str = AGE_DATE):
+    def __init__(self, spark: SparkSession, root: str, data_dir: str, age_date: str | None = None):
         self.spark = spark
         self.root = root
         self.data_dir = data_dir
@@ -84,25 +86,30 @@ def start_warehouse(
     data_dir: str,
     root: str,
     routes: str | None = None,
-    age_date: str = AGE_DATE,
-    slack_seconds: int = CLOCK_SLACK_SECONDS,
+    age_date: str | None = None,
+    zone: str = UTC,
     interval: str = BATCH_INTERVAL,
 ) -> list[StreamingQuery]:
-    """Run both routers and both wide-table jobs side by side, each with a checkpoint below ``root``."""
+    """Run both routers and both wide-table jobs side by side, each with a checkpoint below ``root``.
+
+    Each job saves its read positions in ``<root>/positions``. Ages move on with the arrivals unless an
+    ``age_date`` is given, and active devices are counted by the days of ``zone``.
+    """
     if not interval:
         raise ValueError("the jobs feed each other while they run, so they need an interval")
     warehouse = Warehouse(spark, root, data_dir, age_date)
     warehouse.seed_dimensions()
     jobs = {
-        "log-router": partial(warehouse.route_logs, app_log),
-        "change-router": partial(warehouse.route_changes, db_changes, routes),
-        "active-devices": partial(warehouse.count_devices, warehouse.store),
-        "order-wide": partial(warehouse.join_orders, slack_seconds=slack_seconds),
+        "log_router": partial(warehouse.route_logs, app_log),
+        "change_router": partial(warehouse.route_changes, db_changes, routes),
+        "dau": partial(warehouse.count_devices, warehouse.store, zone=zone),
+        "order_wide": warehouse.join_orders,
     }
     queries = []
     with ExitStack() as on_failure:
-        for name, start in jobs.items():
-            queries.append(start(checkpoint=f"{root}/checkpoints/{name}", interval=interval))
+        for group_id, start in jobs.items():
+            positions = ReadPositions(spark, f"{root}/positions", group_id, from_start=True)
+            queries.append(start(checkpoint=f"{root}/checkpoints/{group_id}", positions=positions, interval=interval))
             on_failure.callback(queries[-1].stop)
         on_failure.pop_all()
     return queries
@@ -112,7 +119,7 @@ def start_warehouse(
 def raw_log_to_hourly_dau(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The log side end to end: raw messages, the page topic, the active-device table, hourly counts."""
     replay = Replay(spark, data_dir, folder)
-    warehouse = Warehouse(spark, replay.path("warehouse"), data_dir)
+    warehouse = Warehouse(spark, replay.path("warehouse"), data_dir, AGE_DATE)
     replay.run(partial(warehouse.route_logs, replay.feed("app_log")), partial(warehouse.count_devices, data_dir))
     devices = warehouse.active_devices.read().select("dt", "hr", text_id("user_id").alias("id"))
     users = load(spark, data_dir, "user_info").selectExpr("id", "true AS known")
@@ -125,18 +132,38 @@ def raw_log_to_hourly_dau(spark: SparkSession, data_dir: str, folder: str | None
 
 
 @job
-def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The order side end to end: change events, fact topics and dimension store, the order wide table.
+def dau_live_dimensions(
+    spark: SparkSession, data_dir: str, folder: str | None = None, zone: str = SHOP_ZONE
+) -> DataFrame:
+    """Feed the active-device job from both routers, with days in the shop's own zone.
 
-    Each line shows its buyer and province as they stood when its order's event was sent.
+    Each visit shows its user and province as they stood when it arrived, and the user's age on that
+    day. Both topics are stopped at the same moment of the broker's clock, and then resumed.
     """
     replay = Replay(spark, data_dir, folder)
     warehouse = Warehouse(spark, replay.path("warehouse"), data_dir)
     warehouse.seed_dimensions()
+    arrival = F.unix_micros("arrived_at")
+    (midway,) = load(spark, data_dir, "app_log").agg(F.coalesce(F.avg(arrival), F.lit(0))).first()
     replay.run(
-        partial(warehouse.route_changes, replay.feed("db_changes")),
-        partial(warehouse.join_orders, slack_seconds=replay.slack_seconds()),
+        partial(warehouse.route_changes, replay.feed("db_changes", arrival >= midway)),
+        partial(warehouse.route_logs, replay.feed("app_log", arrival >= midway)),
+        partial(warehouse.count_devices, warehouse.store, zone=zone),
     )
+    visits = warehouse.active_devices.read()
+    return visits.select("dt", "mid", "hr", "msg_offset", "user_gender", "user_age", "province_name")
+
+
+@job
+def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The order side end to end: change events, fact topics and dimension store, the order wide table.
+
+    Each line shows its buyer and province as they stood when its order's event was sent.
+    """
+    replay = Replay(spark, data_dir, folder)
+    warehouse = Warehouse(spark, replay.path("warehouse"), data_dir, AGE_DATE)
+    warehouse.seed_dimensions()
+    replay.run(partial(warehouse.route_changes, replay.feed("db_changes")), warehouse.join_orders)
     return warehouse.order_wide.read().select(
         "detail_id", "order_id", "create_date", "sku_name", "split_total_amount", "user_gender", "province_name"
     )
@@ -148,21 +175,20 @@ def warehouse_live_run(
 ) -> DataFrame:
     """Run the whole warehouse while the stored raw topics come in, and serve the reports meanwhile.
 
-    After each ``step`` of input, the reports for the broker's current day are answered from the
-    tables that the running jobs write. The result is every figure that was served.
+    Each ``step`` brings one day of arrivals, whose reports are then answered from the tables that the
+    running jobs write. The result is every figure that was served.
     """
     replay = Replay(spark, data_dir, folder)
     root = replay.path("warehouse")
-    sources = replay.feed("app_log"), replay.feed("db_changes")
+    sources = [replay.feed_in_order(topic, replay.by_day(topic)) for topic in ("app_log", "db_changes")]
     served = BatchLog(spark, replay.path("served"), SERVED_SCHEMA)
     warehouse = Warehouse(spark, root, data_dir)
-    options = {"slack_seconds": replay.slack_seconds(), "interval": LIVE_INTERVAL}
-    with running(*start_warehouse(spark, *sources, data_dir, root, **options)) as queries:
-        for step in replay.parts():
+    queries = start_warehouse(spark, *sources, data_dir, root, age_date=AGE_DATE, interval=LIVE_INTERVAL)
+    with running(*queries):
+        for step, number in enumerate(part for part in replay.parts() if part != EMPTY_PART):
             for query in queries:
                 query.processAllAvailable()
-            day = replay.day_reached(step)
-            if day:
-                figures = warehouse.dashboard(day, keyword).withColumns({"step": F.lit(step), "day": F.lit(day)})
-                served.append(figures, f"step-{step}")
+            day = add_days("1970-01-01", number)
+            figures = warehouse.dashboard(day, keyword).withColumns({"step": F.lit(step), "day": F.lit(day)})
+            served.append(figures, f"step-{step}")
     return served.read()
