@@ -59,7 +59,9 @@ def remove_repeats(
     A byte of the UTF-8 text goes if a string of ``min_bytes`` covers it that also stands in a document
     with a smaller id. Strings are judged on the input and never cross documents. Spans are maximal,
     with exclusive ends, and may cut a character. An anchor is hot beyond ``hot_segments``; neither
-    that nor ``block_bytes`` changes the result. A task needs memory for one block or the longest text.
+    that nor ``block_bytes`` changes the result. A task needs about twenty times the memory of a block,
+    or of the longest text. Each block sends a parcel to each lane, so blocks should grow with the
+    square root of the corpus for parcels to stay well filled: the default suits some hundred gigabytes.
 
     A null text is empty. Rows with the same id each get a row and remove nothing from each other; a
     null id counts as the largest. Other columns are ignored, and an empty table gives no rows.

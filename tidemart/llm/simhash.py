@@ -21,6 +21,8 @@ from tidemart.session import measured
 SEED = 42
 ALL_BITS = -1
 
+_VOTES_AT_ONCE = 1 << 15
+
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, bucket_size: int = 1024) -> DataFrame:
     """One row per document: ``doc_id``, its 64-bit ``fingerprint`` and ``component_id``.
@@ -52,7 +54,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, first, None) for first in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
