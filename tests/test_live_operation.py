@@ -31,7 +31,7 @@ from tidemart.plans.attributes import BY_OFFSET, with_attributes
 from tidemart.plans.orders import wide_table
 from tidemart.session import configured
 from tidemart.sinks.topics import FolderTopics, KafkaTopics, open_topics
-from tidemart.sources.dimensions import DimensionStore
+from tidemart.sources.dimensions import STORE_SCHEMA, DimensionStore
 from tidemart.sources.streams import BATCH_BYTES_SETTING, decode_messages
 from tidemart.sources.tables import load
 from tidemart.streaming.active_devices import start_active_devices
@@ -76,6 +76,14 @@ def test_a_backlog_comes_in_bounded_batches_and_old_ones_leave_the_listing(spark
     assert tuples(FolderTopics(spark, at("topics")).read(), "msg_offset", "msg_key") == [(n, None) for n in range(4)]
 
 
+def test_pruning_keeps_the_versions_that_later_facts_need(spark, at):
+    store = DimensionStore(spark, at("store"), history=True)
+    versions = [("DIM:X", row_id, n, NOON + n * DAY, "U", "{}") for row_id, n in zip("1112", [-2, -1, 0, -9])]
+    store.upsert(spark.createDataFrame(versions, STORE_SCHEMA), "only batch")
+    store.prune("2025-02-28")
+    assert tuples(store.table.read(), "row_id", "msg_offset") == [("1", -1), ("1", 0), ("2", -9)]
+
+
 def test_users_grow_older_while_the_services_run(spark, tmp_path, at, run):
     dimensions = write_tables(tmp_path / "data", user_info=[{"id": 7, "birthday": "2004-02-29"}])
     moments = list(enumerate([NOON, NOON + 4 * HOUR, NOON + DAY]))

@@ -123,11 +123,18 @@ def test_a_second_run_leaves_the_same_table(spark, tmp_path, awkward, name):
         ("stream_join_leftovers", "order_detail"),
     ],
 )
-def test_state_that_expires_over_many_batches_changes_no_result(spark, stored_data, name, table):
+def test_many_batches_in_any_order_change_no_result(spark, tmp_path, stored_data, name, table):
+    """The table is stored as four files, of which the newest rows appear first."""
     data_dir = stored_data / "sf0.01"
-    quarter = (data_dir / f"{table}.parquet").stat().st_size // 4 + 1
-    with configured(spark, {BATCH_BYTES_SETTING: str(quarter)}):
-        result = jobs()[name](spark, str(data_dir)).toArrow()
+    for other in set(data_dir.iterdir()) - {data_dir / f"{table}.parquet"}:
+        (tmp_path / other.name).symlink_to(other)
+    rows, folder = pq.read_table(data_dir / f"{table}.parquet").sort_by("msg_offset"), tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    size = len(rows) // 4 + 1
+    for quarter in reversed(range(4)):
+        pq.write_table(rows.slice(quarter * size, size), folder / f"{quarter}.parquet")
+    with configured(spark, {BATCH_BYTES_SETTING: str(max(file.stat().st_size for file in folder.iterdir()))}):
+        result = jobs()[name](spark, str(tmp_path)).toArrow()
     assert_same_table(result, run_sql(str(data_dir), sql_definitions()[name]))
 
 

@@ -62,7 +62,7 @@ def paged_hits(pages: DataFrame, lines: DataFrame) -> DataFrame:
             f"sum(hits) OVER ({per_search} ORDER BY relevance DESC, slice) - hits AS before",
             f"sum(hits) OVER ({per_search}) AS total",
         )
-        .join(pages, SEARCH)
+        .transform(skew_join, pages, SEARCH)
         .where("page_no - 1 BETWEEN before DIV page_size AND (before + hits - 1) DIV page_size")
         .select(*block, "page_size", "before", "total")
         .distinct()

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemart.storage import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -15,6 +17,7 @@ def build_session(name: str = "tidemart", settings: Mapping[str, str] | None = N
     values = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Every micro-batch runs the same few hundred generated classes; the default cache holds 100.
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -76,9 +79,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """As ``materialize``, but as Parquet. Spark then knows the true size, and broadcasts the rows if it is small."""
+    """As ``materialize``, but as Parquet. Spark then knows the true size, and broadcasts the rows if it is small.
+
+    The folder is new and this run's own, and goes when the run ends.
+    """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
+    Location(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -65,11 +65,11 @@ def covering(key: str | None, spans: Sequence[Span]) -> Column:
 
 
 def with_ranges(parts: Sequence[Part], spans: Sequence[Span | Part]) -> list[Part]:
-    """The folders with the range that the spans of their partition cover. One without any span is empty, and goes."""
+    """The folders with the range of their partition's spans. Without any span they are empty, and go."""
     limits = defaultdict(list)
     for span in spans:
         limits[span.partition] += [span.low, span.high]
-    filled = ((part, limits[part.partition]) for part in parts if limits[part.partition])
+    filled = ((part, limits.get(part.partition, [None])) for part in parts if spans)
     return [part if None in own else part._replace(low=min(own), high=max(own)) for part, own in filled]
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.payloads import decode, parse_payloads, to_message
+from tidemart.functions.times import day_start_ms
+from tidemart.operators.versions import latest
 from tidemart.schemas import RECORDS
 from tidemart.sinks.keyed import KeyedTable, Layout
 from tidemart.sinks.tables import Table
@@ -91,6 +93,12 @@ class DimensionStore:
         if self.table.notes.get("batch") != batch:
             self._write(rows.select(*STORE_COLUMNS), batch=batch)
 
+    def prune(self, day: str) -> None:
+        """Drop the versions that were superseded before ``day``. Facts from then on get the same answers."""
+        is_old = F.coalesce(F.unix_millis("arrived_at") < day_start_ms(day), F.lit(True))
+        stored = self.table.read()
+        self.table.replace(latest(stored.where(is_old), ["dimension", "row_id"]).union(stored.where(~is_old)))
+
     def rows(self, table: str, ids: DataFrame) -> DataFrame:
         """Typed rows for the ``id`` column of ``ids``, with the offset and arrival of the change that set each."""
         keys = ids.distinct().selectExpr("string(id) AS row_id")

@@ -1,6 +1,6 @@
 """Topics read as streams."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from tidemart.sinks.topics import KAFKA_SCHEME, open_topics
 from tidemart.sources.tables import no_rows, table_path
 from tidemart.storage import Location
 
-Source = str | DataFrame
+Source = str | DataFrame | Callable[[], DataFrame]
 
 # The session setting for how many stored bytes one batch may read from a source, and its default for each core.
 BATCH_BYTES_SETTING, BATCH_BYTES_PER_CORE = "spark.tidemart.batchBytes", 64 << 20
@@ -28,13 +28,13 @@ def open_stream(spark: SparkSession, source: Source, table: str, start: Mapping[
     * a folder, or a pattern, where Parquet files with those columns appear;
     * ``<folder>#<topic>`` for a topic that a router writes;
     * ``kafka://<servers>#<topic>``;
-    * a streaming DataFrame, for any other connector or for other reader options.
+    * a streaming DataFrame, or a function that makes one, for any other connector or reader options.
 
     JSON messages are decoded if ``table`` has typed columns. With ``start``, a broker begins at that
     position of each shard, and every message has its ``position``.
     """
-    if isinstance(source, DataFrame):
-        stream = source
+    if not isinstance(source, str):
+        stream = source if isinstance(source, DataFrame) else source()
     elif "#" in source:
         location, _, topic = source.rpartition("#")
         stream = open_topics(spark, location).stream(topic, batch_bytes(spark), start)

@@ -22,12 +22,17 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A raw topic table, spread over the cores if it is too small for the scan to do that.
+    """A raw topic table, in enough tasks for all cores to parse it."""
+    return spread_for_parsing(load(spark, data_dir, table), data_dir, table)
+
+
+def spread_for_parsing(messages: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """A table's messages, spread over the cores if it is too small for the scan to do that.
 
     JSON compresses so well that a file of one row group can hold minutes of parsing. A large table
     already has a task for each row group and is not shuffled.
     """
-    messages = load(spark, data_dir, table)
+    spark = messages.sparkSession
     size = Location(spark, table_path(data_dir, table)).size()
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     if tasks < 2 * (1 + size // _BYTES_PER_ROW_GROUP):

@@ -70,5 +70,8 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

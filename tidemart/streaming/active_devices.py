@@ -182,7 +182,7 @@ def dau_wide_stream(
     replay = Replay(spark, data_dir, folder)
     output = replay.path("active-devices")
     options = {"dimensions": data_dir, "age_date": age_date, "metrics": replay.path("stages")}
-    replay.run(partial(start_active_devices, spark, replay.feed("page_log"), output, **options))
+    replay.run(partial(start_active_devices, spark, replay.in_place("page_log"), output, **options))
     return dau_table(spark, output).read().select(*DAU_COLUMNS)
 
 
@@ -191,7 +191,7 @@ def dau_stage_counts(spark: SparkSession, data_dir: str, folder: str | None = No
     """Per hour of arrival, the rows that enter the active-device job and that pass each of its stages."""
     replay = Replay(spark, data_dir, folder)
     output, metrics = replay.path("active-devices"), replay.path("stages")
-    replay.run(partial(start_active_devices, spark, replay.feed("page_log"), output, metrics=metrics))
+    replay.run(partial(start_active_devices, spark, replay.in_place("page_log"), output, metrics=metrics))
     sums = (F.sum(stage).alias(stage) for stage in STAGES)
     return stage_log(spark, metrics).read().groupBy("arrival_hour").agg(*sums)
 
@@ -201,7 +201,7 @@ def stream_dau_live_counters(spark: SparkSession, data_dir: str, folder: str | N
     """Keep hourly counts of active devices in step with the stream, so that no day is recounted."""
     replay = Replay(spark, data_dir, folder)
     output, counters = replay.path("active-devices"), replay.path("counters")
-    replay.run(partial(start_active_devices, spark, replay.feed("page_log"), output, counters=counters))
+    replay.run(partial(start_active_devices, spark, replay.in_place("page_log"), output, counters=counters))
     return counter_table(spark, counters).read().where("devices > 0")
 
 

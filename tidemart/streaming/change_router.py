@@ -106,7 +106,7 @@ def change_router_stream(spark: SparkSession, data_dir: str, folder: str | None
     """Play the stored change events through the router, with a restart, and list what it wrote."""
     replay = Replay(spark, data_dir, folder)
     routes, topics, store = table_path(data_dir, "table_routes"), replay.path("topics"), replay.path("store")
-    replay.run(partial(start_change_router, spark, replay.feed("db_changes"), routes, topics, store))
+    replay.run(partial(start_change_router, spark, replay.in_place("db_changes"), routes, topics, store))
     target = "if(kind = 'dim', target || ':' || row_id, target) AS target"
     return routed_rows(spark, topics, store).selectExpr("kind", target, "msg_offset", "op", "row_id", "data")
 

@@ -77,6 +77,6 @@ def _unpaired(messages: DataFrame, partners: DataFrame) -> DataFrame:
 def stream_join_leftovers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Play the stored orders and lines, with a restart, and list the messages that found no partner."""
     replay = Replay(spark, data_dir, folder)
-    orders, lines, output = replay.feed("order_info"), replay.feed("order_detail"), replay.path("leftovers")
+    orders, lines, output = replay.in_place("order_info"), replay.in_place("order_detail"), replay.path("leftovers")
     replay.run(partial(start_join_leftovers, spark, orders, lines, output))
     return leftovers(spark, output, replay.checkpoint())

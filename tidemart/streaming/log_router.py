@@ -45,5 +45,5 @@ def log_router_stream(spark: SparkSession, data_dir: str, folder: str | None = N
     """Play the stored app log through the router, with a restart, and list every record written."""
     replay = Replay(spark, data_dir, folder)
     topics = replay.path("topics")
-    replay.run(partial(start_log_router, spark, replay.feed("app_log"), topics))
+    replay.run(partial(start_log_router, spark, replay.in_place("app_log"), topics))
     return FolderTopics(spark, topics).read().selectExpr("topic", "msg_offset", "item_no", "subject AS mid", "ts")

@@ -105,7 +105,7 @@ def order_wide_follow_changes(spark: SparkSession, data_dir: str, folder: str |
     """Play the stored change events over the stored orders and lines, with a restart, and return the wide table."""
     replay = Replay(spark, data_dir, folder)
     output = replay.path("order-wide")
-    replay.run(partial(start_order_mirror, spark, replay.feed("db_changes"), data_dir, output, age_date=AGE_DATE))
+    replay.run(partial(start_order_mirror, spark, replay.in_place("db_changes"), data_dir, output, age_date=AGE_DATE))
     order = ["order_id", "create_date", "order_status", "total_amount"]
     lines = wide_table(spark, output).read()
     return lines.select("detail_id", *order, "sku_name", "split_total_amount", "user_gender", "province_name")

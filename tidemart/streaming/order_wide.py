@@ -110,7 +110,7 @@ def order_wide_stream(
 ) -> DataFrame:
     """Play the stored orders and lines through the order job, with a restart, and return its table."""
     replay = Replay(spark, data_dir, folder)
-    orders, lines, output = replay.feed("order_info"), replay.feed("order_detail"), replay.path("order-wide")
+    orders, lines, output = replay.in_place("order_info"), replay.in_place("order_detail"), replay.path("order-wide")
     replay.run(partial(start_order_wide, spark, orders, lines, data_dir, output, age_date=age_date))
     return wide_table(spark, output).read().select(*WIDE_COLUMNS)
 

@@ -53,7 +53,7 @@ def stream_province_sales(spark: SparkSession, data_dir: str, folder: str | None
     """Play the stored orders, with a restart, and give each day's order count and sales per province."""
     replay = Replay(spark, data_dir, folder)
     output = replay.path("province-sales")
-    replay.run(partial(start_province_sales, spark, replay.feed("order_info"), output))
+    replay.run(partial(start_province_sales, spark, replay.in_place("order_info"), output))
     names = load(spark, data_dir, "base_province").selectExpr("id AS province_id", "name AS province_name")
     return (
         KeyedTable(spark, output, TOTALS_LAYOUT)

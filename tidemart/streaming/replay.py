@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart.functions.numbers import floor_div
 from tidemart.functions.times import DAY_MS
 from tidemart.session import scratch_folder
-from tidemart.sources.streams import batch_bytes, folder_stream
-from tidemart.sources.tables import load, load_for_parsing, table_path
+from tidemart.sources.streams import batch_bytes, folder_stream, stored_topic
+from tidemart.sources.tables import load, load_for_parsing, spread_for_parsing, table_path
 from tidemart.storage import Location
 from tidemart.streaming.runner import finish
 
@@ -23,7 +23,7 @@ LIVE_INTERVAL = "100 milliseconds"
 
 
 class Replay:
-    """Delivers stored topic tables part by part into folders that streams read.
+    """Lets stored topic tables appear to streams part by part.
 
     Inputs, outputs and checkpoints all lie in ``folder``, by default a new one in the shared folder.
     """
@@ -37,8 +37,30 @@ class Replay:
     def path(self, name: str) -> str:
         return f"{self.root.path}/{name}"
 
+    def in_place(self, table: str) -> Callable[[], DataFrame]:
+        """A source that reads a table where it lies: the lower half of its offsets, and after a restart the rest.
+
+        Nothing is copied, and batches come in the order of the files, which need not be that of the offsets.
+        """
+        low, high = self._offset_range(table)
+        is_early = F.col("msg_offset") <= (low + high) // 2
+        files = stored_topic(self.data_dir, table)
+        for part in range(2):
+            self._staged.setdefault(part, [])
+
+        def half(part: int) -> DataFrame:
+            visible = "no file yet" if part in self._staged else "*"
+            options = {"pathGlobFilter": visible, "maxBytesPerTrigger": batch_bytes(self.spark)}
+            return folder_stream(self.spark, files, table, **options).where(~is_early if part else is_early)
+
+        def stream() -> DataFrame:
+            both = half(0).union(half(1))
+            return spread_for_parsing(both, self.data_dir, table) if "payload" in both.columns else both
+
+        return stream
+
     def feed(self, table: str, part: Column | None = None) -> str:
-        """Cut a table into numbered parts, by default ``by_offset``, and return the folder where they will appear."""
+        """Copy a table in numbered parts, by default ``by_offset``, and return the folder where they will appear."""
         number = (self.by_offset(table) if part is None else part).cast("int")
         messages = load_for_parsing(self.spark, self.data_dir, table)
         staged = self.root / f"staged/{table}"
@@ -58,8 +80,7 @@ class Replay:
     def by_offset(self, table: str) -> Column:
         """Ranges of offsets: two, or as many as keep a batch's size in bounds."""
         parts = max(2, ceil(Location(self.spark, table_path(self.data_dir, table)).size() / batch_bytes(self.spark)))
-        offsets = load(self.spark, self.data_dir, table).selectExpr("min(msg_offset)", "max(msg_offset)")
-        low, high = (offset or 0 for offset in offsets.collect()[0])
+        low, high = self._offset_range(table)
         return F.expr(f"least(floor((double(msg_offset) - {low}) / {(high - low + 1) / parts}), {parts - 1})")
 
     def by_day(self, table: str) -> Column:
@@ -90,3 +111,7 @@ class Replay:
 
     def checkpoint(self, job_number: int = 0) -> str:
         return self.path(f"checkpoints/{job_number}")
+
+    def _offset_range(self, table: str) -> list[int]:
+        offsets = load(self.spark, self.data_dir, table).selectExpr("min(msg_offset)", "max(msg_offset)")
+        return [offset or 0 for offset in offsets.collect()[0]]

@@ -87,6 +87,6 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str, folder: str | None
     """
     replay = Replay(spark, data_dir, folder)
     output = replay.path("payment-states")
-    replay.run(partial(start_unpaid_orders, spark, replay.feed("db_changes"), output, replay.path("rejected")))
+    replay.run(partial(start_unpaid_orders, spark, replay.in_place("db_changes"), output, replay.path("rejected")))
     unsettled = KeyedTable(spark, output, ALERT_LAYOUT).read(["overdue", "waiting"])
     return unsettled.selectExpr("order_id", "placed.user_id", "placed.ts AS created_ts", "deadline_ts", "state")

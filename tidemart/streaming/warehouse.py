@@ -120,7 +120,7 @@ def raw_log_to_hourly_dau(spark: SparkSession, data_dir: str, folder: str | None
     """The log side end to end: raw messages, the page topic, the active-device table, hourly counts."""
     replay = Replay(spark, data_dir, folder)
     warehouse = Warehouse(spark, replay.path("warehouse"), data_dir, AGE_DATE)
-    replay.run(partial(warehouse.route_logs, replay.feed("app_log")), partial(warehouse.count_devices, data_dir))
+    replay.run(partial(warehouse.route_logs, replay.in_place("app_log")), partial(warehouse.count_devices, data_dir))
     devices = warehouse.active_devices.read().select("dt", "hr", text_id("user_id").alias("id"))
     users = load(spark, data_dir, "user_info").selectExpr("id", "true AS known")
     return (
@@ -163,7 +163,7 @@ def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, folder: str |
     replay = Replay(spark, data_dir, folder)
     warehouse = Warehouse(spark, replay.path("warehouse"), data_dir, AGE_DATE)
     warehouse.seed_dimensions()
-    replay.run(partial(warehouse.route_changes, replay.feed("db_changes")), warehouse.join_orders)
+    replay.run(partial(warehouse.route_changes, replay.in_place("db_changes")), warehouse.join_orders)
     return warehouse.order_wide.read().select(
         "detail_id", "order_id", "create_date", "sku_name", "split_total_amount", "user_gender", "province_name"
     )
