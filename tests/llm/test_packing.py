@@ -27,12 +27,13 @@ def numbers(ids: bytes) -> list[int]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_words_give_the_ids_of_whole_texts(name):
+def test_the_encoder_gives_the_ids_of_the_tokenizers_library(name):
     file, random = os.path.join(os.environ["TOKENIZER_DIR"], name), Random(1)
     parts = [*"    \n\t\r\x1c\x85\xa0   　﻿\0.<é漢😀7", "'s", "'ll", "word", "<|endoftext|>"]
     encoder = Encoder(Path(file).read_text(encoding="utf-8"))
     for _ in range(3):
         texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(3000)]
+        texts += ["a" * 20_000, " \n" * 10_000, prose(1, 2000, "de")]
         assert list(map(numbers, encoder.encode(pa.array(texts)[1:]))) == plain_ids(texts[1:], file)
 
 

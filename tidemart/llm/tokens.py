@@ -2,79 +2,86 @@
 
 import json
 from functools import lru_cache
-from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from tidemart.llm.arrays import SPACE, binary_array, bounds_of, flat_bytes
+from tidemart.llm.arrays import SPACE, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 96 << 20
-_BYTES_PER_MEMO_ENTRY = 140
-_WORDS_PER_CALL = 1024
+# How a byte-level tokenizer cuts a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_LONGEST_RUN = 4096
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode`` without special tokens added, but encodes a word only once.
+    """Gives the ids of ``Tokenizer.encode`` without special tokens added.
 
-    A byte-level tokenizer always begins a token at a space that stands before something else than
-    white space. Texts are cut there, and the ids of the parts are remembered up to a bound. Any other
-    kind of tokenizer gets the whole texts.
+    A plain byte-level vocabulary is handed to ``tiktoken``, which finds the same ids several times as
+    fast. It cannot cope with a very long run without a new word, so such texts stay with ``tokenizers``.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._begins_word = _word_beginnings(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._quick = _as_ranks(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """For each text, its ids as little-endian unsigned 32-bit numbers."""
-        if self._begins_word is None:
-            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        data, text_bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == SPACE) & self._begins_word[data[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, word_bounds = flat_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
-        return [ids[start:end].tobytes() for start, end in pairwise(word_bounds[np.searchsorted(cuts, text_bounds)])]
-
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        for new in batched([word for word in words if word not in self._memo], _WORDS_PER_CALL):
-            strings = [word.decode() for word in new]
-            encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
-            self._memo.update(zip(new, binary_array(ids, bounds_of(counts)).to_pylist()))
-            self._memo_bytes += ids.nbytes + sum(map(len, new)) + _BYTES_PER_MEMO_ENTRY * len(new)
-        return pa.array([self._memo[word] for word in words], pa.large_binary())
+        awkward = _with_long_runs(texts)
+        return [self._ids(text, row in awkward).astype(ID_TYPE).tobytes() for row, text in enumerate(texts.to_pylist())]
+
+    def _ids(self, text: str, is_awkward: bool) -> np.ndarray:
+        if is_awkward or self._quick is None:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return self._quick.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """One encoder per Python worker, so that its tasks share what it remembers."""
+    """One encoder per Python worker, shared by its tasks."""
     return Encoder(definition)
 
 
-def _word_beginnings(settings: dict) -> np.ndarray | None:
-    """For each byte, whether a text may be cut before a space that it follows. None if no cut is known to be safe."""
-    splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens") or []
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
-    takes_space = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    if not plain or takes_space or settings.get("normalizer") or settings["model"].get("dropout"):
+def _with_long_runs(texts: pa.Array) -> set[int]:
+    data, bounds = flat_bytes(texts)
+    is_visible = np.arange(256) > SPACE
+    is_visible[_WIDE_SPACE_LEADS] = False
+    begins_word = np.zeros(len(data) + 1, bool)
+    begins_word[:-2] = (data[:-1] == SPACE) & is_visible[data[1:]]
+    begins_word[bounds] = True
+    starts = np.flatnonzero(begins_word)
+    return set((np.searchsorted(bounds, starts[:-1][np.diff(starts) > _LONGEST_RUN], "right") - 1).tolist())
+
+
+def _as_ranks(settings: dict) -> Encoding | None:
+    """The same tokenizer for ``tiktoken``, if it is a plain byte-level one whose ids follow its merges."""
+    model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    extras = [
+        settings["normalizer"],
+        splitter.get("add_prefix_space"),
+        *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token[option] for token in added for option in ("lstrip", "rstrip", "single_word")),
+        *(a["content"] in b["content"] for a in added for b in added if a is not b),
+    ]
+    if any(extras) or (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True):
+        return None
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
         return None
-    begins_word = np.arange(256) > SPACE
-    begins_word[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return begins_word
+    # The vocabulary spells a printable byte as itself, and the others as the characters from 256 on.
+    hidden = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+    spelling = dict(enumerate(hidden, 256))
+    tokens = ((token, rank) for token, rank in model["vocab"].items() if rank < 256 + len(merged))
+    return Encoding(
+        "byte-level",
+        pat_str=_BYTE_LEVEL_SPLIT,
+        mergeable_ranks={token.translate(spelling).encode("latin-1"): rank for token, rank in tokens},
+        special_tokens={token["content"]: token["id"] for token in added},
+    )
