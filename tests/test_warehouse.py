@@ -39,7 +39,7 @@ def test_reports_follow_the_input_while_a_dimension_changes(spark, tmp_path):
         table_routes=[{"table_name": table, "kind": kind} for table, kind in routes.items()],
         user_info=[{"id": 7, "gender": "F", "birthday": "1990-01-01"}],
     )
-    served = warehouse_live_run(spark, data_dir, f"{tmp_path}/run", keyword="tea").where("value > 0")
+    served = warehouse_live_run(spark, data_dir, f"{tmp_path}/run", keyword="tea", days_per_step=1).where("value > 0")
     assert not spark.streams.active
     assert set(tuples(served, "step", "day")) == {(0, "2025-02-28"), (1, "2025-03-01")}
     assert tuples(served, "step", "report", "name", "value") == [

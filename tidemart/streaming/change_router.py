@@ -20,7 +20,7 @@ from tidemart.sources.streams import Source
 from tidemart.sources.tables import load, table_path
 from tidemart.streaming.positions import Positions, ReadPositions
 from tidemart.streaming.replay import LIVE_INTERVAL, Replay
-from tidemart.streaming.runner import BATCH_INTERVAL, Batch, running, start_stream
+from tidemart.streaming.runner import BATCH_INTERVAL, Batch, running
 
 # The topic of an upper-case table name and an operation. Writers and readers both go by this.
 FACT_TOPIC = "DWD_%s_%s_1018"
@@ -52,24 +52,22 @@ def start_change_router(
     reader = ReadPositions.of(spark, positions, "change_router")
     dimensions = DimensionStore(spark, store, history)
 
-    def write(messages: DataFrame, batch: Batch) -> None:
-        with cached(_routed(messages, route_list.read())) as routed:
+    def write(changes: DataFrame, batch: Batch) -> None:
+        with cached(with_routes(changes, route_list.read()).where("is_fact OR is_dim OR unreadable")) as routed:
             # Dimensions go first, so that no fact is seen before the rows that it refers to.
             dimensions.upsert(_dimension_rows(routed), batch.name)
             topics.publish(_fact_records(routed, keyed), batch.name)
-        reader.save(batch, db_changes=messages)
 
-    return start_stream(reader.open(source, "db_changes", checkpoint), write, checkpoint, interval)
+    return reader.start(source, "db_changes", _routable, write, checkpoint, interval)
 
 
-def _routed(db_changes: DataFrame, routes: DataFrame) -> DataFrame:
-    """Listed events that carry a row, with that row's own text, and unreadable ones with their whole payload."""
-    events = read_changes(db_changes).selectExpr("*", "doc IS NULL AS unreadable")
+def _routable(db_changes: DataFrame) -> DataFrame:
+    """Events that carry a row, with that row's own text, and unreadable ones with their whole payload."""
     return (
-        with_routes(events.where("unreadable OR op IS NOT NULL AND has_data"), routes)
-        .where("unreadable OR is_fact OR is_dim")
-        .withColumn("data", F.when(F.col("unreadable"), F.col("payload")).otherwise(section_text("data")))
-        .select(*TOPIC_COLUMNS, "unreadable", "is_fact", "is_dim", "table_name", "op", "row_id", "ts", "data")
+        read_changes(db_changes)
+        .where("doc IS NULL OR op IS NOT NULL AND has_data")
+        .withColumn("data", F.when(F.col("doc").isNull(), F.col("payload")).otherwise(section_text("data")))
+        .selectExpr(*TOPIC_COLUMNS, "doc IS NULL AS unreadable", "table_name", "op", "row_id", "ts", "data")
     )
 
 

@@ -11,7 +11,7 @@ from tidemart.sinks.topics import RETENTION_SECONDS, FolderTopics, open_topics
 from tidemart.sources.streams import Source
 from tidemart.streaming.positions import Positions, ReadPositions
 from tidemart.streaming.replay import Replay
-from tidemart.streaming.runner import BATCH_INTERVAL, Batch, start_stream
+from tidemart.streaming.runner import BATCH_INTERVAL, Batch
 
 
 @service
@@ -33,11 +33,10 @@ def start_log_router(
     topics = open_topics(spark, output, retention_seconds)
     reader = ReadPositions.of(spark, positions, "log_router")
 
-    def write(messages: DataFrame, batch: Batch) -> None:
-        topics.publish(routed_records(messages, keyed), batch.name)
-        reader.save(batch, app_log=messages)
+    def write(records: DataFrame, batch: Batch) -> None:
+        topics.publish(records, batch.name)
 
-    return start_stream(reader.open(source, "app_log", checkpoint), write, checkpoint, interval)
+    return reader.start(source, "app_log", partial(routed_records, keyed=keyed), write, checkpoint, interval)
 
 
 @job

@@ -1,19 +1,20 @@
 """Read positions saved outside a checkpoint, so that one job can take over where another stopped."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.schemas import TABLES
 from tidemart.sinks.tables import Table
 from tidemart.sources.streams import Source, backlog, open_stream
 from tidemart.sources.tables import literal_rows
 from tidemart.storage import Location
-from tidemart.streaming.runner import Batch
+from tidemart.streaming.runner import Batch, Writer, start_stream
 
 POSITION_SCHEMA = f"{TABLES['consumer_offsets']}, messages BIGINT"
 
@@ -60,6 +61,26 @@ class ReadPositions:
         start = {int(shard): offset for shard, offset in json.loads(began.read_text()).items()}
         return open_stream(self.spark, source, topic, start).where(~is_done(start, "position"))
 
+    def start(
+        self,
+        source: Source,
+        topic: str,
+        prepare: Callable[[DataFrame], DataFrame],
+        write: Writer,
+        checkpoint: str,
+        interval: str | None,
+    ) -> StreamingQuery:
+        """Run a job without state: ``write`` what ``prepare`` makes of each batch, and then save the positions."""
+        messages = self.open(source, topic, checkpoint)
+        if not self.are_saved:
+            return start_stream(prepare(messages), write, checkpoint, interval)
+
+        def write_and_save(rows: DataFrame, batch: Batch) -> None:
+            write(prepare(rows), batch)
+            self.save(batch, **{topic: rows})
+
+        return start_stream(messages, write_and_save, checkpoint, interval)
+
     def save(self, batch: Batch, **messages: DataFrame) -> None:
         """Move past a batch's messages of each topic, and count them. Call this after the batch's output."""
         if self.are_saved and self._table.notes.get("batch") != batch.name:

@@ -1,7 +1,8 @@
 """Stored topics played through the streaming jobs, to catch up on history or to try a change."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,11 +84,22 @@ class Replay:
         low, high = self._offset_range(table)
         return F.expr(f"least(floor((double(msg_offset) - {low}) / {(high - low + 1) / parts}), {parts - 1})")
 
-    def by_day(self, table: str) -> Column:
-        """Ranges of offsets, each numbered by the latest day of arrival, counted from 1970, that it has reached."""
-        days = load(self.spark, self.data_dir, table).groupBy(floor_div("unix_millis(arrived_at)", DAY_MS))
-        starts = sorted(days.min("msg_offset").collect(), reverse=True)
-        return F.coalesce(*(F.when(F.col("msg_offset") >= offset, day) for day, offset in starts), F.lit(0))
+    def by_days(self, tables: Sequence[str], days_per_part: int) -> dict[str, Column]:
+        """For each table, ranges of offsets that end where its arrivals first pass so many more days.
+
+        A part is numbered by its last day, counted from 1970.
+        """
+        day = floor_div("unix_millis(arrived_at)", DAY_MS)
+        by_day = {name: load(self.spark, self.data_dir, name).groupBy(day) for name in tables}
+        starts = {name: grouped.min("msg_offset").collect() for name, grouped in by_day.items()}
+        days = sorted({number for own in starts.values() for number, _ in own})
+        part_of = {number: part[-1] for part in batched(days, days_per_part) for number in part}
+
+        def cut(own: list) -> Column:
+            reached = (F.when(F.col("msg_offset") >= offset, part_of[number]) for number, offset in sorted(own)[::-1])
+            return F.coalesce(*reached, F.lit(EMPTY_PART))
+
+        return {name: cut(own) for name, own in starts.items()}
 
     def deliver(self, part: int) -> None:
         """Let one part of every table appear."""

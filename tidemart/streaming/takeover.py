@@ -23,7 +23,7 @@ from tidemart.streaming.log_router import start_log_router
 from tidemart.streaming.order_wide import start_order_wide
 from tidemart.streaming.positions import ReadPositions, read_positions, saved_positions
 from tidemart.streaming.replay import Replay
-from tidemart.streaming.runner import BATCH_INTERVAL, Batch, finish, start_stream
+from tidemart.streaming.runner import BATCH_INTERVAL, Batch, finish
 
 # The group of each core job, and the topics that it reads.
 GROUP_TOPICS = {
@@ -55,10 +55,9 @@ def start_takeover(
     delivered = BatchLog(spark, output, TABLES[topic])
 
     def write(messages: DataFrame, batch: Batch) -> None:
-        delivered.append(messages.drop("position"), batch.name)
-        reader.save(batch, **{topic: messages})
+        delivered.append(messages, batch.name)
 
-    return start_stream(reader.open(source, topic, checkpoint), write, checkpoint, interval)
+    return reader.start(source, topic, lambda messages: messages.drop("position"), write, checkpoint, interval)
 
 
 @job

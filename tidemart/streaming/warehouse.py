@@ -171,16 +171,16 @@ def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, folder: str |
 
 @job
 def warehouse_live_run(
-    spark: SparkSession, data_dir: str, folder: str | None = None, keyword: str = KEYWORD
+    spark: SparkSession, data_dir: str, folder: str | None = None, keyword: str = KEYWORD, days_per_step: int = 4
 ) -> DataFrame:
     """Run the whole warehouse while the stored raw topics come in, and serve the reports meanwhile.
 
-    Each ``step`` brings one day of arrivals, whose reports are then answered from the tables that the
-    running jobs write. The result is every figure that was served.
+    Each ``step`` brings some days of arrivals. The reports for the last of them are then answered from
+    the tables that the running jobs write. The result is every figure that was served.
     """
     replay = Replay(spark, data_dir, folder)
     root = replay.path("warehouse")
-    sources = [replay.feed_in_order(topic, replay.by_day(topic)) for topic in ("app_log", "db_changes")]
+    sources = [replay.feed_in_order(*cut) for cut in replay.by_days(["app_log", "db_changes"], days_per_step).items()]
     served = BatchLog(spark, replay.path("served"), SERVED_SCHEMA)
     warehouse = Warehouse(spark, root, data_dir)
     queries = start_warehouse(spark, *sources, data_dir, root, age_date=AGE_DATE, interval=LIVE_INTERVAL)
