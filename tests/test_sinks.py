@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import folders_opened, tuples
+from tidemart.session import measured
 from tidemart.sinks.keyed import FOLDERS_PER_MERGE, KeyedTable, Layout
 from tidemart.sinks.tables import Table, day_range
 from tidemart.sinks.topics import BatchLog
@@ -129,6 +130,16 @@ def test_a_small_batch_opens_only_the_folders_of_its_keys(spark, tmp_path, rows,
     assert [table.read([day]).count() for day in "01"] == [49, 51]
 
 
+def test_the_batches_of_a_prepared_load_can_come_in_any_order(spark, tmp_path, rows):
+    table = KeyedTable(spark, tmp_path, MOVABLE)
+    table.upsert(rows((1, "01", 1), (2, "01", 9)))
+    load = rows((1, "02", 2), (1, "03", 3), (2, "02", 2)).selectExpr("*", "version AS batch")
+    prepared = measured(table.prepare_load(load, "batch"))
+    for batch in (3, 2, 3):
+        table.upsert_prepared(prepared.where(f"batch = {batch}").drop("batch"))
+        assert tuples(table.read()) == [(1, "03", 3), (2, "01", 9)]
+
+
 def test_null_and_extreme_keys_are_found_and_rows_can_be_removed(spark, tmp_path, rows):
     table, keys = KeyedTable(spark, tmp_path, MOVABLE), [None, -(2**63), 2**63 - 1]
     for key in keys:

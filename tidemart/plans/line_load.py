@@ -29,21 +29,22 @@ LINE_LAYOUT = Layout(
 def keyed_sink_replay_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load order lines one day of arrival at a time, replay the first and the last day, and compact.
 
-    The source is divided by day once, and a day's load opens only the stored folders near its ids.
+    The source is looked up in the table and divided by day once, so a day's write reads only that day.
     """
-    batches = Table(spark, scratch_folder(spark, "line-batches"), "day")
-    batches.replace(
+    table = KeyedTable(spark, output or scratch_folder(spark, "order-lines"), LINE_LAYOUT)
+    lines = (
         load(spark, data_dir, "order_detail")
         .withColumn("day", floor_div("unix_millis(arrived_at)", DAY_MS))
         .withColumn("dt", F.coalesce(text_day("create_time"), F.lit("unknown")))
         .selectExpr("day", "id AS detail_id", "dt", "msg_offset", "order_id", "sku_num", "split_total_amount")
     )
+    batches = Table(spark, scratch_folder(spark, "line-batches"), "day")
+    batches.replace(table.prepare_load(lines, "day"))
     spans = defaultdict(list)
     for day, *span in batches.read().groupBy("day", "dt").agg(F.min("detail_id"), F.max("detail_id")).collect():
         spans[day].append(Span(*span))
-    table = KeyedTable(spark, output or scratch_folder(spark, "order-lines"), LINE_LAYOUT)
     days = sorted(spans)
     for day in days + days[:1] + days[-1:]:
-        table.upsert(batches.read([str(day)]).drop("day"), spans=spans[day])
+        table.upsert_prepared(batches.read([str(day)]).drop("day"), spans[day])
     table.compact()
     return table.read()

@@ -2,12 +2,13 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.operators.joins import skew_join
 from tidemart.operators.versions import earliest, latest
 from tidemart.session import cached
 from tidemart.sinks.key_spans import Span, covering, may_hold, spans_of, with_ranges
@@ -98,35 +99,49 @@ class KeyedTable(Table):
         kept = [part for part in commit.parts if not (expired and expired(part.partition))]
         self._add(commit._replace(parts=kept), self._stamped(rows, commit), notes, overrides=False, spans=spans)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        notes: Mapping | None = None,
-        spans: Sequence[Span] | None = None,
-        removed: str | None = None,
-    ) -> None:
-        """Merge rows by key, and save ``notes`` in the same step.
-
-        Movable rows have to find their stored versions. A bulk load may give ``spans`` that cover its
-        rows; it is then merged with the stored rows in those spans in a single pass. A row whose
-        column ``removed`` is true deletes its key.
-        """
+    def upsert(self, rows: DataFrame, notes: Mapping | None = None, removed: str | None = None) -> None:
+        """Merge rows by key, and save ``notes`` in the same step. A row whose column ``removed`` is true deletes."""
         commit = self._newest()
         if not (self.layout.movable and commit.parts):
             if self.layout.version:
                 rows = self._pick(rows, self.layout.key, self._version())
-            self._add(commit, self._stamped(rows, commit, removed), notes, spans=spans)
+            self._add(commit, self._stamped(rows, commit, removed), notes)
             return
-        is_small = spans is None
-        with cached(rows) if is_small else nullcontext():
-            spans = self._spans(commit.parts, rows) if is_small else spans
+        with cached(rows):
+            spans = self._spans(commit.parts, rows)
             near = may_hold(commit.parts, spans)
-            stored = self._scan(commit, near).where(covering(self.layout.ranged, spans))
-            stored = self._with_keys_of(rows, stored) if is_small else stored
+            stored = self._with_keys_of(rows, self._scan(commit, near).where(covering(self.layout.ranged, spans)))
             merged = self._with_moves(commit, self._stamped(rows, commit, removed), stored)
             # Markers go where stored rows are, so the ranges of those folders cover them.
             self._add(commit, merged, notes, spans=[*spans, *near])
 
+    def prepare_load(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Look up the movable rows of many batches at once, so that ``upsert_prepared`` has nothing to look up.
+
+        Each row gets a marker for every other partition in which its key is stored or will be. The
+        batches, told apart by the column ``batch``, can then be written in any order, and again.
+        """
+        commit, key, partition = self._newest(), self.layout.key, self.partition
+        keyed = f"struct({', '.join(key)}) AS _key"
+        versions = rows.selectExpr(keyed, partition, f"if(false, {self._version()}, NULL) AS _stored")
+        if commit.parts:
+            versions = versions.union(self.lookup(rows).selectExpr(keyed, partition, self._version()))
+        homes = versions.groupBy("_key").agg(
+            F.expr(f"collect_set(array({partition})) AS _homes"), F.expr("max(_stored) AS _stored")
+        )
+        stamped = self._stamped(self._pick(rows, [*key, batch], self._version()), commit)
+        return (
+            skew_join(stamped.selectExpr("*", keyed), homes.where("size(_homes) > 1"), ["_key"], "left")
+            .where(f"_stored IS NULL OR {self._version()} {'<' if self.layout.first_wins else '>='} _stored")
+            .selectExpr("*", f"explode(coalesce(_homes, array(array({partition})))) AS _home")
+            .withColumns({"_moved": F.expr(f"NOT _home[0] <=> {partition}"), partition: F.expr("_home[0]")})
+            .select(*stamped.columns)
+        )
+
+    def upsert_prepared(self, rows: DataFrame, spans: Sequence[Span] | None = None) -> None:
+        """Write one batch of ``prepare_load`` without a shuffle. No compaction may come between a load's batches."""
+        self._add(self._newest(), rows, None, spans=spans, arranged=True)
+
     def accumulate(self, changes: DataFrame, batch: str) -> None:
         """Add ``changes`` to the stored numbers of their keys, once: a repeated batch is skipped."""
         if self.notes.get("batch") == batch:

@@ -19,6 +19,7 @@ from tidemart.functions.times import DAY_MS, HOUR_MS, UTC, hour_label, is_time,
 from tidemart.operators.versions import earliest
 from tidemart.plans.active_devices import DAU_COLUMNS, dau_rows, dau_table
 from tidemart.plans.views import entry_views
+from tidemart.schemas import RECORDS
 from tidemart.sinks.keyed import KeyedTable, Layout
 from tidemart.sinks.topics import BatchLog
 from tidemart.sources.dimensions import open_dimensions
@@ -101,12 +102,18 @@ def start_active_devices(
         reader.save(batch, page_log=side(rows, "view"))
 
     views = reader.open(source, "page_log", checkpoint)
-    views = views if stages or reader.are_saved else views.where("last_page_id IS NULL")
+    passed_on = _entries_whole(views) if stages or reader.are_saved else views.where("last_page_id IS NULL")
     # Spark goes by the least of all watermarks, so that of the arrivals keeps wrong device clocks in check.
-    stream = side_by_side(view=views.withWatermark("arrived_at", _STATE_SPAN), leading=_leading_views(views, zone))
+    stream = side_by_side(view=passed_on.withWatermark("arrived_at", _STATE_SPAN), leading=_leading_views(views, zone))
     return start_stateful(stream, write, checkpoint, interval)
 
 
+def _entries_whole(views: DataFrame) -> DataFrame:
+    """Other views are only counted, so a batch need not hold their content."""
+    content = (name for name in RECORDS["page_log"] if name != "last_page_id")
+    return views.withColumns({name: F.expr(f"if(last_page_id IS NULL, {name}, NULL)") for name in content})
+
+
 def _day_ms(zone: str) -> Column:
     return F.unix_date(zone_date("ts", zone)).cast("long") * DAY_MS
 

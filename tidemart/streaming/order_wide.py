@@ -129,7 +129,8 @@ def order_join_restart(
         topic: replay.feed(topic, ~is_done(saved_positions(offsets, topic, group_id)))
         for topic in ("order_info", "order_detail")
     }
-    layout = Layout(key=("detail_id",), version=("detail_offset", "order_offset"))
+    schema = "detail_id BIGINT, order_id BIGINT, order_info_run INT, order_detail_run INT"
+    layout = Layout(key=("detail_id",), version=("detail_offset", "order_offset"), schema=schema)
     table = KeyedTable(spark, replay.path("pairs"), layout)
     for run in replay.parts():
         orders, lines = (

@@ -101,10 +101,11 @@ class Replay:
 
         return {name: cut(own) for name, own in starts.items()}
 
-    def deliver(self, part: int) -> None:
-        """Let one part of every table appear."""
-        for table in self._staged.pop(part, []):
-            (self.root / f"staged/{table}/part={part}").move_to(self.root / f"input/{table}/{part}")
+    def deliver(self, last: int) -> None:
+        """Let the parts up to this one appear, of every table."""
+        for part in sorted(number for number in self._staged if number <= last):
+            for table in self._staged.pop(part):
+                (self.root / f"staged/{table}/part={part}").move_to(self.root / f"input/{table}/{part}")
 
     def parts(self) -> Iterator[int]:
         """Deliver the next part at each step."""

@@ -1,5 +1,7 @@
 WITH arrived AS (
-    SELECT strftime(event_time + INTERVAL 8 HOUR, '%Y-%m-%d') AS dt, strftime(event_time + INTERVAL 8 HOUR, '%H') AS hr,
+    -- The last hours of 9999 fall into a year of five digits here, which is written with a sign.
+    SELECT event_time + INTERVAL 8 HOUR AS shop_time, strftime(shop_time, '%H') AS hr,
+        if(year(shop_time) > 9999, '+', '') || strftime(shop_time, '%Y-%m-%d') AS dt,
         device, msg_offset, epoch_us(arrived_at) AS moment, CAST(make_timestamp(moment + 28800000000) AS DATE) AS today
     FROM app_messages JOIN app_log USING (msg_offset)
     WHERE is_page AND device.mid IS NOT NULL AND event_time IS NOT NULL AND page.last_page_id IS NULL
