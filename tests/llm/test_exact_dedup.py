@@ -5,9 +5,10 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import tuples
+from tidemart.llm.corpus import keep_rows, row_key
 from tidemart.llm.cuckoo import SLOTS_PER_BUCKET, CuckooIndex, Entry
 from tidemart.llm.exact_dedup import DigestIndex, drop_exact_duplicates, exact_duplicates
-from tidemart.session import measured
+from tidemart.session import configured, measured
 
 
 def entry(number: int, digest: bytes | None = None) -> Entry:
@@ -81,5 +82,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert tuples(kept.select("doc_id")) == [(-8,), (2,), (3,), (4,), (5,), (5,), (None,)]
 
 
+def test_choosing_the_kept_rows_shuffles_the_texts_once(spark, capsys):
+    docs = measured(documents(spark, odd_rows()))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keep_rows(docs, measured(docs.select(row_key()))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_corpus(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0

@@ -45,9 +45,11 @@ def row_key() -> Column:
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``row_key`` in ``keys``."""
-    rows = docs.select(row_key(), F.struct("*").alias("row"))
-    rank = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return rows.withColumn("rank", rank).where("rank = 1").join(keys, "row_key").select("row.*")
+    # As text, the key has the very same type on both sides, so the window and the join share one shuffle.
+    rows = docs.select(row_key().cast("string").alias("key"), F.struct("*").alias("row"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    distinct = rows.withColumn("rank", rank).where("rank = 1")
+    return distinct.join(keys.selectExpr("string(row_key) AS key"), "key").select("row.*")
 
 
 def share_package(spark: SparkSession) -> None:
