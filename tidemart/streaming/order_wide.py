@@ -5,12 +5,13 @@ from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.catalog import job, service
 from tidemart.defaults import AGE_DATE
-from tidemart.operators.joins import greatest_near
-from tidemart.operators.versions import earliest
+from tidemart.operators.joins import greatest_near, skew_join
+from tidemart.operators.versions import without_copies
 from tidemart.plans.orders import JOIN_WAIT_MICROS, WIDE_COLUMNS, line_side, order_side, wide_rows, wide_table
 from tidemart.schemas import TOPIC_COLUMNS
 from tidemart.session import cached, computed
@@ -23,6 +24,9 @@ from tidemart.streaming.positions import Positions, ReadPositions, is_done, save
 from tidemart.streaming.replay import Replay
 from tidemart.streaming.runner import BATCH_INTERVAL, Batch, finish, side, side_by_side, start_stream
 
+# Up to this many messages of one order, each is joined with each of its lines.
+_PAIRS_PER_LINE = 8
+
 
 def start_order_join(
     orders: DataFrame,
@@ -34,7 +38,7 @@ def start_order_join(
 ) -> StreamingQuery:
     """Pair each line with the newest message of its order that arrived within 24 hours, either way.
 
-    A later batch may pair a line with an older message of its order, so ``write_pairs`` should keep the
+    A line may be paired with older messages of its order too, so ``write_pairs`` should keep the
     greatest ``detail_offset`` and ``order_offset``. Waiting rows lie beside the checkpoint.
     """
     held = HeldMessages(orders.sparkSession, f"{checkpoint}/held")
@@ -44,7 +48,8 @@ def start_order_join(
             topics = {topic: side(rows, topic) for topic in rows.columns}
             messages = _messages(**topics)
             if not held.has_taken(batch.name) and (intake := held.intake(messages)):
-                write_pairs(_pairs(messages.unionByName(held.partners(messages))))
+                with cached(held.partners(messages)) as partners:
+                    write_pairs(_pairs(messages.unionByName(partners)))
                 held.hold(messages, intake, batch.name)
             if reader:
                 reader.save(batch, **topics)
@@ -68,11 +73,17 @@ def _messages(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
 
 
 def _pairs(messages: DataFrame) -> DataFrame:
-    distinct = earliest(messages, ["side", "msg_offset"])
-    lines = distinct.where("side = 'detail'").select("order_id", "arrival", "detail_row")
-    orders = distinct.where("side = 'order'")
-    paired = greatest_near(lines, orders, ["order_id"], "arrival", JOIN_WAIT_MICROS, "order_row")
-    return paired.where("order_row IS NOT NULL").select("order_id", "detail_row.*", "order_row.*")
+    """Most orders are simply joined with their lines. Only those sent very often are searched by time."""
+    key = ["order_id"]
+    lines = messages.where("side = 'detail'").select(*key, "msg_offset", "arrival", "detail_row")
+    orders = messages.where("side = 'order'").select(*key, "msg_offset", "arrival", "order_row")
+    often = orders.groupBy(*key).count().where(F.col("count") > _PAIRS_PER_LINE).select(*key)
+    usual = skew_join(orders, often, key, "anti").selectExpr(*key, "arrival AS order_arrival", "order_row")
+    joined = skew_join(lines, usual, key).where(f"abs(arrival - order_arrival) <= {JOIN_WAIT_MICROS}")
+    busy_lines, busy_orders = (without_copies(skew_join(rows, often, key, "semi")) for rows in (lines, orders))
+    searched = greatest_near(busy_lines, busy_orders, key, "arrival", JOIN_WAIT_MICROS, "order_row")
+    paired = joined.drop("order_arrival").unionByName(searched.where("order_row IS NOT NULL"))
+    return paired.select(*key, "detail_row.*", "order_row.*")
 
 
 @service
