@@ -7,14 +7,18 @@ from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
 from pathlib import Path
+from random import Random
 from uuid import UUID
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns
 from tests.support import tuples
 from tidemart.llm.arc import convert_arc, read_arc
+from tidemart.llm.gzip_members import StoredFile
 from tidemart.llm.warc import mark_revisits, read_warc, sha1_digest, write_warc
 from tidemart.session import configured
 
@@ -111,6 +115,39 @@ def test_damage_is_kept_and_marked(spark, tmp_path):
     ]
 
 
+def test_records_after_damaged_members_are_still_converted(spark, tmp_path):
+    payloads = [Random(n).randbytes(40_000) for n in range(7)]
+    members = [gzip.compress(arc_record(2, f"http://example.org/{n}", HTTP + body)) for n, body in enumerate(payloads)]
+    members[1] = members[1][:-20] + bytes(12) + members[1][-8:]
+    members[3] = members[3][:5]
+    members[5] = b"??" + members[5][2:]
+    records = converted(spark, tmp_path, b"".join([gzip.compress(version_block(2)), *members]))
+    sound = records.where("record_type = 'response' AND truncated IS NULL")
+    assert tuples(sound, "target_uri", "payload") == [(f"http://example.org/{n}", payloads[n]) for n in (0, 2, 4, 6)]
+    assert records.select("record_id").distinct().count() == records.count()
+    assert read_arc(spark, f"{tmp_path}/arc").where("problem = 'unreadable'").count() == 1
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 50_000), st.integers(0, 3)), min_size=1, max_size=5))
+def test_sound_members_with_padding_read_as_one_stream(sizes):
+    content = b"".join(gzip.compress(Random(size).randbytes(size)) + bytes(padding) for size, padding in sizes)
+    file = StoredFile(memoryview(content))
+    assert [stream.read() for stream in file.stretches()] == [gzip.decompress(content)]
+    assert not file.is_damaged
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(0, 10_000), st.integers(1, 255))
+def test_a_flipped_byte_costs_at_most_its_own_member(place, flip):
+    middle = bytearray(gzip.compress(b"middle " * 9, mtime=0))
+    middle[place % len(middle)] ^= flip
+    file = StoredFile(memoryview(gzip.compress(b"first ", mtime=0) + middle + gzip.compress(b"last", mtime=0)))
+    content = b"".join(stream.read() for stream in file.stretches())
+    assert content.startswith(b"first ") and content.endswith(b"last")
+    assert file.is_damaged or content == b"first " + b"middle " * 9 + b"last"
+
+
 def test_the_reader_reports_damaged_warc_records(spark, tmp_path):
     head = b"WARC/1.0\r\nWARC-Block-Digest: %b\r\ncontent-length: 4\r\n\r\n" % digest(b"good").encode()
     (tmp_path / "a.warc").write_bytes(head + b"good\r\n\r\n" + head + b"evil\r\n\r\nstray\n" + head + b"go")

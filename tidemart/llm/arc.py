@@ -1,14 +1,14 @@
 """Read ARC files, the web archive format before WARC, and convert their records to WARC records."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.archives import read_archives, read_declared, split_http
+from tidemart.llm.archives import lines_of, read_archives, read_declared, split_http
 from tidemart.llm.warc import mark_revisits, sha1_digest, write_warc
 
 # The header line of a record in each version. Old crawlers let spaces slip into the URL, so it takes what is left.
@@ -39,8 +39,9 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ARC files under ``path``, of version 1 or 2, plain or gzipped.
 
     A record is as long as its header line declares, whatever its content looks like. Damage loses
-    nothing that can be read: ``problem`` is ``truncated`` for a record that ends early, ``unparsed`` for
-    bytes up to the next valid header line, and ``unreadable`` where the compression breaks off.
+    nothing that can be read: ``problem`` is ``truncated`` for a record that ends early, and ``unparsed`` for
+    bytes up to the next valid header line. A file with damaged gzip members gets one ``unreadable`` row,
+    and the records in its other members are all read.
     """
     return read_archives(spark, path, _parse, _RECORDS)
 
@@ -78,9 +79,9 @@ def to_warc_records(arc_records: DataFrame) -> DataFrame:
     )
 
 
-def _parse(stream: BinaryIO) -> Iterator[dict]:
+def _parse(streams: Iterable[BinaryIO]) -> Iterator[dict]:
     version, offset, unparsed = 1, 0, bytearray()
-    while line := stream.readline():
+    for stream, line in lines_of(streams):
         header = _HEADER_LINES[version].fullmatch(line)
         if line.startswith(_VERSION_BLOCK):
             header = _HEADER_LINES[2].fullmatch(line) or _HEADER_LINES[1].fullmatch(line)

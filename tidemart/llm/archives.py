@@ -2,9 +2,7 @@
 
 import gzip
 import re
-import zlib
-from collections.abc import Callable, Iterator
-from io import BytesIO
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -14,26 +12,30 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemart.llm.arrays import record_batches
 from tidemart.llm.corpus import share_package
+from tidemart.llm.gzip_members import StoredFile
 from tidemart.storage import Location
 
-_GZIP_MAGIC = b"\x1f\x8b"
+Parser = Callable[[Iterable[BinaryIO]], Iterator[dict]]
+
 _HTTP_HEADERS = re.compile(rb"HTTP/\d.*?\r?\n\r?\n", re.DOTALL)
 _READ_AT_ONCE = 1 << 20
 
 
-def read_archives(
-    spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], schema: pa.Schema
-) -> DataFrame:
-    """The rows that ``parse`` finds in each file. A task holds one stored file, and inflates it as a stream."""
+def read_archives(spark: SparkSession, path: str, parse: Parser, schema: pa.Schema) -> DataFrame:
+    """The rows that ``parse`` finds in each file. A task holds one stored file, and inflates it as a stream.
+
+    ``parse`` gets a stream for each readable stretch of a file: after a damaged gzip member, reading
+    goes on at the next one. Such a file also gets one row whose ``problem`` is ``unreadable``.
+    """
 
     def records(files: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for name, content in (row.values() for batch in files for row in batch.to_pylist()):
-            stream = gzip.open(BytesIO(content)) if content.startswith(_GZIP_MAGIC) else BytesIO(content)
-            try:
-                for record in parse(stream):
+        for batch in files:
+            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
+                file = StoredFile(memoryview(content.as_buffer()).cast("B"))
+                for record in parse(file.stretches()):
                     yield record | {"archive": name}
-            except (EOFError, gzip.BadGzipFile, zlib.error):
-                yield {"archive": name, "problem": "unreadable", "http_headers": b"", "payload": b""}
+                if file.is_damaged:
+                    yield {"archive": name, "problem": "unreadable", "http_headers": b"", "payload": b""}
 
     share_package(spark)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
@@ -59,6 +61,11 @@ def write_archives(records: DataFrame, path: str, suffix: str, records_per_file:
         (folder / name).move_to(folder / (name.removesuffix(".txt") + suffix))
 
 
+def lines_of(streams: Iterable[BinaryIO]) -> Iterator[tuple[BinaryIO, bytes]]:
+    """Each line with its stream, from which the caller may read on before it takes the next."""
+    return ((stream, line) for stream in streams for line in iter(stream.readline, b""))
+
+
 def read_declared(stream: BinaryIO, length: int) -> bytes:
     """``length`` bytes, or as many as there are. A false length reserves no memory."""
     parts = []

@@ -4,7 +4,7 @@ A record is a row with the columns of ``HEADERS``, and its block as ``http_heade
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from string import ascii_uppercase, digits
 from typing import BinaryIO
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.archives import read_archives, read_declared, split_http, write_archives
+from tidemart.llm.archives import lines_of, read_archives, read_declared, split_http, write_archives
 from tidemart.operators.joins import skew_join
 from tidemart.session import measured
 
@@ -93,8 +93,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the WARC files under ``path``, plain or gzipped, with its ``archive``.
 
     ``problem`` is null for a sound record, ``truncated`` if it ends early, ``digest`` if its block does
-    not have the stated SHA-1, ``unparsed`` for a line outside any record, and ``unreadable`` where the
-    compression breaks off. A folder without records gives no rows.
+    not have the stated SHA-1, ``unparsed`` for a line outside any record, and ``unreadable`` once for a
+    file with damaged gzip members, whose other members are all read. A folder without records gives no rows.
     """
     stated = F.when(F.col("block_digest").rlike("^sha1:[A-Z2-7]{32}$"), F.col("block_digest"))
     mismatch = F.when(stated != sha1_digest(F.concat("http_headers", "payload")), "digest")
@@ -119,15 +119,15 @@ def _complete(records: DataFrame) -> DataFrame:
     )
 
 
-def _parse(stream: BinaryIO) -> Iterator[dict]:
-    while line := stream.readline():
+def _parse(streams: Iterable[BinaryIO]) -> Iterator[dict]:
+    for stream, line in lines_of(streams):
         if not _VERSION_LINE.fullmatch(line):
             if line.strip():
                 yield {"problem": "unparsed", "http_headers": b"", "payload": line}
             continue
         fields = {}
-        while line := stream.readline().strip():
-            name, _, value = line.decode(errors="replace").partition(":")
+        while field := stream.readline().strip():
+            name, _, value = field.decode(errors="replace").partition(":")
             fields[name.lower()] = value.strip()
         declared = fields.get("content-length", "")
         block = read_declared(stream, int(declared) if declared.isdecimal() else 0)
