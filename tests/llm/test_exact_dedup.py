@@ -1,5 +1,7 @@
 from hashlib import sha256
+from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -22,7 +24,7 @@ def test_the_filter_behaves_like_a_dictionary(changes):
     index, expected = CuckooIndex(buckets=1), {}
     for inserts, number in changes:
         if inserts:
-            index.insert(entry(number))
+            assert index.insert(entry(number)) == (number not in expected)
             expected[number] = expected.get(number, 0) + 1
         else:
             index.delete(entry(number))
@@ -82,6 +84,33 @@ def test_odd_rows_and_clashing_columns(spark):
     assert tuples(kept.select("doc_id")) == [(-8,), (2,), (3,), (4,), (5,), (5,), (None,)]
 
 
+@pytest.mark.parametrize(("parts", "shard_bytes"), [(1, 1 << 20), (5, 4000)])
+def test_dropping_keeps_the_largest_id_across_batches_and_shards(spark, parts, shard_bytes):
+    random = Random(1)
+    spellings = [str.lower, str.upper, str.title]
+    texts = [prose(0)] * 200 + [prose(random.randrange(150)) for _ in range(400)]
+    rows = [(n, random.choice(spellings)(text)) for n, text in zip(random.sample(range(-500, 500), 600), texts)]
+    expected = {text.lower(): (n, text) for n, text in sorted(rows)}
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        kept = drop_exact_duplicates(documents(spark, rows, parts), shard_bytes)
+        assert tuples(kept, "doc_id", "text") == sorted(expected.values())
+
+
+def test_dropping_settles_ties_alike_and_carries_any_column(spark):
+    rows = [(7, text, None, f"source {n}") for n, text in enumerate(["same", "Same", "SAME"] * 3)]
+    extras = ["map(source, array(1.50, NULL)) AS `a.b`", "TIMESTAMP '2020-01-02 03:04:05' AS tie", "X'00FF' AS column_0"]
+    spread, whole = (documents(spark, rows, parts).selectExpr("*", *extras) for parts in (4, 1))
+    [kept] = drop_exact_duplicates(spread).collect()
+    assert [kept] == drop_exact_duplicates(whole).collect()
+    assert kept in whole.collect()
+
+
+def test_dropping_shuffles_once_and_joins_nothing(spark, capsys):
+    drop_exact_duplicates(measured(documents(spark, odd_rows()))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_choosing_the_kept_rows_shuffles_the_texts_once(spark, capsys):
     docs = measured(documents(spark, odd_rows()))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -91,3 +120,4 @@ def test_choosing_the_kept_rows_shuffles_the_texts_once(spark, capsys):
 
 def test_an_empty_corpus(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
+    assert drop_exact_duplicates(documents(spark, [])).count() == 0

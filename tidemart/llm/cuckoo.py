@@ -38,18 +38,19 @@ class CuckooIndex:
         slot = self._verified_slot(digest, content)
         return None if slot is None else self._entries[slot]
 
-    def insert(self, entry: Entry) -> None:
-        """Add the entry, or its copies to the entry with the same content. A full filter doubles."""
+    def insert(self, entry: Entry) -> bool:
+        """Add the entry, or its copies to that of the same content, and tell if it was new. A full filter doubles."""
         if known := self.find(entry.digest, entry.content):
             known.copies += entry.copies
             known.keep_id = max({known.keep_id, entry.keep_id} - {None}, default=None)
-            return
+            return False
         homeless = [entry]
         while homeless:
             if evicted := self._settle(homeless.pop()):
                 # Tags cannot be moved to a larger table; the stored digests give the new places.
                 homeless += [evicted, *(stored for _, stored in self)]
                 self._clear(2 * self.buckets)
+        return True
 
     def delete(self, entry: Entry) -> None:
         """Free the slot of this content, if it has one. Another content with the same tag is never touched."""

@@ -13,12 +13,12 @@ from operator import itemgetter
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemart.llm.arrays import record_batches, text_slices
-from tidemart.llm.corpus import doc_id, keep_rows, row_key, share_package, whole_text
+from tidemart.llm.corpus import doc_id, share_package, whole_text
 from tidemart.llm.cuckoo import CuckooIndex, Entry
 from tidemart.operators.joins import skew_join
 from tidemart.session import measured
@@ -36,6 +36,9 @@ _ENTRIES = pa.schema(
     }
 )
 _BYTES_AT_ONCE = 4 << 20
+_BYTES_PER_ENTRY = 256
+
+_Change = Callable[[CuckooIndex, Entry], object]
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class DigestIndex:
         """The index without these documents' texts, however many copies they had. Unknown texts are passed over."""
         return self._changed(docs, CuckooIndex.delete)
 
-    def _changed(self, docs: DataFrame, change: Callable[[CuckooIndex, Entry], None]) -> Self:
+    def _changed(self, docs: DataFrame, change: _Change) -> Self:
         shards = self.shards
 
         def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,30 +90,79 @@ def exact_duplicates(docs: DataFrame, shard_bytes: int = 1 << 20) -> DataFrame:
     all are marked as kept. A null id ranks below all others. Other columns are ignored, and an empty
     table gives no rows. ``shard_bytes`` is the text per shard of the index, and changes no result.
     """
-    return _grouped(docs, shard_bytes).select("row_key.doc_id", "keep_id", "group_size", "kept", "digest")
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pa.array([entry.digest for entry in _entries(batch["text"])], pa.binary())
+            yield batch.drop_columns("text").append_column("digest", values)
+
+    share_package(docs.sparkSession)
+    texts = docs.select(doc_id(), _text_bytes(), whole_text())
+    rows = measured(texts.mapInArrow(digests, "doc_id BIGINT, bytes INT, digest BINARY"))
+    index = DigestIndex.empty(docs.sparkSession, _shards_for(rows, shard_bytes)).insert(docs)
+    groups = index.entries.select("digest", "keep_id", F.col("copies").alias("group_size"))
+    return skew_join(rows, groups, ["digest"]).selectExpr(
+        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest"
+    )
 
 
 def drop_exact_duplicates(docs: DataFrame, shard_bytes: int = 1 << 20) -> DataFrame:
-    """Of each group of ``exact_duplicates``, exactly one kept row, with all its columns."""
-    kept = _grouped(docs, shard_bytes).where("kept")
-    return keep_rows(docs, kept.groupBy("digest").agg(F.min("row_key").alias("row_key")).drop("digest"))
+    """Of each group of ``exact_duplicates``, exactly one kept row, with all its columns.
 
+    The rows themselves go to the shards, the largest id first, and one stays if its shard's filter
+    does not know the text yet. So the corpus is shuffled once and joined with nothing. Between rows
+    of the same id, a hash of all their columns decides, whatever the partitioning.
+    """
+    shards = _shards_for(docs.select(_text_bytes()), shard_bytes)
+    columns = [f"column_{place}" for place in range(len(docs.columns))]
+    text = columns[[name.lower() for name in docs.columns].index("text")]
 
-def _grouped(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array([sha256(text.as_py().lower()).digest() for text in batch["text"]], pa.binary())
-            yield batch.drop_columns("text").append_column("digest", values)
+            ranked = batch.sort_by([("doc_id", "descending"), ("tie", "ascending")])
+            index, is_new, addresses = CuckooIndex(), [], []
+            for entry in _entries(ranked[text]):
+                is_new.append(index.insert(entry))
+                addresses.append(_shard_of(entry, shards))
+            yield ranked.append_column("shard", pa.array(addresses, pa.int64())).filter(pa.array(is_new, pa.bool_()))
+
+    def first_in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_shard = index = None
+        for batch in batches:
+            is_new = []
+            for shard, entry in zip(batch["shard"].to_pylist(), _entries(batch[text])):
+                if shard != open_shard:
+                    open_shard, index = shard, CuckooIndex()
+                is_new.append(index.insert(entry))
+            yield batch.select(columns).filter(pa.array(is_new, pa.bool_()))
 
     share_package(docs.sparkSession)
-    text = whole_text().cast("binary")
-    schema = "row_key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, bytes INT, digest BINARY"
-    texts = docs.select(row_key(), F.length(text).alias("bytes"), text.alias("text"))
-    rows = measured(texts.mapInArrow(digests, schema))
-    size = rows.selectExpr("coalesce(sum(bytes + 256L), 0)").first()[0]
-    index = DigestIndex.empty(docs.sparkSession, size // shard_bytes + 1).insert(docs)
-    groups = index.entries.select("digest", "keep_id", F.col("copies").alias("group_size"))
-    return skew_join(rows, groups, ["digest"]).withColumn("kept", F.expr("row_key.doc_id <=> keep_id"))
+    rows = docs.select("*", doc_id(), F.xxhash64(F.struct("*").cast("string"))).toDF(*columns, "doc_id", "tie")
+    addressed = rows.mapInArrow(first_in_batch, rows.withColumn("shard", F.col("tie")).schema)
+    ordered = addressed.repartition("shard").sortWithinPartitions("shard", F.desc("doc_id"), "tie")
+    return ordered.mapInArrow(first_in_shard, rows.select(*columns).schema).toDF(*docs.columns)
+
+
+def _text_bytes() -> Column:
+    return F.octet_length(whole_text()).alias("bytes")
+
+
+def _shards_for(sizes: DataFrame, shard_bytes: int) -> int:
+    return sizes.selectExpr(f"coalesce(sum(bytes + {_BYTES_PER_ENTRY}L), 0)").first()[0] // shard_bytes + 1
+
+
+def _shard_of(entry: Entry, shards: int) -> int:
+    """The filter within a shard goes by the digest's first bytes, so the shard goes by its last."""
+    return int.from_bytes(entry.digest[-8:]) % shards
+
+
+def _entry(text: bytes, identifier: int | None = None) -> Entry:
+    content = text.lower()
+    return Entry(sha256(content).digest(), content, 1, identifier)
+
+
+def _entries(texts: pa.Array) -> Iterator[Entry]:
+    return (_entry(text.as_py() or b"") for text in texts.cast(pa.large_binary()))
 
 
 def _rows(batch: pa.RecordBatch, bulky: str) -> Iterator[tuple]:
@@ -127,13 +179,12 @@ def _folded(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[dict]:
     for batch in batches:
         index = CuckooIndex()
         for identifier, text in _rows(batch, "text"):
-            content = text.lower()
-            index.insert(Entry(sha256(content).digest(), content, 1, identifier))
+            index.insert(_entry(text, identifier))
         for _, entry in index:
-            yield _row(entry, shard=int.from_bytes(entry.digest[-8:]) % shards)
+            yield _row(entry, shard=_shard_of(entry, shards))
 
 
-def _applied(batches: Iterator[pa.RecordBatch], change: Callable[[CuckooIndex, Entry], None]) -> Iterator[dict]:
+def _applied(batches: Iterator[pa.RecordBatch], change: _Change) -> Iterator[dict]:
     """Rows come sorted by shard: first the stored entries, which have a slot, then the changes."""
     for shard, rows in groupby((row for batch in batches for row in _rows(batch, "content")), itemgetter(0)):
         index = CuckooIndex()
