@@ -66,6 +66,11 @@ def test_the_result_is_that_of_brute_force(spark, options):
     assert cleaned(documents(spark, rows), **options) == brute_force(rows, options.get("min_bytes", 50))
 
 
+def test_parcels_of_single_anchors_give_the_same_result(spark):
+    rows = [(n, f"{prose(n, 5)} {prose(n % 7, 8, 'de')} {prose(-n, 3)}") for n in range(1, 200)]
+    assert cleaned(documents(spark, rows), block_bytes=100) == brute_force(rows, 50)
+
+
 def test_a_match_never_crosses_documents(spark):
     text = prose(3)[:80]
     rows = [(1, text[:40]), (2, text[40:]), (3, text)]

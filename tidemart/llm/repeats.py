@@ -15,9 +15,8 @@ A block sends equal segments only once, and the windows of a hot anchor are deal
 hashes. So a lane gets a common passage once per block, however often the corpus has it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -38,6 +37,8 @@ _NO_ID = np.iinfo(np.int64).max
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 1 << 17
+# A smaller parcel would only grow by compression, and a large corpus has few others.
+_COMPRESSED_FROM = 48
 
 # ``count`` windows from ``start`` of a block are repeats; or, given a ``source``, fare as the windows there do.
 _FINDING = np.dtype([("start", "<i4"), ("count", "<i4"), ("source", "<i4")])
@@ -60,8 +61,8 @@ def remove_repeats(
     with a smaller id. Strings are judged on the input and never cross documents. Spans are maximal,
     with exclusive ends, and may cut a character. An anchor is hot beyond ``hot_segments``; neither
     that nor ``block_bytes`` changes the result. A task needs about twenty times the memory of a block,
-    or of the longest text. Each block sends a parcel to each lane, so blocks should grow with the
-    square root of the corpus for parcels to stay well filled: the default suits some hundred gigabytes.
+    or of the longest text. Each block sends a parcel to each lane for which it has an anchor. So parcels
+    thin out as the corpus grows, down to one plain row per anchor; larger blocks keep them fuller.
 
     A null text is empty. Rows with the same id each get a row and remove nothing from each other; a
     null id counts as the largest. Other columns are ignored, and an empty table gives no rows.
@@ -328,12 +329,21 @@ def _addressed(block: _Block, routes: np.ndarray) -> tuple[dict[str, np.ndarray]
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    compressor = ZstdCompressor(level=1)
-    return pa.array([compressor.compress(values[start:end].tobytes()) for start, end in pairwise(bounds)], pa.binary())
+    """A parcel for each stretch of the values. Compressed ones are filled up, so their size tells them apart."""
+    compress = ZstdCompressor(level=1).compress
+    parcels = binary_array(np.ascontiguousarray(values), bounds)
+    return _with_large_changed(parcels, lambda parcel: compress(parcel).ljust(_COMPRESSED_FROM, b"\0"))
 
 
 def _unpacked(parcels: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values of all parcels in one array, and the parcels' bounds."""
-    parts = list(map(ZstdDecompressor().decompress, parcels.to_pylist()))
-    values = np.frombuffer(b"".join(parts), dtype)
-    return values, bounds_of(list(map(len, parts))) // values.itemsize
+    whole = parcels.combine_chunks() if isinstance(parcels, pa.ChunkedArray) else parcels
+    data, bounds = flat_bytes(_with_large_changed(whole, ZstdDecompressor().decompress))
+    values = data.view(dtype)
+    return values, bounds // values.itemsize
+
+
+def _with_large_changed(parcels: pa.Array, change: Callable[[bytes], bytes]) -> pa.Array:
+    is_large = pc.greater_equal(pc.binary_length(parcels), _COMPRESSED_FROM)
+    changed = pa.array(map(change, parcels.filter(is_large).to_pylist()), parcels.type)
+    return pc.replace_with_mask(parcels, is_large, changed)
