@@ -1,7 +1,9 @@
 """What keeps an endless service sound: bounded work per batch, saved positions, moving ages, and the broker."""
 
 import json
+import os
 from functools import partial
+from time import time
 
 import pytest
 from pyspark.errors import PySparkException
@@ -39,6 +41,7 @@ from tidemart.streaming.change_router import start_change_router
 from tidemart.streaming.log_router import start_log_router
 from tidemart.streaming.order_wide import start_order_wide
 from tidemart.streaming.positions import ReadPositions, read_positions
+from tidemart.streaming.runner import finish, start_stream
 
 # No broker is involved in any test; the address is made up.
 BROKER = "kafka://broker.invalid:9092"
@@ -76,6 +79,31 @@ def test_a_backlog_comes_in_bounded_batches_and_old_ones_leave_the_listing(spark
     assert tuples(FolderTopics(spark, at("topics")).read(), "msg_offset", "msg_key") == [(n, None) for n in range(4)]
 
 
+def test_a_reader_that_stops_for_longer_than_the_retention_misses_nothing(spark, tmp_path, at, run, days_pass):
+    offsets = []
+
+    def route(offset: int) -> None:
+        run(start_log_router, send(tmp_path / "in", "app_log", app_message(offset, page={})), at("topics"))
+
+    def read() -> None:
+        views = ReadPositions(spark, None, "test").open(f"{at('topics')}#{PAGE_TOPIC}", "page_log", at("reader"))
+        finish(start_stream(views, lambda rows, _: offsets.extend(tuples(rows, "msg_offset")), at("reader"), None))
+
+    route(0)
+    read()
+    route(1)
+    days_pass(8)
+    route(2)
+    read()
+    assert offsets == [(0,), (1,), (2,)]
+
+    # The reader is at work again eight days on, and one without a checkpoint holds nothing back.
+    os.utime(tmp_path / "reader/commits/1", (time() + 8 * 86_400,) * 2)
+    FolderTopics(spark, at("topics")).stream(PAGE_TOPIC, 1, checkpoint=at("retired"))
+    route(3)
+    assert len(list((tmp_path / "topics").glob("batch=*"))) == 1
+
+
 def test_pruning_keeps_the_versions_that_later_facts_need(spark, at):
     store = DimensionStore(spark, at("store"), history=True)
     versions = [("DIM:X", row_id, n, NOON + n * DAY, "U", "{}") for row_id, n in zip("1112", [-2, -1, 0, -9])]
@@ -127,7 +155,7 @@ def test_a_broker_source_starts_from_and_saves_the_brokers_own_offsets(spark, tm
     payload, asked = app_message(0, page={})["payload"].encode(), []
     spark.createDataFrame([(2, 41, NOON, payload, None)], KAFKA_RECORDS).write.parquet(at("records"))
 
-    def stream(topics: KafkaTopics, topic: str, batch_bytes: int, positions: dict):
+    def stream(topics: KafkaTopics, topic: str, batch_bytes: int, positions: dict, checkpoint: str):
         asked.append(json.loads(topics.read_options(topic, positions)["startingOffsets"]))
         return topics.from_kafka(spark.readStream.schema(KAFKA_RECORDS).parquet(at("records")))
 

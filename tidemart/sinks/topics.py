@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemart.schemas import TOPIC_SCHEMA
+from tidemart.sinks.readers import TopicReaders
 from tidemart.sources.tables import no_rows
 from tidemart.storage import Location
 
@@ -66,7 +67,8 @@ class FolderTopics:
     """Topics kept as Parquet files. One write serves all topics of a batch, exactly once.
 
     A stream lists the batches at every trigger. So those older than ``retention_seconds`` are moved to
-    ``_archive/<day>``, where ``read`` still finds them and a stream can be pointed at them.
+    ``_archive/<day>``, where ``read`` still finds them and a stream can be pointed at them. While a
+    reader of a topic stands still, its batches do not age, so a stop of any length loses nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, retention_seconds: float = RETENTION_SECONDS):
@@ -74,6 +76,7 @@ class FolderTopics:
         self.retention_seconds = retention_seconds
         self._log = BatchLog(spark, path, f"{RECORD_SCHEMA}, topic STRING")
         self._archive = self._log.root / "_archive"
+        self._readers = TopicReaders(self._log.root / "_readers")
         self._next_sweep = 0.0
 
     def publish(self, records: DataFrame, batch: str) -> None:
@@ -89,16 +92,24 @@ class FolderTopics:
     def files(self, topic: str) -> str:
         return f"{self._log.root.path}/batch=*/topic={topic}"
 
-    def stream(self, topic: str, batch_bytes: int, positions: Mapping[int, int] | None = None) -> DataFrame:
+    def stream(
+        self, topic: str, batch_bytes: int, positions: Mapping[int, int] | None = None, checkpoint: str | None = None
+    ) -> DataFrame:
         """All retained records. A folder cannot seek, so the caller drops what lies before its ``positions``."""
+        if checkpoint:
+            self._readers.add(topic, checkpoint)
         reader = self.spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(self.files(topic))
 
     def _archive_all_but(self, newest: str) -> None:
         """The newest batch stays in any case, since its folder is what tells a repeat of it."""
+        clocks = self._readers.clocks()
         for name in set(self._log.root.names()) - {newest}:
             folder = self._log.root / name
-            if (written := folder.modified()) < time() - self.retention_seconds:
+            written = folder.modified()
+            expiry = written + self.retention_seconds
+            is_awaited = ((folder / f"topic={topic}").exists() for topic, clock in clocks if clock <= expiry)
+            if expiry < time() and not any(is_awaited):
                 folder.move_to(self._archive / f"{strftime('%Y-%m-%d', gmtime(written))}/{name}")
 
 
@@ -124,7 +135,10 @@ class KafkaTopics:
     def publish(self, records: DataFrame, batch: str) -> None:
         self.to_kafka(records).write.format("kafka").options(**self.write_options()).save()
 
-    def stream(self, topic: str, batch_bytes: int, positions: Mapping[int, int] | None = None) -> DataFrame:
+    def stream(
+        self, topic: str, batch_bytes: int, positions: Mapping[int, int] | None = None, checkpoint: str | None = None
+    ) -> DataFrame:
+        """Brokers keep nothing back for a ``checkpoint``; the connector fails if its messages have expired."""
         reader = self.spark.readStream.format("kafka").options(**self.read_options(topic, positions))
         return self.from_kafka(reader.option("maxOffsetsPerTrigger", batch_bytes // _BYTES_PER_MESSAGE + 1).load())
 

@@ -20,7 +20,13 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
 
 
-def open_stream(spark: SparkSession, source: Source, table: str, start: Mapping[int, int] | None = None) -> DataFrame:
+def open_stream(
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    checkpoint: str | None = None,
+    start: Mapping[int, int] | None = None,
+) -> DataFrame:
     """A stream with the declared columns of the topic table ``table``. A backlog comes in bounded batches.
 
     ``source`` is one of:
@@ -31,13 +37,14 @@ def open_stream(spark: SparkSession, source: Source, table: str, start: Mapping[
     * a streaming DataFrame, or a function that makes one, for any other connector or reader options.
 
     JSON messages are decoded if ``table`` has typed columns. With ``start``, a broker begins at that
-    position of each shard, and every message has its ``position``.
+    position of each shard, and every message has its ``position``. A router's topic keeps its batches
+    while the job with this ``checkpoint`` is stopped.
     """
     if not isinstance(source, str):
         stream = source if isinstance(source, DataFrame) else source()
     elif "#" in source:
         location, _, topic = source.rpartition("#")
-        stream = open_topics(spark, location).stream(topic, batch_bytes(spark), start)
+        stream = open_topics(spark, location).stream(topic, batch_bytes(spark), start, checkpoint)
     else:
         stream = folder_stream(spark, source, table, maxBytesPerTrigger=batch_bytes(spark))
     if start is None:

@@ -54,7 +54,9 @@ def start_join_leftovers(
             expired.append(verdicts, batch.name)
             held.hold(messages, intake, batch.name, judged=horizon)
 
-    messages = both_sides(open_stream(spark, orders, "order_info"), open_stream(spark, lines, "order_detail"))
+    messages = both_sides(
+        open_stream(spark, orders, "order_info", checkpoint), open_stream(spark, lines, "order_detail", checkpoint)
+    )
     return start_stream(messages, write, checkpoint, interval)
 
 

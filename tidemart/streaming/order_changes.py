@@ -97,7 +97,7 @@ def start_order_mirror(
     def write(messages: DataFrame, batch: Batch) -> None:
         mirror.apply(messages, dimensions)
 
-    return start_stream(open_stream(spark, source, "db_changes"), write, checkpoint, interval)
+    return start_stream(open_stream(spark, source, "db_changes", checkpoint), write, checkpoint, interval)
 
 
 @job

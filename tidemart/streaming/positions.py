@@ -53,13 +53,13 @@ class ReadPositions:
         A checkpoint keeps the positions that it began with, so a repeated batch has the same rows.
         """
         if not self.are_saved:
-            return open_stream(self.spark, source, topic, {})
+            return open_stream(self.spark, source, topic, checkpoint, {})
         began = Location(self.spark, f"{checkpoint}/first-positions/{topic}.json")
         if not began.exists():
             self._skip_unsaved_shards(source, topic)
             began.create_text(json.dumps(self._next_offsets(topic)))
         start = {int(shard): offset for shard, offset in json.loads(began.read_text()).items()}
-        return open_stream(self.spark, source, topic, start).where(~is_done(start, "position"))
+        return open_stream(self.spark, source, topic, checkpoint, start).where(~is_done(start, "position"))
 
     def start(
         self,

@@ -38,7 +38,7 @@ def start_province_sales(
             # Written last: until then a repeat of the batch finds the same changes.
             counted.upsert(changes.where("sign = 1").drop("sign"))
 
-    messages = open_stream(spark, source, "order_info").select(
+    messages = open_stream(spark, source, "order_info", checkpoint).select(
         "id",
         "msg_offset",
         text_day("create_time").alias("create_date"),

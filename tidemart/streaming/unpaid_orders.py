@@ -51,7 +51,7 @@ def start_unpaid_orders(
                 facts = facts.union(table.lookup(facts).union(timed_out).select(*facts.columns))
             table.upsert(_payment_states(facts, pay_within_seconds, clock), {"clock": clock})
 
-    return start_stream(open_stream(spark, source, "db_changes"), write, checkpoint, interval)
+    return start_stream(open_stream(spark, source, "db_changes", checkpoint), write, checkpoint, interval)
 
 
 def _payment_facts(events: DataFrame) -> DataFrame:
