@@ -73,15 +73,16 @@ def test_leaks_are_placed_and_clean_documents_left_alone(spark, matching):
     assert found[4] == found[5] == found[6] == []
 
 
-def test_odd_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=400)], ids=["one block", "several blocks"])
+def test_odd_rows_and_clashing_columns(spark, matching):
     ending = " ".join(prose(8, 60_000).split()[-30:])
     items = [(1, None), (2, ""), (3, "the"), (4, prose(4)), (4, prose(4)), (None, prose(7)), (8, ending)]
     items = with_clashing_columns(benchmark(spark, items))
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    found = tuples(find_leaks(docs, items).select("doc_id", "leaks.item_id"))
+    found = tuples(find_leaks(docs, items, matching).select("doc_id", "leaks.item_id"))
     assert len(found) == len(odd_rows())
     assert [row for row in found if row[1]] == [(-8, [8]), (4, [4]), (4, [4]), (None, [None])]
-    kept = drop_contaminated(docs, items)
+    kept = drop_contaminated(docs, items, matching)
     assert kept.columns == docs.columns
     assert tuples(kept.select("doc_id")) == [(1,), (2,), (3,), (5,), (5,), (None,), (None,)]
 

@@ -3,12 +3,13 @@
 Windows of an item's size begin at every word of every document. Each is embedded by random walks
 (see ``cgk``), whose sampled keys are looked up among those of the items, and every hit is verified by
 the exact edit distance. Windows that share too few word pairs with the items to be within the
-distance are passed over before they are embedded, which loses nothing. The corpus is not shuffled.
+distance are passed over before they are embedded, which loses nothing. The search shuffles nothing.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tidemart.llm.arrays import ranges, slices, text_slices
 from tidemart.llm.cgk import best_alignments, calibrated_walks
-from tidemart.llm.corpus import doc_id, share_package, whole_text
+from tidemart.llm.corpus import doc_id, row_key, share_package, whole_text
 from tidemart.llm.words import Words
+from tidemart.operators.joins import skew_join
 from tidemart.session import measured
 
 _LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in ("edits", "item_id", "start", "end")]))
@@ -37,7 +39,7 @@ class Matching:
     Case and punctuation do not count. A copy without edits is always found, and one with all the
     allowed edits with probability ``recall`` at least. Items of fewer than ``min_words`` would match by
     chance and match nothing. The index of at most about ``block_bytes`` of items is broadcast at a time;
-    a larger benchmark takes one pass over the corpus per block.
+    a larger benchmark takes one pass over the corpus per block, and one join with their findings.
     """
 
     edit_share: float = 0.2
@@ -172,14 +174,21 @@ def _window_size(words: int) -> int:
 
 
 def _with_leaks(docs: DataFrame, kept: Column, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each row's ``kept`` value and ``leaks``. The passes for further blocks store only what they find."""
     share_package(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    blocks = items.selectExpr("coalesce(sum(octet_length(text) + 16L), 0)").first()[0] // matching.block_bytes + 1
-    rows = docs.select(kept.alias("kept"), whole_text(), F.array().cast(from_arrow_type(_LEAKS)).alias("leaks"))
-    for block in range(blocks):
-        found = _leaks_of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), matching)
-        rows = (measured(rows) if block else rows).withColumn("leaks", F.concat("leaks", found))
-    return rows.withColumn("leaks", F.sort_array("leaks"))
+    count = items.selectExpr("coalesce(sum(octet_length(text) + 16L), 0)").first()[0] // matching.block_bytes + 1
+    block_number = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    first, *further = (items.where(block_number == number) for number in range(count))
+    texts = docs.select(kept.alias("kept"), row_key(), whole_text())
+    rows = texts.select("kept", "row_key", _leaks_of(first, matching).alias("leaks"))
+    if further:
+        passes = (texts.select("row_key", F.explode(_leaks_of(block, matching)).alias("leak")) for block in further)
+        found = reduce(DataFrame.union, map(measured, passes))
+        more = measured(found.groupBy("row_key").agg(F.collect_set("leak").alias("more")))
+        rows = skew_join(rows, more, ["row_key"], "left")
+        rows = rows.withColumn("leaks", F.concat("leaks", F.coalesce("more", F.array())))
+    return rows.select("kept", F.sort_array(F.array_distinct("leaks")).alias("leaks"))
 
 
 def _leaks_of(items: DataFrame, matching: Matching) -> Column:
