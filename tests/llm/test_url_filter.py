@@ -9,7 +9,7 @@ from tests.llm.support import prose, table, with_clashing_columns
 from tests.support import tuples
 from tidemart.llm.boosting import Boosting, fit_trees
 from tidemart.llm.queries import URL_RULES
-from tidemart.llm.url_filter import fit_url_model, judge_urls, labelled_by_rules
+from tidemart.llm.url_filter import fit_url_model, judge_urls, labelled_by_rules, weakly_labelled
 
 # URL, host, path, rule and verdict.
 RULED = [
@@ -64,6 +64,31 @@ def test_held_out_urls_are_judged_right(spark):
     assert sum((verdict == "block") == (n % 2 == 1) for n, verdict in verdicts) >= 0.97 * 600
 
 
+def test_weak_labels_follow_host_rules_and_then_whole_words_of_the_host(spark):
+    expected = {
+        "http://casino.example.org/": False,
+        "http://example.com/de/": False,
+        "http://Best-CASINO24.example/": True,
+        "http://roads.example/casino": False,
+        "": False,
+    }
+    urls = with_clashing_columns(pages(spark, [*enumerate(expected), (None, None)]))
+    assert dict(weakly_labelled(urls, URL_RULES).collect()) == expected
+    assert weakly_labelled(urls, [], []).where("blocked").isEmpty()
+
+
+def test_weak_labels_carry_over_to_unlisted_spam_and_not_to_other_sites(spark):
+    def url(n: int, spam_word: str) -> str:
+        host = f"{prose(n, 1)}-{spam_word}-{n}" if n % 11 == 0 else prose(n, 1)
+        return f"https://{host}.example.{['com', 'net', 'org'][n % 3]}/{['en', 'de', 'fr', 'es'][n % 4]}/{n}"
+
+    crawl = pages(spark, [(n, url(n, "casino")) for n in range(1000)])
+    model = fit_url_model(weakly_labelled(crawl, URL_RULES), boosting=Boosting(trees=5))
+    later = judge_urls(pages(spark, [(n, url(n, "lotto")) for n in range(2000, 2400)]), URL_RULES, model)
+    verdicts = tuples(later.where("rule IS NULL"), "page_id", "verdict")
+    assert verdicts and verdicts == [(n, "allow" if n % 11 else "block") for n, _ in verdicts]
+
+
 def test_later_trees_correct_earlier_ones(spark):
     points = spark.range(400).selectExpr("id % 20 AS x", "id DIV 20 AS y", "id % 20 + id DIV 20 > 19 AS label")
     model = fit_trees(points, ["x", "y"], "label", Boosting(trees=6, depth=2))

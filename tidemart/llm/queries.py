@@ -14,7 +14,7 @@ from tidemart.llm.packing import pack_documents, pieces_of
 from tidemart.llm.repeats import remove_repeats
 from tidemart.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from tidemart.llm.simhash import near_duplicates
-from tidemart.llm.url_filter import Rule, fit_url_model, judge_urls, labelled_by_rules
+from tidemart.llm.url_filter import Rule, fit_url_model, judge_urls, weakly_labelled
 
 URL_RULES = (
     Rule("allow", "org"),
@@ -41,9 +41,9 @@ def default_tokenizer() -> str:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. The URLs that the rules decide are the examples for the model that judges the rest."""
+    """Allow or block every page. Where no rule fits, a model decides that has learned from rules and spam words."""
     pages = load(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, fit_url_model(labelled_by_rules(pages, URL_RULES)))
+    return judge_urls(pages, URL_RULES, fit_url_model(weakly_labelled(pages, URL_RULES)))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,20 @@ LEXICAL_FEATURES = {
 AFFIXES = {
     "top_domain": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
+    "site": "substring_index(host, '.', -3)",
     "file_suffix": "lower(regexp_extract(path, '[.]([A-Za-z0-9]{1,8})$'))",
     "section": "regexp_extract(path, '^/([^/]*)/')",
 }
 
+# Words in the host names of advertising, adult, gambling, drug and abusive sites.
+SPAM_WORDS = (
+    *("ads", "adserver", "popunder"),
+    *("adult", "porn", "xxx"),
+    *("bets", "betting", "casino", "poker", "slots"),
+    *("pills", "viagra"),
+    *("phishing", "spam", "warez"),
+)
+
 # A rarer affix would hand the trees the labels of its few examples.
 _FEWEST_AFFIX_EXAMPLES = 5
 
@@ -52,7 +62,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``affix_shares`` has two numbers for each of fewer affixes than the model had examples."""
+    """``affix_shares`` has two numbers per affix, and no more affixes than the model had examples."""
 
     trees: BoostedTrees
     affix_shares: DataFrame
@@ -82,6 +92,19 @@ def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _parts(pages).select("url", (_longest_rule(rules)["verdict"] == "block").alias("blocked")).dropna()
 
 
+def weakly_labelled(pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Every URL as an example, for a crawl that nobody has labelled.
+
+    A rule for a whole host gives the label; one for a section says nothing about other sites, and
+    gives none. Any other URL is ``blocked`` if one of the ``spam_words`` is a word of its host, and else
+    presumed sound. The words are no feature, so the model also blocks hosts that are spelled like these.
+    """
+    by_host = _longest_rule([rule for rule in rules if rule.path == "/"])
+    is_spam = F.arrays_overlap(F.split("host", "[^a-z]+"), F.array(*map(F.lit, spam_words)))
+    blocked = F.coalesce(by_host["verdict"] == "block", is_spam)
+    return _parts(pages).select("url", blocked.alias("blocked"))
+
+
 def fit_url_model(examples: DataFrame, max_examples: int = 200_000, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from ``url`` and the boolean ``blocked``.
 
