@@ -150,6 +150,16 @@ def test_orders_and_lines_wait_a_day_for_each_other(spark, tmp_path, at, run, em
     assert tuples(table.read(["2025-03-01"]), "detail_id") == [(20,), (30,)]
 
 
+def test_an_order_sent_very_often_is_joined_beside_the_usual_ones(spark, tmp_path, at, run, empty):
+    daily = [order(day, 1, NOON + day * DAY, total_amount=float(day)) for day in range(12)]
+    orders = send(tmp_path / "orders", "order_info", *daily, order(20, 2, total_amount=99.0))
+    own = [line(1, 10, 1), line(2, 11, 1, NOON + 5 * DAY - MICROSECOND), line(3, 12, 1, NOON + 20 * DAY)]
+    lines = send(tmp_path / "lines", "order_detail", *own, line(4, 20, 2))
+    run(start_order_wide, orders, lines, empty, at("wide"))
+    rows = wide_table(spark, at("wide")).read()
+    assert tuples(rows, "detail_id", "total_amount") == [(10, 1.0), (11, 5.0), (20, 99.0)]
+
+
 def test_leftovers_expire_only_when_both_streams_have_moved_on(spark, tmp_path, at, run, days_pass):
     orders = send(tmp_path / "orders", "order_info", order(1, 1), order(2, 2), order(3, 3, NOON + 5 * DAY))
     lines = send(tmp_path / "lines", "order_detail", line(1, 20, 2))

@@ -1,7 +1,7 @@
 """The order job: orders and their lines in, as two streams, and the order wide table out."""
 
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +48,8 @@ def start_order_join(
             topics = {topic: side(rows, topic) for topic in rows.columns}
             messages = _messages(**topics)
             if not held.has_taken(batch.name) and (intake := held.intake(messages)):
-                with cached(held.partners(messages)) as partners:
-                    write_pairs(_pairs(messages.unionByName(partners)))
+                with cached(held.partners(messages)) as partners, _pairs(messages.unionByName(partners)) as pairs:
+                    write_pairs(pairs)
                 held.hold(messages, intake, batch.name)
             if reader:
                 reader.save(batch, **topics)
@@ -72,18 +72,25 @@ def _messages(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
     return both.where("order_id IS NOT NULL")
 
 
-def _pairs(messages: DataFrame) -> DataFrame:
-    """Most orders are simply joined with their lines. Only those sent very often are searched by time."""
+@contextmanager
+def _pairs(messages: DataFrame) -> Iterator[DataFrame]:
+    """Most orders are simply joined with their lines. Only those sent very often are searched by time.
+
+    The search has dozens of stages, which cost their time even without rows, so it is planned only if it has any.
+    """
     key = ["order_id"]
     lines = messages.where("side = 'detail'").select(*key, "msg_offset", "arrival", "detail_row")
     orders = messages.where("side = 'order'").select(*key, "msg_offset", "arrival", "order_row")
     often = orders.groupBy(*key).count().where(F.col("count") > _PAIRS_PER_LINE).select(*key)
-    usual = skew_join(orders, often, key, "anti").selectExpr(*key, "arrival AS order_arrival", "order_row")
-    joined = skew_join(lines, usual, key).where(f"abs(arrival - order_arrival) <= {JOIN_WAIT_MICROS}")
-    busy_lines, busy_orders = (without_copies(skew_join(rows, often, key, "semi")) for rows in (lines, orders))
-    searched = greatest_near(busy_lines, busy_orders, key, "arrival", JOIN_WAIT_MICROS, "order_row")
-    paired = joined.drop("order_arrival").unionByName(searched.where("order_row IS NOT NULL"))
-    return paired.select(*key, "detail_row.*", "order_row.*")
+    with computed(often) as busy:
+        usual = skew_join(orders, often, key, "anti").selectExpr(*key, "arrival AS order_arrival", "order_row")
+        joined = skew_join(lines, usual, key).where(f"abs(arrival - order_arrival) <= {JOIN_WAIT_MICROS}")
+        paired = joined.drop("order_arrival")
+        if busy:
+            busy_lines, busy_orders = (without_copies(skew_join(rows, often, key, "semi")) for rows in (lines, orders))
+            searched = greatest_near(busy_lines, busy_orders, key, "arrival", JOIN_WAIT_MICROS, "order_row")
+            paired = paired.unionByName(searched.where("order_row IS NOT NULL"))
+        yield paired.select(*key, "detail_row.*", "order_row.*")
 
 
 @service
