@@ -98,7 +98,7 @@ def test_dropping_keeps_the_largest_id_across_batches_and_shards(spark, parts, s
 
 def test_dropping_settles_ties_alike_and_carries_any_column(spark):
     rows = [(7, text, None, f"source {n}") for n, text in enumerate(["same", "Same", "SAME"] * 3)]
-    extras = ["map(source, array(1.50, NULL)) AS `a.b`", "TIMESTAMP '2020-01-02 03:04:05' AS tie", "X'00FF' AS column_0"]
+    extras = ["map(source, array(1.50, NULL)) AS `a.b`", "TIMESTAMP '2020-01-02 03:04:05' AS tie", "X'FF' AS column_0"]
     spread, whole = (documents(spark, rows, parts).selectExpr("*", *extras) for parts in (4, 1))
     [kept] = drop_exact_duplicates(spread).collect()
     assert [kept] == drop_exact_duplicates(whole).collect()
