@@ -54,6 +54,45 @@ def test_recall_at_the_largest_allowed_distance_meets_the_target(words):
         assert [(leak["item_id"], leak["edits"]) for leak in leaks[n]] in ([], [exact])
 
 
+@pytest.mark.parametrize("words", [5, 15, 35, 50, 64, 150])
+@pytest.mark.parametrize("removed, added", [(1, 0), (0, 1), (1, 1)], ids=["left out", "put in", "replaced"])
+def test_a_clause_of_all_allowed_edits_is_found_at_every_place(words, removed, added):
+    edits = Matching().allowed_edits(words)
+    items, texts = [prose(seed, words) for seed in range(300)], []
+    for n, item in enumerate(items):
+        # The damaged copies are made up for the test.
+        copy, place = item.split(), n % (words - removed * edits + 1)
+        copy[place : place + removed * edits] = [f"x{turn}" for turn in range(added * edits)]
+        texts.append(f"{prose(-n - 0.5, n % 9)} {' '.join(copy)} {prose(n + 0.5, n % 7)}")
+    leaks = BenchmarkIndex(list(range(300)), pa.array(items), Matching()).search(pa.array(texts)).to_pylist()
+    assert sum(n in [leak["item_id"] for leak in own] for n, own in enumerate(leaks)) == len(items)
+
+
+@pytest.mark.parametrize("edit_share", [0, 0.2, 0.3])
+def test_the_search_agrees_with_comparing_every_passage(edit_share):
+    random, matching = Random(1), Matching(edit_share=edit_share)
+    for seed in range(200):
+        item = prose(seed, random.choice([4, 5, 9, 19, 50, 65, 131]))
+        # The damaged copies are made up for the test; some have one edit too many.
+        copy, allowed = item.split(), matching.allowed_edits(len(item.split()))
+        kinds = random.sample([(1, 0), (1, 1), (0, 1)], random.randint(1, 3))
+        for turn in range(allowed + seed % 2):
+            place, (removed, added) = random.randrange(len(copy)), random.choice(kinds)
+            copy[place : place + removed] = [f"x{turn}"] * added
+        text = f"{prose(-seed - 0.5, seed % 3)} {' '.join(copy)} {prose(seed + 0.5, seed % 5)}"
+        (leaks,) = BenchmarkIndex([1], pa.array([item]), matching).search(pa.array([text])).to_pylist()
+        least = least_edits(item.split(), text.split())
+        assert [leak["edits"] for leak in leaks] == ([least] if least <= allowed else [])
+
+
+def test_documents_that_leave_a_clause_out_of_an_item_are_dropped(spark):
+    item = prose(1, 50).split()
+    # The shortened copies are made up for the test.
+    rows = [(place, " ".join(item[:place] + item[place + 10 :])) for place in range(41)] + [(99, prose(2, 50))]
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(1, " ".join(item))]))
+    assert tuples(kept.select("doc_id")) == [(99,)]
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=200)], ids=["one block", "several blocks"])
 def test_leaks_are_placed_and_clean_documents_left_alone(spark, matching):
     first, second, unspaced = prose(1, 20), prose(2, 30, "ru"), "今天的天气怎么样呢"

@@ -2,12 +2,14 @@
 
 Windows of an item's size begin at every word of every document. Each is embedded by random walks
 (see ``cgk``), whose sampled keys are looked up among those of the items, and every hit is verified by
-the exact edit distance. Windows that share too few word pairs with the items to be within the
-distance are passed over before they are embedded, which loses nothing. The search shuffles nothing.
+the exact edit distance. Walks seldom fall into step again after a clause was left out or put in, so
+each window of an item is also cut into one piece more than it may have edits. Wherever these fall, one
+piece stays whole, and is looked up as it is. Windows that share too few word pairs with the items to be
+within the distance are passed over before either lookup, which loses nothing. The search shuffles nothing.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -30,14 +32,15 @@ _LONGEST_WINDOW = 64
 _BYTES_AT_ONCE = 2 << 20
 _CELLS_AT_ONCE = 1 << 17
 _PAIR_MULTIPLIER = np.uint32(0x85EBCA6B)
+_PIECE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Matching:
     """A passage matches an item of n words if at most ``edit_share`` * n edits of words turn it into the item.
 
-    Case and punctuation do not count. A copy without edits is always found, and one with all the
-    allowed edits with probability ``recall`` at least. Items of fewer than ``min_words`` would match by
+    Case and punctuation do not count. Every match is found, wherever its edits lie; the walks alone find
+    the share ``recall`` of those with scattered edits. Items of fewer than ``min_words`` would match by
     chance and match nothing. The index of at most about ``block_bytes`` of items is broadcast at a time;
     a larger benchmark takes one pass over the corpus per block, and one join with their findings.
     """
@@ -80,35 +83,55 @@ class _Part(NamedTuple):
     edits: int
 
 
-class _WindowTable:
-    """The keys of all item windows of one size."""
+class _KeyTable:
+    """The keys of the ``size`` words at ``offsets`` in ``items``. ``keys_of`` gives a column of keys per window."""
 
-    def __init__(self, items: Words, size: int, parts: list[_Part], recall: float):
-        self.size = size
-        self.items, self.offsets, edits = np.array(parts).T
-        # An edit spoils at most two of the pairs of neighbouring words.
-        self.fewest_pairs = size - 1 - 2 * int(edits.max())
-        self.walks = calibrated_walks(size, int(edits.max()), recall)
-        self.windows = items.windows(self.items, items.bounds[self.items] + self.offsets, size)
-        keys = self.walks.keys(self.windows).ravel()
-        order = np.argsort(keys)
-        self.keys, self.parts = keys[order], (order % len(parts)).astype(np.int32)
+    def __init__(self, words: Words, items: np.ndarray, offsets: np.ndarray, size: int, keys_of: Callable):
+        self.items, self.offsets, self.size, self.keys_of = items, offsets, size, keys_of
+        keys = keys_of(words.windows(items, words.bounds[items] + offsets, size))
+        self.keys_each = len(keys)
+        order = np.argsort(keys, axis=None)
+        self.keys, self.parts = keys.take(order), (order % len(items)).astype(np.int32)
 
     def hits(self, words: Words, firsts: np.ndarray) -> Iterator[np.ndarray]:
         """For the windows from ``firsts`` that share a key with an item: item, text, and where the item would begin."""
-        for chunk in slices(np.full(len(firsts), self.size + self.walks.coins.shape[1]), _CELLS_AT_ONCE):
+        for chunk in slices(np.full(len(firsts), self.size + self.keys_each), _CELLS_AT_ONCE):
             texts = words.texts_of(firsts[chunk])
-            keys = self.walks.keys(words.windows(texts, firsts[chunk], self.size)).T.ravel()
+            keys = self.keys_of(words.windows(texts, firsts[chunk], self.size)).T.ravel()
             lows = np.searchsorted(self.keys, keys)
             found = np.flatnonzero(self.keys.take(lows, mode="clip") == keys)
             counts = np.searchsorted(self.keys, keys[found], "right") - lows[found]
             for some in slices(counts, _CELLS_AT_ONCE):
-                windows = np.repeat(found[some] // self.walks.coins.shape[1], counts[some])
+                windows = np.repeat(found[some] // self.keys_each, counts[some])
                 pairs = np.unique(windows * len(self.items) + self.parts[ranges(lows[found[some]], counts[some])])
                 windows, parts = np.divmod(pairs, len(self.items))
                 yield np.stack([self.items[parts], texts[windows], firsts[chunk][windows] - self.offsets[parts]])
 
 
+class _WindowTable:
+    """All item windows of one size, by the keys of their walks and of their pieces."""
+
+    def __init__(self, items: Words, size: int, parts: list[_Part], recall: float):
+        owners, offsets, edits = np.array(parts).T
+        self.size, self.edits = size, int(edits.max())
+        # An edit spoils at most two of the pairs of neighbouring words, and at most one piece.
+        self.fewest_pairs = size - 1 - 2 * self.edits
+        pieces = self.edits + 1
+        piece_offsets = (offsets[:, None] + np.arange(pieces) * size // pieces).ravel()
+        self.windows = items.windows(owners, items.bounds[owners] + offsets, size)
+        self.walks = _KeyTable(items, owners, offsets, size, calibrated_walks(size, self.edits, recall).keys)
+        self.pieces = _KeyTable(items, np.repeat(owners, pieces), piece_offsets, size // pieces, _piece_keys)
+
+    def hits(self, words: Words, firsts: np.ndarray) -> Iterator[np.ndarray]:
+        """The hits of the windows from the ascending ``firsts``, and of every piece that they may hold."""
+        yield from self.walks.hits(words, firsts)
+        # Added words can push the whole piece beyond the end of the window.
+        reach = self.size + self.edits - self.pieces.size + 1
+        places = ranges(firsts, np.minimum(np.diff(firsts, append=len(words.hashes)), reach))
+        for hits in self.pieces.hits(words, places):
+            yield np.unique(hits, axis=1)
+
+
 class BenchmarkIndex:
     """The items of one block, ready to be searched for. A long item is indexed by several windows."""
 
@@ -167,6 +190,11 @@ class BenchmarkIndex:
                     yield item, texts[at], (edits[at], *span)
 
 
+def _piece_keys(pieces: np.ndarray) -> np.ndarray:
+    """One row with a hash of all the words of each piece."""
+    return (pieces @ np.cumprod(np.full(pieces.shape[1], _PIECE_MULTIPLIER)))[None]
+
+
 def _window_size(words: int) -> int:
     """Lengths that agree in their four leading binary digits share a window size, so there are at most 32."""
     dropped = max(0, words.bit_length() - 4)
