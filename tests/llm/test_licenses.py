@@ -1,5 +1,6 @@
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import tuples
+from tidemart.llm.license_rules import LicenseRule
 from tidemart.llm.licenses import scan_licenses
 
 BSD_OPENING = """/*
@@ -56,6 +57,58 @@ def test_legal_sentences_are_named_in_order(spark):
     assert (found.sentence_ids, found.licenses) == (["copyright", "mit-grant", "unknown", "mit-notice"], [])
 
 
+def assert_licenses(spark, cases: list[tuple[str, list[str]]]) -> None:
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    assert tuples(scan_licenses(docs), "doc_id", "licenses") == [(n, own) for n, (_, own) in enumerate(cases)]
+
+
+def test_a_notice_is_found_however_it_is_wrapped(spark):
+    # The notices are made up for the test.
+    cases = [
+        ("This work is available\nunder CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("This code is released\n# under GPLv3.", ["GPL-3.0-only"]),
+        ("/* Distributed\r\n * under MPL 2.0. */", ["MPL-2.0"]),
+        ("Published\u00a0\tunder CC0.", ["CC0-1.0"]),
+        ("You may modify it under GPLv2.", ["GPL-2.0-only"]),
+        ("This code is not released\n# under GPLv3.", []),
+    ]
+    assert_licenses(spark, cases)
+
+
+def test_a_clause_without_legal_words_interrupts_a_licence(spark):
+    # The altered licences are made up for the test.
+    clause = "# The Software shall be used for Good, not Evil.\n"
+    cases = [
+        (MIT_GRANT + clause + MIT_NOTICE + MIT_AS_IS, []),
+        (MIT_GRANT + MIT_NOTICE + clause + MIT_AS_IS, []),
+        (MIT_GRANT + MIT_NOTICE + clause * 3000 + MIT_AS_IS, []),
+        (MIT_GRANT + MIT_NOTICE + "# Selling it needs our permission.\n" + MIT_AS_IS, []),
+        (MIT_GRANT + clause + MIT_AS_IS, []),
+        (BSD_OPENING + " * 3. Do not sell it.\n" + BSD_CLOSING, ["All-Rights-Reserved"]),
+        (f"{prose(1)}.\n{MIT_GRANT}#\n{MIT_NOTICE}#\n{MIT_AS_IS}{prose(2)}.", ["MIT"]),
+    ]
+    assert_licenses(spark, cases)
+
+
+def test_the_name_of_the_holder_is_no_added_clause(spark):
+    # The holders are made up for the test.
+    company = " * 3. Neither the name of Example Inc. nor any other may be used to endorse or promote products\n"
+    company += " *    derived from this software without permission.\n"
+    credit = " * 3. All advertising materials mentioning features or use of this software must display this\n"
+    credit += " *    acknowledgement: This product includes software developed by Ann B. Person and others.\n"
+    cases = [
+        (BSD_OPENING + company + BSD_CLOSING, ["BSD-3-Clause"]),
+        (BSD_OPENING + credit + BSD_ENDORSEMENT + BSD_CLOSING, ["BSD-4-Clause"]),
+    ]
+    assert_licenses(spark, cases)
+
+
+def test_a_sentence_of_the_caller_needs_no_legal_word(spark):
+    docs = documents(spark, [(1, "Hello there. Buy me a\ntea. Bye now.")])
+    found = scan_licenses(docs, {"tea": "buy me a tea"}, [LicenseRule("Teaware", "permissive", "tea")]).first()
+    assert (found.sentence_ids, found.licenses) == (["tea"], ["Teaware"])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     notice = "\nReleased under the MIT License."
     rows = odd_rows() + [(9, prose(1, 50_000) + notice), (None, notice * 3000)]

@@ -18,7 +18,7 @@ class LicenseRule(NamedTuple):
 # From the least to the most restrictive.
 TERMS = ("public-domain", "permissive", "copyleft", "restricted", "reserved")
 
-# A sentence without any of these is no legal text, and is passed over.
+# A normalised sentence with one of these is legal text. Whatever ``SENTENCES`` matches must hold one.
 LEGAL_WORDS = (
     "licen",
     "copyright",
@@ -34,6 +34,21 @@ LEGAL_WORDS = (
     "distributed under",
     "published under",
     "available under",
+    "modify it under",
+    "advertising materials",
+    "endorse or promote",
+    "copy of the gnu",
+)
+
+# An ending whose full stop is part of a name, so that the sentence may go on.
+ABBREVIATED = r"\b(?:[a-z]|inc|ltd|co|corp|llc|jr|dr)$"
+
+# What stands between the sentences of a licence without adding a clause: list labels and markup, and the
+# parts of the BSD clauses that name the holder.
+FILLERS = (
+    r"(?:(?:[0-9.]+|[a-z]|[ivx]+|rem|dnl|br|li|ol|ul)\b ?)*+$",
+    f"(?:(?:[0-9]+|[a-z]) )?(?:neither )?the names? of .*{ABBREVIATED}",
+    "this product includes software (?:developed|written) ",
 )
 
 # Words that begin a new sentence at the start of a line, even if the line before has no full stop.

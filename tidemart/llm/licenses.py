@@ -7,13 +7,23 @@ identification of source code files, 2010.
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from itertools import combinations
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm.corpus import doc_id, whole_text
-from tidemart.llm.license_rules import LEGAL_WORDS, OPENING_WORDS, RULES, SENTENCES, TERMS, LicenseRule
+from tidemart.llm.license_rules import (
+    ABBREVIATED,
+    FILLERS,
+    LEGAL_WORDS,
+    OPENING_WORDS,
+    RULES,
+    SENTENCES,
+    TERMS,
+    LicenseRule,
+)
 
 UNKNOWN = "unknown"
 
@@ -33,36 +43,58 @@ def scan_licenses(
     """One row per document: ``doc_id``, ``licenses``, ``terms`` and ``sentence_ids``.
 
     ``sentence_ids`` names the legal sentences in order. One that is not known is ``unknown`` and
-    interrupts a rule, so a licence with an added clause is not mistaken for the original.
+    interrupts a rule, so a licence with an added clause is not mistaken for the original. Prose without
+    legal words is one ``unknown`` between two sentences of a rule, and is passed over elsewhere.
     ``licenses`` lists what the rules find, once each and in order. ``terms`` are those of the most
     restrictive one, or null. Reserved rights count only where no licence is granted beside them.
 
     A null or empty text has empty lists, and a long one is scanned whole. Repeated rows and null ids
     each get a row, other columns are ignored, and an empty table gives no rows.
     """
+    # The legal words cover only the built-in sentences, so others are looked for everywhere.
+    custom = {name: pattern for name, pattern in sentences.items() if pattern not in SENTENCES.values()}
 
-    def identified(sentence: Column) -> Column:
-        known = (F.when(sentence.rlike(f"(?<![^ ]){pattern}(?![^ ])"), name) for name, pattern in sentences.items())
-        return F.coalesce(*known, F.lit(UNKNOWN))
+    def identified(sentence: Column, previous: Column) -> Column:
+        """The sentence's name: empty for other prose, and null for what is no sentence of its own."""
+        filler = sentence.rlike(f"^(?:{'|'.join(FILLERS)})") | previous.rlike(f" {ABBREVIATED}")
+        legal, other = _named(sentence, sentences, F.lit(UNKNOWN)), _named(sentence, custom, F.when(~filler, ""))
+        return F.when(_is_legal(sentence), legal).otherwise(other)
 
     def ruled(run: Column) -> Column:
         return F.coalesce(*(F.when(run.rlike(f"^{_pattern(rule)}$"), _finding(rule)) for rule in rules))
 
-    legal = F.when(_is_legal(F.col("text")), F.filter(F.split("text", _SENTENCE_BREAK), _is_legal)).otherwise(F.array())
-    sequence = F.concat(F.lit("<"), F.array_join("sentence_ids", "><"), F.lit(">"))
-    runs = F.regexp_extract_all(sequence, F.lit("|".join(map(_pattern, rules))), 0)
+    scanned = F.lit(True) if custom else _may_be_legal(F.col("text"))
+    pieces = F.when(scanned, F.split("text", _SENTENCE_BREAK)).otherwise(F.array())
+    names = F.zip_with("pieces", F.array_prepend("pieces", ""), identified)
+    interrupted = F.regexp_replace(_sequence(names), _interruptions(rules), f"<{UNKNOWN}>")
+    runs = F.regexp_extract_all(_sequence(F.col("sentence_ids")), F.lit("|".join(map(_pattern, rules))), 0)
     granted = F.filter("found", lambda finding: finding["terms"] != "reserved")
     return (
         docs.select(doc_id(), whole_text())
-        .select("doc_id", F.transform(F.transform(legal, _normalised), identified).alias("sentence_ids"))
+        .select("doc_id", F.transform(pieces, _normalised).alias("pieces"))
+        .select("doc_id", F.regexp_extract_all(interrupted, F.lit("<([^>]+)>")).alias("sentence_ids"))
         .withColumn("found", F.array_distinct(F.transform(F.array_distinct(runs), ruled)))
         .withColumn("found", F.when(F.size(granted) > 0, granted).otherwise(F.col("found")))
         .selectExpr("doc_id", "found.license AS licenses", "array_max(found).terms AS terms", "sentence_ids")
     )
 
 
-def _is_legal(text: Column) -> Column:
-    return F.exists(F.array(F.lower(text)), lambda lower: reduce(or_, map(lower.contains, LEGAL_WORDS)))
+def _may_be_legal(text: Column) -> Column:
+    """Whether raw text holds all the words of a legal phrase, whatever stands between them."""
+
+    def holds_one(lower: Column) -> Column:
+        return reduce(or_, (reduce(and_, map(lower.contains, phrase.split())) for phrase in LEGAL_WORDS))
+
+    return F.exists(F.array(F.lower(text)), holds_one)
+
+
+def _is_legal(sentence: Column) -> Column:
+    return reduce(or_, map(sentence.contains, LEGAL_WORDS))
+
+
+def _named(sentence: Column, sentences: Mapping[str, str], otherwise: Column) -> Column:
+    known = (F.when(sentence.rlike(f"(?<![^ ]){pattern}(?![^ ])"), name) for name, pattern in sentences.items())
+    return F.coalesce(*known, otherwise)
 
 
 def _normalised(sentence: Column) -> Column:
@@ -71,9 +103,25 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(without_stops, r"[^\p{L}0-9.]+", " "))
 
 
+def _sequence(names: Column) -> Column:
+    return F.concat(F.lit("<"), F.array_join(names, "><"), F.lit(">"))
+
+
+def _steps(rule: LicenseRule) -> list[tuple[str, bool]]:
+    """The pattern of each of the rule's sentences in a sequence, and whether it may be missing."""
+    return [(f"<{re.escape(step.removesuffix('?'))}>", step.endswith("?")) for step in rule.sequence.split()]
+
+
 def _pattern(rule: LicenseRule) -> str:
-    steps = (step.partition("?") for step in rule.sequence.split())
-    return "".join(f"(?:<{re.escape(name)}>){optional}" for name, optional, _ in steps)
+    """An optional sentence does not count as missing if it follows behind unknown ones."""
+    return "".join(f"(?:{step}|(?!(?:<{UNKNOWN}>)++{step}))" if optional else step for step, optional in _steps(rule))
+
+
+def _interruptions(rules: Sequence[LicenseRule]) -> str:
+    """A pattern for a run of unnamed sentences between two sentences of one rule."""
+    pairs = {(first, then) for rule in rules for (first, _), (then, _) in combinations(_steps(rule), 2)}
+    runs = "|".join(f"(?<={first})(?:<>)++(?={then})" for first, then in sorted(pairs))
+    return f"(?=<>)(?:{runs or '(?!)'})"
 
 
 def _finding(rule: LicenseRule) -> Column:
