@@ -17,7 +17,7 @@ HEX_KEY = "9f3a7c1e5b8d2046ae71"
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(BASE_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -40,6 +40,16 @@ def test_base_spans_are_those_of_plain_regular_expressions(spark):
     assert base == [(n, base_spans(text)) for n, text in rows]
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark):
+    rows = [(0, f'😀 token = "{HEX_KEY}"', None, "a"), (1, f"API_KEY:{HEX_KEY}", None, "b")]
+    rows += [(2, "password = elevenchars secret=twelve_chars", None, "c")]
+    assert scanned(documents(spark, rows), "kind", "start", "end", "owners") == [
+        (0, [("assign", 2, 31, 2), ("hex", 11, 31, 2)]),
+        (1, [("assign", 0, 28, 2), ("hex", 8, 28, 2)]),
+        (2, [("assign", 23, 42, 1)]),
+    ]
+
+
 def test_ownership_separates_copied_examples_from_live_keys(spark):
     rows = [(n, f"use {ACCESS_KEY}", None, f"owner {n % 3}") for n in range(6)]
     rows += [(n, f"use {HEX_KEY}", None, "one owner") for n in range(6, 16)]

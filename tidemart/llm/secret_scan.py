@@ -16,7 +16,7 @@ from tidemart.session import measured
 
 
 class Detector(NamedTuple):
-    """The candidate is ``group`` of a match, and ends with it. A shorter one than ``min_length`` is dropped."""
+    """A match is the span, and its ``group`` the candidate. It is dropped if that is shorter than ``min_length``."""
 
     kind: str
     pattern: str
@@ -48,6 +48,8 @@ def scan_secrets(
     text as ``candidate``, the ``owners`` and ``repositories`` that have it anywhere in the corpus,
     and a ``verdict``: ``example`` from ``example_owners`` owners on, else ``live`` if it looks
     generated, else ``placeholder``. What the base detectors find is reported whatever its verdict.
+    An assignment's span begins at its keyword. Its candidate is the value alone, so a key is the same
+    under any name.
 
     A null or empty text has no secrets, and a long one is scanned whole. Null counts as one more
     owner or repository. Repeated rows and null ids each get a row, and a repeat adds nothing to the
@@ -85,20 +87,21 @@ def ownership(candidates: DataFrame) -> DataFrame:
 def _matches(rank: int, detector: Detector) -> Column:
     """The detector's matches in order, each with the ``step`` from the end of the one before to its own."""
 
-    def described(value: Column, stretch: Column) -> Column:
+    def described(match: Column, stretch: Column) -> Column:
+        value = F.regexp_extract(match, detector.pattern, detector.group) if detector.group else match
         varied = F.size(F.array_distinct(F.split(value, ""))) >= _FEWEST_DISTINCT_CHARACTERS
         mixed = value.rlike("[0-9][A-Za-z]") & value.rlike("[A-Za-z][0-9]")
         return F.struct(
             F.lit(rank).alias("rank"),
             F.length(stretch).alias("step"),
-            F.length(value).alias("length"),
+            F.length(match).alias("length"),
             F.when(F.length(value) >= detector.min_length, F.sha2(value, 256)).alias("candidate"),
             (mixed & ~value.rlike(_PLACEHOLDER) & varied).alias("looks_generated"),
         )
 
-    values = F.regexp_extract_all("text", F.lit(detector.pattern), detector.group)
+    matches = F.regexp_extract_all("text", F.lit(detector.pattern), 0)
     stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?){detector.pattern}"), 0)
-    return F.when(F.col("text").rlike(detector.pattern), F.zip_with(values, stretches, described)).otherwise(F.array())
+    return F.when(F.col("text").rlike(detector.pattern), F.zip_with(matches, stretches, described)).otherwise(F.array())
 
 
 def _located(scanned: DataFrame) -> DataFrame:
