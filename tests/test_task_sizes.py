@@ -4,10 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, SECOND, send, tuples, view
+from tidemart.plans.retention import new_device_flag_repair
 from tidemart.session import computed, configured
 from tidemart.sinks.topics import BatchLog
 from tidemart.streaming.page_windows import REJECTED_SCHEMA, start_hot_products, stream_hot_products
 
+SMALL_SHUFFLES = {
+    "spark.tidemart.taskRows": "100",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+}
+
 
 @pytest.fixture
 def held(monkeypatch) -> list[list[str]]:
@@ -27,6 +36,10 @@ def looks(offsets: range) -> list[dict]:
     return [view(n, f"device {n}", NOON + n % 60 * SECOND, page_id="detail", page_item="x") for n in offsets]
 
 
+def most_rows_in_a_file(stored) -> int:
+    return stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
 def test_hot_products_hold_only_rejected_rows_whole(spark, tmp_path, at, run, held):
     look = view(1, "a", page_id="detail", page_item="x", model="unused")
     source = send(tmp_path / "in", "page_log", look, view(2, "b"), view(3, None, model="needed"))
@@ -44,3 +57,12 @@ def test_a_table_replayed_in_place_is_scanned_in_small_tasks(spark, tmp_path, he
     assert tuples(ranking, "page_item", "visitors") == [("x", 320)] * 4
     assert max(map(len, held)) == 10
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_the_flag_repair_spreads_a_shared_device_over_many_tasks(spark, tmp_path):
+    views = [view(n, "shared" if n % 2 else f"device {n}", NOON + n * SECOND, is_new="1") for n in range(6000)]
+    send(tmp_path / "page_log.parquet", "page_log", *views)
+    with configured(spark, SMALL_SHUFFLES):
+        repaired = new_device_flag_repair(spark, str(tmp_path))
+    assert tuples(repaired, "msg_offset", "is_new_fixed") == [(n, "1") for n in range(6000)]
+    assert most_rows_in_a_file(repaired) < 600

@@ -10,6 +10,7 @@ from tidemart.operators.joins import skew_join
 from tidemart.operators.periods import grid
 from tidemart.operators.versions import without_copies
 from tidemart.plans.views import entry_views, usable
+from tidemart.session import configured, sized_shuffles
 from tidemart.sinks.tables import publish
 from tidemart.sources.tables import load
 
@@ -89,11 +90,13 @@ def new_device_flag_repair(spark: SparkSession, data_dir: str, output: str | Non
 
     The app sets the flag again after a reinstall, which would count old devices as new.
     """
-    rows = usable(load(spark, data_dir, "page_log"))
+    page_log = load(spark, data_dir, "page_log")
+    rows = usable(page_log)
     first_days = rows.groupBy("mid").agg(F.min("ts").alias("ts")).select("mid", ts_day().alias("first_dt"))
     still_new = (F.col("is_new") == "1") & (ts_day() == F.col("first_dt"))
     repaired = skew_join(without_copies(rows), first_days, ["mid"]).withColumn(
         "is_new_fixed", F.when(still_new, "1").otherwise("0")
     )
-    stored = publish(repaired, "repaired-pages", output)
+    with configured(spark, sized_shuffles(spark, page_log.count())):
+        stored = publish(repaired, "repaired-pages", output)
     return stored.select("msg_offset", "mid", "is_new", "is_new_fixed", "first_dt")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 from tempfile import mkdtemp
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemart.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The session setting for how many rows make one partition of a sized shuffle, and its default.
+TASK_ROWS_SETTING, TASK_ROWS = "spark.tidemart.taskRows", 200_000
 
 
 def build_session(name: str = "tidemart", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +52,19 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def sized_shuffles(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Settings under which a shuffle of so many rows gives no task more than a bounded share.
+
+    Spark merges small partitions but never adds any. It splits a join's hot partition only if that
+    is several times the usual one, which it cannot be among a few.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    chosen = int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    early_split = unset_among(spark, {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m"})
+    return {key: str(max(chosen, needed)), **early_split}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
