@@ -1,13 +1,21 @@
 """More input must make more tasks, not larger ones, and a batch holds only what its job needs."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, SECOND, send, tuples, view
+from tests.support import NOON, SECOND, message, send, tuples, view
 from tidemart.plans.retention import new_device_flag_repair
 from tidemart.session import computed, configured
 from tidemart.sinks.topics import BatchLog
-from tidemart.streaming.page_windows import REJECTED_SCHEMA, start_hot_products, stream_hot_products
+from tidemart.sources.tables import load_for_parsing
+from tidemart.streaming.page_windows import (
+    REJECTED_SCHEMA,
+    start_hot_products,
+    stream_activity_sessions,
+    stream_hot_products,
+)
 
 SMALL_SHUFFLES = {
     "spark.tidemart.taskRows": "100",
@@ -66,3 +74,23 @@ def test_the_flag_repair_spreads_a_shared_device_over_many_tasks(spark, tmp_path
         repaired = new_device_flag_repair(spark, str(tmp_path))
     assert tuples(repaired, "msg_offset", "is_new_fixed") == [(n, "1") for n in range(6000)]
     assert most_rows_in_a_file(repaired) < 600
+
+
+def test_sessions_take_one_large_row_group_in_small_tasks(spark, tmp_path, held):
+    send(tmp_path / "page_log.parquet", "page_log", *looks(range(6000)))
+    small_scans = {"spark.tidemart.taskBytes": "4000", "spark.sql.files.openCostInBytes": "1k"}
+    with configured(spark, small_scans):
+        sessions = stream_activity_sessions(spark, str(tmp_path))
+    assert tuples(sessions, "views") == [(1,)] * 6000
+    whole_rows = [sum("arrived_at" in text for text in task) for task in held]
+    assert sum(whole_rows) == 6000 and max(whole_rows) < 400
+
+
+def test_a_larger_raw_topic_is_spread_over_more_tasks(spark, tmp_path):
+    # Made-up payloads that do not compress.
+    messages = [message(n, payload=Random(n).randbytes(1000).hex()) for n in range(1000)]
+    send(tmp_path / "app_log.parquet", "app_log", *messages)
+    with configured(spark, {"spark.tidemart.taskBytes": "50000"}):
+        shares = load_for_parsing(spark, str(tmp_path), "app_log").groupBy(F.spark_partition_id()).count()
+    most, total = shares.agg(F.max("count"), F.sum("count")).first()
+    assert most < 80 and total == 1000
