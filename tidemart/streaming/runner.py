@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.session import computed, configured, is_local, unset_among
+from tidemart.session import computed, configured, is_local, sized_shuffles, unset_among
 from tidemart.storage import Location
 
 BATCH_INTERVAL = "5 seconds"
@@ -69,7 +69,8 @@ def start_stateful(
     """As ``start_stream``, for a stream with aggregation or deduplication state.
 
     Every batch is computed whole and once, since state is saved only by computing it. Spark turns
-    adaptive execution off for such a query; the writer gets it back, for balanced shuffles.
+    adaptive execution off for such a query; the writer gets it back, for balanced shuffles with as
+    many partitions as the batch needs.
     """
     key = "spark.sql.adaptive.enabled"
     adaptive = {key: stream.sparkSession.conf.get(key)}
@@ -77,7 +78,8 @@ def start_stateful(
     def write_computed(rows: DataFrame, batch: Batch) -> None:
         with computed(rows) as count, configured(rows.sparkSession, adaptive):
             if count:
-                write(rows, batch)
+                with configured(rows.sparkSession, sized_shuffles(rows.sparkSession, count)):
+                    write(rows, batch)
 
     return start_stream(stream, write_computed, checkpoint, interval, mode)
 
